@@ -71,24 +71,19 @@ def versions_from(changes: DataFrame, tracking: Tracking, backdate: bool = True)
     ).drop("load_date", "is_first")
 
 
-def scd2_close(dimension: DataFrame, changes: DataFrame, tracking: Tracking) -> DataFrame:
-    """End each changed member's current version on the day of its earliest change."""
+def scd2_close(dimension: DataFrame, opened: DataFrame, tracking: Tracking) -> DataFrame:
+    """End a member's current version on the day that the earliest of its `opened` ones starts."""
     member = tracking.natural_key
-    endings = changes.groupBy(member).agg(F.min("load_date").alias("day"))
-    closed = update_from(
-        dimension.where("is_current"), endings, member, {"effective_end_date": "day", "is_current": F.lit(False)}
-    )
+    endings = opened.groupBy(member).agg(F.min("effective_start_date").alias("day"))
+    ended = {"effective_end_date": "day", "is_current": F.lit(False)}
+    closed = update_from(dimension.where("is_current"), endings, member, ended)
     return closed.unionByName(dimension.where("NOT is_current"))
 
 
-def scd2_insert(
-    dimension: DataFrame, changes: DataFrame, tracking: Tracking, backdate: bool = True
-) -> DataFrame:
-    """The versions that `changes` add to the dimension, under surrogate keys not used before."""
-    keyed = assign_surrogate_keys(
-        changes, dimension, tracking.surrogate_key, [tracking.natural_key, "load_date"]
-    )
-    return versions_from(keyed, tracking, backdate)
+def scd2_insert(dimension: DataFrame, opened: DataFrame, tracking: Tracking) -> DataFrame:
+    """The rows to insert: the `opened` versions, under keys that the dimension hasn't used."""
+    identity = [tracking.natural_key, "effective_end_date"]
+    return assign_surrogate_keys(opened, dimension, tracking.surrogate_key, identity)
 
 
 def scd2_backdate(dimension: DataFrame, tracking: Tracking, to: date = BEGINNING_OF_TIME) -> DataFrame:
@@ -102,9 +97,10 @@ def scd2_merge(
     dimension: DataFrame, states: DataFrame, tracking: Tracking, backdate: bool = True
 ) -> DataFrame:
     """The dimension after a batch of states. Members missing from the batch stay as they are."""
-    changes = materialize(changed_rows(dimension, states, tracking), "changes")
-    opened = scd2_insert(dimension, changes, tracking, backdate)
-    return scd2_close(dimension, changes, tracking).unionByName(opened, allowMissingColumns=True)
+    changes = changed_rows(dimension, states, tracking)
+    opened = materialize(versions_from(changes, tracking, backdate), "versions")
+    inserted = scd2_insert(dimension, opened, tracking)
+    return scd2_close(dimension, opened, tracking).unionByName(inserted, allowMissingColumns=True)
 
 
 def _comparable(rows: DataFrame, tracked: Sequence[str]) -> Column:

@@ -23,32 +23,29 @@ def payroll_roster_exceptions(
 ) -> DataFrame:
     """Find the months in which someone was paid but not employed, or employed but not paid."""
     extracts = Extracts(spark, data_dir)
-    payments = (
+    paid = (
         current_payments(extracts.payroll)
         .where(F.col("employee_id").isNotNull() & in_years("pay_date", first_year, last_year))
-        .select("employee_id", F.last_day("pay_date").alias("month_end"), "pay_date", "net_pay_usd")
-    )
-    months = F.lit(month_ends(date(first_year, 1, 1), 12 * (last_year - first_year + 1)))
-    roster = current_employees(extracts.employees).select(
-        "employee_id", F.explode(months).alias("month_end"), F.lit(True).alias("is_known"), "hire_date", "termination_date"
+        .groupBy("employee_id", F.last_day("pay_date").alias("month_end"))
+        .agg(F.expr("struct(count(*) AS payments, sum(net_pay_usd) AS net_pay) AS paid"))
+        # One entry per month of the period, so the roster is joined before it is spread over them.
+        .groupBy("employee_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("month_end", "paid"))).alias("paid_in"))
     )
     finding = """
-        CASE WHEN is_known IS NULL THEN 'unknown_employee'
-             WHEN payment_count > 0 AND hire_date > month_end THEN 'paid_before_hire'
-             WHEN payment_count > 0 AND termination_date < month_start THEN 'paid_after_exit'
-             WHEN payment_count = 0 AND hire_date <= month_start
-                  AND (termination_date IS NULL OR termination_date > month_end) THEN 'employed_unpaid'
+        CASE WHEN paid IS NOT NULL THEN
+                 CASE WHEN load_date IS NULL THEN 'unknown_employee'
+                      WHEN hire_date > month_end THEN 'paid_before_hire'
+                      WHEN termination_date < month_start THEN 'paid_after_exit' END
+             WHEN hire_date <= month_start AND coalesce(termination_date > month_end, true)
+                 THEN 'employed_unpaid'
         END AS finding"""
+    months = month_ends(date(first_year, 1, 1), 12 * (last_year - first_year + 1))
     return (
-        payments.unionByName(roster, allowMissingColumns=True)
-        .groupBy("employee_id", "month_end")
-        .agg(
-            F.count("pay_date").alias("payment_count"),
-            F.sum("net_pay_usd").alias("net_pay"),
-            *(F.max(name).alias(name) for name in ("is_known", "hire_date", "termination_date")),
-        )
-        .withColumn("month_start", month_start("month_end"))
-        .selectExpr("employee_id", "month_start", finding, "payment_count", "net_pay")
+        paid.join(current_employees(extracts.employees), "employee_id", "full")
+        .withColumn("month_end", F.explode(F.lit(months)))
+        .withColumns({"month_start": month_start("month_end"), "paid": F.try_element_at("paid_in", "month_end")})
+        .selectExpr("employee_id", "month_start", finding, "coalesce(paid.payments, 0) AS payment_count", "paid.net_pay")
         .where("finding IS NOT NULL")
     )
 

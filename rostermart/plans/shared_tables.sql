@@ -42,7 +42,8 @@ versions AS (
 ),
 bands AS (
     SELECT job_grade, min(base_salary_usd) AS band_min, max(base_salary_usd) AS band_max,
-           (band_min + band_max)::DOUBLE / 2 AS band_midpoint
+           (band_min + band_max)::DOUBLE / 2 AS band_midpoint,
+           try_cast(regexp_extract(replace(job_grade, 'G', ''), '^ *([+-]?\d+) *$', 1) AS INT) AS grade_level
     FROM (
         SELECT * FROM employee_rows WHERE job_grade IS NOT NULL
         QUALIFY load_date = min(load_date) OVER (PARTITION BY job_grade)

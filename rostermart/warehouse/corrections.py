@@ -1,6 +1,6 @@
 """A table with the current row of every attendance record."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -42,20 +42,18 @@ def upsert_attendance(warehouse: Warehouse, arrived: DataFrame) -> None:
     affected = known.unionByName(arrived.select(month_key("load_date").alias(PARTITION)))
     months = [row[PARTITION] for row in affected.distinct().collect()]
 
-    # Without its copies a record has at most one row per delivery, which bounds the window.
-    incoming = arrived.select(KEY, *VALUES).distinct().withColumn("load_dates", F.array("load_date"))
-    candidates = stored.where(F.col(PARTITION).isin(months)).select(*incoming.columns).unionByName(incoming)
-    newest_first = Window.partitionBy(KEY).orderBy(F.desc("load_date"))
-    whole_record = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sightings = stored.where(F.col(PARTITION).isin(months)).select(KEY, *VALUES, F.explode("load_dates").alias("seen"))
     merged = (
-        candidates.withColumns(
-            {
-                "place": F.row_number().over(newest_first),
-                "load_dates": F.array_distinct(F.flatten(F.collect_list("load_dates").over(whole_record))),
-            }
+        sightings.unionByName(arrived.select(KEY, *VALUES, F.col("load_date").alias("seen")))
+        .groupBy(KEY)
+        # The set has one date per delivery, however many copies of the record there are.
+        .agg(F.max_by(F.struct(*VALUES), "load_date").alias("latest"), F.collect_set("seen").alias("load_dates"))
+        .selectExpr(
+            KEY,
+            "latest.*",
+            "sort_array(load_dates) AS load_dates",
+            "array_min(load_dates) AS first_load_date",
+            "size(load_dates) - 1L AS corrections",
         )
-        .where("place = 1")
-        .withColumns({"first_load_date": F.array_min("load_dates"), "corrections": F.size("load_dates") - 1})
-        .withColumn(PARTITION, month_key("first_load_date"))
     )
-    table.replace_partitions(merged, months)
+    table.replace_partitions(merged.withColumn(PARTITION, month_key("first_load_date")), months)
