@@ -17,7 +17,7 @@ from rostermart.schemas import (
 from rostermart.session import run_together
 from rostermart.sources.csv_files import read_lines
 from rostermart.sources.extracts import Extracts
-from rostermart.warehouse.checks import row_counts
+from rostermart.warehouse.checks import table_sizes
 from rostermart.warehouse.deliveries import fingerprint, ingest_lines, load_delivery
 from rostermart.warehouse.dimension_loads import load_dimensions, update_roster
 from rostermart.warehouse.store import Warehouse
@@ -42,14 +42,11 @@ def load_csv_delivery(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """Load the CSV files on top of the extracts' dimensions, and count the rows each table gains."""
     warehouse, employees = Warehouse(spark, warehouse_dir), Extracts(spark, data_dir).employees
     affected = (DIM_DEPARTMENT, DIM_JOB_GRADE, DIM_EMPLOYEE, FACT_PAYROLL, FACT_ATTENDANCE)
-
-    def sizes() -> DataFrame:
-        return row_counts({layout.name: warehouse.table(layout).read() for layout in affected})
-
     run_together(spark, lambda: load_dimensions(warehouse, employees), lambda: update_roster(warehouse, employees))
-    before = sizes().withColumn("row_count", -F.col("row_count"))
+    before = table_sizes(warehouse.star(), affected).withColumn("row_count", -F.col("row_count"))
     load_delivery(warehouse, data_dir)
-    return sizes().unionByName(before).groupBy("table_name").agg(F.sum("row_count").alias("rows_added"))
+    after = table_sizes(warehouse.star(), affected)
+    return after.unionByName(before).groupBy("table_name").agg(F.sum("row_count").alias("rows_added"))
 
 
 def _ingest(warehouse: Warehouse, folder: str, feed: Feed) -> DataFrame:

@@ -5,20 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostermart.schemas import (
-    DELIVERY,
-    DIM_DEPARTMENT,
-    DIM_EMPLOYEE,
-    DIM_JOB_GRADE,
-    FACTS,
-    MONTH_KEY,
-    STAR_TABLES,
-)
+from rostermart.schemas import DELIVERY, DIM_DEPARTMENT, DIM_EMPLOYEE, DIM_JOB_GRADE, FACTS, MONTH_KEY
 from rostermart.session import run_together
 from rostermart.sources.extracts import Extracts
 from rostermart.warehouse.build import attach, build
 from rostermart.warehouse.catalog import analyze_tables
-from rostermart.warehouse.checks import row_counts
+from rostermart.warehouse.checks import table_sizes
 from rostermart.warehouse.dimension_loads import extend_employees, load_calendar, load_dimensions, update_roster
 from rostermart.warehouse.fact_loads import FEED_OF, append_deliveries, as_deliveries, load_snapshots
 from rostermart.warehouse.store import Warehouse
@@ -26,8 +18,7 @@ from rostermart.warehouse.store import Warehouse
 
 def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build, resume or update the whole star from the extracts, and count each table's rows."""
-    warehouse = build(spark, data_dir, warehouse_dir)
-    return row_counts({layout.name: warehouse.table(layout).read() for layout in STAR_TABLES})
+    return table_sizes(build(spark, data_dir, warehouse_dir).star())
 
 
 def refresh_statistics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The dates that a warehouse and its reports are built for. Nothing reads the clock."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from rostermart.schemas import CALENDAR_END, CALENDAR_START
@@ -26,5 +26,14 @@ class Settings:
         """The default settings, with snapshots for every month of these years."""
         return cls(first_snapshot_month=date(first, 1, 1), snapshot_months=12 * ((last or first) - first + 1))
 
+    @classmethod
+    def from_record(cls, record: dict) -> "Settings":
+        """The settings that `as_record` wrote; the defaults for whatever it lacks."""
+        return cls(**{name: date.fromisoformat(it) if isinstance(it, str) else it for name, it in record.items()})
+
+    def as_record(self) -> dict:
+        """The settings as JSON values."""
+        return {name: it.isoformat() if isinstance(it, date) else it for name, it in asdict(self).items()}
+
 
 DEFAULT_SETTINGS = Settings()

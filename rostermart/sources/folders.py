@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from rostermart.errors import LoadError
+
 
 class Folder:
     """A path, with the few metadata operations that loads need. Rows never pass through it."""
@@ -62,3 +65,21 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._location, True)
+
+
+class Records:
+    """Numbered JSON records in a folder, of which the `latest` one counts."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        names = [name for name in folder.names() if not name.startswith(".")]
+        self.number = int(names[-1].removesuffix(".json")) if names else 0
+        self.latest: dict = json.loads(folder.read_text(names[-1])) if names else {}
+
+    def add(self, record: dict) -> None:
+        """Publish the next record. It is refused if someone else has added one in the meantime."""
+        try:
+            self._folder.publish_text(f"{self.number + 1:012d}.json", json.dumps(record))
+        except FileExistsError as clash:
+            raise LoadError(f"{self._folder.path} was changed by another writer") from clash
+        self.number, self.latest = self.number + 1, record

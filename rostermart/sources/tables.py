@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from rostermart.errors import LoadError
 from rostermart.functions.arithmetic import cast_or_fail
 from rostermart.schemas import TEXT
-from rostermart.sources.folders import Folder, OwnFolder
+from rostermart.sources.folders import Folder, OwnFolder, Records
 
 LOAD_ID = "load_id"
 
@@ -68,11 +68,9 @@ class Table:
         self.spark = spark
         self.partition_by = partition_by
         self.root = Folder(spark, path)
-        self._commits = self.root / "_commits"
         self._own_folders: list[OwnFolder] = []
-        records = [name for name in self._commits.names() if not name.startswith(".")]
-        state = json.loads(self._commits.read_text(records[-1])) if records else {}
-        self.version: int = state.get("version", 0)
+        self._commits = Records(self.root / "_commits")
+        state = self._commits.latest
         self.schema = StructType.fromJson(state["schema"]) if state else schema
         self.folders: list[str] = state.get("folders", [])
         self.notes: dict = state.get("notes", {})
@@ -136,7 +134,7 @@ class Table:
 
     def create(self) -> None:
         """Record the table and its columns, if nothing has been committed yet."""
-        if not self.version:
+        if not self._commits.number:
             self._commit([])
 
     def truncate(self, notes: Mapping | None = None) -> None:
@@ -174,13 +172,9 @@ class Table:
     def _commit(
         self, folders: list[str], notes: Mapping | None = None, schema: StructType | None = None
     ) -> None:
-        version, schema, notes = self.version + 1, schema or self.schema, {**self.notes, **(notes or {})}
-        state = {"version": version, "schema": schema.jsonValue(), "folders": folders, "notes": notes}
-        try:
-            self._commits.publish_text(f"{version:012d}.json", json.dumps(state))
-        except FileExistsError as clash:
-            raise LoadError(f"{self.root.path} was changed by another writer") from clash
-        self.version, self.schema, self.folders, self.notes = version, schema, folders, notes
+        schema, notes = schema or self.schema, {**self.notes, **(notes or {})}
+        self._commits.add({"schema": schema.jsonValue(), "folders": folders, "notes": notes})
+        self.schema, self.folders, self.notes = schema, folders, notes
 
 
 def _partition_of(folder: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from rostermart.schemas import CSV_FEEDS
 from rostermart.session import run_together
-from rostermart.settings import DEFAULT_SETTINGS, Settings
+from rostermart.settings import Settings
 from rostermart.sources.extracts import Extracts
 from rostermart.warehouse.catalog import (
     analyze_tables,
@@ -22,7 +22,7 @@ from rostermart.warehouse.store import Warehouse
 
 
 def build(
-    spark: SparkSession, extracts_dir: str, warehouse_dir: str | None, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, extracts_dir: str, warehouse_dir: str | None, settings: Settings | None = None
 ) -> Warehouse:
     """Bring a warehouse up to date with a folder of extracts, creating it if need be.
 
@@ -30,6 +30,7 @@ def build(
     build, resumes one that was stopped at any point, and adds newly arrived deliveries.
     """
     extracts, warehouse = Extracts(spark, extracts_dir), Warehouse(spark, warehouse_dir, settings)
+    warehouse.save_settings()
     create_star_schema(warehouse)
     run_together(
         spark,
@@ -45,11 +46,12 @@ def deliver(
     spark: SparkSession,
     delivery_dir: str,
     warehouse_dir: str,
-    settings: Settings = DEFAULT_SETTINGS,
+    settings: Settings | None = None,
     as_of: date | None = None,
 ) -> Warehouse:
     """Load a folder of CSV files into a warehouse and publish the result."""
     warehouse = Warehouse(spark, warehouse_dir, settings)
+    warehouse.save_settings()
     create_star_schema(warehouse)
     load_delivery(warehouse, delivery_dir, as_of)
     _publish(warehouse)

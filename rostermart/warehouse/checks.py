@@ -30,11 +30,9 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def table_sizes(star: Star, tables: Iterable[Layout] = STAR_TABLES) -> DataFrame:
     """One row per `table_name` with its `row_count`."""
-    return stacked(
-        rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name, rows in tables.items()
-    )
+    return stacked(_counted(star.table(layout), layout) for layout in tables)
 
 
 def reconcile(star: Star, extracts: Extracts, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -75,6 +73,10 @@ def orphan_counts(star: Star) -> DataFrame:
     return stacked(_orphans(star, fact, dimension) for fact in FACTS for dimension in fact.dimensions)
 
 
+def _counted(rows: DataFrame, layout: Layout) -> DataFrame:
+    return rows.selectExpr(f"'{layout.name}' AS table_name", "count(*) AS row_count")
+
+
 def _broken_grain(star: Star, fact: Fact) -> DataFrame:
     day = date_of_key("date_sk")
     period = day if fact is FACT_ATTENDANCE else month_start(day)
@@ -94,7 +96,7 @@ def _repeats(rows: DataFrame, layout: Layout, problem: str) -> DataFrame:
 
 def _missing_values(star: Star, layout: Layout) -> DataFrame:
     is_incomplete = " OR ".join(f"{field.name} IS NULL" for field in layout.fields if field.required)
-    counted = row_counts({layout.name: star.table(layout).where(is_incomplete)})
+    counted = _counted(star.table(layout).where(is_incomplete), layout)
     return counted.where("row_count > 0").withColumn("problem", F.lit("null_in_required_column"))
 
 

@@ -71,7 +71,7 @@ def ingest_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, delivery: s
     sorted_lines.remove()
 
 
-def settle_employee_extract(warehouse: Warehouse, delivery: str, as_of: date | None = None) -> None:
+def settle_employee_extract(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Make the staged employee lines one extract, in which an employee has one state.
 
     Lines without an id, and all lines of an id whose lines differ, are quarantined. The others
@@ -108,7 +108,7 @@ def load_delivery(warehouse: Warehouse, folder: str, as_of: date | None = None)
         if delivery not in cleared_deliveries(warehouse, feed):
             ingest_lines(warehouse, feed, lines, delivery)
             if feed is EMPLOYEE_FEED:
-                settle_employee_extract(warehouse, delivery, as_of)
+                settle_employee_extract(warehouse, as_of)
 
     run_together(warehouse.spark, *(partial(stage, feed) for feed in CSV_FEEDS))
     load_staged(warehouse, snapshots=bool(warehouse.table(FACT_HEADCOUNT).folders))

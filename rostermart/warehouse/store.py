@@ -23,7 +23,7 @@ from rostermart.schemas import (
 )
 from rostermart.settings import DEFAULT_SETTINGS, Settings
 from rostermart.sources.extracts import Extracts
-from rostermart.sources.folders import Folder
+from rostermart.sources.folders import Folder, Records
 from rostermart.sources.scratch import scratch_folder
 from rostermart.sources.tables import Table
 from rostermart.star import ExtractStar, Star
@@ -36,14 +36,21 @@ class Warehouse:
     """A folder of tables. All its state is in the folder, so any later run can carry on.
 
     Without a path it lies in a new folder under the checkpoint directory, for a trial run.
+    Without settings it uses those that it was last built with.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(self, spark: SparkSession, path: str | None = None, settings: Settings | None = None):
         self.spark = spark
-        self.settings = settings
         self.root = Folder(spark, path or scratch_folder(spark, "warehouse").path)
         self._tables: dict[str, Table] = {}
         self._opening = Lock()
+        self._saved_settings = Records(self.root / "_settings")
+        self.settings = settings or Settings.from_record(self._saved_settings.latest)
+
+    def save_settings(self) -> None:
+        """Keep the settings for later runs, so that they don't fall back to the defaults."""
+        if self._saved_settings.latest != self.settings.as_record():
+            self._saved_settings.add(self.settings.as_record())
 
     @property
     def namespace(self) -> str:
