@@ -53,15 +53,24 @@ def completed_years(since: Column | str, day: date) -> Column:
     return years - (F.add_months(since, years * 12) > day).cast("int")
 
 
+def last_day_of(month: date) -> date:
+    """The last day of a date's month."""
+    return month.replace(day=monthrange(month.year, month.month)[1])
+
+
+def key_of_month(month: date) -> int:
+    """The yyyyMM key of a date's month."""
+    return month.year * 100 + month.month
+
+
 def month_ends(first_month: date, months: int) -> list[date]:
     """The last days of `months` consecutive months, starting with that of `first_month`."""
     if months < 1:
         raise ValueError(f"months must be at least 1, not {months}")
     first = first_month.year * 12 + first_month.month - 1
-    numbered = (divmod(number, 12) for number in range(first, first + months))
-    return [date(year, month + 1, monthrange(year, month + 1)[1]) for year, month in numbered]
+    return [last_day_of(date(number // 12, number % 12 + 1, 1)) for number in range(first, first + months)]
 
 
 def month_keys(first_month: date, months: int) -> list[int]:
     """The yyyyMM keys of `months` consecutive months."""
-    return [end.year * 100 + end.month for end in month_ends(first_month, months)]
+    return [key_of_month(end) for end in month_ends(first_month, months)]

@@ -4,27 +4,27 @@ from pyspark.sql import Column
 
 from rostermart.functions.arithmetic import ratio
 from rostermart.measures.scope import Scope
-from rostermart.schemas import FACT_ATTENDANCE
+from rostermart.schemas import FACT_ATTENDANCE, HOURS_TOTAL
 
 
 def record_count(scope: Scope) -> Column:
     """Attendance records."""
-    return scope.aggregate(FACT_ATTENDANCE, "count(*)")
+    return scope.total(FACT_ATTENDANCE, "1")
 
 
 def absent_count(scope: Scope) -> Column:
     """Records of an unplanned absence."""
-    return scope.aggregate(FACT_ATTENDANCE, "count_if(is_absent)")
+    return scope.total(FACT_ATTENDANCE, "int(is_absent)")
 
 
 def leave_count(scope: Scope) -> Column:
     """Records of leave."""
-    return scope.aggregate(FACT_ATTENDANCE, "count(leave_type)")
+    return scope.total(FACT_ATTENDANCE, "int(leave_type IS NOT NULL)")
 
 
 def total_hours(scope: Scope) -> Column:
     """Hours as recorded, implausible ones included."""
-    return scope.aggregate(FACT_ATTENDANCE, "sum(hours_worked)")
+    return scope.total(FACT_ATTENDANCE, "hours_worked").cast(HOURS_TOTAL)
 
 
 def absence_rate(scope: Scope) -> Column:

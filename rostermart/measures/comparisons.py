@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from rostermart.functions.arithmetic import blank_aware_minus, ratio
 from rostermart.measures.evaluation import Measure, evaluate_measures, named
 from rostermart.measures.periods import DateWindow, month_before, same_days, year_earlier
-from rostermart.measures.scope import Scope, Slicers
+from rostermart.measures.scope import Scope
+from rostermart.operators.slicers import Slicers
 from rostermart.star import Star
 
 Comparison = Callable[[Measure], Measure]

@@ -1,12 +1,14 @@
 """Defining measures and turning them into report tables."""
 
 from collections.abc import Collection, Sequence
-from functools import reduce, update_wrapper
+from functools import update_wrapper
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermart.measures.scope import Formula, Scope, Slicers
+from rostermart.measures.scope import Formula, Scope
+from rostermart.operators.joins import stacked
+from rostermart.operators.slicers import Slicers
 from rostermart.schemas import Dimension, Fact
 from rostermart.star import Star
 
@@ -25,10 +27,15 @@ def named(name: str, measure: Measure) -> Measure:
     return renamed
 
 
+def sum_measure(name: str, fact: Fact, amount: Column | str, needs: Sequence[str] = ()) -> Measure:
+    """A measure that adds up an amount over a fact; `needs` are the attributes that it reads."""
+    return named(name, lambda scope: scope.total(fact, amount, needs))
+
+
 def aggregate_measure(
     name: str, table: Fact | Dimension, expression: Column | str, needs: Sequence[str] = ()
 ) -> Measure:
-    """A measure that is one aggregate over a table; `needs` are the attributes that it reads."""
+    """A measure that is any one aggregate over a table. A sum is cheaper as a `sum_measure`."""
     return named(name, lambda scope: scope.aggregate(table, expression, needs))
 
 
@@ -82,8 +89,4 @@ def measure_totals(
         return rows.select(F.lit(len(level) < len(by)).alias("is_total"), "*")
 
     on_totals = [measure for measure in measures if measure not in hide]
-    return reduce(
-        lambda rows, level: rows.unionByName(level_rows(level, on_totals), allowMissingColumns=True),
-        totals,
-        level_rows(by, measures),
-    )
+    return stacked([level_rows(by, measures), *(level_rows(level, on_totals) for level in totals)])

@@ -11,38 +11,39 @@ from rostermart.schemas import DIM_EMPLOYEE, FACT_HEADCOUNT
 DAYS_PER_YEAR = 365
 
 
-def _people(scope: Scope, condition: str, identity: str) -> Column:
-    """Distinct people with a snapshot that meets the condition.
+def _snapshots(scope: Scope, condition: str) -> Column:
+    """The number of snapshots that meet the condition; null for none."""
+    return blank_if_zero(scope.total(FACT_HEADCOUNT, f"int({condition})"))
 
-    Nobody has two snapshots in a month. There a plain count gives the same figure and, unlike a
-    distinct count, shuffles no employee keys.
-    """
+
+def _active(scope: Scope, identity: str) -> Column:
+    """Nobody has two snapshots in a month, so there a plain count does, and shuffles no employee keys."""
     if scope.within_month:
-        counted = scope.aggregate(FACT_HEADCOUNT, f"count_if({condition})", only=condition)
-    else:
-        distinct = f"count(DISTINCT if({condition}, {identity}, NULL))"
-        counted = scope.aggregate(FACT_HEADCOUNT, distinct, needs=[identity], only=condition)
-    return blank_if_zero(counted)
+        return _snapshots(scope, "is_active")
+    return scope.people(FACT_HEADCOUNT, "is_active", identity)
 
 
 def active_headcount(scope: Scope) -> Column:
     """People who are active at any month end in scope."""
-    return _people(scope, "is_active", scope.identity)
+    return _active(scope, scope.identity)
 
 
 def active_employees(scope: Scope) -> Column:
     """As `active_headcount`, but always counting a person once however many versions they had."""
-    return _people(scope, "is_active", "employee_id")
+    return _active(scope, "employee_id")
 
 
 def new_hires_mtd(scope: Scope) -> Column:
-    """People hired in a month in scope and still there at its end."""
-    return _people(scope, "is_active AND is_new_hire", scope.identity)
+    """People hired in a month in scope and still there at its end.
+
+    All snapshots come from one hire and one exit date per employee, so nobody counts twice.
+    """
+    return _snapshots(scope, "is_active AND is_new_hire")
 
 
 def terminations_mtd(scope: Scope) -> Column:
     """People who left in a month in scope. They are no longer active at its end."""
-    return _people(scope, "is_termination", scope.identity)
+    return _snapshots(scope, "is_termination")
 
 
 def net_headcount_change(scope: Scope) -> Column:
@@ -57,12 +58,13 @@ def attrition_rate_pct(scope: Scope) -> Column:
 
 def avg_tenure_years(scope: Scope) -> Column:
     """Mean years since hire over the active snapshots."""
-    return scope.aggregate(FACT_HEADCOUNT, "avg(if(is_active, tenure_days, NULL))") / DAYS_PER_YEAR
+    days = scope.total(FACT_HEADCOUNT, "if(is_active, tenure_days, NULL)")
+    return ratio(days, _snapshots(scope, "is_active")) / DAYS_PER_YEAR
 
 
 def avg_tenure_days(scope: Scope) -> Column:
     """Mean days since hire over all snapshots, those of leavers included."""
-    return scope.aggregate(FACT_HEADCOUNT, "avg(tenure_days)")
+    return ratio(scope.total(FACT_HEADCOUNT, "tenure_days"), _snapshots(scope, "true"))
 
 
 def avg_active_headcount(scope: Scope) -> Column:

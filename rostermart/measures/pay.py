@@ -9,7 +9,7 @@ from rostermart.schemas import DIM_EMPLOYEE, DIM_JOB_GRADE, FACT_PAYROLL, MONEY_
 
 
 def _total(scope: Scope, amount: str) -> Column:
-    return scope.aggregate(FACT_PAYROLL, F.sum(amount).cast(MONEY_TOTAL))
+    return scope.total(FACT_PAYROLL, amount).cast(MONEY_TOTAL)
 
 
 def total_payroll_cost(scope: Scope) -> Column:
@@ -34,7 +34,7 @@ def total_deductions(scope: Scope) -> Column:
 
 def employees_paid(scope: Scope) -> Column:
     """People with a payment, even one of unknown amount."""
-    return scope.aggregate(FACT_PAYROLL, f"nullif(count(DISTINCT {scope.identity}), 0)", [scope.identity])
+    return scope.people(FACT_PAYROLL)
 
 
 def avg_payroll_per_employee(scope: Scope) -> Column:

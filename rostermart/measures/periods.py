@@ -9,15 +9,30 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from datetime import date
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermart.functions.dates import date_key, month_key
-from rostermart.schemas import MONTH_KEY
+from rostermart.functions.dates import date_key, month_start
+from rostermart.operators.slicers import Slicers, fixed_attributes, sliced
+from rostermart.schemas import DIM_DATE, MONTH_KEY
+from rostermart.star import Star
 
 DAY = "_day"
+EACH_DAY = "_each_day"
+
+# Attributes that, when held to one value each, confine a period to one month.
+_MONTH_IDENTIFIERS = (
+    {"full_date"},
+    {"date_sk"},
+    {"month_key"},
+    {"month_start"},
+    {"month_end"},
+    {"year", "month"},
+    {"year", "month_name"},
+)
 
 
 @dataclass(frozen=True)
@@ -25,24 +40,43 @@ class Periods:
     """`days` has one row per period and day: the period's `keys`, and the day.
 
     `within_month` promises that no period spans two months. `is_partial` tells that slicers
-    leave some of the calendar out, so that it pays to cut the facts early.
+    leave some of the calendar out, and `may_overlap` that a day can be in several periods.
     """
 
-    calendar: DataFrame
     days: DataFrame
     keys: tuple[str, ...]
+    calendar_span: tuple[date, date]
     within_month: bool
     is_partial: bool
-
-    @property
-    def date_keys(self) -> DataFrame:
-        """The keys under which facts refer to the days."""
-        return self.days.select(date_key(DAY).alias("date_sk"), month_key(DAY).alias(MONTH_KEY))
-
-    def assign(self, facts: DataFrame) -> DataFrame:
-        """Each fact once for every period that it counts towards, with that period's keys."""
-        bridge = self.days.select(*self.keys, date_key(DAY).alias("_date_sk"))
-        return facts.withColumnRenamed("date_sk", "_date_sk").drop(MONTH_KEY).join(F.broadcast(bridge), "_date_sk")
+    may_overlap: bool = False
+
+    @classmethod
+    def of(cls, star: Star, by: Sequence[str], where: Slicers) -> Periods:
+        """The periods that a grouping and slicers on date attributes make of the calendar."""
+        fixed = {*by, *fixed_attributes(where)}
+        # In one partition, the calendar's few thousand rows are grouped without a shuffle.
+        calendar = star.dimension(DIM_DATE).coalesce(1)
+        return cls(
+            days=sliced(calendar, where).select(*by, F.col("full_date").alias(DAY)),
+            keys=tuple(by),
+            calendar_span=star.calendar_span,
+            within_month=any(identifier <= fixed for identifier in _MONTH_IDENTIFIERS),
+            is_partial=bool(where),
+        )
+
+    @cached_property
+    def months(self) -> list[date] | None:
+        """The months from which facts are needed, by their first days; None for all months."""
+        if not self.is_partial:
+            return None
+        return self.days.agg(F.collect_set(month_start(DAY))).collect()[0][0]
+
+    def assign(self, rows: DataFrame, day_key: str = DIM_DATE.key) -> DataFrame:
+        """Each row once for every period that its day counts towards, with that period's keys."""
+        if self.keys == (EACH_DAY,):
+            return rows.withColumnRenamed(day_key, EACH_DAY)
+        bridge = F.broadcast(self.days.select(*self.keys, date_key(DAY).alias("_day_key")))
+        return rows.withColumnRenamed(day_key, "_day_key").drop(MONTH_KEY, *self.keys).join(bridge, "_day_key")
 
     def spanning(self, first: str, last: str, within_month: bool = False) -> Periods:
         """Give each period a range of days, in SQL over its own `first_day` and `last_day`."""
@@ -51,13 +85,12 @@ class Periods:
 
     def moved_to(self, days: DataFrame, within_month: bool) -> Periods:
         """The same periods with other days, as far as the calendar has them."""
-        known = F.broadcast(self.calendar.select(F.col("full_date").alias(DAY)))
-        return replace(self, days=days.join(known, DAY, "left_semi"), within_month=within_month)
+        return replace(self, days=days.where(F.col(DAY).between(*self.calendar_span)), within_month=within_month)
 
-    def day_by_day(self, key: str) -> Periods:
-        """Every day that some period uses, as a period of its own under `key`."""
-        days = self.days.select(DAY).distinct().withColumn(key, F.col(DAY))
-        return replace(self, days=days, keys=(key,), within_month=True)
+    def day_by_day(self) -> Periods:
+        """Every day that some period uses, as a period of its own."""
+        days = self.days.select(DAY).distinct().withColumn(EACH_DAY, date_key(DAY))
+        return replace(self, days=days, keys=(EACH_DAY,), within_month=True, may_overlap=False)
 
 
 DateWindow = Callable[[Periods], Periods]
@@ -69,9 +102,10 @@ def stack(periods: Periods, windows: Sequence[DateWindow], key: str) -> Periods:
     numbered = (each.days.withColumn(key, F.lit(number)) for number, each in enumerate(moved))
     return replace(
         periods,
-        days=reduce(DataFrame.unionByName, numbered),
+        days=reduce(DataFrame.unionByName, numbered).coalesce(1),
         keys=(*periods.keys, key),
         within_month=all(each.within_month for each in moved),
+        may_overlap=True,
     )
 
 
@@ -84,7 +118,7 @@ def year_earlier(periods: Periods) -> Periods:
     """The same days one year earlier. The end of February covers a leap day."""
     earlier = f"add_months({DAY}, -12)"
     until = f"if({DAY} = last_day({DAY}), last_day({earlier}), {earlier})"
-    days = periods.days.selectExpr(*periods.keys, f"explode(sequence({earlier}, {until})) AS {DAY}")
+    days = periods.days.selectExpr(*periods.keys, f"explode(array({earlier}, {until})) AS {DAY}")
     return periods.moved_to(days.distinct(), periods.within_month)
 
 

@@ -1,7 +1,7 @@
 """Computing measures under a grouping and slicers.
 
 A measure's formula asks its `Scope` for the aggregates it needs and combines the columns that
-it gets back. The scope runs one `groupBy` per table and lines the results up by their keys, so
+it gets back. The scope aggregates each table once and lines the results up by their keys, so
 facts are aggregated before they meet and never joined to each other.
 
 Slicers and groupings flow from a dimension to the facts that carry it and nowhere else: a grade
@@ -11,47 +11,31 @@ slicer leaves attendance alone, and no date reaches a measure over the employee
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
 from itertools import count
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rostermart.measures.periods import DAY, DateWindow, Periods, same_days, stack
+from rostermart.functions.arithmetic import blank_if_zero
+from rostermart.measures.periods import EACH_DAY, DateWindow, Periods, stack
+from rostermart.measures.results import Result, line_up
+from rostermart.operators.slicers import Slicers, sliced, slicers_on
 from rostermart.schemas import DIM_DATE, Dimension, Fact
-from rostermart.star import Star, attributes_of, dimension_of
+from rostermart.star import IDENTITIES, Star, attributes_of, dimension_of
 
-# An attribute's slicer is one value, a collection of values or a function from Column to Column.
-Slicers = Mapping[str, Any]
 Formula = Callable[["Scope"], Column]
 Reducer = Callable[[str], Column]
 
-_COLLECTIONS = (list, tuple, set, frozenset, range)
-_MONTH_IDENTIFIERS = (
-    {"full_date"},
-    {"date_sk"},
-    {"month_key"},
-    {"month_start"},
-    {"month_end"},
-    {"year", "month"},
-    {"year", "month_name"},
-)
 
+class _Request(NamedTuple):
+    """An expression and the attributes that it reads. In a sum, a person may count `once_per` identity."""
 
-class Result(NamedTuple):
-    """Aggregated rows, and those of the scope's keys that they are grouped by."""
-
-    rows: DataFrame
-    keys: tuple[str, ...]
-
-
-class _Aggregate(NamedTuple):
     expression: Column
     needs: Sequence[str]
-    only: str | None
+    once_per: str | None = None
 
 
 def _requests():
@@ -62,8 +46,7 @@ def _requests():
 class Scope:
     """One grouping and set of slicers. Those on dates are held as `periods`, the rest by name.
 
-    `identity` is the attribute that distinct counts of people count. A `sparse` scope may leave
-    out groups in which every value would be null.
+    `identity` tells whether people are counted by version or by employee id.
     """
 
     star: Star
@@ -71,10 +54,10 @@ class Scope:
     where: Slicers
     periods: Periods | None
     identity: str
-    sparse: bool = False
     _values: dict[Formula, Column] = field(default_factory=dict, init=False)
     _numbers: Iterator[int] = field(default_factory=count, init=False)
-    _aggregates: dict[Fact | Dimension, dict[str, _Aggregate]] = _requests()
+    _sums: dict[Fact, dict[str, _Request]] = _requests()
+    _aggregates: dict[Fact | Dimension, dict[str, _Request]] = _requests()
     _reductions: dict[str, dict[str, tuple[Formula, Reducer]]] = _requests()
     _unsliced: dict[str, dict[str, Formula]] = _requests()
     _windows: dict[Formula, dict[DateWindow, str]] = _requests()
@@ -82,11 +65,11 @@ class Scope:
     @classmethod
     def of(cls, star: Star, by: Sequence[str], where: Slicers, identity: str) -> Scope:
         """The scope of a report. Without a date attribute, facts outside the calendar count too."""
+        if identity not in IDENTITIES:
+            raise ValueError(f"identity must be one of {IDENTITIES}, not {identity!r}")
         dated = attributes_of(DIM_DATE, [*by, *where])
-        date_slicers = {name: where[name] for name in where if name in dated}
-        periods = _periods(star, attributes_of(DIM_DATE, by), date_slicers) if dated else None
-        other_slicers = {name: where[name] for name in where if name not in dated}
-        return cls(star, tuple(name for name in by if name not in dated), other_slicers, periods, identity)
+        periods = Periods.of(star, attributes_of(DIM_DATE, by), slicers_on(where, dated)) if dated else None
+        return cls(star, _except(by, *dated), slicers_on(where, _except(where, *dated)), periods, identity)
 
     @property
     def within_month(self) -> bool:
@@ -99,18 +82,24 @@ class Scope:
             self._values[measure] = measure(self)
         return self._values[measure]
 
-    def aggregate(
-        self, table: Fact | Dimension, expression: Column | str, needs: Sequence[str] = (), only: str | None = None
-    ) -> Column:
-        """An aggregate over a table's rows in scope.
+    def total(self, fact: Fact, amount: Column | str, needs: Sequence[str] = ()) -> Column:
+        """The sum of an amount over the fact's rows. `needs` are the attributes that it reads.
 
-        `needs` lists the dimension attributes, keys included, that the expression reads. `only`
-        is a SQL condition outside which rows don't matter to it, and can be skipped.
+        Where periods overlap, each day is summed first, so that no fact row is multiplied.
         """
-        name = self._new_name()
-        expression = F.expr(expression) if isinstance(expression, str) else expression
-        self._aggregates[table][name] = _Aggregate(expression, needs, only)
-        return F.col(name)
+        if self.periods and self.periods.may_overlap:
+            return self.across("full_date", lambda day: day.total(fact, amount, needs), F.sum)
+        return self._ask(self._sums[fact], _Request(_parsed(amount), needs))
+
+    def people(self, fact: Fact, condition: str = "true", identity: str | None = None) -> Column:
+        """The distinct people with a row of the fact that meets a SQL condition; null for nobody."""
+        identity = identity or self.identity
+        request = _Request(F.expr(f"if({condition}, 1, 0)"), self.star.identity_columns[identity], identity)
+        return blank_if_zero(self._ask(self._sums[fact], request))
+
+    def aggregate(self, table: Fact | Dimension, expression: Column | str, needs: Sequence[str] = ()) -> Column:
+        """Any aggregate over a table's rows. `needs` are the attributes that it reads."""
+        return self._ask(self._aggregates[table], _Request(_parsed(expression), needs))
 
     def across(self, attribute: str, measure: Formula, reducer: Reducer = F.avg) -> Column:
         """The measure for each value of an attribute, reduced to one figure; nulls are skipped."""
@@ -118,9 +107,7 @@ class Scope:
             raise ValueError("Of the date attributes, only full_date can be reduced across")
         if attribute in self.by and reducer is F.avg:
             return self.value(measure)
-        name = self._new_name()
-        self._reductions[attribute][name] = (measure, reducer)
-        return F.col(name)
+        return self._ask(self._reductions[attribute], (measure, reducer))
 
     def ignoring(self, attribute: str, measure: Formula) -> Column:
         """The measure as if the report neither grouped nor sliced by a non-date attribute."""
@@ -128,9 +115,7 @@ class Scope:
             raise ValueError("Use a date window to look beyond a period")
         if attribute not in (*self.by, *self.where):
             return self.value(measure)
-        name = self._new_name()
-        self._unsliced[attribute][name] = measure
-        return F.col(name)
+        return self._ask(self._unsliced[attribute], measure)
 
     def over(self, window: DateWindow, measure: Formula) -> Column:
         """The measure over the days that `window` puts in the place of each period."""
@@ -149,8 +134,9 @@ class Scope:
         sharing_windows = defaultdict(list)
         for measure, windows in self._windows.items():
             sharing_windows[tuple(windows)].append(measure)
-        rows, keys = _line_up(
-            [self._aggregated(*request) for request in self._aggregates.items()]
+        rows, keys = line_up(
+            [self._summed(*request) for request in self._sums.items()]
+            + [self._aggregated(*request) for request in self._aggregates.items()]
             + [self._reduced(*request) for request in self._reductions.items()]
             + [self._without(attribute).evaluate(wanted) for attribute, wanted in self._unsliced.items()]
             + [self._windowed(*request) for request in sharing_windows.items()]
@@ -160,31 +146,53 @@ class Scope:
     def _new_name(self) -> str:
         return f"_value_{next(self._numbers)}"
 
+    def _ask(self, requests: dict, request: object) -> Column:
+        """File a request, and return the column in which `evaluate` will deliver its answer."""
+        name = self._new_name()
+        requests[name] = request
+        return F.col(name)
+
     def _dated(self) -> Periods:
-        return self.periods or _periods(self.star, [], {})
+        return self.periods or Periods.of(self.star, [], {})
 
     def _without(self, attribute: str) -> Scope:
-        where = {name: slicer for name, slicer in self.where.items() if name != attribute}
+        where = slicers_on(self.where, _except(self.where, attribute))
         return replace(self, by=_except(self.by, attribute), where=where)
 
-    def _aggregated(self, table: Fact | Dimension, wanted: Mapping[str, _Aggregate]) -> Result:
+    def _rows_of(self, table: Fact | Dimension, requests: Iterable[_Request]) -> Result:
+        """A table's rows in scope, not yet aggregated, with those of the keys that reach it."""
         is_fact = isinstance(table, Fact)
         reach = table.dimensions if is_fact else (table,)
         keys = tuple(name for name in self.by if dimension_of(name) in reach)
-        slicers = {name: slicer for name, slicer in self.where.items() if dimension_of(name) in reach}
+        slicers = slicers_on(self.where, (name for name in self.where if dimension_of(name) in reach))
         periods = self.periods if DIM_DATE in reach else None
         if is_fact:
-            needs = [name for aggregate in wanted.values() for name in aggregate.needs]
-            days = periods.date_keys if periods and periods.is_partial else None
-            rows = self.star.join(table, [*keys, *slicers, *needs], days)
+            needs = [name for request in requests for name in request.needs]
+            rows = self.star.join(table, [*keys, *needs], slicers, periods and periods.months)
         else:
-            rows = self.star.dimension(table)
-        rows = sliced(rows, slicers)
-        if self.sparse and all(aggregate.only for aggregate in wanted.values()):
-            rows = rows.where(" OR ".join(f"({aggregate.only})" for aggregate in wanted.values()))
-        if periods:
-            rows, keys = periods.assign(rows), periods.keys + keys
-        values = [aggregate.expression.alias(name) for name, aggregate in wanted.items()]
+            rows = sliced(self.star.dimension(table), slicers)
+        return Result(periods.assign(rows), periods.keys + keys) if periods else Result(rows, keys)
+
+    def _summed(self, fact: Fact, wanted: Mapping[str, _Request]) -> Result:
+        """Add up by version, then by employee, then by group, skipping the steps that nobody needs.
+
+        A count of people is capped at 1 in the step of its identity. Unlike several distinct
+        counts in one aggregate, this doesn't copy the rows once for each of them.
+        """
+        rows, keys = self._rows_of(fact, wanted.values())
+        rows = rows.withColumns({name: request.expression for name, request in wanted.items()})
+        sums = [F.sum(name).alias(name) for name in wanted]
+        counts = {name: request for name, request in wanted.items() if request.once_per}
+        for identity in IDENTITIES:
+            if capped := [name for name, request in counts.items() if request.once_per == identity]:
+                grain = dict.fromkeys([*keys, *(column for request in counts.values() for column in request.needs)])
+                rows = rows.groupBy(*grain).agg(*sums).withColumns({name: F.least(name, F.lit(1)) for name in capped})
+                counts = {name: counts[name] for name in _except(counts, *capped)}
+        return Result(rows.groupBy(*keys).agg(*sums), keys)
+
+    def _aggregated(self, table: Fact | Dimension, wanted: Mapping[str, _Request]) -> Result:
+        rows, keys = self._rows_of(table, wanted.values())
+        values = [request.expression.alias(name) for name, request in wanted.items()]
         return Result(rows.groupBy(*keys).agg(*values), keys)
 
     def _reduced(self, attribute: str, wanted: Mapping[str, tuple[Formula, Reducer]]) -> Result:
@@ -192,81 +200,37 @@ class Scope:
         if attribute == "full_date":
             rows, keys = self._day_by_day(measures)
         else:
-            rows, keys = replace(self, by=(*_except(self.by, attribute), attribute), sparse=False).evaluate(measures)
+            rows, keys = replace(self, by=(*_except(self.by, attribute), attribute)).evaluate(measures)
             keys = keys if attribute in self.by else _except(keys, attribute)
         values = [reducer(name).alias(name) for name, (_, reducer) in wanted.items()]
         return Result(rows.groupBy(*keys).agg(*values), keys)
 
     def _day_by_day(self, measures: Mapping[str, Formula]) -> Result:
         """A row per period and day. Each day is computed once, however many periods overlap it."""
-        periods, each_day = self._dated(), "_each_day"
-        rows, keys = replace(self, periods=periods.day_by_day(each_day), sparse=False).evaluate(measures)
-        if each_day not in keys:
+        periods = self._dated()
+        rows, keys = replace(self, periods=periods.day_by_day()).evaluate(measures)
+        if EACH_DAY not in keys:
             return Result(rows, keys)
-        days = F.broadcast(periods.days.withColumnRenamed(DAY, each_day))
-        return Result(rows.join(days, each_day), periods.keys + _except(keys, each_day))
+        return Result(periods.assign(rows, EACH_DAY), periods.keys + _except(keys, EACH_DAY))
 
     def _windowed(self, windows: Sequence[DateWindow], measures: Sequence[Formula]) -> Result:
+        """Evaluate the measures once over all windows, then give each window its own columns."""
         periods = self._dated()
         tag = f"_window_{len(periods.keys)}"
         inner = {f"_measure_{number}": measure for number, measure in enumerate(measures)}
-        sparse = self.sparse or same_days not in windows
-        rows, keys = replace(self, periods=stack(periods, windows, tag), sparse=sparse).evaluate(inner)
-        values = [
-            F.max(F.when(F.col(tag) == number, F.col(name)) if tag in keys else name).alias(self._windows[measure][window])
-            for name, measure in inner.items()
-            for number, window in enumerate(windows)
-        ]
+        rows, keys = replace(self, periods=stack(periods, windows, tag)).evaluate(inner)
+        values = []
+        for name, measure in inner.items():
+            for number, window in enumerate(windows):
+                value = F.when(F.col(tag) == number, F.col(name)) if tag in keys else F.col(name)
+                values.append(F.max(value).alias(self._windows[measure][window]))
         keys = _except(keys, tag)
         return Result(rows.groupBy(*keys).agg(*values), keys)
 
 
-def sliced(rows: DataFrame, slicers: Slicers) -> DataFrame:
-    """The rows that pass every slicer. `None` as a value selects nulls."""
-    for name, slicer in slicers.items():
-        column = F.col(name)
-        if callable(slicer):
-            rows = rows.where(slicer(column))
-            continue
-        values = _values_of(slicer)
-        listed = column.isin([value for value in values if value is not None])
-        rows = rows.where(listed | column.isNull() if None in values else listed)
-    return rows
-
-
-def _values_of(slicer: Any) -> list:
-    return list(slicer) if isinstance(slicer, _COLLECTIONS) else [slicer]
-
-
-def _periods(star: Star, by: Sequence[str], where: Slicers) -> Periods:
-    fixed = {*by, *(name for name, slicer in where.items() if not callable(slicer) and len(_values_of(slicer)) == 1)}
-    return Periods(
-        calendar=star.calendar,
-        days=sliced(star.calendar, where).select(*by, F.col("full_date").alias(DAY)),
-        keys=tuple(by),
-        within_month=any(identifier <= fixed for identifier in _MONTH_IDENTIFIERS),
-        is_partial=bool(where),
-    )
-
-
-def _except(names: Sequence[str], unwanted: str) -> tuple[str, ...]:
-    return tuple(name for name in names if name != unwanted)
-
-
-def _line_up(results: Sequence[Result]) -> Result:
-    """Put results side by side. One that fewer keys reach is repeated along the other keys."""
-    keys = max((result.keys for result in results), key=len)
-    if any(not set(result.keys) <= set(keys) for result in results):
-        raise ValueError("No table is reached by all the attributes that these measures are grouped by")
-    rows, *alongside = [result.rows for result in results if len(result.keys) == len(keys)]
-    if alongside:
-        rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), alongside, rows)
-        rows = rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in rows.columns if name not in keys))
-    for coarser in (result for result in results if len(result.keys) < len(keys)):
-        if coarser.keys:
-            theirs = {key: f"_their_{key}" for key in coarser.keys}
-            same_group = " AND ".join(f"{key} <=> {their}" for key, their in theirs.items())
-            rows = rows.join(coarser.rows.withColumnsRenamed(theirs), F.expr(same_group), "left").drop(*theirs.values())
-        else:
-            rows = rows.withColumns({name: coarser.rows.select(name).scalar() for name in coarser.rows.columns})
-    return Result(rows, keys)
+def _parsed(expression: Column | str) -> Column:
+    return F.expr(expression) if isinstance(expression, str) else expression
+
+
+def _except(names: Iterable[str], *unwanted: str) -> tuple[str, ...]:
+    return tuple(name for name in names if name not in unwanted)

@@ -40,7 +40,10 @@ def build_calendar(
 
 
 def apply_holidays(calendar: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Set the holiday columns. Listed days keep their flags, null too; other days get false."""
+    """Set the holiday columns. Listed days keep their flags, null too; other days get false.
+
+    The list is reduced to one row per date before it is broadcast, however many copies it holds.
+    """
     details = ("is_holiday_us", "is_holiday_uk", "holiday_name")
     listed = holidays.groupBy("holiday_date").agg(*(F.max(name).alias(name) for name in details))
     days = calendar.drop("is_holiday", *details)
@@ -53,10 +56,14 @@ def apply_holidays(calendar: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-def require_no_gaps(calendar: DataFrame) -> None:
-    """Raise unless the calendar holds every day from its first to its last exactly once."""
-    days, distinct, span = calendar.selectExpr(
-        "count(*)", "count(DISTINCT full_date)", "datediff(max(full_date), min(full_date)) + 1"
-    ).first()
+def require_no_gaps(calendar: DataFrame) -> tuple[date, date]:
+    """The calendar's first and last day. Raises unless it holds every day between exactly once."""
+    days, distinct, first, last = (
+        calendar.coalesce(1)
+        .selectExpr("count(*)", "count(DISTINCT full_date)", "min(full_date)", "max(full_date)")
+        .first()
+    )
+    span = (last - first).days + 1 if first else None
     if not days == distinct == span:
         raise ValueError(f"The calendar must hold each day once, but has {days} rows for {span or 0} days")
+    return first, last

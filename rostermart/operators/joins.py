@@ -1,6 +1,6 @@
 """The joins of a warehouse load."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from operator import and_
@@ -15,6 +15,9 @@ from rostermart.operators.skew import SALT, fits_broadcast, salt_hot_keys
 
 Bounds = Literal["half_open", "closed"]
 
+# The columns that say when a version is in effect.
+VALIDITY = ("effective_start_date", "effective_end_date", "is_current")
+
 
 def lookup(
     rows: DataFrame,
@@ -72,14 +75,14 @@ def asof_join(
     day: str,
     columns: Sequence[str],
     bounds: Bounds = "half_open",
+    how: str = "inner",
     skewed: bool = True,
 ) -> DataFrame:
-    """Add `columns` of the version that was in effect on each row's `day`; others drop."""
-    validity = ("effective_start_date", "effective_end_date", "is_current")
+    """Add `columns` of the version that was in effect on each row's `day`, by a `lookup`."""
     wanted = [name for name in columns if name != on]
-    helpers = [name for name in validity if name not in wanted]
+    helpers = [name for name in VALIDITY if name not in wanted]
     narrow = versions.select(on, *wanted, *helpers)
-    return lookup(rows, narrow, on, condition=valid_on(day, bounds), skewed=skewed).drop(*helpers)
+    return lookup(rows, narrow, on, how, valid_on(day, bounds), skewed).drop(*helpers)
 
 
 def new_members(candidates: DataFrame, dimension: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -119,5 +122,10 @@ def expand_month_ends(
     )
 
 
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name; null in the columns that a frame lacks."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def _as_list(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rostermart.measures import headcount
-from rostermart.measures.comparisons import MONTH_OVER_MONTH
-from rostermart.measures.evaluation import evaluate_measures
+from rostermart.measures.comparisons import MONTH_OVER_MONTH, current_period
+from rostermart.measures.evaluation import evaluate_measures, named
 from rostermart.operators.distribution import percent_of_total, rank_by
 from rostermart.settings import REPORT_YEAR, Settings
 from rostermart.sources.scratch import materialize
@@ -35,7 +35,7 @@ def ytd_terminations(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
     """Count the month's and the year's exits so far, by month end, department and grade."""
     return evaluate_measures(
         open_star(spark, data_dir, Settings.for_years(year)),
-        [headcount.terminations_mtd, headcount.terminations_ytd],
+        [named("terminations_mtd", current_period(headcount.terminations_mtd)), headcount.terminations_ytd],
         ["month_end", "department_name", "grade_name"],
         {"year": year},
         keep_blank=True,

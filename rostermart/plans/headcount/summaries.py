@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rostermart.measures import attendance, headcount, pay
 from rostermart.measures.comparisons import compare_periods, yoy_change_pct
-from rostermart.measures.evaluation import aggregate_measure, evaluate_measures, measure_totals, named
+from rostermart.measures.evaluation import evaluate_measures, measure_totals, named, sum_measure
 from rostermart.schemas import FACT_PAYROLL
 from rostermart.settings import REPORT_DATE, REPORT_YEAR, Settings
 from rostermart.warehouse.store import open_star
@@ -109,8 +109,9 @@ def quarterly_review(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
         headcount.avg_active_headcount,
         pay.total_payroll_cost,
         named("payroll_yoy_change_pct", yoy_change_pct(pay.total_payroll_cost)),
-        aggregate_measure("reversed_payments", FACT_PAYROLL, "count_if(gross_pay < 0)"),
+        sum_measure("reversed_payments", FACT_PAYROLL, "if(gross_pay < 0, 1, 0)"),
         attendance.absence_rate,
     ]
     star = open_star(spark, data_dir, Settings.for_years(year))
-    return measure_totals(star, measures, ["quarter_start", "department_name"], {"year": year}, totals=[["quarter_start"]])
+    by = ["quarter_start", "department_name"]
+    return measure_totals(star, measures, by, {"year": year}, totals=[["quarter_start"]])

@@ -7,11 +7,10 @@ from rostermart.functions.dates import in_calendar, month_start
 from rostermart.functions.text import text_differs
 from rostermart.operators.dimensions import EMPLOYEE_TRACKING, conform_employees
 from rostermart.operators.history import changed_rows, versions_from
-from rostermart.operators.joins import asof_join, lookup
+from rostermart.operators.joins import asof_join, lookup, stacked
 from rostermart.schemas import CSV_FEEDS
 from rostermart.sources.csv_files import OUTCOMES, parse_lines, read_lines
 from rostermart.sources.extracts import Extracts
-from rostermart.warehouse.checks import stacked
 
 # What an employee row should never show. A comparison with null breaks no rule.
 EMPLOYEE_RULES = {

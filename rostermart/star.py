@@ -4,12 +4,14 @@
 without storing anything, which suits a single report. Reports work on either.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostermart.functions.dates import key_of_month, last_day_of
 from rostermart.operators.calendar import apply_holidays, build_calendar, require_no_gaps
 from rostermart.operators.dimensions import (
     backfill_employee_attributes,
@@ -18,15 +20,11 @@ from rostermart.operators.dimensions import (
     employee_versions,
     grade_members,
 )
-from rostermart.operators.facts import (
-    attendance_events,
-    headcount_events,
-    listed_dimensions,
-    payroll_events,
-)
+from rostermart.operators.facts import attendance_events, headcount_events, payroll_events
 from rostermart.operators.joins import asof_join, lookup
 from rostermart.operators.latest import current_employees
 from rostermart.operators.skew import stored_if_large
+from rostermart.operators.slicers import Slicers, sliced, slicers_on
 from rostermart.schemas import (
     BEGINNING_OF_TIME,
     DIM_DATE,
@@ -67,8 +65,8 @@ _OWNERS = {
 }
 _PROFILE = {field.name for field in EMPLOYEE_PROFILE_FIELDS}
 
-# Joining on the month as well lets Spark skip the stored months that a report doesn't show.
-DATE_KEYS = [DIM_DATE.key, MONTH_KEY]
+# What can count as one person, the finer first: a version of an employee, or the employee.
+IDENTITIES = ("employee_sk", "employee_id")
 
 
 def dimension_of(attribute: str) -> Dimension:
@@ -86,6 +84,8 @@ def attributes_of(dimension: Dimension, attributes: Iterable[str]) -> list[str]:
 class Star:
     """Four dimensions and three facts that are tied together by surrogate keys."""
 
+    identity_columns = {"employee_sk": ("employee_sk",), "employee_id": ("employee_id",)}
+
     def __init__(self, tables: Mapping[Layout, DataFrame]):
         self._tables = dict(tables)
 
@@ -98,29 +98,43 @@ class Star:
         return _with_computed(self.table(dimension), dimension)
 
     @cached_property
-    def calendar(self) -> DataFrame:
-        """The date dimension. Periods would silently lose days to a gap in it, so gaps raise."""
-        require_no_gaps(self.table(DIM_DATE))
-        return self.dimension(DIM_DATE)
-
-    def join(self, fact: Fact, attributes: Iterable[str], days: DataFrame | None = None) -> DataFrame:
+    def calendar_span(self) -> tuple[date, date]:
+        """The calendar's first and last day. Periods would silently lose days to a gap, so one raises."""
+        return require_no_gaps(self.table(DIM_DATE))
+
+    def join(
+        self,
+        fact: Fact,
+        attributes: Iterable[str],
+        where: Slicers | None = None,
+        months: Sequence[date] | None = None,
+    ) -> DataFrame:
         """The fact's rows with these attributes. Only the dimensions that offer one are joined.
 
-        `days`, a part of the calendar, limits the rows before anything is shuffled.
+        `months` limits what is read. Only the employee join may have to shuffle, so the sliced
+        dimensions come before it, to send it fewer rows, and the rest after, to keep them narrow.
         """
-        attributes = list(attributes)
-        rows = self._add(_on_days(self.table(fact), days), DIM_DATE, DATE_KEYS, attributes)
-        for dimension in listed_dimensions(fact):
-            rows = self._add(rows, dimension, [dimension.key], attributes)
-        return self._add(rows, DIM_EMPLOYEE, [DIM_EMPLOYEE.key], attributes, fact is not FACT_HEADCOUNT)
-
-    def _add(
-        self, rows: DataFrame, dimension: Dimension, on: list[str], attributes: list[str], skewed: bool = True
-    ) -> DataFrame:
-        wanted = _missing(rows, dimension, attributes)
+        where = where or {}
+        attributes = [*attributes, *where]
+        rows = self._fact_rows(fact, attributes, months)
+        others = [dimension for dimension in fact.dimensions if dimension is not DIM_EMPLOYEE]
+        filtering = [dimension for dimension in others if attributes_of(dimension, where)]
+        for dimension in dict.fromkeys([*filtering, DIM_EMPLOYEE, *others]):
+            offered = attributes_of(dimension, attributes)
+            rows = self._with_attributes(rows, fact, dimension, [name for name in offered if name not in rows.columns])
+            rows = sliced(rows, slicers_on(where, offered))
+        return rows
+
+    def _fact_rows(self, fact: Fact, attributes: list[str], months: Sequence[date] | None) -> DataFrame:
+        return _in_months(self.table(fact), months)
+
+    def _with_attributes(self, rows: DataFrame, fact: Fact, dimension: Dimension, wanted: list[str]) -> DataFrame:
         if not wanted:
             return rows
-        return lookup(rows, self.dimension(dimension).select(*on, *wanted), on, skewed=skewed)
+        # Joining on the month as well lets Spark skip stored months for a later filter on dates.
+        on = [dimension.key, MONTH_KEY] if dimension is DIM_DATE else [dimension.key]
+        has_even_keys = fact is FACT_HEADCOUNT and dimension is DIM_EMPLOYEE
+        return lookup(rows, self.dimension(dimension).select(*on, *wanted), on, skewed=not has_even_keys)
 
 
 class ExtractStar(Star):
@@ -130,6 +144,9 @@ class ExtractStar(Star):
     a report that asks for one of their attributes, such as `employee_sk` or `location`.
     """
 
+    # Rows that are already partitioned by employee are grouped by these without a shuffle.
+    identity_columns = {"employee_sk": ("employee_id", "effective_start_date"), "employee_id": ("employee_id",)}
+
     def __init__(self, extracts: Extracts, settings: Settings = DEFAULT_SETTINGS):
         super().__init__({})
         self._extracts = extracts
@@ -142,52 +159,56 @@ class ExtractStar(Star):
         return self._tables[layout]
 
     @cached_property
-    def calendar(self) -> DataFrame:
-        return self.dimension(DIM_DATE)
-
-    def join(self, fact: Fact, attributes: Iterable[str], days: DataFrame | None = None) -> DataFrame:
-        attributes = list(attributes)
-        is_delivered = fact is not FACT_HEADCOUNT
-        events = self._delivered_events(fact) if is_delivered else self._snapshot_events(attributes)
-        rows = self._add(_on_days(events, days), DIM_DATE, DATE_KEYS, attributes)
-        for dimension in listed_dimensions(fact):
-            member = dimension.natural_key
-            wanted = _missing(rows, dimension, attributes)
-            if wanted or is_delivered:
-                rows = lookup(rows, self.table(dimension).select(member, *wanted), member)
-        if wanted := _missing(rows, DIM_EMPLOYEE, attributes):
-            versions = self.table(DIM_EMPLOYEE) if _PROFILE.intersection(wanted) else self._versions
-            versions = _with_computed(versions, DIM_EMPLOYEE)
-            return asof_join(rows, versions, "employee_id", "event_date", wanted, skewed=is_delivered)
-        if is_delivered:
-            return lookup(rows, self._employees.select("employee_id").distinct(), "employee_id")
-        return rows
+    def calendar_span(self) -> tuple[date, date]:
+        return self._settings.calendar_start, self._settings.calendar_end
 
     @cached_property
     def _roster(self) -> DataFrame:
         return current_employees(self._employees)
 
+    @cached_property
+    def _profiles(self) -> DataFrame:
+        return self._roster.withColumns(employee_profile(self._settings.ages_on))
+
     @cached_property
     def _versions(self) -> DataFrame:
         key = F.concat_ws("@", "employee_id", "effective_start_date")
         return employee_versions(self._employees).withColumn(DIM_EMPLOYEE.key, key)
 
-    def _delivered_events(self, fact: Fact) -> DataFrame:
+    def _fact_rows(self, fact: Fact, attributes: list[str], months: Sequence[date] | None) -> DataFrame:
+        if fact is FACT_HEADCOUNT:
+            return _in_months(self._snapshots(sorted(_PROFILE.intersection(attributes))), months)
         if fact is FACT_PAYROLL:
             events = payroll_events(self._extracts.payroll)
         else:
             events = attendance_events(self._extracts.attendance)
-        return _as_fact(events.where(F.col("event_date") >= BEGINNING_OF_TIME), fact)
-
-    def _snapshot_events(self, attributes: list[str]) -> DataFrame:
-        """Snapshots come from the extracts themselves, so all their non-null keys resolve."""
-        settings = self._settings
-        roster = self._roster.dropna(subset=["department", "job_grade"])
-        carried = sorted(_PROFILE.intersection(attributes))
-        if carried:
-            roster = roster.withColumns(employee_profile(settings.ages_on))
-        events = headcount_events(roster, settings.first_snapshot_month, settings.snapshot_months)
-        return _as_fact(events, FACT_HEADCOUNT, carried)
+        events = events.where(F.col("event_date") >= BEGINNING_OF_TIME)
+        if months:
+            # Extracts have no month column, but a range of dates lets the scan skip row groups.
+            events = events.where(F.col("event_date").between(min(months), last_day_of(max(months))))
+        return _in_months(_as_fact(events, fact), months)
+
+    def _snapshots(self, profile: list[str]) -> DataFrame:
+        roster = (self._profiles if profile else self._roster).dropna(subset=["department", "job_grade"])
+        events = headcount_events(roster, self._settings.first_snapshot_month, self._settings.snapshot_months)
+        return _as_fact(events, FACT_HEADCOUNT, profile)
+
+    def _with_attributes(self, rows: DataFrame, fact: Fact, dimension: Dimension, wanted: list[str]) -> DataFrame:
+        """Payroll and attendance are joined even for no attribute, to drop what a load would drop."""
+        is_delivered = fact is not FACT_HEADCOUNT
+        if dimension is DIM_DATE or not (wanted or is_delivered):
+            return super()._with_attributes(rows, fact, dimension, wanted)
+        if dimension is not DIM_EMPLOYEE:
+            members = self.table(dimension)
+        elif not wanted:
+            members = self._employees.select("employee_id").distinct()
+        elif _PROFILE.issuperset(wanted):
+            members = self._profiles
+        else:
+            versions = self.table(DIM_EMPLOYEE) if _PROFILE.intersection(wanted) else self._versions
+            versions = _with_computed(versions, DIM_EMPLOYEE)
+            return asof_join(rows, versions, "employee_id", "event_date", wanted, skewed=is_delivered)
+        return lookup(rows, members.select(dimension.natural_key, *wanted), dimension.natural_key)
 
     def _derive(self, layout: Layout) -> DataFrame:
         settings = self._settings
@@ -210,12 +231,8 @@ def _with_computed(rows: DataFrame, dimension: Dimension) -> DataFrame:
     return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in computed.items()))
 
 
-def _missing(rows: DataFrame, dimension: Dimension, attributes: list[str]) -> list[str]:
-    return [name for name in attributes_of(dimension, attributes) if name not in rows.columns]
-
-
-def _on_days(rows: DataFrame, days: DataFrame | None) -> DataFrame:
-    return rows if days is None else rows.join(F.broadcast(days.select(*DATE_KEYS)), DATE_KEYS, "left_semi")
+def _in_months(rows: DataFrame, months: Sequence[date] | None) -> DataFrame:
+    return rows if months is None else rows.where(F.col(MONTH_KEY).isin(sorted(map(key_of_month, months))))
 
 
 def _as_fact(events: DataFrame, fact: Fact, extra: Iterable[str] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Measures on a hand-sized firm, both from a loaded warehouse and straight from its extracts."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rostermart.measures import attendance, headcount, pay
 from rostermart.measures.catalog import MEASURES, find_measure
@@ -18,7 +19,7 @@ from rostermart.schemas import FACT_PAYROLL
 from rostermart.warehouse.build import build
 from rostermart.warehouse.store import open_star
 from tests.five_employees import ATTENDANCE, EMPLOYEES, PAYROLL, TRANSFER
-from tests.support import assert_same_rows, day, executed_plan, rows_of, write_extracts
+from tests.support import assert_same_rows, configured, day, executed_plan, rows_of, write_extracts
 
 
 @pytest.fixture(scope="module")
@@ -160,7 +161,26 @@ def test_all_comparisons_share_one_pruned_scan_of_the_fact(spark, folders):
     star = open_star(spark, folders["warehouse"])
     plan = executed_plan(compare_periods(star, headcount.active_headcount, where={"year": 2024, "quarter": 2}))
     (scan,) = (line for line in plan.splitlines() if "FileScan" in line and "is_active" in line)
-    assert "dynamicpruning" in scan and "employee_sk" not in scan
+    assert "IN (202304,202305,202306,202403,202404,202405,202406)]" in scan.partition("PartitionFilters")[2]
+    assert "employee_sk" not in scan
+
+
+def test_a_date_slicer_reaches_the_scan_of_an_extract(spark, folders):
+    star = open_star(spark, folders["extracts"])
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(evaluate_measures(star, [pay.total_net_pay], where={"month_key": 202402}))
+    assert "GreaterThanOrEqual(pay_date,2024-02-01), LessThanOrEqual(pay_date,2024-02-29)" in plan
+
+
+def test_versions_and_employees_are_counted_together_without_copying_rows(star):
+    counted = evaluate_measures(star, [headcount.active_headcount, headcount.active_employees], ["year"])
+    assert "Expand" not in executed_plan(counted)
+    check(counted, [(2024, 3, 3)])
+
+
+def test_a_window_can_be_taken_on_every_day_of_a_period(star):
+    most_so_far = named("most", lambda scope: scope.across("full_date", headcount.terminations_ytd, F.max))
+    check(evaluate_measures(star, [most_so_far], ["month"], {"year": 2024, "quarter": 1}), [(2, 1), (3, 2)])
 
 
 @pytest.mark.parametrize(
@@ -171,6 +191,7 @@ def test_all_comparisons_share_one_pruned_scan_of_the_fact(spark, folders):
         lambda star: evaluate_measures(star, [headcount.active_headcount], ["shoe_size"]),
         lambda star: evaluate_measures(star, [attendance.total_hours], ["grade_name"]),
         lambda star: evaluate_measures(star, [pay.total_net_pay, pay.total_net_pay]),
+        lambda star: evaluate_measures(star, [pay.employees_paid], identity="manager_id"),
         lambda star: compare_periods(star, pay.total_net_pay, grain="fortnight"),
     ],
 )
