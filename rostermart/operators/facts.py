@@ -1,10 +1,10 @@
 """Turning staged rows into fact rows.
 
 A fact starts as *events*: its measures with natural keys and an `event_date`. Resolving the
-events against the dimensions replaces those by surrogate keys and drops what doesn't resolve.
+events against the dimensions adds their surrogate keys, or the reason why they have none.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from rostermart.functions.dates import date_key, month_ends, month_key
 from rostermart.functions.people import employed_on
 from rostermart.functions.records import ABSENT, ON_LEAVE, gross_pay, has_code
-from rostermart.operators.joins import Bounds, asof_join, expand_month_ends, lookup, lookup_keys
+from rostermart.operators.joins import VALIDITY, Bounds, asof_join, expand_month_ends, lookup, lookup_keys, valid_on
 from rostermart.schemas import (
+    BEGINNING_OF_TIME,
     DIM_DEPARTMENT,
     DIM_EMPLOYEE,
     DIM_JOB_GRADE,
-    FACT_HEADCOUNT,
     MONEY,
     MONTH_KEY,
     Dimension,
@@ -26,8 +26,10 @@ from rostermart.schemas import (
 )
 
 # What becomes of an event, in the order in which the reasons for a loss are tested.
+FATE = "fate"
+LOSSES = ("lost_employee", "lost_date", "lost_department", "lost_grade")
 LOADED = "loaded_rows"
-FATES = ("lost_employee", "lost_date", "lost_department", "lost_grade", LOADED)
+FATES = (*LOSSES, LOADED)
 
 _NATURAL_KEYS = {"department": "department_id", "job_grade": "job_grade_id"}
 
@@ -102,22 +104,31 @@ def eligible_months(roster: DataFrame, first_month: date, months: int) -> DataFr
 def resolve_keys(
     events: DataFrame, fact: Fact, dimensions: Mapping[Dimension, DataFrame], bounds: Bounds = "half_open"
 ) -> DataFrame:
-    """Add the surrogate keys. The employee is the version in effect on the event's date.
+    """Add the surrogate keys and each event's `fate`. The employee is the version of the event's date.
 
     The date key is computed, not looked up, so an event outside the calendar still loads.
     """
-    rows = asof_join(
-        events,
-        dimensions[DIM_EMPLOYEE],
-        "employee_id",
-        "event_date",
-        [DIM_EMPLOYEE.key],
-        bounds,
-        skewed=fact is not FACT_HEADCOUNT,
-    )
-    for dimension in listed_dimensions(fact):
+    # An event without a usable date meets the first version, which tells it from one of an unknown employee.
+    rows = events.withColumn("_day", F.greatest("event_date", F.lit(BEGINNING_OF_TIME)))
+    rows = asof_join(rows, dimensions[DIM_EMPLOYEE], "employee_id", "_day", [DIM_EMPLOYEE.key], bounds, how="left")
+    is_dated = F.col("event_date").eqNullSafe(F.col("_day"))
+    return _with_fate(rows, fact, dimensions, F.isnotnull(DIM_EMPLOYEE.key), is_dated).drop("_day")
+
+
+def snapshot_facts(
+    roster: DataFrame, dimensions: Mapping[Dimension, DataFrame], first_month: date, months: int
+) -> DataFrame:
+    """The headcount events with their surrogate keys.
+
+    An employee meets the dimensions once and is spread over the months afterwards, so the
+    snapshots themselves are never shuffled.
+    """
+    versions = dimensions[DIM_EMPLOYEE].select("employee_id", DIM_EMPLOYEE.key, *VALIDITY)
+    rows = roster.withColumnsRenamed(_NATURAL_KEYS)
+    for dimension in (DIM_DEPARTMENT, DIM_JOB_GRADE):
         rows = lookup_keys(rows, dimensions[dimension], dimension.natural_key, dimension.key)
-    return rows
+    rows = lookup(rows, versions, "employee_id", skewed=False)
+    return headcount_events(rows, first_month, months).where(valid_on("event_date"))
 
 
 def listed_dimensions(fact: Fact) -> list[Dimension]:
@@ -126,37 +137,40 @@ def listed_dimensions(fact: Fact) -> list[Dimension]:
 
 
 def account_for(
-    events: DataFrame,
-    fact: Fact,
-    dimensions: Mapping[Dimension, DataFrame],
-    by: Sequence[str] = (),
-    weight: Column | None = None,
+    events: DataFrame, fact: Fact, dimensions: Mapping[Dimension, DataFrame], weight: str = "1"
 ) -> DataFrame:
     """Count `source_rows`, and how many of them meet each fate, without loading any.
 
-    Only key columns are read, and each row counts as `weight` events.
+    Each row counts as `weight` events. They are counted by their natural keys before any join,
+    which leaves even a pooled employee id only a few rows.
     """
-    known_from = (
-        dimensions[DIM_EMPLOYEE].groupBy("employee_id").agg(F.min("effective_start_date").alias("_from"))
-    )
-    rows = lookup(events, known_from, "employee_id", "left", skewed=fact is not FACT_HEADCOUNT)
-    fate = F.when(F.isnull("_from"), "lost_employee").when(
-        F.expr("event_date IS NULL OR event_date < _from"), "lost_date"
+    is_dated = (F.col("event_date") >= BEGINNING_OF_TIME).eqNullSafe(True).alias("is_dated")
+    keys = ["employee_id", *(dimension.natural_key for dimension in listed_dimensions(fact))]
+    employees = dimensions[DIM_EMPLOYEE].where("is_current").select("employee_id", "is_current")
+    counted = events.groupBy(*keys, is_dated).agg(F.expr(f"sum({weight}) AS events"))
+    counted = lookup(counted, employees, "employee_id", "left", skewed=False)
+    return _with_fate(counted, fact, dimensions, F.isnotnull("is_current"), F.col("is_dated")).selectExpr(
+        "coalesce(sum(events), 0) AS source_rows",
+        *(f"coalesce(sum(events) FILTER (WHERE {FATE} = '{name}'), 0) AS {name}" for name in FATES),
     )
+
+
+def with_date_keys(rows: DataFrame, day: str) -> DataFrame:
+    """Add `day` as the `event_date`, with the keys of that day and of its month."""
+    return rows.withColumns({"event_date": F.col(day), "date_sk": date_key(day), MONTH_KEY: month_key(day)})
+
+
+def _with_fate(
+    rows: DataFrame, fact: Fact, dimensions: Mapping[Dimension, DataFrame], is_known: Column, is_dated: Column
+) -> DataFrame:
+    """Look up the department and grade, and name the first test that a row fails."""
+    fate = F.when(~is_known, "lost_employee").when(~is_dated, "lost_date")
     for dimension, loss in zip(listed_dimensions(fact), ("lost_department", "lost_grade")):
         keys = dimensions[dimension].select(dimension.natural_key, dimension.key)
         rows = lookup(rows, keys, dimension.natural_key, "left")
         fate = fate.when(F.isnull(dimension.key), loss)
-    weighed = rows.withColumns(
-        {"_fate": fate.otherwise(LOADED), "_weight": F.lit(1) if weight is None else weight}
-    )
-    return weighed.groupBy(*by).agg(
-        F.expr("coalesce(sum(_weight), 0) AS source_rows"),
-        *(F.expr(f"coalesce(sum(_weight) FILTER (WHERE _fate = '{name}'), 0) AS {name}") for name in FATES),
-    )
+    return rows.withColumn(FATE, fate.otherwise(LOADED))
 
 
 def _as_events(rows: DataFrame, day: str) -> DataFrame:
-    return rows.withColumnsRenamed(_NATURAL_KEYS).withColumns(
-        {"event_date": F.col(day), "date_sk": date_key(day), MONTH_KEY: month_key(day)}
-    )
+    return with_date_keys(rows.withColumnsRenamed(_NATURAL_KEYS), day)

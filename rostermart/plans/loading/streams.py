@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rostermart.operators.dimensions import EMPLOYEE_TRACKING
+from rostermart.operators.joins import VALIDITY
 from rostermart.schemas import DELIVERY, DIM_EMPLOYEE, FACT_ATTENDANCE
 from rostermart.sources.extracts import Extracts
 from rostermart.streaming.absence_alerts import ABSENCE_ALERTS, alerts_table
@@ -39,8 +40,7 @@ def stream_employee_history(spark: SparkSession, data_dir: str, warehouse_dir: s
     """Stream the employee extracts into the type 2 history."""
     warehouse = Warehouse(spark, warehouse_dir)
     EMPLOYEE_HISTORY.backfill(warehouse, Extracts(spark, data_dir).employees)
-    validity = ("effective_start_date", "effective_end_date", "is_current")
-    return warehouse.table(DIM_EMPLOYEE).read().select("employee_id", *validity, *EMPLOYEE_TRACKING.tracked)
+    return warehouse.table(DIM_EMPLOYEE).read().select("employee_id", *VALIDITY, *EMPLOYEE_TRACKING.tracked)
 
 
 def stream_payroll_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

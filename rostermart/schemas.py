@@ -69,6 +69,12 @@ class Feed(Layout):
     """An extract from a source system. `label` is what the sender calls it in file names."""
 
     label: str
+    unused: tuple[str, ...] = ()
+
+    @property
+    def loaded(self) -> list[str]:
+        """The columns that the star is made from."""
+        return [name for name in self.columns if name not in self.unused]
 
 
 @dataclass(frozen=True, eq=False)
@@ -123,6 +129,21 @@ EMPLOYEE_FEED = Feed(
         Field("load_date", DATE),
     ),
     label="employee",
+    unused=(
+        "full_name",
+        "email",
+        "phone",
+        "employment_status",
+        "employment_type",
+        "job_title",
+        "country",
+        "cost_center",
+        "bonus_amount_usd",
+        "bonus_pct",
+        "total_comp_usd",
+        "years_of_service",
+        "source_system",
+    ),
 )
 
 PAYROLL_FEED = Feed(
@@ -146,6 +167,15 @@ PAYROLL_FEED = Feed(
         Field("load_date", DATE),
     ),
     label="payroll",
+    unused=(
+        "payroll_id",
+        "pay_period",
+        "region_name",
+        "overtime_hours",
+        "payroll_status",
+        "cost_center",
+        "source_system",
+    ),
 )
 
 ATTENDANCE_FEED = Feed(
@@ -165,6 +195,7 @@ ATTENDANCE_FEED = Feed(
         Field("load_date", DATE),
     ),
     label="attendance",
+    unused=("attendance_id", "day_of_week", "month_label", "attendance_desc", "region_name", "source_system"),
 )
 
 HOLIDAY_FEED = Feed(

@@ -7,6 +7,7 @@ A table takes one writer at a time; a second writer's commit is refused.
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
@@ -21,19 +22,20 @@ from rostermart.sources.folders import Folder, OwnFolder, Records
 
 LOAD_ID = "load_id"
 
+PartitionValue = int | str
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give `rows` the columns of `schema` by name: cast, null where absent, extras dropped."""
-    given = {field.name: field.dataType.simpleString() for field in rows.schema}
-
-    def column(field: StructField):
-        if field.name not in given:
-            return F.lit(None).cast(field.dataType).alias(field.name)
-        if given[field.name] == field.dataType.simpleString():
-            return field.name
-        return cast_or_fail(F.col(field.name), field.dataType, field.name).alias(field.name)
-
-    return rows.select(*map(column, schema))
+    given = dict(rows.dtypes)
+    casts = {
+        field.name: cast_or_fail(F.col(field.name), field.dataType, field.name)
+        for field in schema
+        if given.get(field.name) not in (None, field.dataType.simpleString())
+    }
+    return rows.withColumns(casts).selectExpr(
+        *(it.name if it.name in given else f"CAST(NULL AS {it.dataType.simpleString()}) AS {it.name}" for it in schema)
+    )
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -77,18 +79,32 @@ class Table:
 
     def read(self) -> DataFrame:
         """The committed rows. The frame keeps showing them after later commits."""
-        return self._read(self.folders)
+        return self.read_folders(self.folders)
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        schema = StructType([*self.schema, StructField(LOAD_ID, TEXT)])
+        reader = self.spark.read.schema(schema).option("basePath", self.root.path)
+        paths = [f"{self.root.path}/{folder}" for folder in folders]
+        return reader.parquet(*paths).selectExpr(*self.schema.names)
+
+    def folders_of(self, partitions: Iterable[PartitionValue]) -> list[str]:
+        """The committed folders that hold these partitions."""
+        wanted = set(map(str, partitions))
+        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+
+    def draft(self, rows: DataFrame, rebalance: bool = False) -> Draft:
+        """Write `rows`, cast to the table's columns, without changing the table.
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write `rows`, cast to the table's columns, without changing the table."""
-        load = self.new_load_folder()
+        `rebalance` costs a shuffle and gives files of even size, as few as each partition needs.
+        """
+        load, partition = self.new_load_folder(), [self.partition_by] if self.partition_by else []
         rows = conform(rows, self.schema)
-        if self.partition_by is None:
-            rows.write.parquet(load.path)
-        else:
-            # Rebalancing splits a heavy partition over many tasks and avoids tiny files.
-            balanced = rows.hint("rebalance", self.partition_by)
-            balanced.write.partitionBy(self.partition_by).parquet(load.path)
+        if rebalance:
+            rows = rows.hint("rebalance", *partition)
+        rows.write.partitionBy(*partition).parquet(load.path)
         return self.draft_of(load)
 
     def new_load_folder(self) -> OwnFolder:
@@ -104,27 +120,31 @@ class Table:
         else:
             prefix = f"{self.partition_by}="
             folders = [f"{load.name}/{name}" for name in load.names() if name.startswith(prefix)]
-        return Draft(folders, self._read(folders))
+        return Draft(folders, self.read_folders(folders))
 
-    def append(self, rows: DataFrame | Draft, notes: Mapping | None = None) -> None:
-        """Add rows to those already stored."""
-        self._commit(self.folders + self._written(rows), notes)
+    def append(
+        self, rows: DataFrame | Draft, notes: Mapping | None = None, replacing: Collection[PartitionValue] = ()
+    ) -> None:
+        """Add rows to those already stored, and in the same commit drop the partitions in `replacing`."""
+        dropped = set(self.folders_of(replacing))
+        self._commit([folder for folder in self.folders if folder not in dropped] + self._written(rows), notes)
 
     def overwrite(self, rows: DataFrame | Draft, notes: Mapping | None = None) -> None:
         """Replace all rows. `rows` may be computed from this very table."""
         self._commit(self._written(rows), notes)
 
-    def replace_partitions(
-        self, rows: DataFrame | Draft, values: Collection[int], notes: Mapping | None = None
-    ) -> None:
-        """Replace the partitions with these values, even by nothing, and touch no other."""
-        replaced = {f"{self.partition_by}={value}" for value in values}
-        written = self._written(rows)
-        outside = {_partition_of(folder) for folder in written} - replaced
-        if outside:
+    def replace_partitions(self, rows: DataFrame | Draft, partitions: Collection[PartitionValue]) -> None:
+        """Replace these partitions, even by nothing. Rows for any other partition are refused."""
+        draft = rows if isinstance(rows, Draft) else self.draft(rows, rebalance=True)
+        if outside := set(map(_partition_of, draft.folders)) - set(map(str, partitions)):
             raise LoadError(f"Rows lie outside the partitions being replaced: {sorted(outside)}")
-        kept = [folder for folder in self.folders if _partition_of(folder) not in replaced]
-        self._commit(kept + written, notes)
+        self.append(draft, replacing=partitions)
+
+    def compact(self) -> None:
+        """Rewrite the partitions that several loads have added to, so that each lies in one folder."""
+        loads = Counter(map(_partition_of, self.folders))
+        if scattered := [partition for partition, folders in loads.items() if folders > 1]:
+            self.replace_partitions(self.read_folders(self.folders_of(scattered)), scattered)
 
     def add_columns(self, fields: Iterable[StructField]) -> None:
         """Add the fields that the table lacks. No file is rewritten; stored rows read null."""
@@ -161,14 +181,6 @@ class Table:
     def _written(self, rows: DataFrame | Draft) -> list[str]:
         return (rows if isinstance(rows, Draft) else self.draft(rows)).folders
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        schema = StructType([*self.schema, StructField(LOAD_ID, TEXT)])
-        reader = self.spark.read.schema(schema).option("basePath", self.root.path)
-        paths = [f"{self.root.path}/{folder}" for folder in folders]
-        return reader.parquet(*paths).selectExpr(*self.schema.names)
-
     def _commit(
         self, folders: list[str], notes: Mapping | None = None, schema: StructType | None = None
     ) -> None:
@@ -178,4 +190,5 @@ class Table:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
+    """The value in a folder name such as `load_id=…/month_key=202401`; empty without a partition."""
+    return folder.partition("/")[2].partition("=")[2]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rostermart.functions.records import ABSENT, has_code
 from rostermart.schemas import ATTENDANCE_FEED, BIGINT, DATE, TEXT, Field, struct_of
 from rostermart.sources.tables import Table
-from rostermart.streaming.journal import post_to_journal
+from rostermart.streaming.journal import entries_of, post_to_journal
 from rostermart.streaming.runner import Batch, StreamingLoad
 from rostermart.warehouse.store import Warehouse
 
@@ -52,12 +52,13 @@ def update_alerts(warehouse: Warehouse, batch: Batch) -> None:
         F.when(has_code(ABSENT), F.col("employee_id")).alias("employee_id"),
         F.when(has_code(ABSENT), F.col("attendance_date")).alias("absent_date"),
     )
-    absences = post_to_journal(warehouse, batch, records, "attendance_id").where(
-        "employee_id IS NOT NULL AND absent_date IS NOT NULL"
-    )
-    affected = absences.where(F.col("batch") == batch.number).select("employee_id").distinct()
+    journal = post_to_journal(warehouse, batch, records, "attendance_id")
+    is_absence = "employee_id IS NOT NULL AND absent_date IS NOT NULL"
+    affected = entries_of(journal, batch).where(is_absence).select("employee_id").distinct()
     absent_days = (
-        absences.groupBy("employee_id", "absent_date")
+        journal.read()
+        .where(is_absence)
+        .groupBy("employee_id", "absent_date")
         .agg(F.sum("sign").alias("standing"))
         .where("standing > 0")
         .join(affected, "employee_id", "left_semi")

@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 
 from rostermart.functions.arithmetic import ratio
 from rostermart.functions.records import ABSENT, ON_LEAVE, has_code
-from rostermart.operators.latest import latest_rows
+from rostermart.operators.latest import by_record, latest_rows
 from rostermart.schemas import ATTENDANCE_FEED, BIGINT, DATE, TEXT, Field, struct_of
-from rostermart.sources.scratch import materialized
+from rostermart.session import run_together
 from rostermart.sources.tables import Table
 from rostermart.streaming.runner import Batch, StreamingLoad
 from rostermart.warehouse.store import Warehouse
@@ -57,25 +57,40 @@ def update_daily_absence(warehouse: Warehouse, batch: Batch) -> None:
     open_from = date.fromisoformat(still_open.notes.get("open_from", date.min.isoformat()))
     is_open = F.expr(f"attendance_date >= DATE '{open_from}'")
     is_timely = (is_open & F.datediff("load_date", "attendance_date").between(0, DAYS_OPEN)).eqNullSafe(True)
-    if batch.is_new_to(untimely):
-        untimely.append(batch.rows.where(~is_timely), batch.notes)
+    timely = batch.rows.where(is_timely)
+    candidates = still_open.read().unionByName(timely)
+
+    def set_aside() -> None:
+        if batch.is_new_to(untimely):
+            untimely.append(batch.rows.where(~is_timely), batch.notes)
+
+    records, watermark, _ = run_together(
+        warehouse.spark,
+        lambda: still_open.draft(latest_rows(candidates, *by_record("attendance_id"), "attendance_date")).rows,
+        lambda: timely.agg(F.max("load_date")).collect()[0][0],
+        set_aside,
+    )
+    if watermark:
+        open_from = max(open_from, watermark - timedelta(days=DAYS_OPEN))
 
-    candidates = still_open.read().unionByName(batch.rows.where(is_timely))
-    with materialized(latest_rows(candidates, "attendance_id", "attendance_date"), "records") as records:
+    def recount() -> None:
         if batch.is_new_to(counts):
-            recounted = records.groupBy("attendance_date", "department").agg(
-                F.count("*").alias("record_count"),
-                F.count_if(has_code(ABSENT)).alias("absent_count"),
-                F.count_if(has_code(ON_LEAVE)).alias("leave_count"),
-            )
-            counts.overwrite(counts.read().where(~is_open).unionByName(recounted), batch.notes)
-        if watermark := records.agg(F.max("load_date")).first()[0]:
-            open_from = max(open_from, watermark - timedelta(days=DAYS_OPEN))
-        notes = {**batch.notes, "open_from": open_from.isoformat()}
-        still_open.overwrite(records.where(f"attendance_date >= DATE '{open_from}'"), notes)
+            counts.overwrite(counts.read().where(~is_open).unionByName(_counted(records)), batch.notes)
+
+    staying = records.where(f"attendance_date >= DATE '{open_from}'")
+    kept, _ = run_together(warehouse.spark, lambda: still_open.draft(staying), recount)
+    still_open.overwrite(kept, batch.notes | {"open_from": open_from.isoformat()})
     still_open.remove_own_unused_files()
 
 
+def _counted(records: DataFrame) -> DataFrame:
+    return records.groupBy("attendance_date", "department").agg(
+        F.count("*").alias("record_count"),
+        F.count_if(has_code(ABSENT)).alias("absent_count"),
+        F.count_if(has_code(ON_LEAVE)).alias("leave_count"),
+    )
+
+
 def _counts_table(warehouse: Warehouse) -> Table:
     return warehouse.open("daily_absence", _COUNTS)
 

@@ -2,21 +2,24 @@
 
 A correction may come at any time, so every record's standing row has to be kept. It is kept in
 an append-only table rather than in executor state: a batch writes only what it changes, and
-finds the rows that it supersedes by a semi join on its own ids.
+looks up only those of its ids that the journal can already hold.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from rostermart.operators.latest import latest_rows
+from rostermart.operators.joins import stacked
+from rostermart.operators.latest import by_record
 from rostermart.schemas import BIGINT, INT
+from rostermart.sources.tables import Table
 from rostermart.streaming.runner import Batch
+from rostermart.warehouse.corrections import match_stored
 from rostermart.warehouse.store import Warehouse
 
 
-def post_to_journal(warehouse: Warehouse, batch: Batch, records: DataFrame, key: str) -> DataFrame:
-    """Post a batch's records to its stream's journal, once, and return the whole journal.
+def post_to_journal(warehouse: Warehouse, batch: Batch, records: DataFrame, key: str) -> Table:
+    """Post a batch's records to its stream's journal, once, and return the journal.
 
     A row that is newer than its record's standing row is entered with `sign` 1, and that row is
     entered again with -1. Repeats and older rows are ignored, so arrival order doesn't matter.
@@ -24,15 +27,24 @@ def post_to_journal(warehouse: Warehouse, batch: Batch, records: DataFrame, key:
     entry = StructType([*records.schema, StructField("sign", INT), StructField("batch", BIGINT)])
     journal = warehouse.open(f"{batch.stream}_journal", entry)
     if batch.is_new_to(journal):
-        entered = journal.read().where("sign = 1").join(records.select(key).distinct(), key, "left_semi")
-        standing = latest_rows(entered, key).select(key, F.struct(*records.columns).alias("old"))
-        new = ", ".join(records.columns)
+        entered, notes = match_stored(journal, records, key)
+        latest = f"max_by(struct({', '.join(name for name in records.columns if name != key)}), load_date)"
         entries = (
-            latest_rows(records, key)
-            .join(standing, key, "left")
-            .where("old IS NULL OR load_date > old.load_date")
-            .selectExpr(f"inline(array(struct({new}, 1 AS sign), struct(old.*, -1 AS sign)))")
-            .where(F.col(key).isNotNull())
+            stacked([records, entered.where("sign = 1")])
+            .groupBy(*by_record(key))
+            .agg(
+                F.expr(f"{latest} FILTER (WHERE sign IS NULL) AS new"),
+                F.expr(f"{latest} FILTER (WHERE sign = 1) AS old"),
+            )
+            .where("old IS NULL OR new.load_date > old.load_date")
+            .selectExpr(key, "stack(2, new, 1, old, -1) AS (entry, sign)")
+            .where("entry IS NOT NULL")
+            .selectExpr(key, "entry.*", "sign", f"{batch.number}L AS batch")
         )
-        journal.append(entries.withColumn("batch", F.lit(batch.number)), batch.notes)
-    return journal.read()
+        journal.append(entries, batch.notes | notes)
+    return journal
+
+
+def entries_of(journal: Table, batch: Batch) -> DataFrame:
+    """The entries of the batch that was posted last, which lie in the journal's newest folder."""
+    return journal.read_folders(journal.folders[-1:]).where(F.col("batch") == batch.number)

@@ -7,7 +7,7 @@ from rostermart.functions.dates import month_start
 from rostermart.functions.records import gross_pay
 from rostermart.schemas import BIGINT, DATE, MONEY_TOTAL, PAYROLL_FEED, TEXT, Field, struct_of
 from rostermart.sources.tables import Table
-from rostermart.streaming.journal import post_to_journal
+from rostermart.streaming.journal import entries_of, post_to_journal
 from rostermart.streaming.runner import Batch, StreamingLoad
 from rostermart.warehouse.store import Warehouse
 
@@ -51,7 +51,7 @@ def update_totals(warehouse: Warehouse, batch: Batch) -> None:
         gross_pay().alias("gross"),
         F.col("net_pay_usd").alias("net"),
     )
-    entries = post_to_journal(warehouse, batch, payments, "payroll_id").where(F.col("batch") == batch.number)
+    entries = entries_of(post_to_journal(warehouse, batch, payments, "payroll_id"), batch)
     changes = entries.selectExpr(
         "month_start",
         "department",

@@ -1,25 +1,25 @@
 """Streams that feed tables of the star."""
 
 from rostermart.operators.dimensions import EMPLOYEE_TRACKING, conform_employees
-from rostermart.operators.facts import attendance_events, resolve_keys
+from rostermart.operators.facts import attendance_events
 from rostermart.operators.history import scd2_merge
 from rostermart.schemas import ATTENDANCE_FEED, DIM_EMPLOYEE, EMPLOYEE_FEED, FACT_ATTENDANCE
 from rostermart.streaming.runner import Batch, StreamingLoad
-from rostermart.warehouse.fact_loads import as_deliveries
+from rostermart.warehouse.fact_loads import as_deliveries, audited_draft
 from rostermart.warehouse.store import Warehouse
 
 
 def append_attendance(warehouse: Warehouse, batch: Batch) -> None:
     """Append a batch's attendance facts, each under the employee version of its own day.
 
-    No row is too late for that. The facts keep their `attendance_id`, so that they can be traced
-    although a delivery may be spread over several batches.
+    No row is too late for that, and one that is ahead of its employee is held for a retry. The
+    facts keep their `attendance_id`, since a delivery may be spread over several batches.
     """
     table = warehouse.table(FACT_ATTENDANCE)
     if batch.is_new_to(table):
         table.add_columns([ATTENDANCE_FEED.schema["attendance_id"]])
-        events = attendance_events(as_deliveries(batch.rows))
-        table.append(resolve_keys(events, FACT_ATTENDANCE, warehouse.dimensions()), batch.notes)
+        draft, _ = audited_draft(warehouse, FACT_ATTENDANCE, attendance_events(as_deliveries(batch.rows)))
+        table.append(draft, batch.notes)
 
 
 def merge_employees(warehouse: Warehouse, batch: Batch) -> None:

@@ -65,11 +65,15 @@ def publish_tables(warehouse: Warehouse) -> None:
 
 
 def publish_views(warehouse: Warehouse) -> None:
-    """Create or replace the summary views in the warehouse's namespace."""
-    snapshots = sql_name(warehouse, FACT_HEADCOUNT.name) + "".join(
-        f" JOIN {sql_name(warehouse, dimension.name)} USING ({dimension.key})"
-        for dimension in (DIM_DATE, DIM_DEPARTMENT, DIM_JOB_GRADE)
-    )
+    """Create or replace the summary views in the warehouse's namespace.
+
+    The calendar is also joined on the month, so that a filter on dates skips stored months.
+    """
+    snapshots = f"""{sql_name(warehouse, FACT_HEADCOUNT.name)} AS facts
+        JOIN {sql_name(warehouse, DIM_DATE.name)} AS days
+            ON facts.date_sk = days.date_sk AND facts.{MONTH_KEY} = days.year * 100 + days.month
+        JOIN {sql_name(warehouse, DIM_DEPARTMENT.name)} USING (department_sk)
+        JOIN {sql_name(warehouse, DIM_JOB_GRADE.name)} USING (job_grade_sk)"""
     for name, query in VIEWS.items():
         warehouse.spark.sql(
             f"CREATE OR REPLACE VIEW {sql_name(warehouse, name)} AS {query.format(snapshots=snapshots)}"
@@ -103,13 +107,12 @@ def _publish_table(warehouse: Warehouse, layout: Dimension | Fact) -> None:
     spark, table, name = warehouse.spark, warehouse.table(layout), sql_name(warehouse, layout.name)
     if isinstance(layout, Fact):
         listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        if gone := listed - set(table.folders):
+        if gone := listed - set(table.loaded_folders):
             spark.sql(f"ALTER TABLE {name} DROP " + ", ".join(map(_partition_clause, gone)))
-        if new := set(table.folders) - listed:
+        if new := set(table.loaded_folders) - listed:
             spark.sql(f"ALTER TABLE {name} ADD " + " ".join(map(_partition_clause, new)))
     else:
-        if len(table.folders) > 1:
-            table.overwrite(table.read())
+        table.compact()
         location = f"{table.root.path}/{table.folders[0]}" if table.folders else _empty_folder(warehouse)
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
 

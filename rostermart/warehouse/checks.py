@@ -1,13 +1,13 @@
 """Checks of what Parquet doesn't enforce: keys, grains and row counts."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermart.functions.dates import date_of_key, month_start
 from rostermart.operators.facts import FATES, LOADED, account_for, eligible_months
+from rostermart.operators.joins import stacked
 from rostermart.operators.latest import current_employees
 from rostermart.schemas import (
     DIMENSIONS,
@@ -25,11 +25,6 @@ from rostermart.star import Star
 from rostermart.warehouse.fact_loads import EVENTS_OF, FEED_OF
 
 
-def stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, matched by column name."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def table_sizes(star: Star, tables: Iterable[Layout] = STAR_TABLES) -> DataFrame:
     """One row per `table_name` with its `row_count`."""
     return stacked(_counted(star.table(layout), layout) for layout in tables)
@@ -44,7 +39,7 @@ def reconcile(star: Star, extracts: Extracts, settings: Settings = DEFAULT_SETTI
     eligible = eligible_months(
         current_employees(extracts.employees), settings.first_snapshot_month, settings.snapshot_months
     )
-    accounts[FACT_HEADCOUNT] = account_for(eligible, FACT_HEADCOUNT, dimensions, weight=F.col("events"))
+    accounts[FACT_HEADCOUNT] = account_for(eligible, FACT_HEADCOUNT, dimensions, weight="events")
     return stacked(
         account.withColumn(LOADED, star.table(fact).agg(F.count("*")).scalar()).selectExpr(
             f"'{fact.name}' AS fact_name", "source_rows", *FATES, f"{LOADED} = source_rows AS is_match"

@@ -1,12 +1,17 @@
-"""A table with the current row of every attendance record."""
+"""Finding the stored rows that corrections replace, and keeping each attendance record's current row."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rostermart.functions.dates import month_key
+from rostermart.operators.joins import lookup
+from rostermart.operators.latest import by_record
+from rostermart.operators.skew import stored_if_large
 from rostermart.schemas import ATTENDANCE_FEED, BIGINT, DATE, INT
-from rostermart.sources.tables import Table
+from rostermart.sources.tables import Table, no_rows
 from rostermart.warehouse.store import Warehouse
 
 KEY = "attendance_id"
@@ -24,6 +29,29 @@ SCHEMA = StructType(
 )
 
 
+class Matches(NamedTuple):
+    """The stored rows of the records that arrived again, and the notes to commit with the arrivals."""
+
+    rows: DataFrame
+    notes: dict
+
+
+def match_stored(table: Table, arrived: DataFrame, key: str) -> Matches:
+    """Look the arrived record ids up in a table that grows with every delivery.
+
+    The table remembers its greatest id. Greater ids are new and need no lookup, and row groups
+    below the least arrived id are skipped. With serial ids that leaves a few corrections to find
+    in recent files. With any other ids the answer is the same, at the cost of a whole join.
+    """
+    least, greatest = arrived.agg(F.min(key), F.max(key)).collect()[0]
+    stored_up_to = table.notes.get("greatest_id")
+    notes = {"greatest_id": max((it for it in (stored_up_to, greatest) if it is not None), default=None)}
+    if least is None or stored_up_to is None or least > stored_up_to:
+        return Matches(no_rows(table.spark, table.schema), notes)
+    candidates = stored_if_large(arrived.select(key).where(F.col(key) <= stored_up_to).distinct())
+    return Matches(lookup(table.read().where(F.col(key) >= least), candidates, key, "left_semi", skewed=False), notes)
+
+
 def current_attendance_table(warehouse: Warehouse) -> Table:
     """One row per attendance record, filed under the month in which it first arrived."""
     return warehouse.open("attendance_current", SCHEMA, PARTITION)
@@ -33,19 +61,21 @@ def upsert_attendance(warehouse: Warehouse, arrived: DataFrame) -> None:
     """Insert new records and update known ones, in one commit.
 
     A record remembers the deliveries that held it, so deliveries may be repeated, split or
-    out of order. Corrections follow their record within weeks, and only the months that hold
-    an affected record are rewritten.
+    out of order. Only the months that hold an updated record are rewritten.
     """
     table = current_attendance_table(warehouse)
-    stored = table.read()
-    known = stored.join(arrived.select(KEY).distinct(), KEY, "left_semi").select(PARTITION)
-    affected = known.unionByName(arrived.select(month_key("load_date").alias(PARTITION)))
-    months = [row[PARTITION] for row in affected.distinct().collect()]
+    known, notes = match_stored(table, arrived, KEY)
+    known = stored_if_large(known)
+    months = known.agg(F.collect_set(PARTITION)).collect()[0][0]
+    untouched = lookup(table.read_folders(table.folders_of(months)), known.select(KEY), KEY, "left_anti", skewed=False)
+    table.append(_merged(known, arrived).unionByName(untouched), notes, replacing=months)
+
 
-    sightings = stored.where(F.col(PARTITION).isin(months)).select(KEY, *VALUES, F.explode("load_dates").alias("seen"))
-    merged = (
+def _merged(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    sightings = known.select(KEY, *VALUES, F.explode("load_dates").alias("seen"))
+    return (
         sightings.unionByName(arrived.select(KEY, *VALUES, F.col("load_date").alias("seen")))
-        .groupBy(KEY)
+        .groupBy(*by_record(KEY))
         # The set has one date per delivery, however many copies of the record there are.
         .agg(F.max_by(F.struct(*VALUES), "load_date").alias("latest"), F.collect_set("seen").alias("load_dates"))
         .selectExpr(
@@ -55,5 +85,5 @@ def upsert_attendance(warehouse: Warehouse, arrived: DataFrame) -> None:
             "array_min(load_dates) AS first_load_date",
             "size(load_dates) - 1L AS corrections",
         )
+        .withColumn(PARTITION, month_key("first_load_date"))
     )
-    table.replace_partitions(merged.withColumn(PARTITION, month_key("first_load_date")), months)

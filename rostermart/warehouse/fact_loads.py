@@ -4,23 +4,26 @@ Every load writes its rows, compares their number with an independent count of i
 only then commits them. A load that is stopped or fails that audit leaves the table as it was.
 """
 
+import re
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermart.errors import LoadError
 from rostermart.functions.dates import month_ends, month_keys
 from rostermart.operators.facts import (
-    FATES,
+    FATE,
     LOADED,
-    account_for,
+    LOSSES,
     attendance_events,
     eligible_months,
-    headcount_events,
     payroll_events,
     resolve_keys,
+    snapshot_facts,
 )
+from rostermart.operators.joins import stacked
 from rostermart.operators.latest import current_payments, load_dates
 from rostermart.schemas import (
     ATTENDANCE_FEED,
@@ -38,28 +41,41 @@ from rostermart.schemas import (
 from rostermart.session import run_together
 from rostermart.sources.scratch import materialized
 from rostermart.sources.tables import Draft, from_records
+from rostermart.warehouse.fact_table import HELD_MONTH
 from rostermart.warehouse.store import Warehouse
 
 # The facts that are delivered row by row, with the feed of each and how its rows become events.
 FEED_OF = {FACT_PAYROLL: PAYROLL_FEED, FACT_ATTENDANCE: ATTENDANCE_FEED}
 EVENTS_OF = {FACT_PAYROLL: payroll_events, FACT_ATTENDANCE: attendance_events}
 
-LEDGER_SCHEMA = struct_of((Field(DELIVERY, TEXT), *(Field(name, BIGINT) for name in ("source_rows", *FATES))))
+_DELIVERY_SIZES = struct_of((Field(DELIVERY, TEXT), Field("source_rows", BIGINT)))
 
 
-def as_deliveries(rows: DataFrame) -> DataFrame:
-    """Name each extract row's delivery after its `load_date`."""
+def as_deliveries(rows: DataFrame, skip: Collection[str] = ()) -> DataFrame:
+    """Name each extract row's delivery after its `load_date`, and leave out the deliveries in `skip`.
+
+    They are left out by date, so that the scan passes over their row groups.
+    """
+    if skipped := [date.fromisoformat(name) for name in skip if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]:
+        rows = rows.where(~F.col("load_date").isin(skipped))
     return rows.withColumn(DELIVERY, F.col("load_date").cast("string"))
 
 
-def consumed_deliveries(warehouse: Warehouse, fact: Fact) -> list[str]:
-    """The deliveries that the fact table holds."""
-    return [entry[DELIVERY] for entry in _ledger(warehouse, fact)]
+def consumed_deliveries(warehouse: Warehouse, fact: Fact) -> dict[str, int]:
+    """The deliveries that the fact table has taken, with the number of rows in each."""
+    return warehouse.table(fact).notes.get("deliveries", {})
 
 
 def delivery_ledger(warehouse: Warehouse, fact: Fact) -> DataFrame:
     """One row per consumed delivery: how many rows it had, and what became of them."""
-    return from_records(warehouse.spark, _ledger(warehouse, fact), LEDGER_SCHEMA)
+    sizes = [{DELIVERY: name, "source_rows": rows} for name, rows in consumed_deliveries(warehouse, fact).items()]
+    losses = warehouse.table(fact).held().groupBy(DELIVERY).pivot(FATE, list(LOSSES)).count()
+    return (
+        from_records(warehouse.spark, sizes, _DELIVERY_SIZES)
+        .join(losses, DELIVERY, "left")
+        .fillna(0)
+        .withColumn(LOADED, F.expr(" - ".join(["source_rows", *LOSSES])))
+    )
 
 
 def append_deliveries(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> None:
@@ -67,67 +83,78 @@ def append_deliveries(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> None
 
     The deliveries are recorded in the same commit as their facts, so each is loaded exactly once.
     """
-    events = EVENTS_OF[fact](rows.where(~F.col(DELIVERY).isin(consumed_deliveries(warehouse, fact))))
-    dimensions = warehouse.dimensions()
-    draft, entries = _audited_draft(
-        warehouse, fact, resolve_keys(events, fact, dimensions), account_for(events, fact, dimensions, [DELIVERY])
-    )
-    if entries:
-        ledger = _ledger(warehouse, fact) + [entry.asDict() for entry in sorted(entries)]
-        warehouse.table(fact).append(draft, {"deliveries": ledger})
+    consumed = consumed_deliveries(warehouse, fact)
+    draft, sizes = audited_draft(warehouse, fact, EVENTS_OF[fact](rows.where(~F.col(DELIVERY).isin(list(consumed)))))
+    if sizes:
+        warehouse.table(fact).append(draft, {"deliveries": consumed | sizes})
 
 
 def append_pending_deliveries(
     warehouse: Warehouse, fact: Fact, extracts: DataFrame, until: date = date.max
 ) -> list[date]:
     """Load the deliveries up to `until` that earlier runs left, and return their load dates."""
-    consumed = set(consumed_deliveries(warehouse, fact))
-    pending = [day for day in load_dates(extracts) if day <= until and day.isoformat() not in consumed]
-    if pending:
-        append_deliveries(warehouse, fact, as_deliveries(extracts.where(F.col("load_date").isin(pending))))
+    rows = as_deliveries(extracts.where(F.col("load_date") <= until), skip=consumed_deliveries(warehouse, fact))
+    if pending := load_dates(rows):
+        append_deliveries(warehouse, fact, rows)
     return pending
 
 
+def retry_held_rows(warehouse: Warehouse, fact: Fact) -> None:
+    """Load the held rows whose employee, department and grade the dimensions have learnt of since."""
+    table = warehouse.table(fact)
+    if table.held_folders:
+        draft, _ = audited_draft(warehouse, fact, table.held())
+        table.append(draft, replacing=[HELD_MONTH])
+
+
 def restate_payroll(warehouse: Warehouse, payroll: DataFrame, first_month: date, months: int) -> None:
     """Replace whole months of the payroll fact by each payment's latest row, taken once.
 
     Corrections are applied before the months are selected, since one can move a payment's date.
+    The months' held rows are replaced too, or a retry would bring superseded payments back.
     """
+    table = warehouse.table(FACT_PAYROLL)
     period = (first_month.replace(day=1), month_ends(first_month, months)[-1])
     payments = current_payments(payroll).where(F.col("pay_date").between(*period))
-    with materialized(as_deliveries(payments), "payments") as corrected:
-        events, dimensions = payroll_events(corrected), warehouse.dimensions()
-        draft, _ = _audited_draft(
-            warehouse,
-            FACT_PAYROLL,
-            resolve_keys(events, FACT_PAYROLL, dimensions),
-            account_for(events, FACT_PAYROLL, dimensions),
-        )
-    warehouse.table(FACT_PAYROLL).replace_partitions(draft, month_keys(first_month, months))
+    still_held = table.held().where(~F.col("event_date").between(*period).eqNullSafe(True))
+    with materialized(payments.select(*PAYROLL_FEED.loaded), "payments") as corrected:
+        draft, _ = audited_draft(warehouse, FACT_PAYROLL, payroll_events(as_deliveries(corrected)), still_held)
+    table.replace_partitions(draft, [HELD_MONTH, *month_keys(first_month, months)])
 
 
 def load_snapshots(warehouse: Warehouse, roster: DataFrame) -> None:
-    """Generate the headcount snapshots of the configured months from each employee's one row."""
+    """Replace the headcount snapshots by those of the configured months, from each employee's one row."""
+    table = warehouse.table(FACT_HEADCOUNT)
     period = (warehouse.settings.first_snapshot_month, warehouse.settings.snapshot_months)
-    dimensions = warehouse.dimensions()
-    draft, _ = _audited_draft(
-        warehouse,
-        FACT_HEADCOUNT,
-        resolve_keys(headcount_events(roster, *period), FACT_HEADCOUNT, dimensions),
-        account_for(eligible_months(roster, *period), FACT_HEADCOUNT, dimensions, weight=F.col("events")),
+    eligible = eligible_months(roster.dropna(subset=["department", "job_grade"]), *period)
+    draft, expected = run_together(
+        warehouse.spark,
+        lambda: table.draft(snapshot_facts(roster, warehouse.dimensions(), *period)),
+        lambda: eligible.agg(F.sum("events")).first()[0] or 0,
     )
-    warehouse.table(FACT_HEADCOUNT).replace_partitions(draft, month_keys(*period))
+    _require_rows(FACT_HEADCOUNT, draft.rows.count(), expected)
+    table.overwrite(draft)
+
 
+def audited_draft(
+    warehouse: Warehouse, fact: Fact, events: DataFrame, still_held: DataFrame | None = None
+) -> tuple[Draft, dict[str, int]]:
+    """Write every event as a fact or a held row, and prove that none was lost or multiplied.
 
-def _ledger(warehouse: Warehouse, fact: Fact) -> list[dict]:
-    return warehouse.table(fact).notes.get("deliveries", [])
+    Returns the draft and the number of events per delivery. `still_held` rows are carried over.
+    """
+    table, carried = warehouse.table(fact), [] if still_held is None else [still_held]
+    draft, counted = run_together(
+        warehouse.spark,
+        lambda: table.draft_resolved(stacked([resolve_keys(events, fact, warehouse.dimensions()), *carried])),
+        stacked([events, *carried]).groupBy(DELIVERY).count().collect,
+    )
+    sizes = dict(sorted(counted))
+    facts, held = table.count_rows(draft)
+    _require_rows(fact, facts, sum(sizes.values()) - held)
+    return draft, sizes
 
 
-def _audited_draft(
-    warehouse: Warehouse, fact: Fact, facts: DataFrame, account: DataFrame
-) -> tuple[Draft, list[Row]]:
-    draft, entries = run_together(warehouse.spark, lambda: warehouse.table(fact).draft(facts), account.collect)
-    written, expected = draft.rows.count(), sum(entry[LOADED] for entry in entries)
+def _require_rows(fact: Fact, written: int, expected: int) -> None:
     if written != expected:
         raise LoadError(f"{fact.name}: wrote {written} rows, but the source should give {expected}")
-    return draft, entries

@@ -4,6 +4,7 @@ Staging is the warehouse's own copy of what is about to be loaded. It is replace
 filled and emptied once its rows are in the star. The source files are only ever read.
 """
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from rostermart.warehouse.fact_loads import (
     as_deliveries,
     consumed_deliveries,
     load_snapshots,
+    retry_held_rows,
 )
 from rostermart.warehouse.store import Warehouse
 
@@ -28,12 +30,12 @@ def cleared_deliveries(warehouse: Warehouse, feed: Feed) -> list[str]:
 
 
 def stage_extracts(warehouse: Warehouse, feed: Feed, extracts: DataFrame) -> None:
-    """Copy the deliveries that haven't gone through staging yet into it."""
-    pending = as_deliveries(extracts).where(~F.col(DELIVERY).isin(cleared_deliveries(warehouse, feed)))
+    """Copy the deliveries that haven't gone through staging yet into it, as far as the star uses them."""
+    pending = as_deliveries(extracts.select(*feed.loaded), skip=cleared_deliveries(warehouse, feed))
     warehouse.staging(feed).overwrite(pending)
 
 
-def reset_staging(warehouse: Warehouse, feed: Feed, loaded: list[str]) -> None:
+def reset_staging(warehouse: Warehouse, feed: Feed, loaded: Iterable[str]) -> None:
     """Empty a staging table, and remember the `loaded` deliveries so they aren't staged again."""
     warehouse.staging(feed).truncate({"cleared": sorted({*cleared_deliveries(warehouse, feed), *loaded})})
 
@@ -47,10 +49,21 @@ def load_staged_facts(warehouse: Warehouse, fact: Fact) -> None:
 
 
 def load_staged(warehouse: Warehouse, snapshots: bool = True) -> None:
-    """Load all that is staged: the dimensions first, then the facts that need their keys."""
+    """Load all that is staged: the dimensions first, then the facts that need their keys.
+
+    New extracts also give held rows another try, so that the facts don't depend on whether a
+    payment or its employee was delivered first. Their staging is cleared last of all, which makes
+    a stopped run repeat every step that follows from them.
+    """
     spark, employees = warehouse.spark, warehouse.staging(EMPLOYEE_FEED).read()
-    extracts = [row[DELIVERY] for row in employees.select(DELIVERY).distinct().collect()]
-    loads = [partial(load_staged_facts, warehouse, fact) for fact in FEED_OF]
+    extracts = employees.agg(F.collect_set(DELIVERY)).collect()[0][0]
+
+    def load_fact(fact: Fact) -> None:
+        if extracts:
+            retry_held_rows(warehouse, fact)
+        load_staged_facts(warehouse, fact)
+
+    loads = [partial(load_fact, fact) for fact in FEED_OF]
     if extracts:
         roster, _ = run_together(
             spark, partial(update_roster, warehouse, employees), partial(load_dimensions, warehouse, employees)

@@ -1,7 +1,9 @@
 """Where a warehouse keeps its tables."""
 
 import re
+from collections.abc import Callable
 from threading import Lock
+from typing import overload
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,6 +29,7 @@ from rostermart.sources.folders import Folder, Records
 from rostermart.sources.scratch import scratch_folder
 from rostermart.sources.tables import Table
 from rostermart.star import ExtractStar, Star
+from rostermart.warehouse.fact_table import FactTable
 
 # Where a staged row came from. File and line are known only for rows that came as CSV.
 ORIGIN_FIELDS = (Field(DELIVERY, TEXT), Field("file_name", TEXT), Field("line_no", INT))
@@ -59,15 +62,19 @@ class Warehouse:
 
     def open(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
         """The table called `name`; `schema` applies until something is committed to it."""
-        with self._opening:
-            if name not in self._tables:
-                self._tables[name] = Table(self.spark, f"{self.root.path}/{name}", schema, partition_by)
-            return self._tables[name]
+        return self._opened(name, lambda path: Table(self.spark, path, schema, partition_by))
+
+    @overload
+    def table(self, layout: Fact) -> FactTable: ...
+
+    @overload
+    def table(self, layout: Dimension) -> Table: ...
 
     def table(self, layout: Dimension | Fact) -> Table:
         """A table of the star. The employee dimension gets its profile columns when it's extended."""
-        schema = struct_of(EMPLOYEE_VERSION_FIELDS) if layout is DIM_EMPLOYEE else layout.schema
-        return self.open(layout.name, schema, MONTH_KEY if isinstance(layout, Fact) else None)
+        if isinstance(layout, Fact):
+            return self._opened(layout.name, lambda path: FactTable(self.spark, path, layout))
+        return self.open(layout.name, struct_of(EMPLOYEE_VERSION_FIELDS) if layout is DIM_EMPLOYEE else layout.schema)
 
     def staging(self, feed: Feed) -> Table:
         """The warehouse's own copy of a feed's rows that are waiting to be loaded."""
@@ -81,6 +88,13 @@ class Warehouse:
         """All seven tables as they are now."""
         return Star({layout: self.table(layout).read() for layout in STAR_TABLES})
 
+    def _opened(self, name: str, open_at: Callable[[str], Table]) -> Table:
+        """Loads that run side by side share one object per table, and so see each other's commits."""
+        with self._opening:
+            if name not in self._tables:
+                self._tables[name] = open_at(f"{self.root.path}/{name}")
+            return self._tables[name]
+
 
 def open_star(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> Star:
     """The star in a warehouse folder, or the one that a folder of extracts would load."""

@@ -183,11 +183,11 @@ def test_restating_touches_only_its_months_and_can_be_repeated(spark, with_dimen
     moved = [{**payment, "pay_date": "2024-03-01", "load_date": "2024-03-31"} for payment in PAYROLL[4:]]
     payroll, table = feed_frame(spark, PAYROLL_FEED, PAYROLL + moved * 2), with_dimensions.table(FACT_PAYROLL)
     append_pending_deliveries(with_dimensions, FACT_PAYROLL, payroll)
-    january = table.folders[0]
+    (january,) = table.folders_of([202401])
     for _ in range(2):
         restate_payroll(with_dimensions, payroll, day("2024-02-01"), 2)
         assert rows_of(table.read().groupBy("month_key").count()) == [(202401, 3), (202403, 3)]
-        assert table.folders[0] == january
+        assert table.folders_of([202401]) == [january]
 
 
 def test_upserts_do_not_depend_on_order_or_repetition(spark, messy_dir):
