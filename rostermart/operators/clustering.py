@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from rostermart.session import run_together
 from rostermart.sources.scratch import materialize
 
-POINTS_PER_PARTITION = 1_000_000
+POINTS_PER_PARTITION = 20_000
+MAX_PARTITIONS = 4096
 STARTS = 3
 
 
@@ -29,7 +30,7 @@ def cluster(rows: DataFrame, features: Sequence[str], groups: int, seed: int, in
     points = (
         rows.groupBy(*features)
         .count()
-        .repartition(row_count // POINTS_PER_PARTITION + 1, *features)
+        .repartition(min(row_count // POINTS_PER_PARTITION + 2, MAX_PARTITIONS), *features)
         .sortWithinPartitions(*features)
         .withColumn("_point", vector)
     )

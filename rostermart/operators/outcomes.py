@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermart.functions.dates import in_years
-from rostermart.operators.latest import current_employees
 
 
 def staff_with_exits(extracts: DataFrame, cut_off: date, year: int) -> DataFrame:
@@ -14,10 +13,14 @@ def staff_with_exits(extracts: DataFrame, cut_off: date, year: int) -> DataFrame
 
     Those whose exit was already known are no staff. Only `has_left` uses later extracts.
     """
-    staff = current_employees(extracts, cut_off).where(
-        (F.col("hire_date") <= cut_off) & F.col("termination_date").isNull()
+    known_then = F.when(F.col("load_date") <= cut_off, F.col("load_date"))
+    left_in_year = in_years("termination_date", year).eqNullSafe(True)
+    return (
+        extracts.withColumn("_known_then", known_then)
+        .groupBy("employee_id")
+        .agg(
+            *(F.expr(f"max_by({name}, _known_then) AS {name}") for name in extracts.columns if name != "employee_id"),
+            F.max_by(left_in_year, "load_date").alias("has_left"),
+        )
+        .where((F.col("hire_date") <= cut_off) & F.col("termination_date").isNull())
     )
-    exits = current_employees(extracts).select(
-        "employee_id", in_years("termination_date", year).eqNullSafe(True).alias("has_left")
-    )
-    return staff.join(exits, "employee_id")

@@ -1,4 +1,4 @@
-"""Ordinary least squares on numbers and categories."""
+"""Ordinary least squares on one number and any categories."""
 
 from collections.abc import Sequence
 
@@ -7,10 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rostermart.operators.joins import lookup
+from rostermart.sources.scratch import materialize
 from rostermart.sources.tables import from_records
 
-# The normal equations have one row per category value and are solved in memory: 128 MB at most.
-MAX_TERMS = 4096
+# The normal equations have a term per category value. Up to this many, their matrix takes 8 MB
+# and is solved directly. Larger systems stay in Spark.
+DIRECT_TERMS = 1024
+
+# The iterative solver stops when the residual has shrunk by this factor.
+TOLERANCE = 1e-12
+
+_SLOPE = "slope"
 
 
 def cell_moments(rows: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
@@ -25,52 +33,82 @@ def cell_moments(rows: DataFrame, by: Sequence[str], x: str, y: str) -> DataFram
     )
 
 
-def mean_residuals(cells: DataFrame, categories: Sequence[str], by: str) -> DataFrame:
+def mean_residuals(cells: DataFrame, categories: Sequence[str], by: str, direct_terms: int = DIRECT_TERMS) -> DataFrame:
     """Fit y on x and the categories; per value of `by`, give `n`, `mean_y` and `mean_residual`.
 
     `cells` come from `cell_moments`, grouped by at least the categories and `by`. Null is a
     category value. The constant is implied, since every cell has one value of each category.
     """
-    terms = F.array(*(F.to_json(F.struct(name), {"ignoreNullFields": "false"}) for name in categories))
-    cells = cells.withColumn("terms", terms)
-    slope, effects = _solve(cells, len(categories))
-    schema = StructType.fromDDL("term string, effect double")
-    fitted = from_records(cells.sparkSession, [{"term": term, "effect": value} for term, value in effects.items()], schema)
+    terms = F.array(F.lit(_SLOPE), *(F.to_json(F.struct(name), {"ignoreNullFields": "false"}) for name in categories))
+    by_term = cells.withColumn("terms", terms).withColumn("term", F.explode("terms"))
+    equations = materialize(_normal_equations(by_term), "equations")
+    is_small = equations.where("term = other").count() <= direct_terms
+    coefficients = _solve_directly(equations) if is_small else _solve_iteratively(equations)
     return (
-        cells.select("*", F.posexplode("terms").alias("place", "term"))
-        .join(F.broadcast(fitted), "term")
+        lookup(by_term, coefficients, "term")
         .groupBy(by)
         .agg(
-            *(F.sum(F.when(F.col("place") == 0, F.col(name))).alias(name) for name in ("n", "x", "y")),
-            F.sum(F.col("n") * F.col("effect")).alias("effects"),
+            F.expr(f"sum(n) FILTER (WHERE term = '{_SLOPE}') AS n"),
+            F.expr(f"sum(y) FILTER (WHERE term = '{_SLOPE}') AS actual"),
+            F.expr(f"sum(coefficient * if(term = '{_SLOPE}', x, n)) AS fitted"),
         )
-        .select(
-            by,
-            "n",
-            (F.col("y") / F.col("n")).alias("mean_y"),
-            ((F.col("y") - slope * F.col("x") - F.col("effects")) / F.col("n")).alias("mean_residual"),
+        .selectExpr(by, "n", "actual / n AS mean_y", "(actual - fitted) / n AS mean_residual")
+    )
+
+
+def _normal_equations(by_term: DataFrame) -> DataFrame:
+    """The sparse matrix as `term`, `other` and `weight`. The diagonal rows carry the `target`."""
+    slopes = f"int(term = '{_SLOPE}') + int(other = '{_SLOPE}')"
+    return (
+        by_term.withColumn("other", F.explode("terms"))
+        .groupBy("term", "other")
+        .agg(
+            F.expr(f"sum(CASE {slopes} WHEN 0 THEN n WHEN 1 THEN x ELSE xx END) AS weight"),
+            F.expr(f"sum(if(term = '{_SLOPE}', xy, y)) FILTER (WHERE term = other) AS target"),
         )
     )
 
 
-def _solve(cells: DataFrame, categories: int) -> tuple[float, dict[str, float]]:
-    """The slope and an effect per term. Of equally good fits, the one with least norm is taken."""
-    by_term = cells.withColumn("term", F.explode("terms"))
-    sums = by_term.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("x", "y", "xx", "xy")))
-    sums = sums.take(MAX_TERMS + 1)
-    if len(sums) > MAX_TERMS:
-        raise ValueError(f"The categories have more than {MAX_TERMS} values; group rare ones first")
-    place = {row.term: number for number, row in enumerate(sorted(sums), start=1)}
-    gram, moment = np.zeros((len(place) + 1, len(place) + 1)), np.zeros(len(place) + 1)
-    for row in sums:
-        gram[0, place[row.term]] = gram[place[row.term], 0] = row.x
-        gram[0, 0] += row.xx / categories
-        moment[place[row.term]] = row.y
-        moment[0] += row.xy / categories
-    overlaps = by_term.select("term", F.explode("terms").alias("other"), "n").groupBy("term", "other").sum("n")
-    for term, other, shared in overlaps.collect():
-        gram[place[term], place[other]] = shared
+def _solve_directly(equations: DataFrame) -> DataFrame:
+    """Each term's `coefficient`. Of equally good fits, the one with least norm is taken."""
+    entries = equations.collect()
+    terms = sorted({entry.term for entry in entries})
+    place = {term: number for number, term in enumerate(terms)}
+    matrix, targets = np.zeros((len(terms), len(terms))), np.zeros(len(terms))
+    for term, other, weight, target in entries:
+        matrix[place[term], place[other]] = weight
+        targets[place[term]] += target or 0
     # On a unit diagonal, redundant terms show as singular values near 0 whatever the units.
-    scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1.0))
-    solution = np.linalg.lstsq(gram / np.outer(scale, scale), moment / scale, rcond=1e-12)[0] / scale
-    return float(solution[0]), {term: float(solution[number]) for term, number in place.items()}
+    scale = np.sqrt(np.where(np.diag(matrix) > 0, np.diag(matrix), 1.0))
+    solution = np.linalg.lstsq(matrix / np.outer(scale, scale), targets / scale, rcond=TOLERANCE)[0] / scale
+    records = [{"term": term, "coefficient": float(value)} for term, value in zip(terms, solution)]
+    return from_records(equations.sparkSession, records, StructType.fromDDL("term string, coefficient double"))
+
+
+def _solve_iteratively(equations: DataFrame) -> DataFrame:
+    """Each term's `coefficient` by conjugate gradients, scaled by the diagonal. Only sums leave Spark."""
+
+    def total(rows: DataFrame, value: str) -> float:
+        return rows.selectExpr(f"coalesce(sum({value}), 0)").first()[0]
+
+    state = (
+        equations.where("term = other")
+        .selectExpr("term", "if(weight > 0, weight, 1) AS diagonal", "0D AS coefficient", "target AS residual")
+        .withColumn("direction", F.expr("residual / diagonal"))
+    )
+    error = total(state, "residual * residual / diagonal")
+    small_enough = error * TOLERANCE**2
+    while error > small_enough:
+        weighted = lookup(equations, state.selectExpr("term AS other", "direction"), "other")
+        products = weighted.groupBy("term").agg(F.expr("sum(weight * direction) AS product"))
+        state = materialize(state.join(products, "term"), "gradients")
+        step = error / total(state, "direction * product")
+        state = state.withColumns(
+            {
+                "coefficient": F.col("coefficient") + step * F.col("direction"),
+                "residual": F.col("residual") - step * F.col("product"),
+            }
+        ).drop("product")
+        before, error = error, total(state, "residual * residual / diagonal")
+        state = state.withColumn("direction", F.expr("residual / diagonal") + error / before * F.col("direction"))
+    return state.select("term", "coefficient")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermart.functions.dates import in_years
@@ -11,6 +11,7 @@ from rostermart.measures import attendance
 from rostermart.measures.evaluation import evaluate_measures
 from rostermart.operators.calendar import apply_holidays, build_calendar
 from rostermart.operators.latest import current_attendance, current_employees
+from rostermart.operators.spells import spells
 from rostermart.settings import REPORT_YEAR
 from rostermart.sources.extracts import Extracts
 from rostermart.warehouse.store import open_star
@@ -30,23 +31,8 @@ def absence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each employee's absent days into spells. Only a recorded day at work ends a spell."""
-    employee = Window.partitionBy("employee_id")
-    return (
-        current_attendance(Extracts(spark, data_dir).attendance)
-        .dropna(subset=["employee_id", "attendance_date"])
-        .groupBy("employee_id", "attendance_date")
-        .agg(F.bool_or(has_code(ABSENT)).alias("is_absent"))
-        .withColumn("returns", F.count_if(~F.col("is_absent")).over(employee.orderBy("attendance_date")))
-        .where("is_absent")
-        .groupBy("employee_id", "returns")
-        .agg(
-            F.min("attendance_date").alias("start_date"),
-            F.max("attendance_date").alias("end_date"),
-            F.count("*").alias("absent_days"),
-        )
-        .withColumn("spell_no", F.row_number().over(employee.orderBy("start_date")))
-        .drop("returns")
-    )
+    records = current_attendance(Extracts(spark, data_dir).attendance).dropna(subset=["employee_id", "attendance_date"])
+    return spells(records, "employee_id", "attendance_date", has_code(ABSENT)).withColumnRenamed("days", "absent_days")
 
 
 def missing_attendance_days(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:

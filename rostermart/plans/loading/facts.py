@@ -78,8 +78,9 @@ def resume_payroll_load(
     return (
         delivery_ledger(warehouse, FACT_PAYROLL)
         .join(stored, DELIVERY, "left")
+        .withColumn("load_date", date_of_key(DELIVERY))
         .selectExpr(
-            f"CAST({DELIVERY} AS date) AS load_date",
+            "load_date",
             "source_rows AS staged_rows",
             "coalesce(facts, 0) AS loaded_rows",
             f"source_rows - {LOADED} AS dropped_rows",

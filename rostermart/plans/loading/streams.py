@@ -1,10 +1,12 @@
 """Backfilling the streaming loads from the deliveries received so far."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rostermart.functions.dates import date_of_key
 from rostermart.operators.dimensions import EMPLOYEE_TRACKING
 from rostermart.operators.joins import VALIDITY
-from rostermart.schemas import DELIVERY, DIM_EMPLOYEE, FACT_ATTENDANCE
+from rostermart.schemas import DELIVERY, DIM_EMPLOYEE, FACT_ATTENDANCE, FIRST_FINGERPRINT
 from rostermart.sources.extracts import Extracts
 from rostermart.streaming.absence_alerts import ABSENCE_ALERTS, alerts_table
 from rostermart.streaming.daily_absence import DAILY_ABSENCE, daily_absence
@@ -22,9 +24,10 @@ def stream_attendance_facts(spark: SparkSession, data_dir: str, warehouse_dir: s
     return (
         warehouse.star()
         .join(FACT_ATTENDANCE, ["employee_id", "effective_start_date", "department_id"])
+        .withColumn("load_date", F.when(F.col(DELIVERY) < FIRST_FINGERPRINT, date_of_key(DELIVERY)))
         .selectExpr(
             "attendance_id",
-            f"try_cast({DELIVERY} AS date) AS load_date",
+            "load_date",
             "employee_id",
             "effective_start_date AS version_start",
             "department_id AS department",

@@ -16,24 +16,32 @@ from rostermart.sources.extracts import Extracts
 
 
 def manager_team_summary(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Give each manager's span of control, team salary, team risk and the year's exits."""
-    people = _people(spark, data_dir, as_of)
-    is_active = F.col("is_active")
-    teams = (
-        people.where("parent != node AND (is_active OR is_leaver)")
-        .groupBy(F.col("parent").alias("manager_id"))
+    """Give each manager's span of control, team salary, team risk and the year's exits.
+
+    Everyone is sent to their manager's group as a report and to their own as its head, so one
+    aggregate finds both the team and the manager's standing.
+    """
+    return (
+        _people(spark, data_dir, as_of)
+        .selectExpr("*", "stack(2, nullif(parent, node), true, node, false) AS (manager_id, is_report)")
+        .where("manager_id IS NOT NULL")
+        .groupBy("manager_id")
         .agg(
-            F.count_if(is_active).alias("direct_reports"),
-            F.count_if("is_leaver").alias(f"leavers_{as_of.year}"),
-            F.sum("active_salary").alias("team_salary"),
-            F.avg(F.when(is_active, valid_risk_score())).alias("avg_risk_score"),
+            F.expr("bool_or(is_active) FILTER (WHERE NOT is_report) AS head_is_active"),
+            F.expr("count_if(is_report AND is_active) AS direct_reports"),
+            F.expr("count_if(is_report AND is_leaver) AS leavers"),
+            F.expr("sum(active_salary) FILTER (WHERE is_report) AS team_salary"),
+            F.avg(F.when(F.expr("is_report AND is_active"), valid_risk_score())).alias("avg_risk_score"),
+        )
+        .where("direct_reports + leavers > 0")
+        .selectExpr(
+            "manager_id",
+            "CASE head_is_active WHEN true THEN 'active' WHEN false THEN 'inactive' ELSE 'unknown' END manager_status",
+            "direct_reports",
+            f"leavers AS leavers_{as_of.year}",
+            "team_salary",
+            "avg_risk_score",
         )
-    )
-    managers = people.selectExpr("node AS manager_id", "if(is_active, 'active', 'inactive') AS manager_status")
-    return (
-        teams.join(managers, "manager_id", "left")
-        .fillna({"manager_status": "unknown"})
-        .select("manager_id", "manager_status", *teams.columns[1:])
     )
 
 

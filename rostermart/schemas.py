@@ -290,9 +290,13 @@ DIM_DATE = Dimension(
     natural_key="full_date",
 )
 
-# Facts are stored in one folder per yyyyMM month; delivered facts also name their delivery.
+# Facts are stored in one folder per yyyyMM month.
 MONTH_KEY = "month_key"
+
+# Delivered rows carry the number of their delivery: an extract's load date as yyyyMMdd, or for
+# CSV files a fingerprint, which is greater than any date.
 DELIVERY = "delivery"
+FIRST_FINGERPRINT = 10**8
 
 FACT_PAYROLL = Fact(
     "fact_payroll_monthly",
@@ -307,7 +311,7 @@ FACT_PAYROLL = Fact(
         Field("deductions", MONEY),
         Field("gross_pay", MONEY),
         Field("net_pay", MONEY),
-        Field(DELIVERY, TEXT),
+        Field(DELIVERY, BIGINT),
         Field(MONTH_KEY, INT),
     ),
     dimensions=(DIM_EMPLOYEE, DIM_DEPARTMENT, DIM_DATE, DIM_JOB_GRADE),
@@ -323,7 +327,7 @@ FACT_ATTENDANCE = Fact(
         Field("is_absent", FLAG),
         Field("is_late", FLAG),
         Field("leave_type", TEXT),
-        Field(DELIVERY, TEXT),
+        Field(DELIVERY, BIGINT),
         Field(MONTH_KEY, INT),
     ),
     dimensions=(DIM_EMPLOYEE, DIM_DEPARTMENT, DIM_DATE),

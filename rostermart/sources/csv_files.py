@@ -34,8 +34,11 @@ _VALUE_PATTERNS = {
 _DECIMAL_PATTERN = "-?[0-9]++(?:[.][0-9]++)?"
 
 # A line's fields without quotes and trailing spaces; null if the quoting is broken.
+# Most lines have neither, and take the first and cheapest branch.
 _SPLIT_LINE = rf"""
-    CASE WHEN NOT contains(line_text, '"')
+    CASE WHEN NOT contains(line_text, '"') AND NOT contains(line_text || ',', ' ,')
+         THEN split(line_text, ',')
+         WHEN NOT contains(line_text, '"')
          THEN transform(split(line_text, ','), field -> rtrim(field))
          WHEN line_text RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'
          THEN transform(

@@ -131,10 +131,13 @@ class Star:
     def _with_attributes(self, rows: DataFrame, fact: Fact, dimension: Dimension, wanted: list[str]) -> DataFrame:
         if not wanted:
             return rows
-        # Joining on the month as well lets Spark skip stored months for a later filter on dates.
-        on = [dimension.key, MONTH_KEY] if dimension is DIM_DATE else [dimension.key]
+        members = self.dimension(dimension)
+        if dimension is DIM_DATE:
+            # One row per day. Joining on the month too lets a later filter on dates skip stored months.
+            on = [dimension.key, MONTH_KEY]
+            return rows.join(F.broadcast(members.select(*on, *wanted)), on)
         has_even_keys = fact is FACT_HEADCOUNT and dimension is DIM_EMPLOYEE
-        return lookup(rows, self.dimension(dimension).select(*on, *wanted), on, skewed=not has_even_keys)
+        return lookup(rows, members.select(dimension.key, *wanted), dimension.key, skewed=not has_even_keys)
 
 
 class ExtractStar(Star):

@@ -77,10 +77,10 @@ def _merged(known: DataFrame, arrived: DataFrame) -> DataFrame:
         sightings.unionByName(arrived.select(KEY, *VALUES, F.col("load_date").alias("seen")))
         .groupBy(*by_record(KEY))
         # The set has one date per delivery, however many copies of the record there are.
-        .agg(F.max_by(F.struct(*VALUES), "load_date").alias("latest"), F.collect_set("seen").alias("load_dates"))
+        .agg(*(F.max_by(name, "load_date").alias(name) for name in VALUES), F.collect_set("seen").alias("load_dates"))
         .selectExpr(
             KEY,
-            "latest.*",
+            *VALUES,
             "sort_array(load_dates) AS load_dates",
             "array_min(load_dates) AS first_load_date",
             "size(load_dates) - 1L AS corrections",

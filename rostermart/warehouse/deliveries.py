@@ -1,7 +1,5 @@
 """Taking a delivery of CSV files into the warehouse."""
 
-import hashlib
-import re
 from datetime import date, timedelta
 from functools import partial
 
@@ -11,10 +9,12 @@ from pyspark.sql import functions as F
 from rostermart.errors import LoadError
 from rostermart.operators.joins import lookup
 from rostermart.schemas import (
+    BIGINT,
     CSV_FEEDS,
     DELIVERY,
     EMPLOYEE_FEED,
     FACT_HEADCOUNT,
+    FIRST_FINGERPRINT,
     TEXT,
     Feed,
     Field,
@@ -29,7 +29,7 @@ from rostermart.warehouse.dimension_loads import merged_extracts
 from rostermart.warehouse.staging import cleared_deliveries, load_staged
 from rostermart.warehouse.store import Warehouse
 
-QUARANTINE_SCHEMA = struct_of((*LINE_FIELDS, Field("reason", TEXT), Field(DELIVERY, TEXT)))
+QUARANTINE_SCHEMA = struct_of((*LINE_FIELDS, Field("reason", TEXT), Field(DELIVERY, BIGINT)))
 
 
 def quarantine_table(warehouse: Warehouse, feed: Feed) -> Table:
@@ -37,28 +37,26 @@ def quarantine_table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.open(f"quarantine_{feed.label}", QUARANTINE_SCHEMA, DELIVERY)
 
 
-def fingerprint(lines: DataFrame) -> str:
-    """A name for a delivery that depends on its lines alone, not on where they lie."""
-    line_hash = F.xxhash64("file_name", F.col("line_no").cast("bigint"), "line_text")
-    summary = lines.agg(F.count("*"), F.sum(line_hash.cast("decimal(20,0)"))).first()
-    return "csv-" + hashlib.sha256(f"{summary[0]}:{summary[1]}".encode()).hexdigest()[:16]
+def fingerprint(lines: DataFrame) -> int:
+    """A number for a delivery that depends on its lines alone, not on where they lie."""
+    line_hash = F.xxhash64("file_name", F.col("line_no").cast(BIGINT), "line_text")
+    summed = lines.agg(F.sum(line_hash.cast("decimal(20,0)"))).collect()[0][0]
+    return FIRST_FINGERPRINT + int(summed or 0) % 2**62
 
 
-def ingest_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, delivery: str) -> None:
+def ingest_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, delivery: int) -> None:
     """Replace the feed's staged rows by the accepted lines, and quarantine the rejected ones.
 
     Lines are parsed once and written to a folder per outcome. That of the accepted lines then
     becomes the staging table, so the bulk of the delivery is written only once.
     """
-    if not re.fullmatch(r"[\w.-]+", delivery, re.ASCII):
-        raise ValueError(f"A delivery's name must be usable as a folder name, unlike {delivery!r}")
     staging = warehouse.staging(feed)
     sorted_lines = OwnFolder(staging.root, "_sorting-")
     (
         parse_lines(lines, feed)
         .withColumnRenamed("outcome", "reason")
         .withColumn("line_text", F.when(F.col("reason") != ACCEPTED, F.col("line_text")))
-        .withColumns({DELIVERY: F.lit(delivery), "line_no": F.col("line_no").cast("int")})
+        .withColumns({DELIVERY: F.lit(delivery).cast(BIGINT), "line_no": F.col("line_no").cast("int")})
         .write.partitionBy("reason")
         .parquet(sorted_lines.path)
     )

@@ -4,7 +4,6 @@ Every load writes its rows, compares their number with an independent count of i
 only then commits them. A load that is stopped or fails that audit leaves the table as it was.
 """
 
-import re
 from collections.abc import Collection
 from datetime import date
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermart.errors import LoadError
-from rostermart.functions.dates import month_ends, month_keys
+from rostermart.functions.dates import date_key, month_ends, month_keys
 from rostermart.operators.facts import (
     FATE,
     LOADED,
@@ -32,8 +31,8 @@ from rostermart.schemas import (
     FACT_ATTENDANCE,
     FACT_HEADCOUNT,
     FACT_PAYROLL,
+    FIRST_FINGERPRINT,
     PAYROLL_FEED,
-    TEXT,
     Fact,
     Field,
     struct_of,
@@ -48,27 +47,27 @@ from rostermart.warehouse.store import Warehouse
 FEED_OF = {FACT_PAYROLL: PAYROLL_FEED, FACT_ATTENDANCE: ATTENDANCE_FEED}
 EVENTS_OF = {FACT_PAYROLL: payroll_events, FACT_ATTENDANCE: attendance_events}
 
-_DELIVERY_SIZES = struct_of((Field(DELIVERY, TEXT), Field("source_rows", BIGINT)))
+_DELIVERY_SIZES = struct_of((Field(DELIVERY, BIGINT), Field("source_rows", BIGINT)))
 
 
-def as_deliveries(rows: DataFrame, skip: Collection[str] = ()) -> DataFrame:
-    """Name each extract row's delivery after its `load_date`, and leave out the deliveries in `skip`.
+def as_deliveries(rows: DataFrame, skip: Collection[int] = ()) -> DataFrame:
+    """Number each extract row's delivery after its `load_date`, and leave out the deliveries in `skip`.
 
     They are left out by date, so that the scan passes over their row groups.
     """
-    if skipped := [date.fromisoformat(name) for name in skip if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]:
+    if skipped := [date.fromisoformat(f"{number:08d}") for number in skip if number < FIRST_FINGERPRINT]:
         rows = rows.where(~F.col("load_date").isin(skipped))
-    return rows.withColumn(DELIVERY, F.col("load_date").cast("string"))
+    return rows.withColumn(DELIVERY, date_key("load_date").cast(BIGINT))
 
 
-def consumed_deliveries(warehouse: Warehouse, fact: Fact) -> dict[str, int]:
+def consumed_deliveries(warehouse: Warehouse, fact: Fact) -> dict[int, int]:
     """The deliveries that the fact table has taken, with the number of rows in each."""
-    return warehouse.table(fact).notes.get("deliveries", {})
+    return dict(warehouse.table(fact).notes.get("deliveries", []))
 
 
 def delivery_ledger(warehouse: Warehouse, fact: Fact) -> DataFrame:
     """One row per consumed delivery: how many rows it had, and what became of them."""
-    sizes = [{DELIVERY: name, "source_rows": rows} for name, rows in consumed_deliveries(warehouse, fact).items()]
+    sizes = [{DELIVERY: number, "source_rows": rows} for number, rows in consumed_deliveries(warehouse, fact).items()]
     losses = warehouse.table(fact).held().groupBy(DELIVERY).pivot(FATE, list(LOSSES)).count()
     return (
         from_records(warehouse.spark, sizes, _DELIVERY_SIZES)
@@ -86,7 +85,7 @@ def append_deliveries(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> None
     consumed = consumed_deliveries(warehouse, fact)
     draft, sizes = audited_draft(warehouse, fact, EVENTS_OF[fact](rows.where(~F.col(DELIVERY).isin(list(consumed)))))
     if sizes:
-        warehouse.table(fact).append(draft, {"deliveries": consumed | sizes})
+        warehouse.table(fact).append(draft, {"deliveries": sorted((consumed | sizes).items())})
 
 
 def append_pending_deliveries(
@@ -138,7 +137,7 @@ def load_snapshots(warehouse: Warehouse, roster: DataFrame) -> None:
 
 def audited_draft(
     warehouse: Warehouse, fact: Fact, events: DataFrame, still_held: DataFrame | None = None
-) -> tuple[Draft, dict[str, int]]:
+) -> tuple[Draft, dict[int, int]]:
     """Write every event as a fact or a held row, and prove that none was lost or multiplied.
 
     Returns the draft and the number of events per delivery. `still_held` rows are carried over.
@@ -149,7 +148,7 @@ def audited_draft(
         lambda: table.draft_resolved(stacked([resolve_keys(events, fact, warehouse.dimensions()), *carried])),
         stacked([events, *carried]).groupBy(DELIVERY).count().collect,
     )
-    sizes = dict(sorted(counted))
+    sizes = dict(counted)
     facts, held = table.count_rows(draft)
     _require_rows(fact, facts, sum(sizes.values()) - held)
     return draft, sizes

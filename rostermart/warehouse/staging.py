@@ -24,7 +24,7 @@ from rostermart.warehouse.fact_loads import (
 from rostermart.warehouse.store import Warehouse
 
 
-def cleared_deliveries(warehouse: Warehouse, feed: Feed) -> list[str]:
+def cleared_deliveries(warehouse: Warehouse, feed: Feed) -> list[int]:
     """The deliveries of a feed that have gone through staging and are wholly loaded."""
     return warehouse.staging(feed).notes.get("cleared", [])
 
@@ -35,7 +35,7 @@ def stage_extracts(warehouse: Warehouse, feed: Feed, extracts: DataFrame) -> Non
     warehouse.staging(feed).overwrite(pending)
 
 
-def reset_staging(warehouse: Warehouse, feed: Feed, loaded: Iterable[str]) -> None:
+def reset_staging(warehouse: Warehouse, feed: Feed, loaded: Iterable[int]) -> None:
     """Empty a staging table, and remember the `loaded` deliveries so they aren't staged again."""
     warehouse.staging(feed).truncate({"cleared": sorted({*cleared_deliveries(warehouse, feed), *loaded})})
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rostermart.schemas import (
+    BIGINT,
     DELIVERY,
     DIM_EMPLOYEE,
     DIMENSIONS,
     EMPLOYEE_VERSION_FIELDS,
     INT,
-    MONTH_KEY,
     STAR_TABLES,
     TEXT,
     Dimension,
@@ -32,7 +32,7 @@ from rostermart.star import ExtractStar, Star
 from rostermart.warehouse.fact_table import FactTable
 
 # Where a staged row came from. File and line are known only for rows that came as CSV.
-ORIGIN_FIELDS = (Field(DELIVERY, TEXT), Field("file_name", TEXT), Field("line_no", INT))
+ORIGIN_FIELDS = (Field(DELIVERY, BIGINT), Field("file_name", TEXT), Field("line_no", INT))
 
 
 class Warehouse:

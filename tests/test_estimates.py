@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rostermart.operators.clustering import cluster
 from rostermart.operators.distribution import exact_quantiles, preceding
+from rostermart.operators.regression import cell_moments, mean_residuals
 from rostermart.plans.payroll.audits import payroll_audit_sample
 from rostermart.plans.payroll.equity import adjusted_pay_gap
 from rostermart.plans.payroll.estimates import PERCENTILES, approx_distinct_employees, approx_pay_percentiles
@@ -117,6 +118,17 @@ def test_the_adjusted_gap_matches_a_dense_least_squares_fit(spark, data_dir):
     assert_same_rows(rows_of(adjusted_pay_gap(spark, data_dir)), expected)
 
 
+def test_a_fit_with_too_many_terms_to_solve_directly_gives_the_same_residuals(spark):
+    draw = random.Random(8)
+    # Each team lies in one unit, so the unit's terms are redundant.
+    teams = [draw.choice([None, *range(30)]) for _ in range(400)]
+    people = [(draw.choice("ab"), team, team and team % 3, draw.randrange(9000), draw.gauss(11, 1)) for team in teams]
+    rows = frame(spark, "side string, team int, unit int, tenure int, pay double", people)
+    cells = cell_moments(rows, ["team", "unit", "side"], "tenure", "pay")
+    direct, iterated = (rows_of(mean_residuals(cells, ["team", "unit"], "side", limit)) for limit in (100, 10))
+    assert_same_rows(iterated, direct)
+
+
 def test_every_employee_is_in_the_nearest_segment(spark, data_dir):
     segments = attendance_segments(spark, data_dir)
     shares = ", ".join(f"count(*) FILTER (attendance_code = '{code}') / count(*)" for code in SHARES.values())

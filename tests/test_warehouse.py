@@ -75,7 +75,7 @@ def test_a_build_fills_the_star_and_clears_its_staging(built):
     }
     assert not any(built.staging(feed).folders or built.staging(feed).unused_loads() for feed in CSV_FEEDS)
     ledger = rows_of(delivery_ledger(built, FACT_PAYROLL), "delivery", "source_rows", "lost_employee", "loaded_rows")
-    assert ledger == [("2024-01-31", 4, 1, 3), ("2024-02-29", 3, 0, 3)]
+    assert ledger == [(20240131, 4, 1, 3), (20240229, 3, 0, 3)]
 
 
 def test_tables_and_views_can_be_queried_by_name(spark, built):
