@@ -44,6 +44,11 @@ def grade_level(grade: Column | str) -> Column:
     return F.when(rest.rlike(r"\A *[+-]?[0-9]+ *\z"), rest.try_cast("int"))
 
 
+def ladder_rung(grade: str) -> Column:
+    """The level of a grade on the regular ladder; null for any other grade."""
+    return F.when(F.col(grade).rlike(r"\AG[0-9]{1,3}\z"), grade_level(grade))
+
+
 def attrition_category(
     reason: Column | str, categories: Mapping[str, Sequence[str]] = EXIT_CATEGORIES
 ) -> Column:

@@ -98,12 +98,12 @@ def preceding(
 
 
 def cumulative_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """For each distinct `value` of a group, the `rows_up_to` it and the `rows_in_group`."""
+    """For each distinct `value` of a group, the `rows_below` it, `rows_up_to` it and `rows_in_group`."""
     counts = rows.groupBy(*by, value).agg(F.count("*").alias("equal"))
     sizes = counts.groupBy(*by).agg(F.sum("equal").alias("rows_in_group"))
     return (
         preceding(counts, by, value, "equal", "below")
-        .selectExpr(*by, value, "coalesce(below, 0) + equal AS rows_up_to")
+        .selectExpr(*by, value, "coalesce(below, 0) AS rows_below", "coalesce(below, 0) + equal AS rows_up_to")
         .join(sizes, list(by))
     )
 
@@ -111,7 +111,7 @@ def cumulative_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFra
 def exact_quantiles(
     rows: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, Fraction]
 ) -> DataFrame:
-    """One row per group with the value at position ceil(fraction * n) for each named fraction."""
+    """Per group of n `rows_in_group`, the value at position ceil(fraction * n) for each named fraction."""
 
     def quantile(fraction: Fraction) -> Column:
         reached = F.col("rows_up_to") * fraction.denominator >= F.col("rows_in_group") * fraction.numerator
@@ -119,6 +119,6 @@ def exact_quantiles(
 
     return (
         cumulative_counts(rows, by, value)
-        .groupBy(*by)
+        .groupBy(*by, "rows_in_group")
         .agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
     )

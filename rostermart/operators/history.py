@@ -16,6 +16,17 @@ from rostermart.operators.keys import assign_surrogate_keys
 from rostermart.schemas import BEGINNING_OF_TIME, END_OF_TIME, TEXT
 from rostermart.sources.scratch import materialize
 
+# What no version may show. Most would make an as-of join lose or double facts without an error.
+HISTORY_FAULTS = {
+    "not_backdated": f"previous_tracked IS NULL AND effective_start_date > DATE '{BEGINNING_OF_TIME}'",
+    "empty_range": "effective_start_date >= effective_end_date",
+    "gap": "effective_start_date > previous_end",
+    "overlap": "effective_start_date < previous_end",
+    "wrongly_current": "is_current AND NOT is_last",
+    "last_not_open": f"is_last AND NOT (is_current AND effective_end_date = DATE '{END_OF_TIME}')",
+    "no_change": "tracked = previous_tracked",
+}
+
 
 @dataclass(frozen=True)
 class Tracking:
@@ -103,6 +114,24 @@ def scd2_merge(
     return scd2_close(dimension, opened, tracking).unionByName(inserted, allowMissingColumns=True)
 
 
+def history_faults(dimension: DataFrame, tracking: Tracking) -> DataFrame:
+    """For each `rule_name` of a sound history, the `failed_versions` of all `checked_versions`."""
+    in_order = Window.partitionBy(tracking.natural_key).orderBy("effective_start_date", "effective_end_date")
+    neighbours = dimension.withColumn("tracked", _comparable(dimension, tracking.tracked)).withColumns(
+        {
+            "previous_end": F.lag("effective_end_date").over(in_order),
+            "previous_tracked": F.lag("tracked").over(in_order),
+            "is_last": F.lead("tracked").over(in_order).isNull(),
+        }
+    )
+    failures = (f"count_if({fault}) AS {name}" for name, fault in HISTORY_FAULTS.items())
+    return (
+        neighbours.selectExpr("count(*) AS checked_versions", *failures)
+        .unpivot("checked_versions", list(HISTORY_FAULTS), "rule_name", "failed_versions")
+        .select("rule_name", "checked_versions", "failed_versions")
+    )
+
+
 def _comparable(rows: DataFrame, tracked: Sequence[str]) -> Column:
     """The tracked columns as one value, in which a null text equals the empty one."""
     values = (f"coalesce({name}, '')" if rows.schema[name].dataType == TEXT else name for name in tracked)

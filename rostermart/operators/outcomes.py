@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermart.functions.dates import in_years
+from rostermart.functions.people import employed_on
 
 
 def staff_with_exits(extracts: DataFrame, cut_off: date, year: int) -> DataFrame:
@@ -24,3 +25,9 @@ def staff_with_exits(extracts: DataFrame, cut_off: date, year: int) -> DataFrame
         )
         .where((F.col("hire_date") <= cut_off) & F.col("termination_date").isNull())
     )
+
+
+def value_on(column: str, day: date) -> Column:
+    """An aggregate of an employee's rows: the value by the last extract up to `day`, if employed then."""
+    value = F.when(employed_on(day), F.col(column))
+    return F.max_by(value, F.when(F.col("load_date") <= day, F.col("load_date")))

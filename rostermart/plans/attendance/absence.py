@@ -35,6 +35,18 @@ def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spells(records, "employee_id", "attendance_date", has_code(ABSENT)).withColumnRenamed("days", "absent_days")
 
 
+def absence_disruption_scores(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Score each absentee's year as spells squared times days, so that many short absences weigh most."""
+    records = current_attendance(Extracts(spark, data_dir).attendance)
+    records = records.where(F.col("employee_id").isNotNull() & in_years("attendance_date", year))
+    return (
+        spells(records, "employee_id", "attendance_date", has_code(ABSENT))
+        .groupBy("employee_id")
+        .agg(F.count("*").alias("spell_count"), F.sum("days").alias("absent_days"))
+        .withColumn("score", F.expr("spell_count * spell_count * absent_days"))
+    )
+
+
 def missing_attendance_days(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Find the working days without a record, for the employees who record their time.
 

@@ -10,6 +10,7 @@ from rostermart.schemas import (
     DIM_JOB_GRADE,
     EMPLOYEE_FEED,
     FACT_ATTENDANCE,
+    FACT_HEADCOUNT,
     FACT_PAYROLL,
     PAYROLL_FEED,
     Feed,
@@ -44,7 +45,7 @@ def load_csv_delivery(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     affected = (DIM_DEPARTMENT, DIM_JOB_GRADE, DIM_EMPLOYEE, FACT_PAYROLL, FACT_ATTENDANCE)
     run_together(spark, lambda: load_dimensions(warehouse, employees), lambda: update_roster(warehouse, employees))
     before = table_sizes(warehouse.star(), affected).withColumn("row_count", -F.col("row_count"))
-    load_delivery(warehouse, data_dir)
+    load_delivery(warehouse, data_dir, snapshots=bool(warehouse.table(FACT_HEADCOUNT).folders))
     after = table_sizes(warehouse.star(), affected)
     return after.unionByName(before).groupBy("table_name").agg(F.sum("row_count").alias("rows_added"))
 

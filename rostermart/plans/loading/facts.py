@@ -1,21 +1,16 @@
 """Loading, resuming and restating the facts."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermart.functions.dates import date_of_key, in_calendar
-from rostermart.operators.facts import LOADED, listed_dimensions
+from rostermart.operators.facts import FATES, LOADED, listed_dimensions
+from rostermart.operators.joins import stacked
 from rostermart.operators.latest import load_dates
-from rostermart.schemas import (
-    DELIVERY,
-    FACT_ATTENDANCE,
-    FACT_HEADCOUNT,
-    FACT_PAYROLL,
-    MONTH_KEY,
-    Fact,
-)
+from rostermart.schemas import DELIVERY, FACT_ATTENDANCE, FACT_HEADCOUNT, FACT_PAYROLL, MONTH_KEY, Fact
 from rostermart.session import run_together
 from rostermart.sources.extracts import Extracts
 from rostermart.warehouse import corrections
@@ -28,6 +23,7 @@ from rostermart.warehouse.fact_loads import (
     delivery_ledger,
     load_snapshots,
     restate_payroll,
+    retry_held_rows,
 )
 from rostermart.warehouse.staging import load_staged_facts, stage_extracts
 from rostermart.warehouse.store import Warehouse
@@ -117,6 +113,35 @@ def reload_payroll_periods(
     )
 
 
+def retry_dropped_facts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, known_until: date = date(2023, 12, 31)
+) -> DataFrame:
+    """Load payroll and attendance ahead of the later employee extracts, then catch up on both.
+
+    Rows whose employee, department or grade is unknown on `known_until` are held, and retried
+    once the other extracts are in. The result accounts for each fact's rows before and after.
+    """
+    warehouse, extracts = Warehouse(spark, warehouse_dir), Extracts(spark, data_dir)
+
+    def account(fact: Fact, moment: str) -> DataFrame:
+        sums = (f"coalesce(sum({name}), 0) AS {name}" for name in ("source_rows", *FATES))
+        labels = (f"'{fact.name}' AS fact_name", f"'{moment}' AS moment")
+        return delivery_ledger(warehouse, fact).selectExpr(*labels, *sums)
+
+    def load(fact: Fact) -> DataFrame:
+        append_deliveries(warehouse, fact, as_deliveries(extracts.read(FEED_OF[fact])))
+        return account(fact, "before")
+
+    def retry(fact: Fact) -> DataFrame:
+        retry_held_rows(warehouse, fact)
+        return account(fact, "after")
+
+    load_dimensions(warehouse, extracts.employees.where(F.col("load_date") <= known_until))
+    before = run_together(spark, *(partial(load, fact) for fact in FEED_OF))
+    load_dimensions(warehouse, extracts.employees.where(F.col("load_date") > known_until))
+    return stacked(before + run_together(spark, *(partial(retry, fact) for fact in FEED_OF)))
+
+
 def upsert_attendance_corrections(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, split: date = date(2024, 7, 1)
 ) -> DataFrame:

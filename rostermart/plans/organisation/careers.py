@@ -5,12 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rostermart.functions.people import grade_level
+from rostermart.functions.arithmetic import ratio
+from rostermart.functions.people import ladder_rung
 from rostermart.functions.text import text_differs
 from rostermart.operators.dimensions import employee_versions
 from rostermart.operators.joins import lookup, valid_on
 from rostermart.operators.latest import newest_load_date, staff_on, with_previous
+from rostermart.operators.outcomes import value_on
 from rostermart.operators.skew import stored_if_large
+from rostermart.settings import REPORT_YEAR
 from rostermart.sources.extracts import Extracts
 
 TRACKED_ATTRIBUTES = ("department", "job_grade", "manager_id", "region_name")
@@ -67,12 +70,31 @@ def time_in_grade(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns(
             {
                 "days_in_grade": F.datediff(F.coalesce("end_date", newest_load_date(employees)), "start_date"),
-                "is_promotion": _rung("next_grade") > _rung("job_grade"),
+                "is_promotion": ladder_rung("next_grade") > ladder_rung("job_grade"),
             }
         )
     )
 
 
+def promotion_rates(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Give the share promoted in a year, by starting grade and gender, of those there at both its ends."""
+    eve, end = date(year - 1, 12, 31), date(year, 12, 31)
+    return (
+        Extracts(spark, data_dir)
+        .employees.groupBy("employee_id")
+        .agg(
+            value_on("job_grade", eve).alias("job_grade"),
+            value_on("job_grade", end).alias("final_grade"),
+            value_on("gender", end).alias("gender"),
+        )
+        .withColumn("is_promoted", ladder_rung("final_grade") > ladder_rung("job_grade"))
+        .where("is_promoted IS NOT NULL")
+        .groupBy("job_grade", "gender")
+        .agg(F.count("*").alias("eligible"), F.count_if("is_promoted").alias("promoted"))
+        .withColumn("promotion_rate", ratio("promoted", "eligible"))
+    )
+
+
 def roster_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 6, 30)) -> DataFrame:
     """Rebuild the staff list of a past day, with each manager's department and grade on that day."""
     employees = Extracts(spark, data_dir).employees
@@ -93,8 +115,3 @@ def roster_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 6, 3
     )
     employed = staff_on(employees, day).select("employee_id")
     return lookup(versions, managers, "manager_id", "left").join(employed, "employee_id", "left_semi")
-
-
-def _rung(grade: str) -> Column:
-    """The level of a grade on the regular ladder; null for any other grade."""
-    return F.when(F.col(grade).rlike(r"\AG[0-9]{1,3}\z"), grade_level(grade))

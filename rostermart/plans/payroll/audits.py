@@ -13,6 +13,7 @@ from rostermart.operators.distribution import exact_quantiles
 from rostermart.operators.joins import lookup
 from rostermart.operators.latest import current_employees, current_payments, first_rows
 from rostermart.operators.skew import stored_if_large
+from rostermart.schemas import MONEY_TOTAL
 from rostermart.settings import REPORT_YEAR
 from rostermart.sources.extracts import Extracts
 from rostermart.sources.scratch import materialize
@@ -45,7 +46,8 @@ def payroll_roster_exceptions(
         paid.join(current_employees(extracts.employees), "employee_id", "full")
         .withColumn("month_end", F.explode(F.lit(months)))
         .withColumns({"month_start": month_start("month_end"), "paid": F.try_element_at("paid_in", "month_end")})
-        .selectExpr("employee_id", "month_start", finding, "coalesce(paid.payments, 0) AS payment_count", "paid.net_pay")
+        .withColumn("payment_count", F.coalesce("paid.payments", F.lit(0)))
+        .selectExpr("employee_id", "month_start", finding, "payment_count", "paid.net_pay")
         .where("finding IS NOT NULL")
     )
 
@@ -70,6 +72,7 @@ def net_pay_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def pay_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every change in an employee's base pay from one paid month to the next."""
     in_order = Window.partitionBy("employee_id").orderBy("month_start")
+    change = F.when(F.col("previous_base_pay") > 0, relative_change("base_pay", "previous_base_pay"))
     return (
         current_payments(Extracts(spark, data_dir).payroll)
         .dropna(subset=["employee_id", "monthly_salary_usd"])
@@ -78,7 +81,41 @@ def pay_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("monthly_salary_usd").alias("base_pay"))
         .withColumns({f"previous_{name}": F.lag(name).over(in_order) for name in ("month_start", "base_pay")})
         .where("base_pay != previous_base_pay")
-        .withColumn("change_pct", F.when(F.col("previous_base_pay") > 0, relative_change("base_pay", "previous_base_pay")))
+        .withColumn("change_pct", change)
+    )
+
+
+def payroll_cost_bridge(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Explain each department's monthly change in gross pay by who is paid and by what they get.
+
+    `newly_paid` and `no_longer_paid` are people whom the department paid in only one of the two
+    months. With the two changes of the others, they lead from the opening to the closing cost.
+    """
+    # A payment closes its own month and opens the next.
+    sides = "stack(2, month, true, add_months(month, 1), false) AS (month_start, is_closing)"
+    parts = {
+        "opening_cost": "old_base + old_overtime",
+        "newly_paid": "if(old_base IS NULL, base + overtime, NULL)",
+        "no_longer_paid": "if(base IS NULL, -(old_base + old_overtime), NULL)",
+        "base_pay_change": "base - old_base",
+        "overtime_change": "overtime - old_overtime",
+        "closing_cost": "base + overtime",
+    }
+    return (
+        current_payments(Extracts(spark, data_dir).payroll)
+        .where(gross_pay().isNotNull())
+        .withColumn("month", month_start("pay_date"))
+        .selectExpr("*", sides)
+        .where(in_years("month_start", year))
+        .groupBy("month_start", "department", "employee_id")
+        .agg(
+            F.expr("sum(monthly_salary_usd) FILTER (WHERE is_closing) AS base"),
+            F.expr("sum(overtime_pay_usd) FILTER (WHERE is_closing) AS overtime"),
+            F.expr("sum(monthly_salary_usd) FILTER (WHERE NOT is_closing) AS old_base"),
+            F.expr("sum(overtime_pay_usd) FILTER (WHERE NOT is_closing) AS old_overtime"),
+        )
+        .groupBy("month_start", "department")
+        .agg(*(F.expr(f"coalesce(sum({part}), 0)").cast(MONEY_TOTAL).alias(name) for name, part in parts.items()))
     )
 
 
@@ -96,7 +133,7 @@ def payroll_outliers(spark: SparkSession, data_dir: str, spreads: int = 3) -> Da
     )
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     compared = lookup(payments, stored_if_large(quartiles), peers)
-    return compared.where(F.col("gross_pay") > upper + spreads * (upper - lower)).drop("year")
+    return compared.where(F.col("gross_pay") > upper + spreads * (upper - lower)).drop("year", "rows_in_group")
 
 
 def payroll_audit_sample(
@@ -115,6 +152,7 @@ def payroll_audit_sample(
     )
     lot = [F.xxhash64(F.lit(seed), "payroll_id"), F.col("payroll_id")]
     drawn = first_rows(payments, stratum, lot, per_stratum, "draw").withColumn("stratum", F.struct(*stratum))
-    sizes = payments.groupBy(*stratum).count().select(F.struct(*stratum).alias("stratum"), F.col("count").alias("stratum_size"))
+    sizes = payments.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
+    sizes = sizes.select(F.struct(*stratum).alias("stratum"), "stratum_size")
     weight = ratio("stratum_size", F.least("stratum_size", F.lit(per_stratum)))
     return drawn.join(sizes, "stratum").select(*payments.columns, "stratum_size", weight.alias("sample_weight"))

@@ -1,6 +1,7 @@
 """How salaries are spread, and whether they differ by gender."""
 
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from rostermart.functions.arithmetic import ratio
 from rostermart.measures import headcount, pay
 from rostermart.measures.evaluation import evaluate_measures, measure_totals, named
 from rostermart.operators.dimensions import BAND_COLUMNS, grade_members
-from rostermart.operators.distribution import cumulative_counts, histogram
+from rostermart.operators.distribution import cumulative_counts, exact_quantiles, histogram, percent_of_total
 from rostermart.operators.joins import lookup
 from rostermart.operators.latest import staff_on
 from rostermart.operators.regression import cell_moments, mean_residuals
@@ -63,6 +64,41 @@ def adjusted_pay_gap(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
     )
 
 
+def median_pay_gap(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Give each country's gap between men's and women's median salary, as a fraction of men's.
+
+    Medians are exact, and unlike means they aren't moved by a few mistyped salaries.
+    """
+    staff = _salaried_by_country(spark, data_dir, as_of).where("gender IN ('Male', 'Female')")
+    return (
+        exact_quantiles(staff, ["country", "gender"], "base_salary_usd", {"median": Fraction(1, 2)})
+        .groupBy("country")
+        .agg(
+            F.expr("sum(if(gender = 'Male', rows_in_group, 0)) AS men"),
+            F.expr("sum(if(gender = 'Female', rows_in_group, 0)) AS women"),
+            F.expr("max(median) FILTER (WHERE gender = 'Male') AS median_of_men"),
+            F.expr("max(median) FILTER (WHERE gender = 'Female') AS median_of_women"),
+        )
+        .withColumn("median_gap", ratio(F.expr("median_of_men - median_of_women"), "median_of_men"))
+    )
+
+
+def gender_pay_quartiles(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Give the gender mix of each country's four salary quartiles, from the lowest paid upwards.
+
+    Equal salaries are never split. They all go to the lowest quartile that one of them is in.
+    """
+    staff, salary = stored_if_large(_salaried_by_country(spark, data_dir, as_of)), ["country", "base_salary_usd"]
+    counts = (
+        staff.groupBy(*salary, "gender")
+        .count()
+        .join(cumulative_counts(staff, ["country"], "base_salary_usd"), salary)
+        .groupBy("country", F.expr("int(4 * rows_below DIV rows_in_group) + 1 AS quartile"), "gender")
+        .agg(F.sum("count").alias("employee_count"))
+    )
+    return percent_of_total(counts, "employee_count", "share_of_quartile", ["country", "quartile"])
+
+
 def salary_histogram(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, bin_width: int = 10_000, bins: int = 30
 ) -> DataFrame:
@@ -92,3 +128,8 @@ def salary_band_position(spark: SparkSession, data_dir: str, as_of: date = REPOR
         position.alias("band_position"),
         ratio("rows_up_to", "rows_in_group").alias("peer_percentile"),
     )
+
+
+def _salaried_by_country(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    staff = staff_on(Extracts(spark, data_dir).employees, as_of)
+    return staff.where("base_salary_usd > 0 AND country IS NOT NULL").select("country", "gender", "base_salary_usd")

@@ -1,16 +1,16 @@
 """Carrying recent trends forward."""
 
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermart.functions.dates import in_years
-from rostermart.functions.people import employed_on
 from rostermart.functions.records import gross_pay
 from rostermart.operators.distribution import percent_of_total
+from rostermart.operators.joins import stacked
 from rostermart.operators.latest import current_payments
+from rostermart.operators.outcomes import value_on
 from rostermart.settings import REPORT_YEAR
 from rostermart.sources.extracts import Extracts
 from rostermart.sources.scratch import materialize
@@ -21,7 +21,10 @@ def grade_mix_projection(spark: SparkSession, data_dir: str, year: int = REPORT_
     moves = materialize(
         Extracts(spark, data_dir)
         .employees.groupBy("employee_id")
-        .agg(_grade_on(date(year - 1, 12, 31)).alias("origin"), _grade_on(date(year, 12, 31)).alias("target"))
+        .agg(
+            value_on("job_grade", date(year - 1, 12, 31)).alias("origin"),
+            value_on("job_grade", date(year, 12, 31)).alias("target"),
+        )
         .groupBy("origin", "target")
         .agg(F.count("*").alias("people")),
         "moves",
@@ -32,9 +35,9 @@ def grade_mix_projection(spark: SparkSession, data_dir: str, year: int = REPORT_
     flows = "if(origin IS NULL, job_grade, target), expected_headcount * coalesce(rate, 1), job_grade, 0D"
     for _ in range(years):
         stocks.append(_by_grade(stocks[-1].join(rates, F.expr("job_grade = origin"), "left"), flows))
-    return reduce(
-        DataFrame.unionByName,
-        (stock.selectExpr("job_grade", f"{ahead} AS years_ahead", "expected_headcount") for ahead, stock in enumerate(stocks)),
+    return stacked(
+        stock.selectExpr("job_grade", f"{ahead} AS years_ahead", "expected_headcount")
+        for ahead, stock in enumerate(stocks)
     )
 
 
@@ -73,12 +76,6 @@ def payroll_cost_forecast(
     )
 
 
-def _grade_on(day: date) -> Column:
-    """An employee's grade by the last extract up to `day`; null if that shows them not employed."""
-    grade = F.when(employed_on(day), F.col("job_grade"))
-    return F.max_by(grade, F.when(F.col("load_date") <= day, F.col("load_date")))
-
-
 def _by_grade(rows: DataFrame, two_entries: str) -> DataFrame:
     """Add up two pairs of a grade and a headcount from every row. No grade means gone."""
     entries = rows.selectExpr(f"stack(2, {two_entries}) AS (job_grade, people)").where("job_grade IS NOT NULL")

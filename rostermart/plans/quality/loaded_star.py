@@ -2,9 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rostermart.measures.evaluation import evaluate_measures, sum_measure
+from rostermart.measures.headcount import active_headcount
+from rostermart.operators.dimensions import EMPLOYEE_TRACKING
+from rostermart.operators.history import history_faults
 from rostermart.plans.loading.whole_star import warehouse_to_inspect
+from rostermart.schemas import DIM_EMPLOYEE, FACT_HEADCOUNT
 from rostermart.sources.extracts import Extracts
 from rostermart.warehouse.checks import key_violations, orphan_counts, reconcile
+from rostermart.warehouse.dimension_loads import merge_employee_history
+from rostermart.warehouse.store import Warehouse, open_star
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -26,3 +33,28 @@ def check_primary_keys(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def check_foreign_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the fact rows without a dimension row, for each of the eleven foreign keys."""
     return orphan_counts(warehouse_to_inspect(spark, data_dir, warehouse_dir).star())
+
+
+def check_employee_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Count the employee versions that leave a gap, overlap, change nothing or are wrongly current."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse_dir:
+        merge_employee_history(warehouse, Extracts(spark, data_dir).employees)
+    return history_faults(warehouse.table(DIM_EMPLOYEE).read(), EMPLOYEE_TRACKING)
+
+
+def snapshot_placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the staff whom a month's snapshot shows in a department or grade they weren't yet in.
+
+    Snapshots carry the latest department and grade in all months, so this is how far trends by
+    those differ from trends by `employee_department` and `employee_grade`.
+    """
+    placements = {
+        "in_other_department": ("department_id", "employee_department"),
+        "in_other_grade": ("job_grade_id", "employee_grade"),
+    }
+    misplaced = (
+        sum_measure(name, FACT_HEADCOUNT, f"int(is_active AND {shown} IS DISTINCT FROM {actual})", [shown, actual])
+        for name, (shown, actual) in placements.items()
+    )
+    return evaluate_measures(open_star(spark, data_dir), [active_headcount, *misplaced], ["month_end"])

@@ -1,6 +1,6 @@
 """Checks of what the source systems sent, before any of it is loaded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostermart.functions.dates import in_calendar, month_start
@@ -8,6 +8,7 @@ from rostermart.functions.text import text_differs
 from rostermart.operators.dimensions import EMPLOYEE_TRACKING, conform_employees
 from rostermart.operators.history import changed_rows, versions_from
 from rostermart.operators.joins import asof_join, lookup, stacked
+from rostermart.operators.latest import by_record
 from rostermart.schemas import CSV_FEEDS
 from rostermart.sources.csv_files import OUTCOMES, parse_lines, read_lines
 from rostermart.sources.extracts import Extracts
@@ -69,13 +70,7 @@ def asof_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = Extracts(spark, data_dir)
     changes = changed_rows(None, conform_employees(extracts.employees), EMPLOYEE_TRACKING)
     versions = versions_from(changes.withColumn("delivered_on", F.col("load_date")), EMPLOYEE_TRACKING)
-    records = stacked(
-        rows.selectExpr(f"'{feed}' AS feed", "employee_id", "department", f"{day} AS day")
-        for feed, rows, day in (
-            ("payroll", extracts.payroll, "pay_date"),
-            ("attendance", extracts.attendance, "attendance_date"),
-        )
-    )
+    records = _dated_records(extracts)
     wanted = ["delivered_on", "effective_start_date", "is_current", "department_id"]
     return (
         asof_join(records.where(in_calendar("day")), versions, "employee_id", "day", wanted)
@@ -88,3 +83,34 @@ def asof_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(text_differs("department", "department_id")).alias("other_department_rows"),
         )
     )
+
+
+def delivery_profile(spark: SparkSession, data_dir: str, late_after_days: int = 14) -> DataFrame:
+    """Split each payroll and attendance delivery into copies, new records and corrections.
+
+    New records that are undated or came late are counted too. A sender's trouble shows here as
+    a delivery that is unlike its neighbours.
+    """
+    is_new = F.col("load_date") == F.min("load_date").over(Window.partitionBy(*by_record("record_id"), "feed"))
+    return (
+        _dated_records(Extracts(spark, data_dir))
+        .groupBy("feed", "record_id", "load_date")
+        .agg(F.count("*").alias("copies"), F.max("day").alias("day"))
+        .withColumn("is_new", is_new)
+        .groupBy("feed", "load_date")
+        .agg(
+            F.expr("sum(copies) AS delivered_rows"),
+            F.expr("sum(copies - 1) AS repeated_rows"),
+            F.expr("count_if(is_new) AS new_records"),
+            F.expr("count_if(NOT is_new) AS corrections"),
+            F.expr("count_if(is_new AND day IS NULL) AS undated_records"),
+            F.count_if(F.col("is_new") & (F.datediff("load_date", "day") > late_after_days)).alias("late_records"),
+        )
+    )
+
+
+def _dated_records(extracts: Extracts) -> DataFrame:
+    """The payroll and attendance rows under common column names."""
+    common = ("employee_id", "department", "load_date")
+    payroll = extracts.payroll.selectExpr("'payroll' AS feed", "payroll_id AS record_id", "pay_date AS day", *common)
+    return payroll.union(extracts.attendance.selectExpr("'attendance'", "attendance_id", "attendance_date", *common))

@@ -95,15 +95,17 @@ class Table:
         wanted = set(map(str, partitions))
         return [folder for folder in self.folders if _partition_of(folder) in wanted]
 
-    def draft(self, rows: DataFrame, rebalance: bool = False) -> Draft:
+    def draft(self, rows: DataFrame, writers: int | None = None) -> Draft:
         """Write `rows`, cast to the table's columns, without changing the table.
 
-        `rebalance` costs a shuffle and gives files of even size, as few as each partition needs.
+        With `writers`, each partition's rows are first shuffled to that many tasks, or to more if
+        they are large. Without, every task writes a file for each partition that it has rows of.
         """
         load, partition = self.new_load_folder(), [self.partition_by] if self.partition_by else []
         rows = conform(rows, self.schema)
-        if rebalance:
-            rows = rows.hint("rebalance", *partition)
+        if writers:
+            rows = rows.withColumn("_writer", F.spark_partition_id() % writers)
+            rows = rows.hint("rebalance", *partition, "_writer").drop("_writer")
         rows.write.partitionBy(*partition).parquet(load.path)
         return self.draft_of(load)
 
@@ -135,7 +137,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame | Draft, partitions: Collection[PartitionValue]) -> None:
         """Replace these partitions, even by nothing. Rows for any other partition are refused."""
-        draft = rows if isinstance(rows, Draft) else self.draft(rows, rebalance=True)
+        draft = rows if isinstance(rows, Draft) else self.draft(rows, writers=1)
         if outside := set(map(_partition_of, draft.folders)) - set(map(str, partitions)):
             raise LoadError(f"Rows lie outside the partitions being replaced: {sorted(outside)}")
         self.append(draft, replacing=partitions)

@@ -5,18 +5,15 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from rostermart.schemas import CSV_FEEDS
+from rostermart.operators.holidays import holiday_table
+from rostermart.schemas import CSV_FEEDS, DIM_DATE
 from rostermart.session import run_together
 from rostermart.settings import Settings
 from rostermart.sources.extracts import Extracts
-from rostermart.warehouse.catalog import (
-    analyze_tables,
-    create_star_schema,
-    publish_tables,
-    publish_views,
-)
+from rostermart.warehouse.catalog import analyze_tables, create_star_schema, publish_tables, publish_views
 from rostermart.warehouse.deliveries import load_delivery
 from rostermart.warehouse.dimension_loads import load_calendar
+from rostermart.warehouse.fact_loads import FEED_OF, retry_held_rows
 from rostermart.warehouse.staging import load_staged, stage_extracts
 from rostermart.warehouse.store import Warehouse
 
@@ -49,15 +46,31 @@ def deliver(
     settings: Settings | None = None,
     as_of: date | None = None,
 ) -> Warehouse:
-    """Load a folder of CSV files into a warehouse and publish the result."""
+    """Load a folder of CSV files into a warehouse and publish the result.
+
+    A first delivery makes a whole star. Its calendar gets the holidays that follow from the rules.
+    """
     warehouse = Warehouse(spark, warehouse_dir, settings)
     warehouse.save_settings()
     create_star_schema(warehouse)
+    if not warehouse.table(DIM_DATE).folders:
+        years = (warehouse.settings.calendar_start.year, warehouse.settings.calendar_end.year)
+        load_calendar(warehouse, holiday_table(spark, *years))
     load_delivery(warehouse, delivery_dir, as_of)
     _publish(warehouse)
     return warehouse
 
 
+def maintain(spark: SparkSession, warehouse_dir: str) -> Warehouse:
+    """Retry the held rows, and merge the many small files that frequent loads leave in a month."""
+    warehouse = attach(spark, warehouse_dir)
+    for fact in FEED_OF:
+        retry_held_rows(warehouse, fact)
+        warehouse.table(fact).compact()
+    _publish(warehouse)
+    return warehouse
+
+
 def attach(spark: SparkSession, warehouse_dir: str) -> Warehouse:
     """Make a stored warehouse's tables and views available to SQL in this session's catalog."""
     warehouse = Warehouse(spark, warehouse_dir)

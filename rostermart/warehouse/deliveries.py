@@ -13,7 +13,6 @@ from rostermart.schemas import (
     CSV_FEEDS,
     DELIVERY,
     EMPLOYEE_FEED,
-    FACT_HEADCOUNT,
     FIRST_FINGERPRINT,
     TEXT,
     Feed,
@@ -93,11 +92,11 @@ def settle_employee_extract(warehouse: Warehouse, as_of: date | None = None) ->
         )
 
 
-def load_delivery(warehouse: Warehouse, folder: str, as_of: date | None = None) -> None:
+def load_delivery(warehouse: Warehouse, folder: str, as_of: date | None = None, snapshots: bool = True) -> None:
     """Load a folder of employee, payroll and attendance files into the star.
 
     A feed's files are recognised by their content, so loading them again adds nothing, and a
-    stopped load is finished by calling this again. Stored snapshots are brought up to date.
+    stopped load is finished by calling this again. Without `snapshots`, these stay as they are.
     """
 
     def stage(feed: Feed) -> None:
@@ -109,7 +108,7 @@ def load_delivery(warehouse: Warehouse, folder: str, as_of: date | None = None)
                 settle_employee_extract(warehouse, as_of)
 
     run_together(warehouse.spark, *(partial(stage, feed) for feed in CSV_FEEDS))
-    load_staged(warehouse, snapshots=bool(warehouse.table(FACT_HEADCOUNT).folders))
+    load_staged(warehouse, snapshots)
 
 
 def _extract_date(warehouse: Warehouse, staged: DataFrame) -> date:

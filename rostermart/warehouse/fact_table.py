@@ -11,6 +11,9 @@ from rostermart.sources.tables import Draft, Table
 # Held rows are filed under this month, so that one write and one commit cover them and the facts.
 HELD_MONTH = 0
 
+# Enough to share out a month that holds most of a load, while stray dates still make few files.
+WRITERS_PER_MONTH = 8
+
 _UNRESOLVED = "unresolved"
 
 
@@ -51,8 +54,7 @@ class FactTable(Table):
                 MONTH_KEY: F.when(is_held, HELD_MONTH).otherwise(F.col(MONTH_KEY)),
             }
         )
-        # Rebalancing splits a heavy month over many tasks, and gathers stray dates into few files.
-        return self.draft(filed, rebalance=True)
+        return self.draft(filed, WRITERS_PER_MONTH)
 
     def count_rows(self, draft: Draft) -> tuple[int, int]:
         """The numbers of facts and of held rows that a draft's files hold."""

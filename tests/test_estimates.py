@@ -39,7 +39,7 @@ def test_exact_quantiles_match_sorting(spark):
     rows = frame(spark, "size int, value int", [(size, value) for size, values in groups.items() for value in values])
     fractions = {"low": Fraction(1, 10), "high": Fraction(3, 4), "top": Fraction(1)}
     assert rows_of(exact_quantiles(rows, ["size"], "value", fractions)) == [
-        (size, *(sorted(values)[math.ceil(share * size) - 1] for share in fractions.values()))
+        (size, size, *(sorted(values)[math.ceil(share * size) - 1] for share in fractions.values()))
         for size, values in groups.items()
     ]
 
