@@ -5,20 +5,20 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import fields, replace
 from datetime import date
-from inspect import getdoc, signature
+from inspect import getdoc
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rostermart.measures.catalog import COMPARISONS, MEASURES, find_measure
 from rostermart.measures.evaluation import evaluate_measures, measure_totals
-from rostermart.plans.catalog import find_jobs
+from rostermart.plans.catalog import find_jobs, options_of, parse_options
 from rostermart.session import build_session
 from rostermart.settings import Settings
 from rostermart.streaming.absence_alerts import ABSENCE_ALERTS
 from rostermart.streaming.daily_absence import DAILY_ABSENCE
 from rostermart.streaming.payroll_totals import PAYROLL_TOTALS
 from rostermart.streaming.star_loads import ATTENDANCE_FACTS, EMPLOYEE_HISTORY
-from rostermart.warehouse.build import attach, build, deliver
+from rostermart.warehouse.build import attach, build, deliver, maintain
 from rostermart.warehouse.checks import table_sizes
 from rostermart.warehouse.store import Warehouse, open_star
 
@@ -33,6 +33,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         _print_catalog()
         return
+    if args.command == "describe":
+        _describe(args.job)
+        return
     rows = args.run(build_session(args.master), args)
     if rows is None:
         return
@@ -50,6 +53,10 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table_sizes(deliver(spark, args.delivery, args.warehouse, _settings(spark, args), args.as_of).star())
 
 
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return table_sizes(maintain(spark, args.warehouse).star())
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     STREAMS[args.name].start(warehouse, args.inbox, args.every, args.files_per_batch).awaitTermination()
@@ -71,11 +78,14 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = find_jobs()[args.job]
-    if not args.warehouse:
-        return job(spark, args.data)
-    if "warehouse_dir" not in signature(job).parameters:
+    if args.warehouse and "warehouse_dir" not in options_of(job):
         raise SystemExit(f"{args.job} stores nothing, so it takes no --warehouse")
-    return job(spark, args.data, warehouse_dir=args.warehouse)
+    given = dict(args.set) | ({"warehouse_dir": args.warehouse} if args.warehouse else {})
+    try:
+        options = parse_options(job, given)
+    except ValueError as mistake:
+        raise SystemExit(str(mistake)) from mistake
+    return job(spark, args.data, **options)
 
 
 def _print_catalog() -> None:
@@ -85,6 +95,13 @@ def _print_catalog() -> None:
             print(f"  {name:36}{getdoc(function).splitlines()[0]}")
 
 
+def _describe(name: str) -> None:
+    job = find_jobs()[name]
+    print(getdoc(job))
+    for option in options_of(job).values():
+        print(f"  {option.name} = {getattr(option.default, '__name__', option.default)}")
+
+
 def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
     """The warehouse's own settings, with those given on the command line in their place."""
     given = {field.name: getattr(args, field.name) for field in fields(Settings)}
@@ -92,10 +109,10 @@ def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
     return replace(Warehouse(spark, args.warehouse).settings, **changes)
 
 
-def _slicer(text: str) -> tuple[str, str]:
+def _assignment(text: str) -> tuple[str, str]:
     attribute, equals, value = text.partition("=")
     if not equals:
-        raise argparse.ArgumentTypeError(f"{text!r} is not of the form attribute=value")
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form name=value")
     return attribute, value
 
 
@@ -103,6 +120,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rostermart", description="Workforce analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs, measures and time comparisons")
+    describing = commands.add_parser("describe", help="show what a job does, and its options with their defaults")
+    describing.add_argument("job", choices=find_jobs(), metavar="job")
 
     def command(name: str, run, purpose: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
@@ -123,6 +142,9 @@ def _parser() -> argparse.ArgumentParser:
             parse = date.fromisoformat if field.type is date else field.type
             loading.add_argument(f"--{field.name.replace('_', '-')}", type=parse, help=f"at first {field.default}")
 
+    maintaining = command("maintain", _maintain, "retry a warehouse's held rows and merge its small files")
+    maintaining.add_argument("warehouse")
+
     streaming = command("stream", _stream, "run a streaming load on the Parquet files that arrive in a folder")
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("inbox")
@@ -134,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     measuring.add_argument("data")
     measuring.add_argument("measures", nargs="+", help="such as active_headcount or total_net_pay.yoy_change")
     measuring.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
-    measuring.add_argument("--where", nargs="+", default=[], type=_slicer, metavar="ATTRIBUTE=VALUE")
+    measuring.add_argument("--where", nargs="+", default=[], type=_assignment, metavar="ATTRIBUTE=VALUE")
     measuring.add_argument("--total", action="store_true", help="add a grand total")
 
     querying = command("sql", _sql, "run SQL on a warehouse's tables and views")
@@ -145,4 +167,5 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("job", choices=find_jobs(), metavar="job")
     running.add_argument("data")
     running.add_argument("--warehouse", help="where a job that loads or checks tables finds them")
+    running.add_argument("--set", nargs="+", default=[], type=_assignment, metavar="OPTION=VALUE", help="job options")
     return parser

@@ -66,7 +66,7 @@ def totals_below(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     for power, jump in enumerate(walks.jumps):
         receivers = f"inline(array(struct(node, levels), struct(next AS node, levels + {2**power} AS levels)))"
         totals = _added_up(totals.join(jump, "node", "left").selectExpr(receivers, *amounts), amounts)
-    # Sums go round a ring again and again, so its members are worked out from their branches.
+    # Sums circle a ring again and again, so its members are worked out from their branches.
     rings = walks.ring_members
     off_ring = totals.join(walks.parents, "node", "left_semi").join(rings, "node", "left_anti")
     off_ring, rings = materialize(off_ring, "totals"), materialize(rings, "rings")
@@ -76,7 +76,12 @@ def totals_below(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
 def _start(nodes: DataFrame) -> DataFrame:
     """Walks of no links. A walk knows where it has `reached`, the `next` node and its `least` one."""
     return nodes.selectExpr(
-        "node", "node AS reached", "0L AS links", "parent AS next", "false AS is_broken", "struct(node, 0L AS links) AS least"
+        "node",
+        "node AS reached",
+        "0L AS links",
+        "parent AS next",
+        "false AS is_broken",
+        "struct(node, 0L AS links) AS least",
     )
 
 
@@ -95,7 +100,7 @@ def _extend(walks: DataFrame, onward: DataFrame) -> DataFrame:
 
 
 def _walk_parents(nodes: DataFrame) -> _Walks:
-    """Double the parents' walks until those that are left only go round their rings.
+    """Double the parents' walks until those that are left only circle their rings.
 
     That is so once a pass ends no walk, narrows down the nodes that walks land on no further,
     and finds no walk a lesser node.
@@ -140,7 +145,7 @@ def _totals_around_rings(nodes: DataFrame, rings: DataFrame, off_ring: DataFrame
         F.max("reach").alias("farthest"),
         *(F.sum(name).alias(f"ring_{name}") for name in amounts),
     )
-    # The branches between a member and the least node reach it only by going round the ring.
+    # The branches between a member and the least node reach it only the long way.
     passed = preceding(branches, ["ring"], "position", "reach", "farthest_passed", F.max, F.greatest)
     return (
         lookup(members, whole_rings, "ring")

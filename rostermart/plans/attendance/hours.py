@@ -39,15 +39,18 @@ def labour_cost_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(in_calendar("pay_date"))
         .select("employee_id", F.last_day("pay_date").alias("month_end"), gross_pay().alias("pay"))
     )
-    hours = _plausible_records(extracts).select("employee_id", F.last_day("attendance_date").alias("month_end"), "hours_worked")
+    hours = _plausible_records(extracts).select(
+        "employee_id", F.last_day("attendance_date").alias("month_end"), "hours_worked"
+    )
     months = (
         payments.unionByName(hours, allowMissingColumns=True)
         .groupBy("employee_id", "month_end")
         .agg(F.sum("pay").alias("pay"), F.sum("hours_worked").alias("hours"))
         .dropna()
     )
+    versions = employee_versions(extracts.employees)
     return (
-        asof_join(months, employee_versions(extracts.employees), "employee_id", "month_end", ["department_id"], skewed=False)
+        asof_join(months, versions, "employee_id", "month_end", ["department_id"], skewed=False)
         .groupBy(month_start("month_end").alias("month_start"), or_empty("department_id").alias("department"))
         .agg(
             F.count("*").alias("employee_count"),

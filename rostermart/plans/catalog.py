@@ -1,21 +1,54 @@
-"""Finding the ready-made jobs by name."""
+"""Finding the ready-made jobs by name, and reading their options from text."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 from importlib import import_module
-from inspect import getmembers, isfunction, signature
+from inspect import Parameter, getmembers, isfunction, signature
 from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame
 
 from rostermart import plans
+from rostermart.measures.catalog import find_measure
+from rostermart.measures.evaluation import Measure
+from rostermart.operators.joins import Bounds
 
+Job = Callable[..., DataFrame]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+# How an option of each declared type is read. Lists are separated by commas.
+_READERS = {
+    int: int,
+    float: float,
+    str: str,
+    str | None: str,
+    date: date.fromisoformat,
+    date | None: date.fromisoformat,
+    tuple[str, ...]: lambda text: tuple(text.split(",")),
+    tuple[int, ...]: lambda text: tuple(map(int, text.split(","))),
+    Measure: find_measure,
+    Bounds: str,
+}
+
+
+def find_jobs() -> dict[str, Job]:
     """Every public function in this package that turns a session and `data_dir` into a table."""
     modules = (import_module(found.name) for found in walk_packages(plans.__path__, f"{plans.__name__}."))
     return {name: job for module in modules for name, job in getmembers(module, _is_job)}
 
 
+def options_of(job: Job) -> dict[str, Parameter]:
+    """The parameters that a job takes after the session and the data folder."""
+    return dict(list(signature(job).parameters.items())[2:])
+
+
+def parse_options(job: Job, given: Mapping[str, str]) -> dict[str, object]:
+    """Keyword arguments for a job from options written as text."""
+    options = options_of(job)
+    if unknown := sorted(set(given) - set(options)):
+        raise ValueError(f"{job.__name__} has no option {unknown[0]!r}; it has {list(options)}")
+    return {name: _READERS[options[name].annotation](text) for name, text in given.items()}
+
+
 def _is_job(member: object) -> bool:
     if not isfunction(member) or member.__name__.startswith("_"):
         return False

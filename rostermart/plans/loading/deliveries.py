@@ -15,12 +15,11 @@ from rostermart.schemas import (
     PAYROLL_FEED,
     Feed,
 )
-from rostermart.session import run_together
 from rostermart.sources.csv_files import read_lines
 from rostermart.sources.extracts import Extracts
 from rostermart.warehouse.checks import table_sizes
 from rostermart.warehouse.deliveries import fingerprint, ingest_lines, load_delivery
-from rostermart.warehouse.dimension_loads import load_dimensions, update_roster
+from rostermart.warehouse.dimension_loads import load_roster_and_dimensions
 from rostermart.warehouse.store import Warehouse
 
 
@@ -43,7 +42,7 @@ def load_csv_delivery(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """Load the CSV files on top of the extracts' dimensions, and count the rows each table gains."""
     warehouse, employees = Warehouse(spark, warehouse_dir), Extracts(spark, data_dir).employees
     affected = (DIM_DEPARTMENT, DIM_JOB_GRADE, DIM_EMPLOYEE, FACT_PAYROLL, FACT_ATTENDANCE)
-    run_together(spark, lambda: load_dimensions(warehouse, employees), lambda: update_roster(warehouse, employees))
+    load_roster_and_dimensions(warehouse, employees)
     before = table_sizes(warehouse.star(), affected).withColumn("row_count", -F.col("row_count"))
     load_delivery(warehouse, data_dir, snapshots=bool(warehouse.table(FACT_HEADCOUNT).folders))
     after = table_sizes(warehouse.star(), affected)

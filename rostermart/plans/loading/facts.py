@@ -14,7 +14,7 @@ from rostermart.schemas import DELIVERY, FACT_ATTENDANCE, FACT_HEADCOUNT, FACT_P
 from rostermart.session import run_together
 from rostermart.sources.extracts import Extracts
 from rostermart.warehouse import corrections
-from rostermart.warehouse.dimension_loads import load_dimensions, update_roster
+from rostermart.warehouse.dimension_loads import load_dimensions, load_roster_and_dimensions
 from rostermart.warehouse.fact_loads import (
     FEED_OF,
     append_deliveries,
@@ -42,10 +42,7 @@ def load_fact_attendance(spark: SparkSession, data_dir: str, warehouse_dir: str
 def load_fact_headcount(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Generate and store a snapshot of every employee at each month end since their hire."""
     warehouse, employees = Warehouse(spark, warehouse_dir), Extracts(spark, data_dir).employees
-    roster, _ = run_together(
-        spark, lambda: update_roster(warehouse, employees), lambda: load_dimensions(warehouse, employees)
-    )
-    load_snapshots(warehouse, roster)
+    load_snapshots(warehouse, load_roster_and_dimensions(warehouse, employees))
     snapshots, grain = _with_natural_keys(warehouse, FACT_HEADCOUNT), ("employee_id", "date_sk")
     return snapshots.select(*grain, *(name for name in snapshots.columns if name not in grain))
 

@@ -11,7 +11,7 @@ from rostermart.sources.extracts import Extracts
 from rostermart.streaming.absence_alerts import ABSENCE_ALERTS, alerts_table
 from rostermart.streaming.daily_absence import DAILY_ABSENCE, daily_absence
 from rostermart.streaming.payroll_totals import PAYROLL_TOTALS, payroll_totals
-from rostermart.streaming.star_loads import ATTENDANCE_FACTS, EMPLOYEE_HISTORY
+from rostermart.streaming.star_loads import ATTENDANCE_FACTS, EMPLOYEE_HISTORY, traceable_attendance
 from rostermart.warehouse.dimension_loads import load_dimensions
 from rostermart.warehouse.store import Warehouse
 
@@ -20,6 +20,7 @@ def stream_attendance_facts(spark: SparkSession, data_dir: str, warehouse_dir: s
     """Stream attendance into its fact table, each row under the employee version of its day."""
     warehouse, extracts = Warehouse(spark, warehouse_dir), Extracts(spark, data_dir)
     load_dimensions(warehouse, extracts.employees)
+    traceable_attendance(warehouse)
     ATTENDANCE_FACTS.backfill(warehouse, extracts.attendance)
     return (
         warehouse.star()

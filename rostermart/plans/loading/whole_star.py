@@ -11,8 +11,9 @@ from rostermart.sources.extracts import Extracts
 from rostermart.warehouse.build import attach, build
 from rostermart.warehouse.catalog import analyze_tables
 from rostermart.warehouse.checks import table_sizes
-from rostermart.warehouse.dimension_loads import extend_employees, load_calendar, load_dimensions, update_roster
+from rostermart.warehouse.dimension_loads import extend_employees, load_calendar, load_roster_and_dimensions
 from rostermart.warehouse.fact_loads import FEED_OF, append_deliveries, as_deliveries, load_snapshots
+from rostermart.warehouse.statistics import column_statistics, update_statistics
 from rostermart.warehouse.store import Warehouse
 
 
@@ -23,10 +24,12 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 def refresh_statistics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Recompute the statistics of all tables, and show those of the facts' dates and measures."""
-    warehouse = warehouse_to_inspect(spark, data_dir, warehouse_dir, profiles=True)
+    warehouse = attach(spark, warehouse_to_inspect(spark, data_dir, warehouse_dir, profiles=True).root.path)
+    analyze_tables(warehouse)
+    update_statistics(warehouse)
     bookkeeping = [DELIVERY, MONTH_KEY, DIM_EMPLOYEE.key, DIM_DEPARTMENT.key, DIM_JOB_GRADE.key]
     return (
-        analyze_tables(attach(spark, warehouse.root.path))
+        column_statistics(warehouse)
         .where(F.col("table_name").isin([fact.name for fact in FACTS]) & ~F.col("column_name").isin(bookkeeping))
         .select("table_name", "column_name", "row_count", "null_count", "distinct_count")
     )
@@ -39,13 +42,15 @@ def warehouse_to_inspect(
     warehouse, extracts = Warehouse(spark, warehouse_dir), Extracts(spark, data_dir)
     if warehouse_dir:
         return warehouse
-    roster, *_ = run_together(
+    roster, _ = run_together(
         spark,
-        partial(update_roster, warehouse, extracts.employees),
-        partial(load_dimensions, warehouse, extracts.employees),
+        partial(load_roster_and_dimensions, warehouse, extracts.employees),
         partial(load_calendar, warehouse, extracts.holidays),
     )
-    loads = [partial(append_deliveries, warehouse, fact, as_deliveries(extracts.read(feed))) for fact, feed in FEED_OF.items()]
+    loads = [
+        partial(append_deliveries, warehouse, fact, as_deliveries(extracts.read(feed)))
+        for fact, feed in FEED_OF.items()
+    ]
     if profiles:
         loads.append(partial(extend_employees, warehouse, roster))
     run_together(spark, partial(load_snapshots, warehouse, roster), *loads)

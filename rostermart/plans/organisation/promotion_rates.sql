@@ -4,7 +4,7 @@ WITH on_ladder AS (
         FROM employee_rows JOIN (VALUES (DATE '2023-12-31'), (DATE '2024-12-31')) days(day) ON load_date <= day
         QUALIFY load_date = max(load_date) OVER (PARTITION BY employee_id, day)
     )
-    WHERE hire_date <= day AND coalesce(termination_date > day, true) AND job_grade ~ 'G[0-9]{1,3}'
+    WHERE hire_date <= day AND coalesce(termination_date > day, true) AND regexp_full_match(job_grade, 'G[0-9]{1,3}')
 )
 SELECT earlier.job_grade, later.gender, count(*) AS eligible, count(*) FILTER (later.rung > earlier.rung) AS promoted,
        promoted / eligible AS promotion_rate

@@ -24,9 +24,10 @@ def approx_distinct_employees(spark: SparkSession, data_dir: str, warehouse_dir:
         Extracts(spark, data_dir)
         .payroll.where(in_calendar("pay_date") & F.expr("employee_id IS NOT NULL AND department IS NOT NULL"))
         .withColumn("month_start", month_start("pay_date"))
-        .groupBy(*cell)
         # A sketch ignores an empty string, but not its hash.
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64("employee_id"), SKETCH_BITS).alias("employees"))
+        .withColumn("employee", F.xxhash64("employee_id"))
+        .groupBy(*cell)
+        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("employee", SKETCH_BITS).alias("employees"))
     )
     stored = Warehouse(spark, warehouse_dir).open("payroll_sketches", sketches.schema)
     stored.overwrite(sketches)

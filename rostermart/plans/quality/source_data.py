@@ -39,7 +39,9 @@ _RULE_COLUMNS = (
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of a CSV delivery, per file: skipped, accepted, or rejected and why."""
     outcomes = stacked(
-        parse_lines(read_lines(spark, data_dir, feed), feed).select(F.lit(feed.label).alias("feed"), "file_name", "outcome")
+        parse_lines(read_lines(spark, data_dir, feed), feed)
+        .select("file_name", "outcome")
+        .withColumn("feed", F.lit(feed.label))
         for feed in CSV_FEEDS
     )
     return outcomes.groupBy("feed", "file_name").agg(

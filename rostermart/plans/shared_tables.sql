@@ -112,10 +112,10 @@ csv_lines AS (
                 WHEN NOT regexp_full_match(line_text || ',', '(("([^"]|"")*" *|[^",]*),)+')
                      OR len(f) != len(kinds) THEN 'bad_shape'
                 WHEN list_bool_or([f[i] IS NOT NULL AND CASE
-                    WHEN kinds[i] = 'date' THEN f[i] !~ '\d{4}-\d\d-\d\d' OR f[i] LIKE '0000%'
+                    WHEN kinds[i] = 'date' THEN NOT regexp_full_match(f[i], '\d{4}-\d\d-\d\d') OR f[i] LIKE '0000%'
                                                 OR try_cast(f[i] AS DATE) IS NULL
-                    WHEN kinds[i] = 'int' THEN f[i] !~ '-?\d+' OR try_cast(f[i] AS INT) IS NULL
-                    WHEN kinds[i] LIKE '%,%' THEN f[i] !~ '-?\d+(\.\d+)?' OR CASE kinds[i]
+                    WHEN kinds[i] = 'int' THEN NOT regexp_full_match(f[i], '-?\d+') OR try_cast(f[i] AS INT) IS NULL
+                    WHEN kinds[i] LIKE '%,%' THEN NOT regexp_full_match(f[i], '-?\d+(\.\d+)?') OR CASE kinds[i]
                         WHEN '12,2' THEN try_cast(f[i] AS DECIMAL(12, 2))
                         WHEN '6,4' THEN try_cast(f[i] AS DECIMAL(6, 4))
                         WHEN '6,2' THEN try_cast(f[i] AS DECIMAL(6, 2))

@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -77,18 +77,24 @@ class Table:
         self.folders: list[str] = state.get("folders", [])
         self.notes: dict = state.get("notes", {})
 
+    @property
+    def shown_folders(self) -> list[str]:
+        """The committed folders that readers see."""
+        return self.folders
+
     def read(self) -> DataFrame:
         """The committed rows. The frame keeps showing them after later commits."""
-        return self.read_folders(self.folders)
+        return self.read_folders(self.shown_folders)
 
     def read_folders(self, folders: list[str]) -> DataFrame:
         """The rows in some of the table's folders."""
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        schema = StructType([*self.schema, StructField(LOAD_ID, TEXT)])
-        reader = self.spark.read.schema(schema).option("basePath", self.root.path)
-        paths = [f"{self.root.path}/{folder}" for folder in folders]
-        return reader.parquet(*paths).selectExpr(*self.schema.names)
+        return self._scan(folders).selectExpr(*self.schema.names)
+
+    def aggregate_folders(self, folders: list[str], *aggregates: Column) -> DataFrame:
+        """The aggregates over the rows of each `folder`."""
+        levels = [LOAD_ID, self.partition_by] if self.partition_by else [LOAD_ID]
+        name = F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in levels))
+        return self._scan(folders).groupBy(*levels).agg(*aggregates).withColumn("folder", name).drop(*levels)
 
     def folders_of(self, partitions: Iterable[PartitionValue]) -> list[str]:
         """The committed folders that hold these partitions."""
@@ -183,6 +189,13 @@ class Table:
     def _written(self, rows: DataFrame | Draft) -> list[str]:
         return (rows if isinstance(rows, Draft) else self.draft(rows)).folders
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField(LOAD_ID, TEXT)])
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.root.path)
+        return reader.parquet(*(f"{self.root.path}/{folder}" for folder in folders))
+
     def _commit(
         self, folders: list[str], notes: Mapping | None = None, schema: StructType | None = None
     ) -> None:

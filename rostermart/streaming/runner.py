@@ -7,6 +7,9 @@ so a repeated batch skips the tables it had already reached, and no row is lost
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rostermart.operators.latest import load_dates
 from rostermart.schemas import Feed
+from rostermart.session import run_together
 from rostermart.sources.folders import OwnFolder
 from rostermart.sources.tables import Table
 from rostermart.warehouse.store import Warehouse
@@ -65,20 +69,26 @@ class StreamingLoad:
         )
 
     def backfill(self, warehouse: Warehouse, history: DataFrame, batches: int = 3) -> str:
-        """Start the load off with the deliveries received so far, and return its inbox.
+        """Catch the load up on the deliveries that are newer than those in its inbox, and return the inbox.
 
-        The deliveries enter the inbox oldest first, in a few instalments. The load runs on each
-        and stops, so a long history is worked off in steps that each end on a checkpoint.
+        They enter the inbox oldest first, in a few instalments. The load runs on each and stops,
+        so a long history is worked off in steps that each end on a checkpoint.
         """
         inbox = warehouse.root / f"inbox/{self.name}"
-        days = load_dates(history)
-        firsts = sorted({days[len(days) * step // batches] for step in range(batches)}) if days else []
-        instalment = sum(((F.col("load_date") >= first).cast("int") for first in firsts), F.lit(0))
-        waiting = OwnFolder(warehouse.root, "backfill-")
-        history.select(*self.columns, instalment.alias("instalment")).write.partitionBy("instalment").parquet(waiting.path)
-        for number, first in enumerate(firsts, start=1):
-            if not (inbox / f"from-{first}").exists():
-                (waiting / f"instalment={number}").move_to(inbox / f"from-{first}")
+        newest = max((name for name in inbox.names() if name.startswith("until-")), default="")
+        if newest:
+            self.start(warehouse, inbox.path).awaitTermination()
+        days = [day for day in load_dates(history) if f"until-{day}" > newest]
+        cuts = sorted({len(days) * step // batches for step in range(batches + 1)})
+        spans = [(days[start], days[end - 1]) for start, end in pairwise(cuts)]
+
+        def prepare(first: date, last: date) -> OwnFolder:
+            folder = OwnFolder(warehouse.root, "backfill-")
+            history.where(F.col("load_date").between(first, last)).select(*self.columns).write.parquet(folder.path)
+            return folder
+
+        prepared = run_together(warehouse.spark, *(partial(prepare, *span) for span in spans))
+        for folder, (_, last) in zip(prepared, spans):
+            folder.move_to(inbox / f"until-{last}")
             self.start(warehouse, inbox.path).awaitTermination()
-        waiting.remove()
         return inbox.path

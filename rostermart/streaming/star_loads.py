@@ -6,18 +6,24 @@ from rostermart.operators.history import scd2_merge
 from rostermart.schemas import ATTENDANCE_FEED, DIM_EMPLOYEE, EMPLOYEE_FEED, FACT_ATTENDANCE
 from rostermart.streaming.runner import Batch, StreamingLoad
 from rostermart.warehouse.fact_loads import as_deliveries, audited_draft
+from rostermart.warehouse.fact_table import FactTable
 from rostermart.warehouse.store import Warehouse
 
 
+def traceable_attendance(warehouse: Warehouse) -> FactTable:
+    """The attendance fact with an `attendance_id`, since a stream may spread a delivery over several batches."""
+    table = warehouse.table(FACT_ATTENDANCE)
+    table.add_columns([ATTENDANCE_FEED.schema["attendance_id"]])
+    return table
+
+
 def append_attendance(warehouse: Warehouse, batch: Batch) -> None:
     """Append a batch's attendance facts, each under the employee version of its own day.
 
-    No row is too late for that, and one that is ahead of its employee is held for a retry. The
-    facts keep their `attendance_id`, since a delivery may be spread over several batches.
+    No row is too late for that, and one that is ahead of its employee is held for a retry.
     """
-    table = warehouse.table(FACT_ATTENDANCE)
+    table = traceable_attendance(warehouse)
     if batch.is_new_to(table):
-        table.add_columns([ATTENDANCE_FEED.schema["attendance_id"]])
         draft, _ = audited_draft(warehouse, FACT_ATTENDANCE, attendance_events(as_deliveries(batch.rows)))
         table.append(draft, batch.notes)
 

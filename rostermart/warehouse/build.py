@@ -1,12 +1,11 @@
 """The entry points that take source files all the way to a published star."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from rostermart.operators.holidays import holiday_table
-from rostermart.schemas import CSV_FEEDS, DIM_DATE
+from rostermart.schemas import DIM_DATE
 from rostermart.session import run_together
 from rostermart.settings import Settings
 from rostermart.sources.extracts import Extracts
@@ -14,7 +13,8 @@ from rostermart.warehouse.catalog import analyze_tables, create_star_schema, pub
 from rostermart.warehouse.deliveries import load_delivery
 from rostermart.warehouse.dimension_loads import load_calendar
 from rostermart.warehouse.fact_loads import FEED_OF, retry_held_rows
-from rostermart.warehouse.staging import load_staged, stage_extracts
+from rostermart.warehouse.staging import load_feeds, stage_extracts
+from rostermart.warehouse.statistics import update_statistics
 from rostermart.warehouse.store import Warehouse
 
 
@@ -31,10 +31,9 @@ def build(
     create_star_schema(warehouse)
     run_together(
         spark,
-        partial(load_calendar, warehouse, extracts.holidays),
-        *(partial(stage_extracts, warehouse, feed, extracts.read(feed)) for feed in CSV_FEEDS),
+        lambda: load_calendar(warehouse, extracts.holidays),
+        lambda: load_feeds(warehouse, lambda feed: stage_extracts(warehouse, feed, extracts.read(feed))),
     )
-    load_staged(warehouse)
     _publish(warehouse)
     return warehouse
 
@@ -84,3 +83,4 @@ def _publish(warehouse: Warehouse) -> None:
     publish_tables(warehouse)
     publish_views(warehouse)
     analyze_tables(warehouse)
+    update_statistics(warehouse)

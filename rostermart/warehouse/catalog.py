@@ -4,43 +4,24 @@ The catalog entries are external tables that point at the committed folders. The
 dropped or lost with the session and published again; the data stays.
 """
 
-import re
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from rostermart.errors import LoadError
 from rostermart.schemas import (
-    BIGINT,
     DIM_DATE,
     DIM_DEPARTMENT,
     DIM_JOB_GRADE,
     FACT_HEADCOUNT,
     MONTH_KEY,
     STAR_TABLES,
-    TEXT,
     Dimension,
     Fact,
-    Field,
-    struct_of,
 )
 from rostermart.session import run_together
-from rostermart.sources.tables import LOAD_ID, from_records
+from rostermart.sources.tables import LOAD_ID
 from rostermart.warehouse.store import Warehouse
 from rostermart.warehouse.views import VIEWS
 
-STATISTICS_SCHEMA = struct_of(
-    (
-        Field("table_name", TEXT),
-        Field("column_name", TEXT),
-        Field("row_count", BIGINT),
-        Field("null_count", BIGINT),
-        Field("distinct_count", BIGINT),
-        Field("min_value", TEXT),
-        Field("max_value", TEXT),
-    )
-)
-
 
 def sql_name(warehouse: Warehouse, name: str) -> str:
     """The qualified name under which a table or view of the warehouse is published."""
@@ -80,12 +61,16 @@ def publish_views(warehouse: Warehouse) -> None:
         )
 
 
-def analyze_tables(warehouse: Warehouse) -> DataFrame:
-    """Recompute the catalog's statistics of every published column, and store a copy of them."""
-    spark, stored = warehouse.spark, warehouse.open("table_statistics", STATISTICS_SCHEMA)
-    per_table = run_together(spark, *(partial(_analyze, warehouse, layout) for layout in STAR_TABLES))
-    stored.overwrite(from_records(spark, [entry for table in per_table for entry in table], STATISTICS_SCHEMA))
-    return stored.read()
+def analyze_tables(warehouse: Warehouse) -> None:
+    """Tell the optimizer the sizes of the published tables.
+
+    Only cost-based optimization looks at columns. Their statistics take a scan of every table,
+    so they are computed only in a session that has it switched on.
+    """
+    spark = warehouse.spark
+    depth = "FOR ALL COLUMNS" if spark.conf.get("spark.sql.cbo.enabled").lower() == "true" else "NOSCAN"
+    names = (sql_name(warehouse, layout.name) for layout in STAR_TABLES)
+    run_together(spark, *(partial(spark.sql, f"ANALYZE TABLE {name} COMPUTE STATISTICS {depth}") for name in names))
 
 
 def _create_table(warehouse: Warehouse, layout: Dimension | Fact) -> None:
@@ -107,9 +92,9 @@ def _publish_table(warehouse: Warehouse, layout: Dimension | Fact) -> None:
     spark, table, name = warehouse.spark, warehouse.table(layout), sql_name(warehouse, layout.name)
     if isinstance(layout, Fact):
         listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        if gone := listed - set(table.loaded_folders):
+        if gone := listed - set(table.shown_folders):
             spark.sql(f"ALTER TABLE {name} DROP " + ", ".join(map(_partition_clause, gone)))
-        if new := set(table.loaded_folders) - listed:
+        if new := set(table.shown_folders) - listed:
             spark.sql(f"ALTER TABLE {name} ADD " + " ".join(map(_partition_clause, new)))
     else:
         table.compact()
@@ -117,28 +102,6 @@ def _publish_table(warehouse: Warehouse, layout: Dimension | Fact) -> None:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
 
 
-def _analyze(warehouse: Warehouse, layout: Dimension | Fact) -> list[dict]:
-    spark, name = warehouse.spark, sql_name(warehouse, layout.name)
-
-    def describe(column: str = "") -> dict[str, str]:
-        return {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name} {column}").collect()}
-
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
-    row_count = int(re.search(r"(\d+) rows", describe()["Statistics"])[1])
-    return [
-        {
-            "table_name": layout.name,
-            "column_name": found["col_name"],
-            "row_count": row_count,
-            "null_count": int(found["num_nulls"]),
-            "distinct_count": int(found["distinct_count"]),
-            "min_value": None if found["min"] == "NULL" else found["min"],
-            "max_value": None if found["max"] == "NULL" else found["max"],
-        }
-        for found in map(describe, layout.columns)
-    ]
-
-
 def _empty_folder(warehouse: Warehouse) -> str:
     """The namespace's own folder, which exists and never holds a file."""
     return f"{warehouse.root.path}/catalog"

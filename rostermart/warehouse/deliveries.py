@@ -1,31 +1,20 @@
 """Taking a delivery of CSV files into the warehouse."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermart.errors import LoadError
 from rostermart.operators.joins import lookup
-from rostermart.schemas import (
-    BIGINT,
-    CSV_FEEDS,
-    DELIVERY,
-    EMPLOYEE_FEED,
-    FIRST_FINGERPRINT,
-    TEXT,
-    Feed,
-    Field,
-    struct_of,
-)
+from rostermart.schemas import BIGINT, DELIVERY, EMPLOYEE_FEED, FIRST_FINGERPRINT, TEXT, Feed, Field, struct_of
 from rostermart.session import run_together
 from rostermart.sources.csv_files import ACCEPTED, LINE_FIELDS, SKIPPED, parse_lines, read_lines
 from rostermart.sources.folders import OwnFolder
 from rostermart.sources.scratch import materialized
 from rostermart.sources.tables import Table
 from rostermart.warehouse.dimension_loads import merged_extracts
-from rostermart.warehouse.staging import cleared_deliveries, load_staged
+from rostermart.warehouse.staging import cleared_deliveries, load_feeds
 from rostermart.warehouse.store import Warehouse
 
 QUARANTINE_SCHEMA = struct_of((*LINE_FIELDS, Field("reason", TEXT), Field(DELIVERY, BIGINT)))
@@ -107,8 +96,7 @@ def load_delivery(warehouse: Warehouse, folder: str, as_of: date | None = None,
             if feed is EMPLOYEE_FEED:
                 settle_employee_extract(warehouse, as_of)
 
-    run_together(warehouse.spark, *(partial(stage, feed) for feed in CSV_FEEDS))
-    load_staged(warehouse, snapshots)
+    load_feeds(warehouse, stage, snapshots)
 
 
 def _extract_date(warehouse: Warehouse, staged: DataFrame) -> date:

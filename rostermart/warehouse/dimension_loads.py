@@ -121,6 +121,14 @@ def update_roster(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     return table.read()
 
 
+def load_roster_and_dimensions(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
+    """Load the dimensions and update the roster side by side, and return the roster."""
+    roster, _ = run_together(
+        warehouse.spark, lambda: update_roster(warehouse, extracts), lambda: load_dimensions(warehouse, extracts)
+    )
+    return roster
+
+
 def extend_employees(warehouse: Warehouse, roster: DataFrame) -> None:
     """Add the profile columns where missing, and overwrite them on every version from `roster`."""
     table = warehouse.table(DIM_EMPLOYEE)

@@ -33,12 +33,12 @@ class FactTable(Table):
         return self.folders_of([HELD_MONTH])
 
     @property
-    def loaded_folders(self) -> list[str]:
+    def shown_folders(self) -> list[str]:
         held = set(self.held_folders)
         return [folder for folder in self.folders if folder not in held]
 
     def read(self) -> DataFrame:
-        return self.read_folders(self.loaded_folders).drop(_UNRESOLVED)
+        return super().read().drop(_UNRESOLVED)
 
     def held(self) -> DataFrame:
         """The events that didn't resolve, with their natural keys and the reason in `fate`."""

@@ -4,7 +4,7 @@ Staging is the warehouse's own copy of what is about to be loaded. It is replace
 filled and emptied once its rows are in the star. The source files are only ever read.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rostermart.schemas import DELIVERY, EMPLOYEE_FEED, Fact, Feed
 from rostermart.session import run_together
-from rostermart.warehouse.dimension_loads import extend_employees, load_dimensions, update_roster
+from rostermart.warehouse.dimension_loads import extend_employees, load_roster_and_dimensions, roster_table
 from rostermart.warehouse.fact_loads import (
     FEED_OF,
     append_deliveries,
@@ -48,28 +48,32 @@ def load_staged_facts(warehouse: Warehouse, fact: Fact) -> None:
         reset_staging(warehouse, FEED_OF[fact], consumed_deliveries(warehouse, fact))
 
 
-def load_staged(warehouse: Warehouse, snapshots: bool = True) -> None:
-    """Load all that is staged: the dimensions first, then the facts that need their keys.
+def load_feeds(warehouse: Warehouse, stage: Callable[[Feed], None], snapshots: bool = True) -> None:
+    """Fill each feed's staging with `stage`, and load the dimensions, then the facts that need their keys.
 
     New extracts also give held rows another try, so that the facts don't depend on whether a
     payment or its employee was delivered first. Their staging is cleared last of all, which makes
     a stopped run repeat every step that follows from them.
     """
-    spark, employees = warehouse.spark, warehouse.staging(EMPLOYEE_FEED).read()
-    extracts = employees.agg(F.collect_set(DELIVERY)).collect()[0][0]
+
+    def load_employees() -> list[int]:
+        stage(EMPLOYEE_FEED)
+        employees = warehouse.staging(EMPLOYEE_FEED).read()
+        if staged := employees.agg(F.collect_set(DELIVERY)).collect()[0][0]:
+            load_roster_and_dimensions(warehouse, employees)
+        return staged
 
     def load_fact(fact: Fact) -> None:
         if extracts:
             retry_held_rows(warehouse, fact)
         load_staged_facts(warehouse, fact)
 
+    extracts, *_ = run_together(warehouse.spark, load_employees, *(partial(stage, feed) for feed in FEED_OF.values()))
     loads = [partial(load_fact, fact) for fact in FEED_OF]
     if extracts:
-        roster, _ = run_together(
-            spark, partial(update_roster, warehouse, employees), partial(load_dimensions, warehouse, employees)
-        )
+        roster = roster_table(warehouse).read()
         loads.append(partial(extend_employees, warehouse, roster))
         if snapshots:
             loads.append(partial(load_snapshots, warehouse, roster))
-    run_together(spark, *loads)
+    run_together(warehouse.spark, *loads)
     reset_staging(warehouse, EMPLOYEE_FEED, extracts)

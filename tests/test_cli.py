@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rostermart.cli import main
+from rostermart.plans.catalog import find_jobs, options_of, parse_options
 from rostermart.streaming.payroll_totals import payroll_totals
 from rostermart.warehouse.store import Warehouse
 from tests.five_employees import ATTENDANCE, EMPLOYEES, PAYROLL
@@ -51,6 +52,30 @@ def test_a_report_takes_no_warehouse(run, extracts, tmp_path):
         run("run", "absence_spells", extracts, "--warehouse", tmp_path)
 
 
+def test_a_job_takes_options(run, extracts):
+    assert run("run", "salary_histogram", extracts, "--set", "as_of=2024-02-10", "bins=1", "bin_width=70000") == [
+        (0, None, 0, 0),
+        (1, 0, 70_000, 2),
+        (2, 70_000, None, 2),
+    ]
+    with pytest.raises(SystemExit, match="no option 'colour'"):
+        run("run", "salary_histogram", extracts, "--set", "colour=red")
+
+
+def test_every_default_can_be_written_as_an_option():
+    def as_text(value):
+        return ",".join(map(str, value)) if isinstance(value, tuple) else getattr(value, "__name__", str(value))
+
+    for job in find_jobs().values():
+        defaults = {name: option.default for name, option in options_of(job).items() if option.default is not None}
+        assert parse_options(job, {name: as_text(value) for name, value in defaults.items()}) == defaults
+
+
+def test_a_job_is_described_with_its_options(capsys):
+    main(["describe", "payroll_audit_sample"])
+    assert "per_stratum = 25" in capsys.readouterr().out
+
+
 def test_everything_listed_says_what_it_does(capsys):
     main(["list"])
     entries = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" ")]

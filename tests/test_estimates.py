@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date
 from fractions import Fraction
 
@@ -92,7 +92,8 @@ def test_the_audit_sample_draws_the_right_payments_from_every_stratum(spark, dat
 
 def test_the_audit_sample_depends_on_the_seed_but_not_on_row_order(spark, tmp_path):
     payments = [
-        {"payroll_id": f"P{n:04d}", "pay_date": date(2024, 1 + n % 12, 1), "load_date": "2025-01-01"} for n in range(6000)
+        {"payroll_id": f"P{n:04d}", "pay_date": date(2024, 1 + n % 12, 1), "load_date": "2025-01-01"}
+        for n in range(6000)
     ]
     forwards = write_extracts(tmp_path / "forwards", payroll=payments)
     backwards = write_extracts(tmp_path / "backwards", payroll=payments[::-1] * 2)
@@ -111,8 +112,9 @@ def test_the_adjusted_gap_matches_a_dense_least_squares_fit(spark, data_dir):
     ).to_pandas()
     design = pd.get_dummies(staff.drop(columns=["gender", "pay"]), dummy_na=True).assign(constant=1).to_numpy(float)
     staff["residual"] = staff.pay - design @ np.linalg.lstsq(design, staff.pay, rcond=None)[0]
+    staff["lead"] = staff.pay - staff.pay.mean()
     expected = [
-        (None if pd.isna(gender) else gender, len(its), math.exp(its.pay.mean() - staff.pay.mean()), math.exp(its.residual.mean()))
+        (None if pd.isna(gender) else gender, len(its), math.exp(its.lead.mean()), math.exp(its.residual.mean()))
         for gender, its in staff.sort_values("gender", na_position="first").groupby("gender", dropna=False, sort=False)
     ]
     assert_same_rows(rows_of(adjusted_pay_gap(spark, data_dir)), expected)
@@ -169,7 +171,8 @@ def test_exit_predictions_hold_up_on_the_next_year_without_having_seen_it(spark,
     data_dir = str(data_root / "sf0.1")
 
     def last_rows(until):
-        return f"(FROM employee_rows WHERE load_date <= '{until}' QUALIFY load_date = max(load_date) OVER (PARTITION BY employee_id))"
+        return f"""(FROM employee_rows WHERE load_date <= '{until}'
+                    QUALIFY load_date = max(load_date) OVER (PARTITION BY employee_id))"""
 
     def staff(on):
         return f"(FROM {last_rows(on)} WHERE hire_date <= '{on}' AND termination_date IS NULL)"

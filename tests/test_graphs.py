@@ -42,7 +42,8 @@ def test_chains(spark, parents):
             return node, "in_cycle" if beyond == node else "under_cycle", None, None
         return node, "broken" if beyond else "rooted", path[-1], len(path) - 1
 
-    assert rows_of(follow_chains(frame(spark, "node string, parent string", parents.items()))) == sorted(map(chain, parents))
+    nodes = frame(spark, "node string, parent string", parents.items())
+    assert rows_of(follow_chains(nodes)) == sorted(map(chain, parents))
 
 
 @pytest.mark.parametrize("parents", FIRMS.values(), ids=FIRMS)
@@ -52,7 +53,7 @@ def test_totals(spark, parents):
         for links, above in enumerate(walk_up(parents, node)[1:], start=1):
             below[above].append((amounts[node], links))
     expected = [(node, sum(n for n, _ in found), max(links for _, links in found)) for node, found in below.items()]
-    nodes = frame(spark, "node string, parent string, n bigint", [(*link, amounts[link[0]]) for link in parents.items()])
+    nodes = frame(spark, "node string, parent string, n bigint", zip(parents, parents.values(), amounts.values()))
     assert rows_of(totals_below(nodes, ["n"])) == sorted(expected)
 
 

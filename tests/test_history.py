@@ -2,7 +2,7 @@ import pytest
 
 from rostermart.errors import LoadError
 from rostermart.operators.dimensions import EMPLOYEE_TRACKING, conform_employees, employee_versions
-from rostermart.operators.history import Tracking, changed_rows, scd2_merge
+from rostermart.operators.history import HISTORY_FAULTS, Tracking, changed_rows, history_faults, scd2_merge
 from rostermart.operators.latest import load_dates
 from rostermart.schemas import DIM_DEPARTMENT, DIM_EMPLOYEE, DIM_JOB_GRADE, EMPLOYEE_FEED
 from rostermart.sources.extracts import Extracts
@@ -25,7 +25,12 @@ def extract(spark, load_date, **employees):
 def test_only_a_change_in_a_tracked_column_opens_a_version(spark):
     warehouse, risk = Warehouse(spark), {"department": "Risk", "last_name": "Old"}
     merge_employee_history(warehouse, extract(spark, "2024-01-01", moved=risk, renamed=risk, blank=risk, missing=risk))
-    changes = {"moved": {"department": "Audit"}, "renamed": {"last_name": "New"}, "blank": {"manager_id": ""}, "new": {}}
+    changes = {
+        "moved": {"department": "Audit"},
+        "renamed": {"last_name": "New"},
+        "blank": {"manager_id": ""},
+        "new": {},
+    }
     merge_employee_history(warehouse, extract(spark, "2024-06-30", **{who: risk | new for who, new in changes.items()}))
 
     start, change, end = day("1900-01-01"), day("2024-06-30"), day("9999-12-31")
@@ -60,10 +65,28 @@ def test_an_extract_from_before_the_merged_ones_is_refused(spark):
 
 def test_a_tracked_number_treats_null_as_a_value_of_its_own(spark):
     amounts = [("a", "2024-01-01", None), ("a", "2024-01-02", None), ("a", "2024-01-03", 0), ("a", "2024-01-04", None)]
-    changes = changed_rows(None, frame(spark, "id string, load_date date, n int", amounts), Tracking("sk", "id", ("n",)))
+    states = frame(spark, "id string, load_date date, n int", amounts)
+    changes = changed_rows(None, states, Tracking("sk", "id", ("n",)))
     assert [opened.day for (opened,) in rows_of(changes, "load_date")] == [1, 3, 4]
 
 
+def test_each_fault_of_a_history_is_found(spark):
+    first, last = "1900-01-01", "9999-12-31"
+    versions = [
+        ("sound", 1, first, "2024-01-01", False),
+        ("sound", 2, "2024-01-01", last, True),
+        ("late", 1, "2024-01-01", last, True),
+        ("gap", 1, first, "2024-01-01", False),
+        ("gap", 2, "2024-01-02", last, True),
+        ("twice current", 1, first, last, True),
+        ("twice current", 1, "2024-01-01", last, True),
+        ("closed", 1, first, first, False),
+    ]
+    columns = "id string, n int, effective_start_date date, effective_end_date date, is_current boolean"
+    faults = history_faults(frame(spark, columns, versions), Tracking("sk", "id", ("n",)))
+    assert rows_of(faults) == [(name, 8, 1) for name in sorted(HISTORY_FAULTS)]
+
+
 def test_departments_and_grades_keep_their_keys_and_bands_until_refreshed(spark):
     warehouse, grade = Warehouse(spark), ("job_grade_sk", "job_grade_id", "salary_band_max")
     later = extract(

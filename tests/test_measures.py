@@ -139,7 +139,8 @@ def test_a_users_own_measure_can_be_compared_over_time(star):
 
 
 def test_a_year_earlier_february_includes_the_leap_day(star):
-    check(compare_periods(star, pay.total_payroll_cost, [prior_period], where={"month": 2}), [(day("2025-02-01"), 20_250)])
+    februaries = compare_periods(star, pay.total_payroll_cost, [prior_period], where={"month": 2})
+    check(februaries, [(day("2025-02-01"), 20_250)])
 
 
 def test_the_month_before_a_year_is_the_previous_december(star):

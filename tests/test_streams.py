@@ -90,6 +90,16 @@ def test_stops_and_batch_boundaries_change_nothing(
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def test_a_backfill_can_be_repeated_as_the_history_grows(spark, messy_dir):
+    warehouse, extracts = Warehouse(spark), Extracts(spark, messy_dir)
+    load_dimensions(warehouse, extracts.employees)
+    for until in ("2024-06-30", "2024-12-31", "2024-12-31"):
+        ATTENDANCE_FACTS.backfill(warehouse, extracts.attendance.where(f"load_date <= '{until}'"), batches=1)
+    actual = streamed_facts(warehouse)
+    expected = run_sql(messy_dir, plain_statements()["stream_attendance_facts"]).select(actual.columns)
+    assert rows_of(actual) == rows_of(expected)
+
+
 def test_a_correction_moves_a_payment_and_can_leave_a_sum_unknown(spark, tmp_path):
     inbox, january = Inbox(spark, PAYROLL_TOTALS, tmp_path), day("2024-01-01")
     paid = {"payroll_id": "P1", "pay_date": january, "department": "Risk", "net_pay_usd": 5, "load_date": "2024-02-01"}

@@ -63,6 +63,17 @@ def test_replacing_partitions_empties_some_and_leaves_other_files_alone(open_tab
         table.replace_partitions(ids((6, 1)), [2])
 
 
+@pytest.mark.parametrize(("partition_by", "folders"), [(None, 1), ("month", 2)])
+def test_compacting_leaves_one_folder_per_partition_and_the_same_rows(open_table, ids, partition_by, folders):
+    table = open_table(partition_by)
+    table.append(ids((1, 1), (2, 2)), {"batch": 1})
+    table.append(ids((3, 2)))
+    untouched = table.folders_of([1])
+    table.compact()
+    assert (len(table.folders), table.folders_of([1]), table.notes) == (folders, untouched, {"batch": 1})
+    assert rows_of(open_table(partition_by).read(), "id", "month") == [(1, 1), (2, 2), (3, 2)]
+
+
 def test_added_columns_read_null_in_older_rows(spark, open_table, ids):
     table = open_table()
     table.append(ids((1, 1)))

@@ -9,6 +9,7 @@ from rostermart.plans.loading.whole_star import refresh_statistics
 from rostermart.schemas import (
     ATTENDANCE_FEED,
     CSV_FEEDS,
+    DIM_DATE,
     DIM_DEPARTMENT,
     DIM_EMPLOYEE,
     EMPLOYEE_FEED,
@@ -22,17 +23,27 @@ from rostermart.schemas import (
 from rostermart.settings import Settings
 from rostermart.sources.extracts import Extracts
 from rostermart.star import Star
-from rostermart.warehouse.build import attach, build, deliver
-from rostermart.warehouse.catalog import sql_name
+from rostermart.warehouse.build import attach, build, deliver, maintain
+from rostermart.warehouse.catalog import analyze_tables, sql_name
 from rostermart.warehouse.checks import key_violations, orphan_counts, reconcile, table_sizes
 from rostermart.warehouse.corrections import current_attendance_table, upsert_attendance
 from rostermart.warehouse.deliveries import load_delivery, quarantine_table
 from rostermart.warehouse.dimension_loads import load_dimensions, roster_table
-from rostermart.warehouse.fact_loads import append_pending_deliveries, delivery_ledger, restate_payroll
+from rostermart.warehouse.fact_loads import append_pending_deliveries, delivery_ledger, restate_payroll, retry_held_rows
+from rostermart.warehouse.statistics import column_statistics
 from rostermart.warehouse.store import Warehouse
 from rostermart.warehouse.views import register_views
 from tests.five_employees import ATTENDANCE, EMPLOYEES, PAYROLL, TRANSFER
-from tests.support import Stopped, day, feed_frame, rows_of, stopping_before_commit, write_csv, write_extracts
+from tests.support import (
+    Stopped,
+    configured,
+    day,
+    feed_frame,
+    rows_of,
+    stopping_before_commit,
+    write_csv,
+    write_extracts,
+)
 
 
 @pytest.fixture(scope="module")
@@ -59,8 +70,8 @@ def contents(warehouse):
 
 
 def altered(warehouse, changes):
-    star = warehouse.star()
-    return Star({layout: star.table(layout).transform(changes.get(layout, lambda rows: rows)) for layout in STAR_TABLES})
+    tables = {layout: warehouse.table(layout).read() for layout in STAR_TABLES}
+    return Star(tables | {layout: change(tables[layout]) for layout, change in changes.items()})
 
 
 def test_a_build_fills_the_star_and_clears_its_staging(built):
@@ -117,6 +128,42 @@ def test_a_later_build_adds_only_new_deliveries_and_keeps_its_settings(spark, tm
     assert sizes == {DIM_EMPLOYEE: 6, FACT_PAYROLL: 6, FACT_ATTENDANCE: 5, FACT_HEADCOUNT: 27}
     assert warehouse.table(DIM_EMPLOYEE).read().where("gender IS NULL").isEmpty()
 
+    statistics = column_statistics(warehouse).where("column_name IN ('gross_pay', 'effective_end_date')")
+    assert rows_of(statistics) == [
+        (DIM_EMPLOYEE.name, "effective_end_date", 6, 0, None, None, day("2024-06-30"), day("9999-12-31"), 2),
+        (FACT_PAYROLL.name, "gross_pay", 6, 1, 5250, 8500, None, None, 4),
+    ]
+
+
+def test_payments_that_come_before_their_employee_load_with_the_next_extract(spark, tmp_path):
+    path = build(spark, write_extracts(tmp_path / "first", EMPLOYEES, PAYROLL), None).root.path
+    payroll = Warehouse(spark, path).table(FACT_PAYROLL)
+    assert rows_of(payroll.held(), "fate", "employee_id", "net_pay") == [("lost_employee", "E9", 1000)]
+
+    newcomer = {**EMPLOYEES[2], "employee_id": "E9", "load_date": "2024-03-01"}
+    warehouse = build(spark, write_extracts(tmp_path / "second", [newcomer]), path)
+    assert rows_of(warehouse.star().join(FACT_PAYROLL, [], {"employee_id": "E9"}), "date_sk", "net_pay") == [
+        (20240131, 1000)
+    ]
+    assert rows_of(delivery_ledger(warehouse, FACT_PAYROLL), "source_rows", "loaded_rows") == [(3, 3), (4, 4)]
+
+
+def test_csv_files_alone_make_a_whole_star_that_maintenance_leaves_the_same(spark, tmp_path):
+    write_csv(tmp_path / "first" / "employee.csv", EMPLOYEE_FEED, EMPLOYEES)
+    write_csv(tmp_path / "first" / "payroll.csv", PAYROLL_FEED, PAYROLL[:5])
+    write_csv(tmp_path / "second" / "payroll.csv", PAYROLL_FEED, PAYROLL[5:])
+    warehouse = deliver(spark, str(tmp_path / "first"), str(tmp_path / "from-csv"))
+    load_delivery(warehouse, str(tmp_path / "second"))
+    loaded = contents(warehouse)
+    assert [len(loaded[layout.name]) for layout in STAR_TABLES] == [5844, 2, 3, 5, 6, 0, 47]
+    assert warehouse.table(DIM_DATE).read().where("is_holiday").count() == 252
+    assert len(warehouse.table(FACT_PAYROLL).folders_of([202402])) == 2
+
+    maintained = maintain(spark, warehouse.root.path)
+    assert contents(maintained) == loaded
+    assert len(maintained.table(FACT_PAYROLL).folders_of([202402])) == 1
+    assert spark.table(sql_name(maintained, FACT_PAYROLL.name)).count() == 6
+
 
 def write_delivery(folder):
     """Made-up files with a repeat, a conflict, a missing id and lines that are corrupted on purpose."""
@@ -190,6 +237,34 @@ def test_restating_touches_only_its_months_and_can_be_repeated(spark, with_dimen
         assert table.folders_of([202401]) == [january]
 
 
+def test_a_retry_does_not_bring_back_a_held_payment_that_was_restated(spark, with_dimensions):
+    unknown = [PAYROLL[3], {**PAYROLL[3], "payroll_id": "other month", "pay_date": "2024-02-29"}]
+    payroll = feed_frame(spark, PAYROLL_FEED, [*unknown, {**unknown[0], "net_pay_usd": 7, "load_date": "2024-03-31"}])
+    append_pending_deliveries(with_dimensions, FACT_PAYROLL, payroll)
+    restate_payroll(with_dimensions, payroll, day("2024-01-01"), 1)
+    newcomer = {"employee_id": "E9", "load_date": "2024-12-31"}
+    load_dimensions(with_dimensions, feed_frame(spark, EMPLOYEE_FEED, [newcomer]))
+    for _ in range(2):
+        retry_held_rows(with_dimensions, FACT_PAYROLL)
+        stored = rows_of(with_dimensions.table(FACT_PAYROLL).read(), "month_key", "net_pay")
+        assert stored == [(202401, 7), (202402, 1000)]
+
+
+def test_an_upsert_rewrites_only_the_months_of_corrected_records(spark):
+    def records(*arrivals):
+        return feed_frame(spark, ATTENDANCE_FEED, [{"attendance_id": name, "load_date": on} for name, on in arrivals])
+
+    warehouse = Warehouse(spark)
+    table = current_attendance_table(warehouse)
+    upsert_attendance(warehouse, records(("A1", "2024-01-08"), ("A3", "2024-02-05"), ("A4", "2024-02-05")))
+    january = table.folders_of([202401])
+    upsert_attendance(warehouse, records(("", "2024-03-04"), ("A4", "2024-03-04"), ("A5", "2024-03-04")))
+    upsert_attendance(warehouse, records())
+    stored = rows_of(table.read(), "attendance_id", "corrections")
+    assert stored == [("", 0), ("A1", 0), ("A3", 0), ("A4", 1), ("A5", 0)]
+    assert table.folders_of([202401]) == january
+
+
 def test_upserts_do_not_depend_on_order_or_repetition(spark, messy_dir):
     attendance, at_once, piecemeal = Extracts(spark, messy_dir).attendance, Warehouse(spark), Warehouse(spark)
     upsert_attendance(at_once, attendance)
@@ -233,6 +308,18 @@ def test_keys_of_different_types_raise(built):
         orphan_counts(narrowed)
 
 
+def test_every_column_has_statistics(built):
+    expected = sorted((layout.name, column) for layout in STAR_TABLES for column in layout.columns)
+    assert rows_of(column_statistics(built), "table_name", "column_name") == expected
+
+
+def test_a_cost_based_optimizer_gets_column_statistics(spark, built):
+    with configured(spark, {"spark.sql.cbo.enabled": "true"}):
+        analyze_tables(built)
+    described = dict(spark.sql(f"DESCRIBE EXTENDED {sql_name(built, FACT_PAYROLL.name)} gross_pay").collect())
+    assert (described["num_nulls"], described["distinct_count"]) == ("1", "4")
+
+
 def test_statistics_match_exact_counts(spark, data_root):
     extracts = str(data_root / "sf0.01")
     warehouse = build(spark, extracts, None)
