@@ -1,6 +1,7 @@
 """Date keys and calendar arithmetic."""
 
 from calendar import monthrange
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -10,14 +11,19 @@ from rostermart.functions.arithmetic import as_column
 from rostermart.schemas import CALENDAR_END, CALENDAR_START
 
 
-def date_key(day: Column | str) -> Column:
+def date_key(day: str) -> Column:
     """The date as the integer yyyyMMdd."""
-    return month_key(day) * 100 + F.dayofmonth(day)
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
-def month_key(day: Column | str) -> Column:
+def month_key(day: str) -> Column:
     """The date's month as the integer yyyyMM."""
-    return F.year(day) * 100 + F.month(day)
+    return F.expr(f"year({day}) * 100 + month({day})")
+
+
+def date_array(days: Iterable[date]) -> Column:
+    """The days as one array literal, which reaches the JVM in one call instead of several per day."""
+    return F.expr(f"CAST(array({', '.join(repr(day.isoformat()) for day in days)}) AS array<date>)")
 
 
 def date_of_key(key: Column | str) -> Column:

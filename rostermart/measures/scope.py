@@ -217,15 +217,16 @@ class Scope:
         """Evaluate the measures once over all windows, then give each window its own columns."""
         periods = self._dated()
         tag = f"_window_{len(periods.keys)}"
-        inner = {f"_measure_{number}": measure for number, measure in enumerate(measures)}
-        rows, keys = replace(self, periods=stack(periods, windows, tag)).evaluate(inner)
+        first_names = {self._windows[measure][windows[0]]: measure for measure in measures}
+        rows, keys = replace(self, periods=stack(periods, windows, tag)).evaluate(first_names)
+        if len(windows) == 1:
+            return Result(rows.drop(tag), _except(keys, tag))
         values = []
-        for name, measure in inner.items():
+        for name, measure in first_names.items():
             for number, window in enumerate(windows):
-                value = F.when(F.col(tag) == number, F.col(name)) if tag in keys else F.col(name)
-                values.append(F.max(value).alias(self._windows[measure][window]))
-        keys = _except(keys, tag)
-        return Result(rows.groupBy(*keys).agg(*values), keys)
+                value = f"if({tag} = {number}, {name}, NULL)" if tag in keys else name
+                values.append(F.expr(f"max({value}) AS {self._windows[measure][window]}"))
+        return Result(rows.groupBy(*_except(keys, tag)).agg(*values), _except(keys, tag))
 
 
 def _parsed(expression: Column | str) -> Column:

@@ -3,14 +3,13 @@
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
-from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermart.functions.arithmetic import as_column
-from rostermart.functions.dates import month_ends
+from rostermart.functions.dates import date_array, month_ends
 from rostermart.operators.skew import SALT, fits_broadcast, salt_hot_keys
 
 Bounds = Literal["half_open", "closed"]
@@ -41,10 +40,8 @@ def lookup(
     elif skewed:
         rows, table, keys = salt_hot_keys(rows, table, keys)
     theirs = {key: f"_their_{key}" for key in keys}
-    tests = [F.col(key) == F.col(theirs[key]) for key in keys]
-    if condition is not None:
-        tests.append(condition)
-    joined = rows.join(table.withColumnsRenamed(theirs), reduce(and_, tests), how)
+    same_keys = F.expr(" AND ".join(f"{key} = {their}" for key, their in theirs.items()))
+    joined = rows.join(table.withColumnsRenamed(theirs), same_keys if condition is None else same_keys & condition, how)
     return joined.drop(SALT, *theirs.values())
 
 
@@ -117,7 +114,7 @@ def expand_month_ends(
     ends = month_ends(first_month, months)
     return (
         rows.where(F.col(start) <= ends[-1])
-        .withColumn(into, F.explode(F.lit(ends)))
+        .withColumn(into, F.explode(date_array(ends)))
         .where(F.col(start) <= F.col(into))
     )
 

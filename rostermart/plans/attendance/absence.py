@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermart.functions.bitsets import bit_set, has_bit
 from rostermart.functions.dates import in_years
 from rostermart.functions.records import ABSENT, has_code
 from rostermart.measures import attendance
@@ -53,13 +54,12 @@ def missing_attendance_days(spark: SparkSession, data_dir: str, year: int = REPO
     An employee's recorded days travel as one bit each, so the expected days are never shuffled.
     """
     extracts, first, last = Extracts(spark, data_dir), date(year, 1, 1), date(year, 12, 31)
-    words = (f"bit_or(if(day_no DIV 64 = {word}, shiftleft(1L, day_no % 64), 0))" for word in range(6))
     recorded = (
         current_attendance(extracts.attendance)
         .where(in_years("attendance_date", year))
         .withColumn("day_no", F.datediff("attendance_date", F.lit(first)))
         .groupBy("employee_id")
-        .agg(F.array(*map(F.expr, words)).alias("recorded"))
+        .agg(bit_set("day_no", 366).alias("recorded"))
     )
     working_days = (
         apply_holidays(build_calendar(spark, first, last), extracts.holidays)
@@ -79,7 +79,7 @@ def missing_attendance_days(spark: SparkSession, data_dir: str, year: int = REPO
     return (
         employed.join(recorded, "employee_id")
         .withColumn("day_no", F.explode(F.sequence("since", "until")))
-        .where("bit_get(recorded[int(day_no DIV 64)], day_no % 64) = 0")
+        .where(~has_bit("recorded", F.col("day_no")))
         .join(F.broadcast(working_days), "day_no")
         .select("employee_id", "missing_date")
     )

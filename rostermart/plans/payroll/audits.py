@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostermart.functions.arithmetic import ratio, relative_change
-from rostermart.functions.dates import in_calendar, in_years, month_ends, month_start
+from rostermart.functions.dates import date_array, in_calendar, in_years, month_ends, month_start
 from rostermart.functions.records import gross_pay
 from rostermart.operators.distribution import exact_quantiles
 from rostermart.operators.joins import lookup
@@ -44,7 +44,7 @@ def payroll_roster_exceptions(
     months = month_ends(date(first_year, 1, 1), 12 * (last_year - first_year + 1))
     return (
         paid.join(current_employees(extracts.employees), "employee_id", "full")
-        .withColumn("month_end", F.explode(F.lit(months)))
+        .withColumn("month_end", F.explode(date_array(months)))
         .withColumns({"month_start": month_start("month_end"), "paid": F.try_element_at("paid_in", "month_end")})
         .withColumn("payment_count", F.coalesce("paid.payments", F.lit(0)))
         .selectExpr("employee_id", "month_start", finding, "payment_count", "paid.net_pay")
@@ -53,19 +53,22 @@ def payroll_roster_exceptions(
 
 
 def net_pay_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the payments whose net pay doesn't follow from their other amounts, or can't be checked."""
+    """List the payments whose net pay doesn't follow from their other amounts, or can't be checked.
+
+    Sound rows are shuffled without their amounts, only to outrank the rows that they correct.
+    """
+    details = """if(difference IS DISTINCT FROM 0,
+        struct(employee_id, pay_date, net_pay_usd AS net_pay, expected_net, difference), NULL) AS details"""
+    checked = (
+        Extracts(spark, data_dir)
+        .payroll.withColumn("expected_net", gross_pay() - F.col("deductions_usd"))
+        .withColumn("difference", F.expr("net_pay_usd - expected_net"))
+        .selectExpr("payroll_id", "load_date", details)
+    )
     return (
-        current_payments(Extracts(spark, data_dir).payroll)
-        .select(
-            "payroll_id",
-            "employee_id",
-            "pay_date",
-            F.col("net_pay_usd").alias("net_pay"),
-            (gross_pay() - F.col("deductions_usd")).alias("expected_net"),
-        )
-        .withColumn("difference", F.col("net_pay") - F.col("expected_net"))
-        .where("difference IS DISTINCT FROM 0")
-        .withColumn("finding", F.when(F.isnull("difference"), "incomplete").otherwise("mismatch"))
+        current_payments(checked)
+        .where("details IS NOT NULL")
+        .selectExpr("payroll_id", "details.*", "if(details.difference IS NULL, 'incomplete', 'mismatch') AS finding")
     )
 
 

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     # Loads run many short jobs of similar shape, which can then share their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never compiles a longer method, such as the one that parses a 29-column line.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -76,10 +76,19 @@ class Records:
         self.number = int(names[-1].removesuffix(".json")) if names else 0
         self.latest: dict = json.loads(folder.read_text(names[-1])) if names else {}
 
+    def catch_up(self) -> None:
+        """Read the records that others have added since."""
+        while (self._folder / self._next_name).exists():
+            self.number, self.latest = self.number + 1, json.loads(self._folder.read_text(self._next_name))
+
     def add(self, record: dict) -> None:
         """Publish the next record. It is refused if someone else has added one in the meantime."""
         try:
-            self._folder.publish_text(f"{self.number + 1:012d}.json", json.dumps(record))
+            self._folder.publish_text(self._next_name, json.dumps(record))
         except FileExistsError as clash:
             raise LoadError(f"{self._folder.path} was changed by another writer") from clash
         self.number, self.latest = self.number + 1, record
+
+    @property
+    def _next_name(self) -> str:
+        return f"{self.number + 1:012d}.json"

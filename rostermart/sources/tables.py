@@ -58,7 +58,7 @@ class Draft:
 
 
 class Table:
-    """A stored table, as of its last commit when it was opened or through this object.
+    """A stored table, as of when it was opened, refreshed or last changed through this object.
 
     `notes` are small facts that are committed together with the rows, such as which deliveries
     they came from. They are what makes a load safe to repeat.
@@ -71,17 +71,31 @@ class Table:
         self.partition_by = partition_by
         self.root = Folder(spark, path)
         self._own_folders: list[OwnFolder] = []
+        self._first_schema = schema
         self._commits = Records(self.root / "_commits")
-        state = self._commits.latest
-        self.schema = StructType.fromJson(state["schema"]) if state else schema
-        self.folders: list[str] = state.get("folders", [])
-        self.notes: dict = state.get("notes", {})
+
+    @property
+    def schema(self) -> StructType:
+        committed = self._commits.latest.get("schema")
+        return StructType.fromJson(committed) if committed else self._first_schema
+
+    @property
+    def notes(self) -> dict:
+        return self._commits.latest.get("notes", {})
+
+    @property
+    def folders(self) -> list[str]:
+        return self._commits.latest.get("folders", [])
 
     @property
     def shown_folders(self) -> list[str]:
         """The committed folders that readers see."""
         return self.folders
 
+    def refresh(self) -> None:
+        """Take notice of what other jobs have committed."""
+        self._commits.catch_up()
+
     def read(self) -> DataFrame:
         """The committed rows. The frame keeps showing them after later commits."""
         return self.read_folders(self.shown_folders)
@@ -201,7 +215,6 @@ class Table:
     ) -> None:
         schema, notes = schema or self.schema, {**self.notes, **(notes or {})}
         self._commits.add({"schema": schema.jsonValue(), "folders": folders, "notes": notes})
-        self.schema, self.folders, self.notes = schema, folders, notes
 
 
 def _partition_of(folder: str) -> str:

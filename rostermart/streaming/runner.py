@@ -56,13 +56,18 @@ class StreamingLoad:
 
         With `every`, such as "5 minutes", it keeps watching; otherwise it ends once caught up.
         """
+
+        def apply_batch(rows: DataFrame, number: int) -> None:
+            warehouse.refresh()
+            self.apply(warehouse, Batch(self.name, number, rows))
+
         reader = warehouse.spark.readStream.schema(self.feed.schema).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return (
             reader.parquet(inbox)
             .select(*self.columns)
-            .writeStream.foreachBatch(lambda rows, number: self.apply(warehouse, Batch(self.name, number, rows)))
+            .writeStream.foreachBatch(apply_batch)
             .option("checkpointLocation", f"{warehouse.root.path}/checkpoints/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()

@@ -1,11 +1,10 @@
 """Streams that feed tables of the star."""
 
 from rostermart.operators.dimensions import EMPLOYEE_TRACKING, conform_employees
-from rostermart.operators.facts import attendance_events
 from rostermart.operators.history import scd2_merge
 from rostermart.schemas import ATTENDANCE_FEED, DIM_EMPLOYEE, EMPLOYEE_FEED, FACT_ATTENDANCE
 from rostermart.streaming.runner import Batch, StreamingLoad
-from rostermart.warehouse.fact_loads import as_deliveries, audited_draft
+from rostermart.warehouse.fact_loads import append_delivery_parts
 from rostermart.warehouse.fact_table import FactTable
 from rostermart.warehouse.store import Warehouse
 
@@ -22,10 +21,8 @@ def append_attendance(warehouse: Warehouse, batch: Batch) -> None:
 
     No row is too late for that, and one that is ahead of its employee is held for a retry.
     """
-    table = traceable_attendance(warehouse)
-    if batch.is_new_to(table):
-        draft, _ = audited_draft(warehouse, FACT_ATTENDANCE, attendance_events(as_deliveries(batch.rows)))
-        table.append(draft, batch.notes)
+    if batch.is_new_to(traceable_attendance(warehouse)):
+        append_delivery_parts(warehouse, FACT_ATTENDANCE, batch.rows, batch.notes)
 
 
 def merge_employees(warehouse: Warehouse, batch: Batch) -> None:

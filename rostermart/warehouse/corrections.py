@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from rostermart.functions.dates import month_key
-from rostermart.operators.joins import lookup
-from rostermart.operators.latest import by_record
+from rostermart.functions.bitsets import bit_set, has_bit
+from rostermart.functions.dates import date_array, month_key
+from rostermart.operators.joins import lookup, stacked
+from rostermart.operators.latest import by_record, load_dates
 from rostermart.operators.skew import stored_if_large
 from rostermart.schemas import ATTENDANCE_FEED, BIGINT, DATE, INT
 from rostermart.sources.tables import Table, no_rows
@@ -72,18 +73,26 @@ def upsert_attendance(warehouse: Warehouse, arrived: DataFrame) -> None:
 
 
 def _merged(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    sightings = known.select(KEY, *VALUES, F.explode("load_dates").alias("seen"))
+    """One row per arrived record, from its arrived rows and its stored one if it has any."""
+    days = load_dates(arrived)
+    deliveries = date_array(days)
+    numbered = arrived.select(KEY, *VALUES, (F.array_position(deliveries, F.col("load_date")) - 1).alias("place"))
+    seen_now = F.filter(deliveries, lambda _, place: has_bit("places", place))
+    # Nearly all records have been in one delivery, and skip the work on arrays.
+    all_seen = F.when(F.expr("first_load_date = load_date"), F.array("load_date")).otherwise(
+        F.sort_array(F.array_union(F.coalesce("seen_before", F.array()), seen_now))
+    )
     return (
-        sightings.unionByName(arrived.select(KEY, *VALUES, F.col("load_date").alias("seen")))
+        stacked([numbered, known])
         .groupBy(*by_record(KEY))
-        # The set has one date per delivery, however many copies of the record there are.
-        .agg(*(F.max_by(name, "load_date").alias(name) for name in VALUES), F.collect_set("seen").alias("load_dates"))
-        .selectExpr(
-            KEY,
-            *VALUES,
-            "sort_array(load_dates) AS load_dates",
-            "array_min(load_dates) AS first_load_date",
-            "size(load_dates) - 1L AS corrections",
+        .agg(
+            F.max_by(F.struct(*VALUES), "load_date").alias("latest"),
+            F.min(F.coalesce("first_load_date", "load_date")).alias("first_load_date"),
+            F.max("load_dates").alias("seen_before"),
+            bit_set("place", len(days)).alias("places"),
         )
-        .withColumn(PARTITION, month_key("first_load_date"))
+        .select("*", "latest.*")
+        .withColumn("load_dates", all_seen)
+        .withColumns({"corrections": F.expr("size(load_dates) - 1L"), PARTITION: month_key("first_load_date")})
+        .select(*SCHEMA.names)
     )

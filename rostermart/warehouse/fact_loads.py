@@ -4,7 +4,8 @@ Every load writes its rows, compares their number with an independent count of i
 only then commits them. A load that is stopped or fails that audit leaves the table as it was.
 """
 
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -47,6 +48,10 @@ from rostermart.warehouse.store import Warehouse
 FEED_OF = {FACT_PAYROLL: PAYROLL_FEED, FACT_ATTENDANCE: ATTENDANCE_FEED}
 EVENTS_OF = {FACT_PAYROLL: payroll_events, FACT_ATTENDANCE: attendance_events}
 
+# A fact's notes list the deliveries that it took whole, and those that a stream brings in parts.
+_WHOLE = "deliveries"
+_IN_PARTS = "streamed_deliveries"
+
 _DELIVERY_SIZES = struct_of((Field(DELIVERY, BIGINT), Field("source_rows", BIGINT)))
 
 
@@ -62,7 +67,8 @@ def as_deliveries(rows: DataFrame, skip: Collection[int] = ()) -> DataFrame:
 
 def consumed_deliveries(warehouse: Warehouse, fact: Fact) -> dict[int, int]:
     """The deliveries that the fact table has taken, with the number of rows in each."""
-    return dict(warehouse.table(fact).notes.get("deliveries", []))
+    notes = warehouse.table(fact).notes
+    return dict(notes.get(_WHOLE, []) + notes.get(_IN_PARTS, []))
 
 
 def delivery_ledger(warehouse: Warehouse, fact: Fact) -> DataFrame:
@@ -82,10 +88,22 @@ def append_deliveries(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> None
 
     The deliveries are recorded in the same commit as their facts, so each is loaded exactly once.
     """
-    consumed = consumed_deliveries(warehouse, fact)
-    draft, sizes = audited_draft(warehouse, fact, EVENTS_OF[fact](rows.where(~F.col(DELIVERY).isin(list(consumed)))))
+    table, consumed = warehouse.table(fact), list(consumed_deliveries(warehouse, fact))
+    draft, sizes = _audited_draft(warehouse, fact, EVENTS_OF[fact](rows.where(~F.col(DELIVERY).isin(consumed))))
     if sizes:
-        warehouse.table(fact).append(draft, {"deliveries": sorted((consumed | sizes).items())})
+        table.append(draft, {_WHOLE: table.notes.get(_WHOLE, []) + sorted(sizes.items())})
+
+
+def append_delivery_parts(warehouse: Warehouse, fact: Fact, extracts: DataFrame, notes: Mapping) -> None:
+    """Append rows that may be any part of their deliveries, except of those that were taken whole.
+
+    It is up to the caller's `notes`, which are committed with the rows, to prevent a repeat.
+    """
+    table = warehouse.table(fact)
+    rows = as_deliveries(extracts, skip=dict(table.notes.get(_WHOLE, [])))
+    draft, sizes = _audited_draft(warehouse, fact, EVENTS_OF[fact](rows))
+    so_far = Counter(dict(table.notes.get(_IN_PARTS, []))) + Counter(sizes)
+    table.append(draft, {**notes, _IN_PARTS: sorted(so_far.items())})
 
 
 def append_pending_deliveries(
@@ -102,7 +120,7 @@ def retry_held_rows(warehouse: Warehouse, fact: Fact) -> None:
     """Load the held rows whose employee, department and grade the dimensions have learnt of since."""
     table = warehouse.table(fact)
     if table.held_folders:
-        draft, _ = audited_draft(warehouse, fact, table.held())
+        draft, _ = _audited_draft(warehouse, fact, table.held())
         table.append(draft, replacing=[HELD_MONTH])
 
 
@@ -117,7 +135,7 @@ def restate_payroll(warehouse: Warehouse, payroll: DataFrame, first_month: date,
     payments = current_payments(payroll).where(F.col("pay_date").between(*period))
     still_held = table.held().where(~F.col("event_date").between(*period).eqNullSafe(True))
     with materialized(payments.select(*PAYROLL_FEED.loaded), "payments") as corrected:
-        draft, _ = audited_draft(warehouse, FACT_PAYROLL, payroll_events(as_deliveries(corrected)), still_held)
+        draft, _ = _audited_draft(warehouse, FACT_PAYROLL, payroll_events(as_deliveries(corrected)), still_held)
     table.replace_partitions(draft, [HELD_MONTH, *month_keys(first_month, months)])
 
 
@@ -135,7 +153,7 @@ def load_snapshots(warehouse: Warehouse, roster: DataFrame) -> None:
     table.overwrite(draft)
 
 
-def audited_draft(
+def _audited_draft(
     warehouse: Warehouse, fact: Fact, events: DataFrame, still_held: DataFrame | None = None
 ) -> tuple[Draft, dict[int, int]]:
     """Write every event as a fact or a held row, and prove that none was lost or multiplied.

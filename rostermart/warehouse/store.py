@@ -80,6 +80,12 @@ class Warehouse:
         """The warehouse's own copy of a feed's rows that are waiting to be loaded."""
         return self.open(feed.name, struct_of(feed.fields + ORIGIN_FIELDS))
 
+    def refresh(self) -> None:
+        """Take notice of what other jobs have committed to the tables that are open."""
+        with self._opening:
+            for table in self._tables.values():
+                table.refresh()
+
     def dimensions(self) -> dict[Dimension, DataFrame]:
         """The dimensions as they are now."""
         return {dimension: self.table(dimension).read() for dimension in DIMENSIONS}

@@ -1,12 +1,14 @@
 """Every job against its plain SQL statement, on ordinary data and on very dirty data."""
 
 from concurrent.futures import ThreadPoolExecutor
+from inspect import getsource
 
 import pytest
 
 from rostermart.plans.catalog import find_jobs
 from rostermart.plans.plain_sql import plain_statements
-from tests.support import assert_same_rows, executed_plan, rows_of, run_sql
+from rostermart.warehouse.build import build
+from tests.support import assert_same_rows, executed_plan, rows_of, run_sql, write_extracts
 
 JOBS = find_jobs()
 STATEMENTS = plain_statements()
@@ -23,6 +25,9 @@ TESTED_ELSEWHERE = {
     "refresh_statistics",
 }
 
+# The reports on the star, but for one that needs two years of snapshots where a default build stores one.
+STAR_REPORTS = sorted({name for name in JOBS if "open_star(" in getsource(JOBS[name])} - {"headcount_time_comparison"})
+
 
 @pytest.fixture(scope="module", params=["ordinary", "messy"])
 def data_dir(request, data_root, messy_dir):
@@ -48,9 +53,7 @@ def test_every_job_has_a_statement_or_another_test():
     assert set(JOBS) == set(STATEMENTS) | TESTED_ELSEWHERE
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_returns_what_its_statement_does(results, data_dir, name):
-    actual, _ = results[name].result()
+def assert_matches_statement(actual, data_dir, name):
     expected = run_sql(data_dir, STATEMENTS[name])
     first = actual.column_names[0]
     if first.endswith("_sk") and first not in expected.column_names:
@@ -60,8 +63,48 @@ def test_job_returns_what_its_statement_does(results, data_dir, name):
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_returns_what_its_statement_does(results, data_dir, name):
+    actual, _ = results[name].result()
+    assert_matches_statement(actual, data_dir, name)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_needs_no_python_workers_and_no_cross_join(results, name):
     _, plan = results[name].result()
     for operator in ("EvalPython", "InPandas", "InArrow", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert operator not in plan
+
+
+@pytest.fixture(scope="module")
+def messy_warehouse(spark, messy_dir):
+    return build(spark, messy_dir, None).root.path
+
+
+@pytest.mark.parametrize("name", STAR_REPORTS)
+def test_report_is_the_same_from_a_stored_warehouse(spark, messy_dir, messy_warehouse, name):
+    assert_matches_statement(JOBS[name](spark, messy_warehouse).toArrow(), messy_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "load_fact_attendance",
+        "upsert_attendance_corrections",
+        "sliced_scorecard",
+        "payroll_measures",
+        "roster_as_of",
+        "salary_band_position",
+        "reporting_chains",
+    ],
+)
+def test_job_is_the_same_when_nothing_can_be_broadcast(spark, messy_dir, without_broadcast, name):
+    assert_matches_statement(JOBS[name](spark, messy_dir).toArrow(), messy_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name", ["build_warehouse", "upsert_attendance_corrections", "stream_attendance_facts", "kpi_summary"]
+)
+def test_job_copes_with_empty_extracts(spark, tmp_path, name):
+    empty = write_extracts(tmp_path)
+    assert_matches_statement(JOBS[name](spark, empty).toArrow(), empty, name)

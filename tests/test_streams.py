@@ -8,15 +8,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rostermart.plans.plain_sql import plain_statements
-from rostermart.schemas import DIM_EMPLOYEE, FACT_ATTENDANCE
+from rostermart.schemas import DIM_EMPLOYEE, EMPLOYEE_FEED, FACT_ATTENDANCE
 from rostermart.sources.extracts import Extracts
 from rostermart.streaming.absence_alerts import ABSENCE_ALERTS, alerts_table
 from rostermart.streaming.daily_absence import DAILY_ABSENCE, daily_absence, open_records_table, untimely_table
 from rostermart.streaming.payroll_totals import PAYROLL_TOTALS, payroll_totals
 from rostermart.streaming.star_loads import ATTENDANCE_FACTS, EMPLOYEE_HISTORY
 from rostermart.warehouse.dimension_loads import load_dimensions
+from rostermart.warehouse.fact_loads import append_pending_deliveries, delivery_ledger
 from rostermart.warehouse.store import Warehouse
-from tests.support import Stopped, arrow_table, assert_same_rows, day, rows_of, run_sql, stopping_before_commit
+from tests.five_employees import ATTENDANCE, EMPLOYEES, TRANSFER
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_same_rows,
+    day,
+    feed_frame,
+    rows_of,
+    run_sql,
+    stopping_before_commit,
+)
 
 
 class Inbox:
@@ -33,7 +44,8 @@ class Inbox:
     def add(self, rows):
         self.files += 1
         table = arrow_table(self.load.feed.schema, rows) if isinstance(rows, list) else rows
-        pq.write_table(table, self.folder / "inbox" / f"{self.files}.parquet")
+        pq.write_table(table, self.folder / "arriving.parquet")
+        (self.folder / "arriving.parquet").rename(self.folder / "inbox" / f"{self.files}.parquet")
 
     def run(self, *files):
         for rows in files:
@@ -100,6 +112,31 @@ def test_a_backfill_can_be_repeated_as_the_history_grows(spark, messy_dir):
     assert rows_of(actual) == rows_of(expected)
 
 
+def test_batch_and_stream_loads_of_one_feed_do_not_double_it(spark, messy_dir):
+    warehouse, extracts = Warehouse(spark), Extracts(spark, messy_dir)
+    load_dimensions(warehouse, extracts.employees)
+    append_pending_deliveries(warehouse, FACT_ATTENDANCE, extracts.attendance, until=day("2024-06-30"))
+    ATTENDANCE_FACTS.backfill(warehouse, extracts.attendance, batches=1)
+    assert append_pending_deliveries(warehouse, FACT_ATTENDANCE, extracts.attendance) == []
+    expected = run_sql(messy_dir, plain_statements()["stream_attendance_facts"]).num_rows
+    ledger = delivery_ledger(warehouse, FACT_ATTENDANCE).selectExpr("sum(source_rows)", "sum(loaded_rows)")
+    assert rows_of(ledger) == [(extracts.attendance.count(), expected)]
+    assert warehouse.table(FACT_ATTENDANCE).read().count() == expected
+
+
+def test_a_running_stream_sees_versions_that_another_job_adds(spark, tmp_path):
+    inbox = Inbox(spark, ATTENDANCE_FACTS, tmp_path)
+    query = ATTENDANCE_FACTS.start(inbox.warehouse, str(tmp_path / "inbox"), every="1 second")
+    try:
+        for employee in (EMPLOYEES[0], TRANSFER):
+            load_dimensions(inbox.warehouse, feed_frame(spark, EMPLOYEE_FEED, [employee]))
+            inbox.add([{**ATTENDANCE[0], "attendance_date": employee["load_date"]}])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(streamed_facts(inbox.warehouse), "version_start") == [(day("1900-01-01"),), (day("2024-06-30"),)]
+
+
 def test_a_correction_moves_a_payment_and_can_leave_a_sum_unknown(spark, tmp_path):
     inbox, january = Inbox(spark, PAYROLL_TOTALS, tmp_path), day("2024-01-01")
     paid = {"payroll_id": "P1", "pay_date": january, "department": "Risk", "net_pay_usd": 5, "load_date": "2024-02-01"}
