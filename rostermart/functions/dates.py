@@ -77,6 +77,11 @@ def month_ends(first_month: date, months: int) -> list[date]:
     return [last_day_of(date(number // 12, number % 12 + 1, 1)) for number in range(first, first + months)]
 
 
+def month_ends_of_years(first_year: int, last_year: int) -> list[date]:
+    """The last days of all months of these years."""
+    return month_ends(date(first_year, 1, 1), 12 * (last_year - first_year + 1))
+
+
 def month_keys(first_month: date, months: int) -> list[int]:
     """The yyyyMM keys of `months` consecutive months."""
     return [key_of_month(end) for end in month_ends(first_month, months)]

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rostermart.functions.arithmetic import ratio
+from rostermart.operators.skew import stored_if_large
 
 
 def group_total(rows: DataFrame, value: str, within: Sequence[str] = ()) -> Column:
@@ -99,7 +100,7 @@ def preceding(
 
 def cumulative_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """For each distinct `value` of a group, the `rows_below` it, `rows_up_to` it and `rows_in_group`."""
-    counts = rows.groupBy(*by, value).agg(F.count("*").alias("equal"))
+    counts = stored_if_large(rows.dropna(subset=[*by, value]).groupBy(*by, value).agg(F.count("*").alias("equal")))
     sizes = counts.groupBy(*by).agg(F.sum("equal").alias("rows_in_group"))
     return (
         preceding(counts, by, value, "equal", "below")

@@ -29,6 +29,14 @@ def stored_if_large(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def spread_out(rows: DataFrame, key: str) -> DataFrame:
+    """Use all shuffle partitions for rows that are about to be multiplied.
+
+    Adaptive execution sizes tasks by the rows that enter them, and would give these too few.
+    """
+    return rows.repartition(_shuffle_partitions(rows), key)
+
+
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     """The values whose `value_rows` are at least `min_share` of the `total_rows`.
 
@@ -52,10 +60,14 @@ def salt_hot_keys(
     hot_hashes = [row.key_hash for row in frequent_values(probe, "key_hash", HOT_SHARE).collect()]
     if not hot_hashes:
         return rows, table, keys
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _shuffle_partitions(rows)
     is_hot = key_hash.isin(hot_hashes)
     # Salting by input partition also separates identical rows. Unlike a random salt it doesn't
     # depend on row order, so a task that is run again sends every row to the same place.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return rows.withColumn(SALT, salt), table.withColumn(SALT, F.explode(copies)), [*keys, SALT]
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

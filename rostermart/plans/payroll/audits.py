@@ -1,18 +1,17 @@
 """Payments that deserve a second look. Each payment counts once, after its corrections."""
 
-from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostermart.functions.arithmetic import ratio, relative_change
-from rostermart.functions.dates import date_array, in_calendar, in_years, month_ends, month_start
+from rostermart.functions.dates import date_array, in_calendar, in_years, month_ends_of_years, month_start
 from rostermart.functions.records import gross_pay
 from rostermart.operators.distribution import exact_quantiles
-from rostermart.operators.joins import lookup
+from rostermart.operators.joins import lookup, stacked
 from rostermart.operators.latest import current_employees, current_payments, first_rows
-from rostermart.operators.skew import stored_if_large
+from rostermart.operators.skew import spread_out, stored_if_large
 from rostermart.schemas import MONEY_TOTAL
 from rostermart.settings import REPORT_YEAR
 from rostermart.sources.extracts import Extracts
@@ -22,32 +21,44 @@ from rostermart.sources.scratch import materialize
 def payroll_roster_exceptions(
     spark: SparkSession, data_dir: str, first_year: int = REPORT_YEAR - 1, last_year: int = REPORT_YEAR
 ) -> DataFrame:
-    """Find the months in which someone was paid but not employed, or employed but not paid."""
+    """Find the months in which someone was paid but not employed, or employed but not paid.
+
+    Payments and each employee's standing meet in one aggregate by employee and month, not in a join.
+    """
     extracts = Extracts(spark, data_dir)
-    paid = (
+    payments = (
         current_payments(extracts.payroll)
         .where(F.col("employee_id").isNotNull() & in_years("pay_date", first_year, last_year))
-        .groupBy("employee_id", F.last_day("pay_date").alias("month_end"))
-        .agg(F.expr("struct(count(*) AS payments, sum(net_pay_usd) AS net_pay) AS paid"))
-        # One entry per month of the period, so the roster is joined before it is spread over them.
-        .groupBy("employee_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month_end", "paid"))).alias("paid_in"))
+        .selectExpr("employee_id", "trunc(pay_date, 'month') AS month_start", "net_pay_usd")
+    )
+    standings = (
+        spread_out(current_employees(extracts.employees), "employee_id")
+        .withColumn("month_end", F.explode(date_array(month_ends_of_years(first_year, last_year))))
+        .withColumn("month_start", month_start("month_end"))
+        .selectExpr(
+            "employee_id",
+            "month_start",
+            "true AS is_known",
+            "hire_date > month_end AS is_not_yet_hired",
+            "termination_date < month_start AS has_left",
+            "hire_date <= month_start AND coalesce(termination_date > month_end, true) AS is_there_all_month",
+        )
     )
     finding = """
-        CASE WHEN paid IS NOT NULL THEN
-                 CASE WHEN load_date IS NULL THEN 'unknown_employee'
-                      WHEN hire_date > month_end THEN 'paid_before_hire'
-                      WHEN termination_date < month_start THEN 'paid_after_exit' END
-             WHEN hire_date <= month_start AND coalesce(termination_date > month_end, true)
-                 THEN 'employed_unpaid'
+        CASE WHEN payment_count = 0 THEN if(is_there_all_month, 'employed_unpaid', NULL)
+             WHEN is_known IS NULL THEN 'unknown_employee'
+             WHEN is_not_yet_hired THEN 'paid_before_hire'
+             WHEN has_left THEN 'paid_after_exit'
         END AS finding"""
-    months = month_ends(date(first_year, 1, 1), 12 * (last_year - first_year + 1))
     return (
-        paid.join(current_employees(extracts.employees), "employee_id", "full")
-        .withColumn("month_end", F.explode(date_array(months)))
-        .withColumns({"month_start": month_start("month_end"), "paid": F.try_element_at("paid_in", "month_end")})
-        .withColumn("payment_count", F.coalesce("paid.payments", F.lit(0)))
-        .selectExpr("employee_id", "month_start", finding, "payment_count", "paid.net_pay")
+        stacked([payments, standings])
+        .groupBy("employee_id", "month_start")
+        .agg(
+            F.expr("count_if(is_known IS NULL) AS payment_count"),
+            F.expr("sum(net_pay_usd) AS net_pay"),
+            *(F.expr(f"bool_or({flag}) AS {flag}") for flag in standings.columns[2:]),
+        )
+        .selectExpr("employee_id", "month_start", finding, "payment_count", "net_pay")
         .where("finding IS NOT NULL")
     )
 

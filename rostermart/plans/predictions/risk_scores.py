@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostermart.functions.arithmetic import ratio
-from rostermart.functions.dates import date_array, in_years, month_ends
+from rostermart.functions.dates import date_array, in_years, month_ends_of_years
 from rostermart.functions.people import employed_on, valid_risk_score
 from rostermart.functions.records import ABSENT, gross_pay, has_code
 from rostermart.operators.joins import lookup
@@ -27,7 +27,7 @@ def attrition_risk_profile(spark: SparkSession, data_dir: str, year: int = REPOR
     return (
         current_employees(Extracts(spark, data_dir).employees)
         .withColumnRenamed("base_salary_usd", "base_salary")
-        .withColumn("month_end", F.explode(date_array(month_ends(date(year, 1, 1), 12))))
+        .withColumn("month_end", F.explode(date_array(month_ends_of_years(year, year))))
         .groupBy(*profile)
         .agg(
             F.avg(F.when(has_snapshot, F.datediff(day, "hire_date"))).alias("avg_tenure_days"),

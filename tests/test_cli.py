@@ -1,7 +1,10 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from rostermart.cli import main
+from rostermart.measures.catalog import MEASURES
 from rostermart.plans.catalog import find_jobs, options_of, parse_options
 from rostermart.streaming.payroll_totals import payroll_totals
 from rostermart.warehouse.store import Warehouse
@@ -81,3 +84,10 @@ def test_everything_listed_says_what_it_does(capsys):
     entries = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" ")]
     assert {"build_warehouse", "active_headcount", "yoy_change"} <= {name for name, _ in entries}
     assert all(purpose.endswith(".") for _, purpose in entries)
+
+
+def test_every_job_and_measure_is_documented():
+    docs = Path(__file__).parents[1] / "docs"
+    for page, names in {"jobs.md": find_jobs(), "data_model.md": MEASURES}.items():
+        text = (docs / page).read_text(encoding="utf-8")
+        assert [name for name in names if f"| `{name}` |" not in text] == []
