@@ -105,30 +105,39 @@ csv_layouts(feed, kinds) AS (VALUES
                  '50', 'date']),
     ('attendance', ['30', '20', 'date', '20', '20', '10', '50', '5,2', '50', '50', '50', 'date'])
 ),
-csv_lines AS (
+csv_split AS (
     SELECT *, [nullif(rtrim(if(raw LIKE '"%', replace(rtrim(raw, ' ')[2:-2], '""', '"'), raw), ' '), '')
-               FOR raw IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*" *|[^",]*),', 1)] AS f,
-           CASE WHEN line_no = 1 OR trim(line_text, ' ') = '' THEN 'skipped'
-                WHEN NOT regexp_full_match(line_text || ',', '(("([^"]|"")*" *|[^",]*),)+')
-                     OR len(f) != len(kinds) THEN 'bad_shape'
-                WHEN list_bool_or([f[i] IS NOT NULL AND CASE
-                    WHEN kinds[i] = 'date' THEN NOT regexp_full_match(f[i], '\d{4}-\d\d-\d\d') OR f[i] LIKE '0000%'
-                                                OR try_cast(f[i] AS DATE) IS NULL
-                    WHEN kinds[i] = 'int' THEN NOT regexp_full_match(f[i], '-?\d+') OR try_cast(f[i] AS INT) IS NULL
-                    WHEN kinds[i] LIKE '%,%' THEN NOT regexp_full_match(f[i], '-?\d+(\.\d+)?') OR CASE kinds[i]
-                        WHEN '12,2' THEN try_cast(f[i] AS DECIMAL(12, 2))
-                        WHEN '6,4' THEN try_cast(f[i] AS DECIMAL(6, 4))
-                        WHEN '6,2' THEN try_cast(f[i] AS DECIMAL(6, 2))
-                        WHEN '5,2' THEN try_cast(f[i] AS DECIMAL(5, 2))
-                        WHEN '5,1' THEN try_cast(f[i] AS DECIMAL(5, 1)) END IS NULL
-                    END FOR i IN range(1, len(kinds) + 1)]) THEN 'bad_value'
-                WHEN list_bool_or([length(f[i]) > try_cast(kinds[i] AS INT) FOR i IN range(1, len(kinds) + 1)])
-                     THEN 'too_long'
-                ELSE 'accepted'
-           END AS outcome
+               FOR raw IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*" *|[^",]*),', 1)] AS f
     FROM (
         SELECT 'employee' AS feed, * FROM csv_employee_lines
         UNION ALL SELECT 'payroll', * FROM csv_payroll_lines
         UNION ALL SELECT 'attendance', * FROM csv_attendance_lines
     ) JOIN csv_layouts USING (feed)
+),
+csv_faults AS (
+    SELECT feed, line_id,
+           bool_or(field IS NOT NULL AND CASE
+               WHEN kind = 'date' THEN NOT regexp_full_match(field, '\d{4}-\d\d-\d\d') OR field LIKE '0000%'
+                                       OR try_cast(field AS DATE) IS NULL
+               WHEN kind = 'int' THEN NOT regexp_full_match(field, '-?\d+') OR try_cast(field AS INT) IS NULL
+               WHEN kind LIKE '%,%' THEN NOT regexp_full_match(field, '-?\d+(\.\d+)?') OR CASE kind
+                   WHEN '12,2' THEN try_cast(field AS DECIMAL(12, 2))
+                   WHEN '6,4' THEN try_cast(field AS DECIMAL(6, 4))
+                   WHEN '6,2' THEN try_cast(field AS DECIMAL(6, 2))
+                   WHEN '5,2' THEN try_cast(field AS DECIMAL(5, 2))
+                   WHEN '5,1' THEN try_cast(field AS DECIMAL(5, 1)) END IS NULL
+           END) AS has_bad_value,
+           bool_or(length(field) > try_cast(kind AS INT)) AS is_too_long
+    FROM (SELECT feed, line_id, unnest(f) AS field, unnest(kinds) AS kind FROM csv_split)
+    GROUP BY feed, line_id
+),
+csv_lines AS (
+    SELECT *, CASE WHEN line_no = 1 OR trim(line_text, ' ') = '' THEN 'skipped'
+                   WHEN NOT regexp_full_match(line_text || ',', '(("([^"]|"")*" *|[^",]*),)+')
+                        OR len(f) != len(kinds) THEN 'bad_shape'
+                   WHEN has_bad_value THEN 'bad_value'
+                   WHEN is_too_long THEN 'too_long'
+                   ELSE 'accepted'
+              END AS outcome
+    FROM csv_split JOIN csv_faults USING (feed, line_id)
 )

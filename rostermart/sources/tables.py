@@ -64,9 +64,7 @@ class Table:
     they came from. They are what makes a load safe to repeat.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
         self.spark = spark
         self.partition_by = partition_by
         self.root = Folder(spark, path)
@@ -137,11 +135,7 @@ class Table:
 
     def draft_of(self, load: OwnFolder) -> Draft:
         """The draft made of whatever files lie in a reserved load folder."""
-        if self.partition_by is None:
-            folders = [load.name] if load.exists() else []
-        else:
-            prefix = f"{self.partition_by}="
-            folders = [f"{load.name}/{name}" for name in load.names() if name.startswith(prefix)]
+        folders = self._folders_in(load.name)
         return Draft(folders, self.read_folders(folders))
 
     def append(
@@ -193,9 +187,19 @@ class Table:
         self._own_folders = [load for load in self._own_folders if load.name in used]
 
     def unused_loads(self) -> list[str]:
-        """Paths of superseded and abandoned loads, for a retention job to dispose of."""
-        loads = {name for name in self.root.names() if name.startswith(f"{LOAD_ID}=")}
-        return [f"{self.root.path}/{name}" for name in sorted(loads - self._used_loads())]
+        """Paths of superseded and abandoned loads and of replaced partitions, for a retention job."""
+        used_loads, used_folders, unused = self._used_loads(), set(self.folders), []
+        for load in self.root.names():
+            if load in used_loads:
+                unused += [folder for folder in self._folders_in(load) if folder not in used_folders]
+            elif load.startswith(f"{LOAD_ID}="):
+                unused.append(load)
+        return [f"{self.root.path}/{folder}" for folder in unused]
+
+    def _folders_in(self, load: str) -> list[str]:
+        if self.partition_by is None:
+            return [load] if (self.root / load).exists() else []
+        return [f"{load}/{name}" for name in (self.root / load).names() if name.startswith(f"{self.partition_by}=")]
 
     def _used_loads(self) -> set[str]:
         return {folder.partition("/")[0] for folder in self.folders}
@@ -210,9 +214,7 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.root.path)
         return reader.parquet(*(f"{self.root.path}/{folder}" for folder in folders))
 
-    def _commit(
-        self, folders: list[str], notes: Mapping | None = None, schema: StructType | None = None
-    ) -> None:
+    def _commit(self, folders: list[str], notes: Mapping | None = None, schema: StructType | None = None) -> None:
         schema, notes = schema or self.schema, {**self.notes, **(notes or {})}
         self._commits.add({"schema": schema.jsonValue(), "folders": folders, "notes": notes})
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rostermart.operators.holidays import holiday_table
 from rostermart.schemas import DIM_DATE
@@ -24,7 +24,7 @@ def build(
     """Bring a warehouse up to date with a folder of extracts, creating it if need be.
 
     Only deliveries that the warehouse doesn't hold are loaded. So the same call makes the first
-    build, resumes one that was stopped at any point, and adds newly arrived deliveries.
+    build, resumes one that was stopped at any point, adds new deliveries and applies new settings.
     """
     extracts, warehouse = Extracts(spark, extracts_dir), Warehouse(spark, warehouse_dir, settings)
     warehouse.save_settings()
@@ -52,9 +52,8 @@ def deliver(
     warehouse = Warehouse(spark, warehouse_dir, settings)
     warehouse.save_settings()
     create_star_schema(warehouse)
-    if not warehouse.table(DIM_DATE).folders:
-        years = (warehouse.settings.calendar_start.year, warehouse.settings.calendar_end.year)
-        load_calendar(warehouse, holiday_table(spark, *years))
+    if not warehouse.follows_settings(DIM_DATE):
+        load_calendar(warehouse, _known_holidays(warehouse))
     load_delivery(warehouse, delivery_dir, as_of)
     _publish(warehouse)
     return warehouse
@@ -79,6 +78,14 @@ def attach(spark: SparkSession, warehouse_dir: str) -> Warehouse:
     return warehouse
 
 
+def _known_holidays(warehouse: Warehouse) -> DataFrame:
+    """The holidays on the stored calendar, or without one those that follow from the rules."""
+    calendar, settings = warehouse.table(DIM_DATE), warehouse.settings
+    if calendar.folders:
+        return calendar.read().where("is_holiday").withColumnRenamed("full_date", "holiday_date")
+    return holiday_table(warehouse.spark, settings.calendar_start.year, settings.calendar_end.year)
+
+
 def _publish(warehouse: Warehouse) -> None:
     publish_tables(warehouse)
     publish_views(warehouse)

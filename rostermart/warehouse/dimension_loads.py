@@ -18,16 +18,8 @@ from rostermart.operators.dimensions import (
     with_bands_of,
 )
 from rostermart.operators.history import scd2_merge
-from rostermart.operators.joins import new_members
 from rostermart.operators.latest import current_employees, load_dates
-from rostermart.schemas import (
-    DIM_DATE,
-    DIM_DEPARTMENT,
-    DIM_EMPLOYEE,
-    DIM_JOB_GRADE,
-    EMPLOYEE_FEED,
-    Dimension,
-)
+from rostermart.schemas import DIM_DATE, DIM_DEPARTMENT, DIM_EMPLOYEE, DIM_JOB_GRADE, EMPLOYEE_FEED, Dimension
 from rostermart.session import run_together
 from rostermart.sources.tables import Table, conform
 from rostermart.warehouse.store import Warehouse
@@ -50,13 +42,13 @@ ROSTER_COLUMNS = (
 
 
 def load_calendar(warehouse: Warehouse, holidays: DataFrame) -> None:
-    """Add the days that the stored calendar lacks, then mark the listed holidays on it."""
+    """Write the calendar if it is missing or the settings have changed, and mark the holidays on it."""
     settings, table = warehouse.settings, warehouse.table(DIM_DATE)
-    days = build_calendar(
-        warehouse.spark, settings.calendar_start, settings.calendar_end, settings.fiscal_start_month
-    )
-    table.append(new_members(days, table.read(), DIM_DATE.key))
-    table.overwrite(apply_holidays(table.read(), holidays))
+    stored = table.read()
+    if not warehouse.follows_settings(DIM_DATE):
+        span = (settings.calendar_start, settings.calendar_end)
+        stored = table.draft(build_calendar(warehouse.spark, *span, settings.fiscal_start_month)).rows
+    table.overwrite(apply_holidays(stored, holidays), warehouse.settings_note)
 
 
 def insert_departments(warehouse: Warehouse, extracts: DataFrame) -> None:
@@ -133,7 +125,8 @@ def extend_employees(warehouse: Warehouse, roster: DataFrame) -> None:
     """Add the profile columns where missing, and overwrite them on every version from `roster`."""
     table = warehouse.table(DIM_EMPLOYEE)
     table.add_columns(DIM_EMPLOYEE.schema)
-    table.overwrite(backfill_employee_attributes(table.read(), roster, warehouse.settings.ages_on))
+    extended = backfill_employee_attributes(table.read(), roster, warehouse.settings.ages_on)
+    table.overwrite(extended, warehouse.settings_note)
 
 
 def _insert_unseen(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> None:

@@ -150,7 +150,7 @@ def load_snapshots(warehouse: Warehouse, roster: DataFrame) -> None:
         lambda: eligible.agg(F.sum("events")).first()[0] or 0,
     )
     _require_rows(FACT_HEADCOUNT, draft.rows.count(), expected)
-    table.overwrite(draft)
+    table.overwrite(draft, warehouse.settings_note)
 
 
 def _audited_draft(

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermart.schemas import DELIVERY, EMPLOYEE_FEED, Fact, Feed
+from rostermart.schemas import DELIVERY, DIM_EMPLOYEE, EMPLOYEE_FEED, FACT_HEADCOUNT, Fact, Feed
 from rostermart.session import run_together
 from rostermart.warehouse.dimension_loads import extend_employees, load_roster_and_dimensions, roster_table
 from rostermart.warehouse.fact_loads import (
@@ -70,10 +70,10 @@ def load_feeds(warehouse: Warehouse, stage: Callable[[Feed], None], snapshots: b
 
     extracts, *_ = run_together(warehouse.spark, load_employees, *(partial(stage, feed) for feed in FEED_OF.values()))
     loads = [partial(load_fact, fact) for fact in FEED_OF]
-    if extracts:
-        roster = roster_table(warehouse).read()
+    roster = roster_table(warehouse).read()
+    if extracts or not warehouse.follows_settings(DIM_EMPLOYEE):
         loads.append(partial(extend_employees, warehouse, roster))
-        if snapshots:
-            loads.append(partial(load_snapshots, warehouse, roster))
+    if snapshots and (extracts or not warehouse.follows_settings(FACT_HEADCOUNT)):
+        loads.append(partial(load_snapshots, warehouse, roster))
     run_together(warehouse.spark, *loads)
     reset_staging(warehouse, EMPLOYEE_FEED, extracts)

@@ -55,6 +55,15 @@ class Warehouse:
         if self._saved_settings.latest != self.settings.as_record():
             self._saved_settings.add(self.settings.as_record())
 
+    @property
+    def settings_note(self) -> dict:
+        """What to commit with rows that depend on the settings."""
+        return {"settings": self.settings.as_record()}
+
+    def follows_settings(self, layout: Dimension | Fact) -> bool:
+        """Whether a table was last generated under the present settings."""
+        return self.table(layout).notes.get("settings") == self.settings.as_record()
+
     @property
     def namespace(self) -> str:
         """The SQL schema that the tables are published in: the folder's name."""

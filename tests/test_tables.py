@@ -59,6 +59,7 @@ def test_replacing_partitions_empties_some_and_leaves_other_files_alone(open_tab
     table.replace_partitions(ids((5, 2)), [2, 3])
     assert rows_of(table.read(), "id", "month") == [(1, 1), (5, 2)]
     assert untouched and untouched < set(table.read().inputFiles())
+    assert sorted(Path(path).name.partition("=")[0] for path in table.unused_loads()) == ["load_id", "month"]
     with pytest.raises(LoadError, match="outside"):
         table.replace_partitions(ids((6, 1)), [2])
 

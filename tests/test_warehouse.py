@@ -1,5 +1,7 @@
 """Whole loads: repeating, stopping and resuming them, and checking what they stored."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +137,13 @@ def test_a_later_build_adds_only_new_deliveries_and_keeps_its_settings(spark, tm
     ]
 
 
+def test_new_settings_apply_without_a_new_extract(spark, extracts_dir):
+    path = build(spark, extracts_dir, None).root.path
+    warehouse = build(spark, extracts_dir, path, Settings(snapshot_months=13, fiscal_start_month=4))
+    assert warehouse.table(FACT_HEADCOUNT).read().where("date_sk = 20250131").count() == 5
+    assert rows_of(warehouse.table(DIM_DATE).read().where("date_sk = 20250131"), "fiscal_year") == [(2024,)]
+
+
 def test_payments_that_come_before_their_employee_load_with_the_next_extract(spark, tmp_path):
     path = build(spark, write_extracts(tmp_path / "first", EMPLOYEES, PAYROLL), None).root.path
     payroll = Warehouse(spark, path).table(FACT_PAYROLL)
@@ -265,6 +274,14 @@ def test_an_upsert_rewrites_only_the_months_of_corrected_records(spark):
     assert table.folders_of([202401]) == january
 
 
+def test_an_upsert_tells_hundreds_of_deliveries_apart(spark):
+    days = [day("2024-01-01") + timedelta(days=number) for number in range(200)]
+    records = [{"attendance_id": f"every {step}", "load_date": on} for step in (1, 64, 199) for on in days[::step] * 2]
+    warehouse = Warehouse(spark)
+    upsert_attendance(warehouse, feed_frame(spark, ATTENDANCE_FEED, records))
+    assert rows_of(current_attendance_table(warehouse).read(), "corrections") == [(1,), (3,), (199,)]
+
+
 def test_upserts_do_not_depend_on_order_or_repetition(spark, messy_dir):
     attendance, at_once, piecemeal = Extracts(spark, messy_dir).attendance, Warehouse(spark), Warehouse(spark)
     upsert_attendance(at_once, attendance)
