@@ -20,7 +20,7 @@ from rostermart.streaming.payroll_totals import PAYROLL_TOTALS
 from rostermart.streaming.star_loads import ATTENDANCE_FACTS, EMPLOYEE_HISTORY
 from rostermart.warehouse.build import attach, build, deliver, maintain
 from rostermart.warehouse.checks import table_sizes
-from rostermart.warehouse.store import Warehouse, open_star
+from rostermart.warehouse.store import Warehouse, existing_warehouse, open_star
 
 STREAMS = {
     load.name: load for load in (ATTENDANCE_FACTS, EMPLOYEE_HISTORY, PAYROLL_TOTALS, DAILY_ABSENCE, ABSENCE_ALERTS)
@@ -72,7 +72,8 @@ def _measure(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    spark.catalog.setCurrentDatabase(attach(spark, args.warehouse).namespace)
+    warehouse = attach(spark, existing_warehouse(spark, args.warehouse).root.path)
+    spark.catalog.setCurrentDatabase(warehouse.namespace)
     return spark.sql(args.query)
 
 

@@ -14,7 +14,7 @@ from rostermart.warehouse.checks import table_sizes
 from rostermart.warehouse.dimension_loads import extend_employees, load_calendar, load_roster_and_dimensions
 from rostermart.warehouse.fact_loads import FEED_OF, append_deliveries, as_deliveries, load_snapshots
 from rostermart.warehouse.statistics import column_statistics, update_statistics
-from rostermart.warehouse.store import Warehouse
+from rostermart.warehouse.store import Warehouse, existing_warehouse
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -39,9 +39,9 @@ def warehouse_to_inspect(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, profiles: bool = False
 ) -> Warehouse:
     """The given warehouse as it is, or else a trial one loaded straight from the extracts."""
-    warehouse, extracts = Warehouse(spark, warehouse_dir), Extracts(spark, data_dir)
     if warehouse_dir:
-        return warehouse
+        return existing_warehouse(spark, warehouse_dir)
+    warehouse, extracts = Warehouse(spark), Extracts(spark, data_dir)
     roster, _ = run_together(
         spark,
         partial(load_roster_and_dimensions, warehouse, extracts.employees),

@@ -11,7 +11,7 @@ from rostermart.schemas import DIM_EMPLOYEE, FACT_HEADCOUNT
 from rostermart.sources.extracts import Extracts
 from rostermart.warehouse.checks import key_violations, orphan_counts, reconcile
 from rostermart.warehouse.dimension_loads import merge_employee_history
-from rostermart.warehouse.store import Warehouse, open_star
+from rostermart.warehouse.store import Warehouse, existing_warehouse, open_star
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -37,8 +37,10 @@ def check_foreign_keys(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def check_employee_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the employee versions that leave a gap, overlap, change nothing or are wrongly current."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse_dir:
+    if warehouse_dir:
+        warehouse = existing_warehouse(spark, warehouse_dir)
+    else:
+        warehouse = Warehouse(spark)
         merge_employee_history(warehouse, Extracts(spark, data_dir).employees)
     return history_faults(warehouse.table(DIM_EMPLOYEE).read(), EMPLOYEE_TRACKING)
 

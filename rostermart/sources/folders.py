@@ -22,6 +22,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def absolute(self) -> Folder:
+        """The same folder under its full address, which means the same to Spark's catalog."""
+        return Folder(self.spark, self._files.makeQualified(self._location).toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 

@@ -15,7 +15,7 @@ from rostermart.warehouse.dimension_loads import load_calendar
 from rostermart.warehouse.fact_loads import FEED_OF, retry_held_rows
 from rostermart.warehouse.staging import load_feeds, stage_extracts
 from rostermart.warehouse.statistics import update_statistics
-from rostermart.warehouse.store import Warehouse
+from rostermart.warehouse.store import Warehouse, existing_warehouse
 
 
 def build(
@@ -61,7 +61,8 @@ def deliver(
 
 def maintain(spark: SparkSession, warehouse_dir: str) -> Warehouse:
     """Retry the held rows, and merge the many small files that frequent loads leave in a month."""
-    warehouse = attach(spark, warehouse_dir)
+    warehouse = existing_warehouse(spark, warehouse_dir)
+    create_star_schema(warehouse)
     for fact in FEED_OF:
         retry_held_rows(warehouse, fact)
         warehouse.table(fact).compact()

@@ -44,7 +44,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str | None = None, settings: Settings | None = None):
         self.spark = spark
-        self.root = Folder(spark, path or scratch_folder(spark, "warehouse").path)
+        self.root = Folder(spark, path or scratch_folder(spark, "warehouse").path).absolute()
         self._tables: dict[str, Table] = {}
         self._opening = Lock()
         self._saved_settings = Records(self.root / "_settings")
@@ -111,8 +111,20 @@ class Warehouse:
             return self._tables[name]
 
 
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    """Whether a star has been created in the folder."""
+    return (Folder(spark, folder) / DIM_EMPLOYEE.name).exists()
+
+
+def existing_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse that must be there, since a mistyped path would pass for an empty, faultless one."""
+    if not is_warehouse(spark, folder):
+        raise FileNotFoundError(f"There is no warehouse in {folder}")
+    return Warehouse(spark, folder)
+
+
 def open_star(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> Star:
     """The star in a warehouse folder, or the one that a folder of extracts would load."""
-    if (Folder(spark, folder) / DIM_EMPLOYEE.name).exists():
+    if is_warehouse(spark, folder):
         return Warehouse(spark, folder).star()
     return ExtractStar(Extracts(spark, folder), settings)

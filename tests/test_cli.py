@@ -1,3 +1,4 @@
+from os.path import abspath, relpath
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -30,8 +31,9 @@ def extracts(tmp_path):
     return write_extracts(tmp_path / "extracts", EMPLOYEES, PAYROLL, ATTENDANCE)
 
 
-def test_a_warehouse_can_be_built_queried_and_checked(run, extracts, tmp_path):
-    warehouse = tmp_path / "hr-mart"
+@pytest.mark.parametrize("written_as", [abspath, relpath])
+def test_a_warehouse_can_be_built_queried_and_checked(run, extracts, tmp_path, written_as):
+    warehouse = written_as(tmp_path / f"hr-mart {written_as.__name__}")
     assert ("fact_headcount_snapshot", 7) in run("build", extracts, warehouse, "--snapshot-months", 2)
     assert run("sql", warehouse, "SELECT sum(terminations) FROM vw_attrition_summary") == [(1,)]
     measured = run(
@@ -55,6 +57,15 @@ def test_a_report_takes_no_warehouse(run, extracts, tmp_path):
         run("run", "absence_spells", extracts, "--warehouse", tmp_path)
 
 
+def test_a_mistyped_warehouse_raises_instead_of_looking_empty(run, extracts, tmp_path):
+    typo = tmp_path / "nowhere"
+    check = ["run", "check_primary_keys", extracts, "--warehouse", typo]
+    for words in (["sql", typo, "SELECT 1"], ["maintain", typo], check):
+        with pytest.raises(FileNotFoundError, match="no warehouse"):
+            run(*words)
+    assert not typo.exists()
+
+
 def test_a_job_takes_options(run, extracts):
     assert run("run", "salary_histogram", extracts, "--set", "as_of=2024-02-10", "bins=1", "bin_width=70000") == [
         (0, None, 0, 0),
