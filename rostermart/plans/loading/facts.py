@@ -91,18 +91,18 @@ def reload_payroll_periods(
 ) -> DataFrame:
     """Restate some months of the payroll fact from corrected rows; compare before and after."""
     warehouse, extracts = Warehouse(spark, warehouse_dir), Extracts(spark, data_dir)
-    table = warehouse.table(FACT_PAYROLL)
+    table, first_day = warehouse.table(FACT_PAYROLL), date_of_key(F.col(MONTH_KEY) * 100 + 1)
 
     def monthly(moment: str) -> DataFrame:
-        by_month = table.read().groupBy(MONTH_KEY)
+        by_month = table.read().where(in_calendar(first_day)).groupBy(MONTH_KEY)
         return by_month.agg(F.count("*").alias(f"rows_{moment}"), F.sum("gross_pay").alias(f"gross_{moment}"))
 
     load_dimensions(warehouse, extracts.employees)
-    append_deliveries(warehouse, FACT_PAYROLL, as_deliveries(extracts.payroll.where(in_calendar("pay_date"))))
+    append_deliveries(warehouse, FACT_PAYROLL, as_deliveries(extracts.payroll))
     before = monthly("before")
     restate_payroll(warehouse, extracts.payroll, first_month, months)
     return before.join(monthly("after"), MONTH_KEY, "left").select(
-        date_of_key(F.col(MONTH_KEY) * 100 + 1).alias("month_start"),
+        first_day.alias("month_start"),
         "rows_before",
         "gross_before",
         F.coalesce("rows_after", F.lit(0)).alias("rows_after"),

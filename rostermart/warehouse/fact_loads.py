@@ -33,6 +33,7 @@ from rostermart.schemas import (
     FACT_HEADCOUNT,
     FACT_PAYROLL,
     FIRST_FINGERPRINT,
+    MONTH_KEY,
     PAYROLL_FEED,
     Fact,
     Field,
@@ -129,14 +130,19 @@ def restate_payroll(warehouse: Warehouse, payroll: DataFrame, first_month: date,
 
     Corrections are applied before the months are selected, since one can move a payment's date.
     The months' held rows are replaced too, or a retry would bring superseded payments back.
+    Months with payments that came as CSV files are refused, since `payroll` doesn't have those.
     """
-    table = warehouse.table(FACT_PAYROLL)
+    table, keys = warehouse.table(FACT_PAYROLL), month_keys(first_month, months)
+    if max(consumed_deliveries(warehouse, FACT_PAYROLL), default=0) >= FIRST_FINGERPRINT:
+        replaced = stacked([table.read(), table.held()]).where(F.col(MONTH_KEY).isin(keys))
+        if not replaced.where(F.col(DELIVERY) >= FIRST_FINGERPRINT).isEmpty():
+            raise LoadError(f"The months {keys} hold payments from CSV files, which a restatement would lose")
     period = (first_month.replace(day=1), month_ends(first_month, months)[-1])
     payments = current_payments(payroll).where(F.col("pay_date").between(*period))
     still_held = table.held().where(~F.col("event_date").between(*period).eqNullSafe(True))
     with materialized(payments.select(*PAYROLL_FEED.loaded), "payments") as corrected:
         draft, _ = _audited_draft(warehouse, FACT_PAYROLL, payroll_events(as_deliveries(corrected)), still_held)
-    table.replace_partitions(draft, [HELD_MONTH, *month_keys(first_month, months)])
+    table.replace_partitions(draft, [HELD_MONTH, *keys])
 
 
 def load_snapshots(warehouse: Warehouse, roster: DataFrame) -> None:

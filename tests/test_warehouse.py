@@ -207,6 +207,16 @@ def test_a_csv_delivery_loads_once_however_often_it_is_tried(spark, with_dimensi
     assert len(list((tmp_path / "delivery").iterdir())) == 3
 
 
+def test_a_restatement_that_would_lose_csv_payments_is_refused(spark, with_dimensions, tmp_path):
+    write_csv(tmp_path / "payroll.csv", PAYROLL_FEED, PAYROLL[:1])
+    load_delivery(with_dimensions, str(tmp_path), snapshots=False)
+    february = feed_frame(spark, PAYROLL_FEED, PAYROLL[4:])
+    with pytest.raises(LoadError, match="CSV files"):
+        restate_payroll(with_dimensions, february, day("2024-01-01"), 2)
+    restate_payroll(with_dimensions, february, day("2024-02-01"), 1)
+    assert with_dimensions.table(FACT_PAYROLL).read().count() == 4
+
+
 def test_a_half_written_delivery_never_counts(spark, with_dimensions, monkeypatch):
     payroll = feed_frame(spark, PAYROLL_FEED, PAYROLL)
 
