@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermart.operators.joins import lookup
-from rostermart.sources.scratch import materialize
+from rostermart.sources.scratch import LoopState
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Each linked `node` with the least node of its `component`. That least node has no row."""
     pairs = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    pairs = _settled(pairs)
+    state = LoopState("edges")
+    pairs = state.advance(_simple(pairs))
     while not _is_all_stars(pairs):
-        pairs = _settled(_small_star(_settled(_large_star(pairs))))
+        pairs = state.advance(_simple(_small_star(pairs)))
+        pairs = state.advance(_simple(_large_star(pairs)))
     return pairs.selectExpr("high AS node", "low AS component")
 
 
@@ -36,8 +38,8 @@ def _least_neighbours(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("high").agg(F.min("low").alias("least"))
 
 
-def _settled(pairs: DataFrame) -> DataFrame:
-    return materialize(pairs.where("high != low").distinct(), "edges")
+def _simple(pairs: DataFrame) -> DataFrame:
+    return pairs.where("high != low").distinct()
 
 
 def _is_all_stars(pairs: DataFrame) -> bool:

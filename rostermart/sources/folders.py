@@ -43,12 +43,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = self / f".{name}.{uuid4().hex}"
         stream = self._files.create(draft._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)
@@ -88,7 +88,7 @@ class Records:
     def add(self, record: dict) -> None:
         """Publish the next record. It is refused if someone else has added one in the meantime."""
         try:
-            self._folder.publish_text(self._next_name, json.dumps(record))
+            self._folder.publish(self._next_name, json.dumps(record).encode())
         except FileExistsError as clash:
             raise LoadError(f"{self._folder.path} was changed by another writer") from clash
         self.number, self.latest = self.number + 1, record

@@ -15,7 +15,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rostermart-"))
     return context.getCheckpointDir()
@@ -41,6 +41,23 @@ def materialized(rows: DataFrame, purpose: str = "rows") -> Iterator[DataFrame]:
         folder.remove()
 
 
+class LoopState:
+    """The stored rows that a loop carries from step to step. Each copy is removed once its successor is written."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folder: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store `rows`, which may be computed from the current state, as the next one."""
+        folder = scratch_folder(rows.sparkSession, self._purpose)
+        stored = _written(rows, folder)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return stored
+
+
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
