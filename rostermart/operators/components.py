@@ -11,10 +11,13 @@ from rostermart.operators.joins import lookup
 from rostermart.sources.scratch import LoopState
 
 
-def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """Each linked `node` with the least node of its `component`. That least node has no row."""
+def connected_components(edges: DataFrame, left: str, right: str, state: LoopState | None = None) -> DataFrame:
+    """Each linked `node` with the least node of its `component`. That least node has no row.
+
+    The result is read from the loop's last `state`. Pass one in to be able to close it afterwards.
+    """
     pairs = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    state = LoopState("edges")
+    state = state or LoopState("edges")
     pairs = state.advance(_simple(pairs))
     while not _is_all_stars(pairs):
         pairs = state.advance(_simple(_small_star(pairs)))

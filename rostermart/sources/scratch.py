@@ -52,11 +52,15 @@ class LoopState:
         """Store `rows`, which may be computed from the current state, as the next one."""
         folder = scratch_folder(rows.sparkSession, self._purpose)
         stored = _written(rows, folder)
-        if self._folder:
-            self._folder.remove()
+        self.close()
         self._folder = folder
         return stored
 
+    def close(self) -> None:
+        """Remove the current state, which must no longer be read."""
+        if self._folder:
+            self._folder.remove()
+
 
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.parquet(folder.path)
