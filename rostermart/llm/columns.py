@@ -60,6 +60,7 @@ def keeping_other_columns(rows: DataFrame, used: list[str], step: Callable[[Data
 
     The others travel along in a struct, where no result column of the step can replace them.
     """
-    whole = unused_name(rows, "row")
-    result = step(rows.select(*used, F.struct("*").alias(whole)))
-    return result.select(*(name if name in used else F.col(whole)[name].alias(name) for name in rows.columns))
+    packed = unused_name(rows, "others")
+    others = (F.col(f"`{name.replace('`', '``')}`") for name in rows.columns if name not in used)
+    result = step(rows.select(*used, F.struct(*others).alias(packed)))
+    return result.select(*(name if name in used else F.col(packed)[name].alias(name) for name in rows.columns))

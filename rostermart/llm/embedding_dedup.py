@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rostermart.llm import binary_codes
 from rostermart.llm.arrays import pack, sizes_of, unpack
 from rostermart.llm.links import INNER, fold_copies, link_groups, name_classes
-from rostermart.llm.runtime import prepare_workers, stored
+from rostermart.llm.runtime import keeping_only_the_result, prepare_workers, stored
 
 MIN_BAND_BITS = 4
 
@@ -71,6 +71,7 @@ class Search:
         return links
 
 
+@keeping_only_the_result
 def embedding_classes(
     embeddings: DataFrame, search: Search = Search(), vec_id: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:

@@ -23,14 +23,16 @@ from rostermart.llm.columns import unused_name
 from rostermart.llm.links import CORE, INNER, fold_copies, link_groups, name_classes
 from rostermart.llm.neighbourhoods import isolated_documents, neighbourhoods
 from rostermart.llm.overlaps import intersection_sizes
-from rostermart.llm.runtime import prepare_workers, stored
+from rostermart.llm.runtime import keeping_only_the_result, prepare_workers, stored
 from rostermart.llm.shingles import shingle_sets
 from rostermart.llm.voronoi import ROUNDING, voronoi_regions
+from rostermart.operators.latest import first_rows
 
 # A set's load is its number of shingles, but at least this, which bounds the sets in a tile as well.
 MIN_LOAD = 512
 
 
+@keeping_only_the_result
 def jaccard_classes(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -81,12 +83,10 @@ def drop_near_duplicates(
     Of rows that share an id, one with the greatest text stays. Rows without an id aren't compared and all stay.
     """
     classes = jaccard_classes(docs, shingle_words, threshold, count_links=False, doc_id=doc_id, text=text)
-    key, row = unused_name(docs, "key"), unused_name(docs, "row")
-    firsts = classes.where("doc_id = component_id").select(F.col("doc_id").alias(key))
-    greatest = F.max_by(F.struct("*"), F.struct(F.col(text).isNotNull(), F.col(text)))
-    named = docs.groupBy(F.col(doc_id).cast("long").alias(key)).agg(greatest.alias(row))
-    kept = named.join(firsts.hint("merge"), key, "left_semi").select(f"{row}.*")
-    return kept.union(docs.where(F.col(doc_id).isNull()))
+    firsts = classes.where("doc_id = component_id").select(F.col("doc_id").alias(doc_id))
+    rank, is_named = unused_name(docs, "rank"), F.col(doc_id).isNotNull()
+    named = first_rows(docs.where(is_named), [doc_id], [F.desc(text)], 1, rank).drop(rank)
+    return named.join(firsts.hint("merge"), named[doc_id] == firsts[doc_id], "left_semi").union(docs.where(~is_named))
 
 
 def _with_sets(texts: DataFrame, shingle_words: int) -> DataFrame:

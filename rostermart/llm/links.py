@@ -6,6 +6,7 @@ where every pair links.
 """
 
 from collections.abc import Callable
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from rostermart.llm.runtime import stored
 from rostermart.operators.components import connected_components
-from rostermart.operators.joins import lookup
+from rostermart.operators.joins import lookup, stacked
+from rostermart.sources.scratch import LoopState
 
 # A member's role in a group. Two outer members are compared elsewhere, and two core members are known to link.
 INNER, CORE, OUTER = ROLES = range(3)
@@ -74,14 +76,15 @@ def link_groups(members: DataFrame, compare: Comparison, capacity: int) -> DataF
 def name_classes(items: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFrame:
     """Give each item its `n_links` and the least id reachable from it as `component_id`. Copies link."""
     findings = stored(findings, "findings")
-    components = connected_components(findings, "node", "least")
-    facts = findings.select("node", "n_links").unionByName(components, allowMissingColumns=True)
     own = nodes.select("node", "fingerprint", (F.col("copies") - 1).alias("n_links"), F.col("node").alias("component"))
-    by_node = own.unionByName(facts, allowMissingColumns=True).groupBy("node")
-    totals = by_node.agg(
-        F.max("fingerprint").alias("fingerprint"), F.sum("n_links").alias("n_links"), F.min("component").alias("least")
-    )
-    linked = stored(totals.where("n_links > 0").drop("node"), "classes")
+    with closing(LoopState("edges")) as edges:
+        facts = stacked([own, findings.drop("least"), connected_components(findings, "node", "least", edges)])
+        totals = facts.groupBy("node").agg(
+            F.max("fingerprint").alias("fingerprint"),
+            F.sum("n_links").alias("n_links"),
+            F.min("component").alias("least"),
+        )
+        linked = stored(totals.where("n_links > 0").drop("node"), "classes")
     results = {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("least", "id")}
     return lookup(items, linked, "fingerprint", "left").withColumns(results).drop("fingerprint", "least")
 

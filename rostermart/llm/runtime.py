@@ -2,13 +2,17 @@
 
 import io
 import zipfile
+from collections.abc import Callable
+from contextlib import ExitStack
+from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 import rostermart
-from rostermart.sources.scratch import materialize, scratch_folder
+from rostermart.sources.scratch import materialize, materialized, scratch_folder
 
 # Python works on whole batches and needs some tens of bytes per character, so Spark's 64 MB are too many.
 BATCH_BYTES = "2m"
@@ -16,6 +20,7 @@ BATCH_BYTES = "2m"
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts = WeakSet()
+_temporary_steps: ContextVar[ExitStack | None] = ContextVar("temporary_steps", default=None)
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -35,15 +40,31 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
     Later steps, and their retries after an executor is lost, start from the written rows.
     """
-    settings = rows.sparkSession.conf
+    settings, steps = rows.sparkSession.conf, _temporary_steps.get()
     before = settings.get(_CLEANUP_SETTING)
     settings.set(_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows, purpose)
+        return steps.enter_context(materialized(rows, purpose)) if steps else materialize(rows, purpose)
     finally:
         settings.set(_CLEANUP_SETTING, before)
 
 
+def keeping_only_the_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result and then remove the steps that it has `stored` on the way."""
+
+    @wraps(operator)
+    def run(*args, **options) -> DataFrame:
+        with ExitStack() as steps:
+            outside = _temporary_steps.set(steps)
+            try:
+                result = operator(*args, **options)
+            finally:
+                _temporary_steps.reset(outside)
+            return stored(result, operator.__name__)
+
+    return run
+
+
 def _zipped_library() -> bytes:
     package = Path(rostermart.__file__).parent
     content = io.BytesIO()

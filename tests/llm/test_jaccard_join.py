@@ -9,7 +9,10 @@ import pytest
 from rostermart.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from rostermart.llm.jobs import close_copies
 from rostermart.llm.links import INNER
+from rostermart.llm.runtime import prepare_workers
 from rostermart.llm.voronoi import assign_regions, voronoi_regions
+from rostermart.sources.folders import Folder
+from rostermart.sources.scratch import checkpoint_root
 from tests.llm.support import classes_from_pairs, documents, random_words, words_in
 from tests.support import frame, rows_of
 
@@ -110,5 +113,9 @@ def test_odd_rows_get_defined_results(spark):
     assert rows_of(kept, "doc_id", "key", "row") == [(doc_id, 1, 2) for doc_id in (None, 1, 2, 3, 5, 6, 7, 9)]
 
 
-def test_an_empty_table_has_no_classes(spark):
+def test_an_empty_table_has_no_classes_and_leaves_only_its_result(spark):
+    prepare_workers(spark)
+    scratch = Folder(spark, checkpoint_root(spark))
+    before = set(scratch.names())
     assert jaccard_classes(documents(spark, [])).isEmpty()
+    assert [name.partition("-")[0] for name in set(scratch.names()) - before] == ["jaccard_classes"]
