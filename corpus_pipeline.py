@@ -12,7 +12,7 @@ from rostermart.llm.columns import has_word, keeping_other_columns
 from rostermart.llm.jaccard_join import drop_near_duplicates
 from rostermart.llm.jobs import read_table, standard_mix, with_predicted_language
 from rostermart.llm.line_dedup import remove_repeated_lines
-from rostermart.llm.runtime import stored
+from rostermart.llm.runtime import keeping_only_the_result, stored
 from rostermart.llm.tokenization import Tokenizer
 
 # A text in a script that the model hasn't seen scores below this, and one without letters scores 0.
@@ -70,9 +70,11 @@ STAGES = [
 ]
 
 
+@keeping_only_the_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table of a corpus folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last_stage) = STAGES
+    for name, stage in earlier:
         docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    return last_stage(spark, docs, sf_dir)
