@@ -11,28 +11,29 @@ from pyspark.sql import functions as F
 from rostermart.session import run_together
 from rostermart.sources.scratch import materialize
 
-POINTS_PER_PARTITION = 20_000
-MAX_PARTITIONS = 4096
+PARTITIONS = 4
 STARTS = 3
 
 
-def cluster(rows: DataFrame, features: Sequence[str], groups: int, seed: int, into: str) -> DataFrame:
+def cluster(
+    rows: DataFrame, features: Sequence[str], groups: int, seed: int, into: str, partitions: int = PARTITIONS
+) -> DataFrame:
     """Number each row's group from 0 in `into`, by the best of a few k-means runs.
 
     Seeding draws from each partition in row order. The distinct points are therefore laid out
-    in a way that depends only on their values and number, not on how `rows` were split.
+    over `partitions` by their values alone, however `rows` were split and however many they are.
     """
     rows = materialize(rows, "points")
-    row_count = rows.count()
-    if not row_count:
+    if rows.isEmpty():
         return rows.withColumn(into, F.lit(0))
     vector = array_to_vector(F.array(*features))
     points = (
         rows.groupBy(*features)
         .count()
-        .repartition(min(row_count // POINTS_PER_PARTITION + 2, MAX_PARTITIONS), *features)
+        .repartition(partitions, *features)
         .sortWithinPartitions(*features)
         .withColumn("_point", vector)
+        .persist()
     )
     learners = (
         KMeans(
@@ -47,6 +48,9 @@ def cluster(rows: DataFrame, features: Sequence[str], groups: int, seed: int, in
         )
         for start in range(STARTS)
     )
-    models = run_together(rows.sparkSession, *(partial(learner.fit, points) for learner in learners))
+    try:
+        models = run_together(rows.sparkSession, *(partial(learner.fit, points) for learner in learners))
+    finally:
+        points.unpersist()
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
     return best.transform(rows.withColumn("_point", vector)).drop("_point")

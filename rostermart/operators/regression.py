@@ -2,22 +2,18 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rostermart.operators.joins import lookup
-from rostermart.sources.scratch import materialize
-from rostermart.sources.tables import from_records
+from rostermart.sources.scratch import LoopState, materialized
 
-# The normal equations have a term per category value. Up to this many, their matrix takes 8 MB
-# and is solved directly. Larger systems stay in Spark.
-DIRECT_TERMS = 1024
-
-# The iterative solver stops when the residual has shrunk by this factor.
+# The solver stops when the residual has shrunk by this factor.
 TOLERANCE = 1e-12
 
+# Without rounding it needs at most one step per term. It has stalled once it takes this many.
+STEPS_PER_TERM = 10
+
 _SLOPE = "slope"
 
 
@@ -33,7 +29,7 @@ def cell_moments(rows: DataFrame, by: Sequence[str], x: str, y: str) -> DataFram
     )
 
 
-def mean_residuals(cells: DataFrame, categories: Sequence[str], by: str, direct_terms: int = DIRECT_TERMS) -> DataFrame:
+def mean_residuals(cells: DataFrame, categories: Sequence[str], by: str) -> DataFrame:
     """Fit y on x and the categories; per value of `by`, give `n`, `mean_y` and `mean_residual`.
 
     `cells` come from `cell_moments`, grouped by at least the categories and `by`. Null is a
@@ -41,9 +37,8 @@ def mean_residuals(cells: DataFrame, categories: Sequence[str], by: str, direct_
     """
     terms = F.array(F.lit(_SLOPE), *(F.to_json(F.struct(name), {"ignoreNullFields": "false"}) for name in categories))
     by_term = cells.withColumn("terms", terms).withColumn("term", F.explode("terms"))
-    equations = materialize(_normal_equations(by_term), "equations")
-    is_small = equations.where("term = other").count() <= direct_terms
-    coefficients = _solve_directly(equations) if is_small else _solve_iteratively(equations)
+    with materialized(_normal_equations(by_term), "equations") as equations:
+        coefficients = solve(equations)
     return (
         lookup(by_term, coefficients, "term")
         .groupBy(by)
@@ -69,46 +64,33 @@ def _normal_equations(by_term: DataFrame) -> DataFrame:
     )
 
 
-def _solve_directly(equations: DataFrame) -> DataFrame:
-    """Each term's `coefficient`. Of equally good fits, the one with least norm is taken."""
-    entries = equations.collect()
-    terms = sorted({entry.term for entry in entries})
-    place = {term: number for number, term in enumerate(terms)}
-    matrix, targets = np.zeros((len(terms), len(terms))), np.zeros(len(terms))
-    for term, other, weight, target in entries:
-        matrix[place[term], place[other]] = weight
-        targets[place[term]] += target or 0
-    # On a unit diagonal, redundant terms show as singular values near 0 whatever the units.
-    scale = np.sqrt(np.where(np.diag(matrix) > 0, np.diag(matrix), 1.0))
-    solution = np.linalg.lstsq(matrix / np.outer(scale, scale), targets / scale, rcond=TOLERANCE)[0] / scale
-    records = [{"term": term, "coefficient": float(value)} for term, value in zip(terms, solution)]
-    return from_records(equations.sparkSession, records, StructType.fromDDL("term string, coefficient double"))
-
-
-def _solve_iteratively(equations: DataFrame) -> DataFrame:
-    """Each term's `coefficient` by conjugate gradients, scaled by the diagonal. Only sums leave Spark."""
-
-    def total(rows: DataFrame, value: str) -> float:
-        return rows.selectExpr(f"coalesce(sum({value}), 0)").first()[0]
+def solve(equations: DataFrame) -> DataFrame:
+    """Each term's `coefficient` by conjugate gradients, scaled by the diagonal. Only sums leave Spark.
 
+    Raises `ArithmeticError` if the residual stops shrinking, as it does for equations without a solution.
+    """
+    squared_error = "coalesce(sum(residual * residual / diagonal), 0)"
     state = (
         equations.where("term = other")
         .selectExpr("term", "if(weight > 0, weight, 1) AS diagonal", "0D AS coefficient", "target AS residual")
         .withColumn("direction", F.expr("residual / diagonal"))
     )
-    error = total(state, "residual * residual / diagonal")
-    small_enough = error * TOLERANCE**2
-    while error > small_enough:
-        weighted = lookup(equations, state.selectExpr("term AS other", "direction"), "other")
+    error, terms = state.selectExpr(squared_error, "count(*)").collect()[0]
+    small_enough, steps, loop = error * TOLERANCE**2, 0, LoopState("gradients")
+    while not error <= small_enough:
+        weighted = lookup(equations, state.selectExpr("term AS other", "direction"), "other", skewed=False)
         products = weighted.groupBy("term").agg(F.expr("sum(weight * direction) AS product"))
-        state = materialize(state.join(products, "term"), "gradients")
-        step = error / total(state, "direction * product")
+        state = loop.advance(state.join(products, "term"))
+        curvature, steps = state.selectExpr("sum(direction * product)").collect()[0][0], steps + 1
+        if not curvature > 0 or steps > STEPS_PER_TERM * terms:
+            raise ArithmeticError(f"The least-squares solver stalled after {steps} steps, at an error of {error}")
         state = state.withColumns(
             {
-                "coefficient": F.col("coefficient") + step * F.col("direction"),
-                "residual": F.col("residual") - step * F.col("product"),
+                "coefficient": F.col("coefficient") + error / curvature * F.col("direction"),
+                "residual": F.col("residual") - error / curvature * F.col("product"),
             }
         ).drop("product")
-        before, error = error, total(state, "residual * residual / diagonal")
+        before, error = error, state.selectExpr(squared_error).collect()[0][0]
         state = state.withColumn("direction", F.expr("residual / diagonal") + error / before * F.col("direction"))
-    return state.select("term", "coefficient")
+    # Stored once more, since without a single step they would still depend on the equations.
+    return loop.advance(state.select("term", "coefficient"))

@@ -11,6 +11,7 @@ from rostermart.functions.people import valid_risk_score
 from rostermart.operators.outcomes import staff_with_exits
 from rostermart.settings import REPORT_YEAR
 from rostermart.sources.extracts import Extracts
+from rostermart.sources.folders import Folder, OwnFolder
 from rostermart.sources.scratch import scratch_folder
 
 NEUTRAL_RISK_SCORE = 50
@@ -53,11 +54,14 @@ def score_staff(employees: DataFrame, year: int, model_dir: str) -> DataFrame:
 def attrition_prediction(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn from the exits of the year before, and give each employee's chance of leaving."""
+    """Learn from the exits of the year before, and give each employee's chance of leaving.
+
+    Each fit is saved in a folder of its own under `model_dir`, so earlier ones stay.
+    """
     employees = Extracts(spark, data_dir).employees
-    model_dir = model_dir or scratch_folder(spark, "exit-model").path
-    train_exit_model(employees, year - 1, model_dir)
-    return score_staff(employees, year, model_dir)
+    fit = OwnFolder(Folder(spark, model_dir), f"exits-{year - 1}-") if model_dir else scratch_folder(spark, "exits")
+    train_exit_model(employees, year - 1, fit.path)
+    return score_staff(employees, year, fit.path)
 
 
 def _with_features(staff: DataFrame, cut_off: date) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rostermart.functions.dates import in_years
 from rostermart.functions.records import ABSENT, HALF_DAY, ON_LEAVE, REMOTE, has_code
-from rostermart.operators.clustering import cluster
+from rostermart.operators.clustering import PARTITIONS, cluster
 from rostermart.operators.latest import current_attendance
 from rostermart.settings import REPORT_YEAR
 from rostermart.sources.extracts import Extracts
@@ -20,8 +20,12 @@ def attendance_segments(
     segments: int = 4,
     min_records: int = 20,
     seed: int = 1,
+    partitions: int = PARTITIONS,
 ) -> DataFrame:
-    """Cluster employees by their shares of remote, half, absent and leave days."""
+    """Cluster employees by their shares of remote, half, absent and leave days.
+
+    The fit runs in `partitions` tasks; give it about one per million employees.
+    """
     shares = (
         current_attendance(Extracts(spark, data_dir).attendance)
         .where(F.col("employee_id").isNotNull() & in_years("attendance_date", year))
@@ -33,4 +37,4 @@ def attendance_segments(
         .where(F.col("records") >= min_records)
         .drop("records")
     )
-    return cluster(shares, list(SHARES), segments, seed, "segment")
+    return cluster(shares, list(SHARES), segments, seed, "segment", partitions)

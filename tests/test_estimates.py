@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rostermart.operators.clustering import cluster
 from rostermart.operators.distribution import exact_quantiles, preceding
-from rostermart.operators.regression import cell_moments, mean_residuals
+from rostermart.operators.regression import cell_moments, mean_residuals, solve
 from rostermart.plans.payroll.audits import payroll_audit_sample
 from rostermart.plans.payroll.equity import adjusted_pay_gap
 from rostermart.plans.payroll.estimates import PERCENTILES, approx_distinct_employees, approx_pay_percentiles
@@ -120,15 +120,24 @@ def test_the_adjusted_gap_matches_a_dense_least_squares_fit(spark, data_dir):
     assert_same_rows(rows_of(adjusted_pay_gap(spark, data_dir)), expected)
 
 
-def test_a_fit_with_too_many_terms_to_solve_directly_gives_the_same_residuals(spark):
+def test_a_fit_with_redundant_terms_gives_the_residuals_of_a_dense_one(spark):
     draw = random.Random(8)
     # Each team lies in one unit, so the unit's terms are redundant.
     teams = [draw.choice([None, *range(30)]) for _ in range(400)]
     people = [(draw.choice("ab"), team, team and team % 3, draw.randrange(9000), draw.gauss(11, 1)) for team in teams]
     rows = frame(spark, "side string, team int, unit int, tenure int, pay double", people)
     cells = cell_moments(rows, ["team", "unit", "side"], "tenure", "pay")
-    direct, iterated = (rows_of(mean_residuals(cells, ["team", "unit"], "side", limit)) for limit in (100, 10))
-    assert_same_rows(iterated, direct)
+    dense = rows.toArrow().to_pandas()
+    design = pd.get_dummies(dense[["team", "tenure"]], columns=["team"], dummy_na=True).to_numpy(float)
+    dense["residual"] = dense.pay - design @ np.linalg.lstsq(design, dense.pay, rcond=None)[0]
+    expected = [(side, len(its), its.pay.mean(), its.residual.mean()) for side, its in dense.groupby("side")]
+    assert_same_rows(rows_of(mean_residuals(cells, ["team", "unit"], "side")), expected)
+
+
+def test_the_solver_raises_when_it_stalls(spark):
+    contradictory = [("a", "a", 1.0, 1.0), ("a", "b", 1.0, None), ("b", "a", 1.0, None), ("b", "b", 1.0, -1.0)]
+    with pytest.raises(ArithmeticError, match="stalled"):
+        solve(frame(spark, "term string, other string, weight double, target double", contradictory))
 
 
 def test_every_employee_is_in_the_nearest_segment(spark, data_dir):
@@ -202,3 +211,10 @@ def test_exits_can_be_predicted_without_any_history(spark, tmp_path):
     employees = [{"employee_id": "E1", "hire_date": "2023-06-01", "load_date": "2023-06-01"}]
     ((_, probability, has_left),) = rows_of(attrition_prediction(spark, write_extracts(tmp_path, employees)))
     assert 0 <= probability <= 1 and not has_left
+
+
+def test_each_fit_is_saved_beside_the_earlier_ones(spark, tmp_path):
+    extracts = write_extracts(tmp_path / "extracts")
+    for _ in range(2):
+        attrition_prediction(spark, extracts, model_dir=str(tmp_path / "models"))
+    assert len(list((tmp_path / "models").glob("exits-2023-*"))) == 2
