@@ -159,7 +159,7 @@ class Scope:
         where = slicers_on(self.where, _except(self.where, attribute))
         return replace(self, by=_except(self.by, attribute), where=where)
 
-    def _rows_of(self, table: Fact | Dimension, requests: Iterable[_Request]) -> Result:
+    def _rows_of(self, table: Fact | Dimension, requests: Iterable[_Request], for_sums: bool = False) -> Result:
         """A table's rows in scope, not yet aggregated, with those of the keys that reach it."""
         is_fact = isinstance(table, Fact)
         reach = table.dimensions if is_fact else (table,)
@@ -168,7 +168,7 @@ class Scope:
         periods = self.periods if DIM_DATE in reach else None
         if is_fact:
             needs = [name for request in requests for name in request.needs]
-            rows = self.star.join(table, [*keys, *needs], slicers, periods and periods.months)
+            rows = self.star.join(table, [*keys, *needs], slicers, periods and periods.months, for_sums)
         else:
             rows = sliced(self.star.dimension(table), slicers)
         return Result(periods.assign(rows), periods.keys + keys) if periods else Result(rows, keys)
@@ -179,10 +179,12 @@ class Scope:
         A count of people is capped at 1 in the step of its identity. Unlike several distinct
         counts in one aggregate, this doesn't copy the rows once for each of them.
         """
-        rows, keys = self._rows_of(fact, wanted.values())
+        rows, keys = self._rows_of(fact, wanted.values(), for_sums=True)
         rows = rows.withColumns({name: request.expression for name, request in wanted.items()})
         sums = [F.sum(name).alias(name) for name in wanted]
         counts = {name: request for name, request in wanted.items() if request.once_per}
+        people = [column for request in counts.values() for column in request.needs]
+        rows = self.star.partial_sums(rows, [*keys, *people], sums)
         for identity in IDENTITIES:
             if capped := [name for name, request in counts.items() if request.once_per == identity]:
                 grain = dict.fromkeys([*keys, *(column for request in counts.values() for column in request.needs)])

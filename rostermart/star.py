@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermart.functions.dates import key_of_month, last_day_of
@@ -68,6 +68,9 @@ _PROFILE = {field.name for field in EMPLOYEE_PROFILE_FIELDS}
 # What can count as one person, the finer first: a version of an employee, or the employee.
 IDENTITIES = ("employee_sk", "employee_id")
 
+# Marks rows whose employee hasn't been looked up yet.
+_UNCHECKED = "_unchecked_employee"
+
 
 def dimension_of(attribute: str) -> Dimension:
     """The dimension that offers an attribute."""
@@ -108,11 +111,13 @@ class Star:
         attributes: Iterable[str],
         where: Slicers | None = None,
         months: Sequence[date] | None = None,
+        for_sums: bool = False,
     ) -> DataFrame:
         """The fact's rows with these attributes. Only the dimensions that offer one are joined.
 
         `months` limits what is read. Only the employee join may have to shuffle, so the sliced
         dimensions come before it, to send it fewer rows, and the rest after, to keep them narrow.
+        Rows joined `for_sums` must go through `partial_sums`, which may still drop some.
         """
         where = where or {}
         attributes = [*attributes, *where]
@@ -121,10 +126,21 @@ class Star:
         filtering = [dimension for dimension in others if attributes_of(dimension, where)]
         for dimension in dict.fromkeys([*filtering, DIM_EMPLOYEE, *others]):
             offered = attributes_of(dimension, attributes)
-            rows = self._with_attributes(rows, fact, dimension, [name for name in offered if name not in rows.columns])
+            wanted = [name for name in offered if name not in rows.columns]
+            if for_sums and dimension is DIM_EMPLOYEE and not wanted and self._may_lack_employees(fact):
+                rows = rows.withColumn(_UNCHECKED, F.lit(True))
+            else:
+                rows = self._with_attributes(rows, fact, dimension, wanted)
             rows = sliced(rows, slicers_on(where, offered))
         return rows
 
+    def partial_sums(self, rows: DataFrame, keys: Iterable[str], sums: Sequence[Column]) -> DataFrame:
+        """Rows on which the `sums` by `keys` come out right. A loaded fact's own rows are such."""
+        return rows
+
+    def _may_lack_employees(self, fact: Fact) -> bool:
+        return False
+
     def _fact_rows(self, fact: Fact, attributes: list[str], months: Sequence[date] | None) -> DataFrame:
         return _in_months(self.table(fact), months)
 
@@ -165,6 +181,21 @@ class ExtractStar(Star):
     def calendar_span(self) -> tuple[date, date]:
         return self._settings.calendar_start, self._settings.calendar_end
 
+    def partial_sums(self, rows: DataFrame, keys: Iterable[str], sums: Sequence[Column]) -> DataFrame:
+        """Sum by employee before dropping the unknown ones, so that no single row is shuffled just for that test.
+
+        Department and grade are always part of the grain. A report's totals over them then have
+        the same first shuffle as its detail rows, and Spark reads the facts once for both.
+        """
+        if _UNCHECKED not in rows.columns:
+            return rows
+        placement = {"department_name", "grade_name"}.intersection(rows.columns)
+        summed = rows.groupBy(*sorted({*keys, "employee_id", *placement})).agg(*sums)
+        return lookup(summed, self._employees.select("employee_id").distinct(), "employee_id", skewed=False)
+
+    def _may_lack_employees(self, fact: Fact) -> bool:
+        return fact is not FACT_HEADCOUNT
+
     @cached_property
     def _roster(self) -> DataFrame:
         return current_employees(self._employees)
