@@ -36,15 +36,20 @@ def rank_by(rows: DataFrame, count: str, into: str) -> DataFrame:
     return rows.join(ranks, count).select(*rows.columns, into)
 
 
-def histogram(rows: DataFrame, column: str, low: int | Decimal, high: int | Decimal, bins: int) -> DataFrame:
+def histogram(
+    rows: DataFrame, column: str, low: int | Decimal, high: int | Decimal, bins: int, closed: bool = False
+) -> DataFrame:
     """Count non-null values in equal bins, empty ones included.
 
-    Bins include their lower bound. Bin 0 takes what is below `low`, and bin `bins` + 1 the rest.
+    Bins include their lower bound, and if `closed` the last includes `high` too.
+    Bin 0 takes what is below `low`, and bin `bins` + 1 the rest.
     """
     if bins < 1 or high <= low:
         raise ValueError("A histogram needs at least one bin, and low below high")
     low, span = F.lit(Decimal(low)), F.lit(Decimal(high - low))
     number = F.floor((F.col(column) - low) * bins / span) + 1
+    if closed:
+        number = F.when(F.col(column) == high, bins).otherwise(number)
     counted = rows.where(F.col(column).isNotNull()).select(
         F.greatest(F.lit(0), F.least(number, F.lit(bins + 1))).cast("int").alias("bin_no"),
         F.lit(1).alias("rows"),
@@ -123,3 +128,13 @@ def exact_quantiles(
         .groupBy(*by, "rows_in_group")
         .agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
     )
+
+
+def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Per group of `rows_in_group`, the `median`: its middle value, or the mean of its two middle ones."""
+    return (
+        cumulative_counts(rows, by, value)
+        .where("2 * rows_below <= rows_in_group AND 2 * rows_up_to >= rows_in_group")
+        .groupBy(*by, "rows_in_group")
+        .agg(F.avg(value).alias("median"))
+    )

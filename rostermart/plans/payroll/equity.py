@@ -1,7 +1,6 @@
 """How salaries are spread, and whether they differ by gender."""
 
 from datetime import date
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from rostermart.functions.arithmetic import ratio
 from rostermart.measures import headcount, pay
 from rostermart.measures.evaluation import evaluate_measures, measure_totals, named
 from rostermart.operators.dimensions import BAND_COLUMNS, grade_members
-from rostermart.operators.distribution import cumulative_counts, exact_quantiles, histogram, percent_of_total
+from rostermart.operators.distribution import cumulative_counts, exact_medians, histogram, percent_of_total
 from rostermart.operators.joins import lookup
 from rostermart.operators.latest import staff_on
 from rostermart.operators.regression import cell_moments, mean_residuals
@@ -71,7 +70,8 @@ def median_pay_gap(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
     """
     staff = _salaried_by_country(spark, data_dir, as_of).where("gender IN ('Male', 'Female')")
     return (
-        exact_quantiles(staff, ["country", "gender"], "base_salary_usd", {"median": Fraction(1, 2)})
+        exact_medians(staff, ["country", "gender"], "base_salary_usd")
+        .withColumn("median", F.col("median").cast("decimal(13,3)"))
         .groupBy("country")
         .agg(
             F.expr("sum(if(gender = 'Male', rows_in_group, 0)) AS men"),

@@ -3,4 +3,4 @@ SELECT last_day(a.month_start) + 1 AS month_start, a.department_name,
        coalesce(b.absences, 0) / a.absences - 1 AS mom_change_pct
 FROM monthly a
 LEFT JOIN monthly b ON a.department_name = b.department_name AND last_day(a.month_start) + 1 = b.month_start
-WHERE a.month_start BETWEEN '2015-01-01' AND '2030-11-01'
+WHERE a.month_start BETWEEN '2023-12-01' AND '2024-11-01'

@@ -6,4 +6,4 @@ SELECT (a.starts + INTERVAL 1 YEAR)::DATE AS quarter_start, a.department_name,
        (coalesce(b.overtime, 0) - a.overtime)::DECIMAL(23, 2) AS yoy_change
 FROM quarters a
 LEFT JOIN quarters b ON a.department_name = b.department_name AND a.starts + INTERVAL 1 YEAR = b.starts
-WHERE year(a.starts) < 2030
+WHERE year(a.starts) = 2023

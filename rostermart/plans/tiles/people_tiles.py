@@ -7,6 +7,7 @@ from rostermart.measures import headcount
 from rostermart.measures.evaluation import evaluate_measures
 from rostermart.operators.distribution import histogram
 from rostermart.schemas import DIM_EMPLOYEE
+from rostermart.settings import REPORT_YEAR, Settings
 from rostermart.warehouse.store import open_star
 
 _CATEGORISED = {"attrition_category": tuple(EXIT_CATEGORIES)}
@@ -44,21 +45,22 @@ def attrition_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_measures(open_star(spark, data_dir), [headcount.attrition_rate_pct], ["month_start", "gender"])
 
 
-def rolling_headcount_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each grade's mean headcount over trailing twelve months."""
-    star = open_star(spark, data_dir)
-    return evaluate_measures(star, [headcount.avg_active_headcount_12m], ["month_end", "grade_name"])
+def rolling_headcount_by_grade(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Give each grade's mean headcount over the twelve months up to every month end of a year."""
+    star = open_star(spark, data_dir, Settings.for_years(year - 1, year))
+    return evaluate_measures(star, [headcount.avg_active_headcount_12m], ["month_end", "grade_name"], {"year": year})
 
 
-def rolling_exits_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the exits of trailing twelve months in each attrition category."""
-    star = open_star(spark, data_dir)
-    return evaluate_measures(star, [headcount.terminations_12m], ["month_end", "attrition_category"])
+def rolling_exits_by_category(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Count each attrition category's exits in the twelve months up to every month end of a year."""
+    star = open_star(spark, data_dir, Settings.for_years(year - 1, year))
+    return evaluate_measures(star, [headcount.terminations_12m], ["month_end", "attrition_category"], {"year": year})
 
 
-def rolling_attrition_overall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the whole firm's attrition rate over trailing twelve months."""
-    return evaluate_measures(open_star(spark, data_dir), [headcount.attrition_rate_12m_pct], ["month_end"])
+def rolling_attrition_overall(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Give the whole firm's attrition rate over the twelve months up to every month end of a year."""
+    star = open_star(spark, data_dir, Settings.for_years(year - 1, year))
+    return evaluate_measures(star, [headcount.attrition_rate_12m_pct], ["month_end"], {"year": year})
 
 
 def exits_to_quarter_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +87,8 @@ def grade_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the employees in ten bins of the risk score, with one more bin at each end."""
+    """Count the employees in ten bins of the valid risk scores, with one more bin for junk at each end."""
     employees = open_star(spark, data_dir).table(DIM_EMPLOYEE).where("is_current")
-    return histogram(employees, "attrition_risk_score", 0, 100, 10).selectExpr(
+    return histogram(employees, "attrition_risk_score", 0, 100, 10, closed=True).selectExpr(
         "bin_no", "int(lower_bound) AS lower_bound", "int(upper_bound) AS upper_bound", "row_count AS employees"
     )

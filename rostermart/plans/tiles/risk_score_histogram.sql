@@ -5,5 +5,6 @@ FROM (
     FROM range(12) numbers(n)
 )
 LEFT JOIN latest
-    ON coalesce(attrition_risk_score >= lower_bound, true) AND coalesce(attrition_risk_score < upper_bound, true)
+    ON bin_no = CASE WHEN attrition_risk_score < 0 THEN 0 WHEN attrition_risk_score > 100 THEN 11
+                     WHEN attrition_risk_score = 100 THEN 10 ELSE attrition_risk_score // 10 + 1 END
 GROUP BY ALL

@@ -13,6 +13,7 @@ from rostermart.measures.comparisons import (
     yoy_change,
     yoy_change_pct,
 )
+from rostermart.settings import REPORT_YEAR, Settings
 from rostermart.warehouse.store import open_star
 
 
@@ -28,31 +29,31 @@ def net_pay_a_year_earlier(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_periods(star, pay.total_net_pay, [prior_period], "quarter", ["grade_name"])
 
 
-def overtime_change_on_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the change in each department's quarterly overtime pay since a year earlier."""
+def overtime_change_on_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Give, for a year's quarters, the change in each department's overtime pay since a year earlier."""
     star = open_star(spark, data_dir)
-    return compare_periods(star, pay.total_overtime_pay, [yoy_change], "quarter", ["department_name"])
+    return compare_periods(star, pay.total_overtime_pay, [yoy_change], "quarter", ["department_name"], {"year": year})
 
 
-def yearly_pay_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the growth in each grade's yearly pay per employee, as a fraction."""
+def yearly_pay_growth(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Give one year's growth in each grade's pay per employee, as a fraction."""
     star = open_star(spark, data_dir)
-    return compare_periods(star, pay.avg_payroll_per_employee, [yoy_change_pct], "year", ["grade_name"])
+    return compare_periods(star, pay.avg_payroll_per_employee, [yoy_change_pct], "year", ["grade_name"], {"year": year})
 
 
-def opening_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the headcount with which each department began every quarter."""
-    star = open_star(spark, data_dir)
-    return compare_periods(star, headcount.active_headcount, [prior_month], "quarter", ["department_name"])
+def opening_headcount(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Give the headcount with which each department began every quarter of a year."""
+    star, by = open_star(spark, data_dir, Settings.for_years(year - 1, year)), ["department_name"]
+    return compare_periods(star, headcount.active_headcount, [prior_month], "quarter", by, {"year": year})
 
 
-def headcount_change_on_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the change in each grade's headcount since the month before."""
-    star = open_star(spark, data_dir)
-    return compare_periods(star, headcount.active_headcount, [mom_change], "month", ["grade_name"])
+def headcount_change_on_month(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Give, for a year's months, the change in each grade's headcount since the month before."""
+    star = open_star(spark, data_dir, Settings.for_years(year - 1, year))
+    return compare_periods(star, headcount.active_headcount, [mom_change], "month", ["grade_name"], {"year": year})
 
 
-def absence_growth_on_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the growth in each department's absences since the month before, as a fraction."""
-    star = open_star(spark, data_dir)
-    return compare_periods(star, attendance.absent_count, [mom_change_pct], "month", ["department_name"])
+def absence_growth_on_month(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Give, for a year's months, the growth in each department's absences since the month before, as a fraction."""
+    star, by = open_star(spark, data_dir), ["department_name"]
+    return compare_periods(star, attendance.absent_count, [mom_change_pct], "month", by, {"year": year})
