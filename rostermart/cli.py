@@ -143,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
             parse = date.fromisoformat if field.type is date else field.type
             loading.add_argument(f"--{field.name.replace('_', '-')}", type=parse, help=f"at first {field.default}")
 
-    maintaining = command("maintain", _maintain, "retry a warehouse's held rows and merge its small files")
+    maintaining = command("maintain", _maintain, "catch a warehouse's facts up and merge its small files")
     maintaining.add_argument("warehouse")
 
     streaming = command("stream", _stream, "run a streaming load on the Parquet files that arrive in a folder")

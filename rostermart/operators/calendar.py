@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermart.functions.dates import date_key
-from rostermart.schemas import CALENDAR_END, CALENDAR_START
+from rostermart.schemas import CALENDAR_END, CALENDAR_START, HOLIDAY_FEED
 
 
 def build_calendar(
@@ -56,6 +56,23 @@ def apply_holidays(calendar: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
+def overlay_holidays(calendar: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The holiday list that has the listed days as given, and the calendar's other holidays as they are."""
+    marked = calendar.where("is_holiday").withColumnRenamed("full_date", "holiday_date")
+    kept = marked.join(holidays.select("holiday_date"), "holiday_date", "left_anti")
+    return holidays.select(*HOLIDAY_FEED.columns).union(kept.select(*HOLIDAY_FEED.columns))
+
+
+def holiday_counts(calendar: DataFrame) -> DataFrame:
+    """One row with the calendar's days and its holidays, in all and by country."""
+    return calendar.agg(
+        F.count("*").alias("total_dates"),
+        F.count_if("is_holiday").alias("total_holiday_flags"),
+        F.count_if("is_holiday_us").alias("us_holidays"),
+        F.count_if("is_holiday_uk").alias("uk_holidays"),
+    )
+
+
 def require_no_gaps(calendar: DataFrame) -> tuple[date, date]:
     """The calendar's first and last day. Raises unless it holds every day between exactly once."""
     days, distinct, first, last = (

@@ -4,7 +4,7 @@ A fact starts as *events*: its measures with natural keys and an `event_date`. R
 events against the dimensions adds their surrogate keys, or the reason why they have none.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,9 @@ LOSSES = ("lost_employee", "lost_date", "lost_department", "lost_grade")
 LOADED = "loaded_rows"
 FATES = (*LOSSES, LOADED)
 
+# Measures that follow from a fact's other columns, and may not fit where those do.
+DERIVED_MEASURES = {"gross_pay": "base_pay + overtime_pay"}
+
 _NATURAL_KEYS = {"department": "department_id", "job_grade": "job_grade_id"}
 
 
@@ -110,7 +113,8 @@ def resolve_keys(
     """
     # An event without a usable date meets the first version, which tells it from one of an unknown employee.
     rows = events.withColumn("_day", F.greatest("event_date", F.lit(BEGINNING_OF_TIME)))
-    rows = asof_join(rows, dimensions[DIM_EMPLOYEE], "employee_id", "_day", [DIM_EMPLOYEE.key], bounds, how="left")
+    versions = dimensions[DIM_EMPLOYEE]
+    rows = asof_join(rows, versions, "employee_id", "_day", [DIM_EMPLOYEE.key], bounds, how="left", skewed=False)
     is_dated = F.col("event_date").eqNullSafe(F.col("_day"))
     return _with_fate(rows, fact, dimensions, F.isnotnull(DIM_EMPLOYEE.key), is_dated).drop("_day")
 
@@ -137,9 +141,9 @@ def listed_dimensions(fact: Fact) -> list[Dimension]:
 
 
 def account_for(
-    events: DataFrame, fact: Fact, dimensions: Mapping[Dimension, DataFrame], weight: str = "1"
+    events: DataFrame, fact: Fact, dimensions: Mapping[Dimension, DataFrame], weight: str = "1", by: Sequence[str] = ()
 ) -> DataFrame:
-    """Count `source_rows`, and how many of them meet each fate, without loading any.
+    """Count `source_rows` per group of `by`, and how many of them meet each fate, without loading any.
 
     Each row counts as `weight` events. They are counted by their natural keys before any join,
     which leaves even a pooled employee id only a few rows.
@@ -147,11 +151,12 @@ def account_for(
     is_dated = (F.col("event_date") >= BEGINNING_OF_TIME).eqNullSafe(True).alias("is_dated")
     keys = ["employee_id", *(dimension.natural_key for dimension in listed_dimensions(fact))]
     employees = dimensions[DIM_EMPLOYEE].where("is_current").select("employee_id", "is_current")
-    counted = events.groupBy(*keys, is_dated).agg(F.expr(f"sum({weight}) AS events"))
+    counted = events.groupBy(*by, *keys, is_dated).agg(F.expr(f"sum({weight}) AS events"))
     counted = lookup(counted, employees, "employee_id", "left", skewed=False)
-    return _with_fate(counted, fact, dimensions, F.isnotnull("is_current"), F.col("is_dated")).selectExpr(
-        "coalesce(sum(events), 0) AS source_rows",
-        *(f"coalesce(sum(events) FILTER (WHERE {FATE} = '{name}'), 0) AS {name}" for name in FATES),
+    fated = _with_fate(counted, fact, dimensions, F.isnotnull("is_current"), F.col("is_dated"))
+    return fated.groupBy(*by).agg(
+        F.expr("coalesce(sum(events), 0) AS source_rows"),
+        *(F.expr(f"coalesce(sum(events) FILTER (WHERE {FATE} = '{name}'), 0) AS {name}") for name in FATES),
     )
 
 

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostermart.operators.joins import update_from
+from rostermart.operators.joins import VALIDITY, stacked, update_from
 from rostermart.operators.keys import assign_surrogate_keys
 from rostermart.schemas import BEGINNING_OF_TIME, END_OF_TIME, TEXT
 from rostermart.sources.scratch import materialize
@@ -108,10 +108,39 @@ def scd2_merge(
     dimension: DataFrame, states: DataFrame, tracking: Tracking, backdate: bool = True
 ) -> DataFrame:
     """The dimension after a batch of states. Members missing from the batch stay as they are."""
-    changes = changed_rows(dimension, states, tracking)
-    opened = materialize(versions_from(changes, tracking, backdate), "versions")
-    inserted = scd2_insert(dimension, opened, tracking)
-    return scd2_close(dimension, opened, tracking).unionByName(inserted, allowMissingColumns=True)
+    opened = versions_from(changed_rows(dimension, states, tracking), tracking, backdate)
+    return scd2_extend(dimension, materialize(opened, "versions"), tracking, used_keys=dimension)
+
+
+def scd2_extend(dimension: DataFrame, opened: DataFrame, tracking: Tracking, used_keys: DataFrame) -> DataFrame:
+    """The dimension with versions added at the end of their members' histories, under keys above the `used_keys`."""
+    return stacked([scd2_close(dimension, opened, tracking), scd2_insert(used_keys, opened, tracking)])
+
+
+def scd2_replace(dimension: DataFrame, histories: DataFrame, tracking: Tracking, used_keys: DataFrame) -> DataFrame:
+    """The dimension with the whole `histories` of some members replaced. A version whose start stays keeps its key."""
+    identity = [tracking.natural_key, "effective_start_date"]
+    stored = dimension.select(*identity, *(name for name in dimension.columns if name not in histories.columns))
+    others = dimension.join(histories.select(tracking.natural_key), tracking.natural_key, "left_anti")
+    inserted = scd2_insert(used_keys, histories.join(stored, identity, "left_anti"), tracking)
+    return stacked([others, histories.join(stored, identity), inserted])
+
+
+def shortened_versions(before: DataFrame, after: DataFrame, tracking: Tracking) -> DataFrame:
+    """The keys of the versions that a merge has closed, cut short or removed, and `since` when they no longer hold."""
+    key = tracking.surrogate_key
+    ends = after.select(key, F.col("effective_end_date").alias("new_end"))
+    since = F.coalesce("new_end", "effective_start_date")
+    shortened = before.join(ends, key, "left").where(since < F.col("effective_end_date"))
+    return shortened.select(key, tracking.natural_key, since.alias("since"))
+
+
+def successors(shortened: DataFrame, dimension: DataFrame, tracking: Tracking) -> DataFrame:
+    """For each of the `shortened_versions`' keys, the `new_key` and validity of the versions that took its days."""
+    key, member = tracking.surrogate_key, tracking.natural_key
+    lapsed = shortened.groupBy(key, member).agg(F.min("since").alias("since"))
+    versions = dimension.select(member, F.col(key).alias("new_key"), *VALIDITY)
+    return lapsed.join(versions, member).where(f"new_key != {key} AND effective_end_date > since").drop(member, "since")
 
 
 def history_faults(dimension: DataFrame, tracking: Tracking) -> DataFrame:

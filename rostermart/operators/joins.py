@@ -29,7 +29,9 @@ def lookup(
     """Join many `rows` to a `table` that has few rows per key. Null keys match nothing.
 
     `table` is broadcast only if it passes the size check. Otherwise both sides are shuffled,
-    with the hot keys of `rows` salted; pass `skewed=False` where no key can be hot.
+    with the hot keys of `rows` salted, which takes a pass over `rows` to find them. Pass
+    `skewed=False` where no key can be hot, or where `table` is stored and the result is only written
+    out: adaptive execution then splits a hot partition by itself.
     `how` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):

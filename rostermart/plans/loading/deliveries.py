@@ -1,10 +1,16 @@
 """Taking in a delivery of CSV files."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermart.functions.dates import date_of_key
+from rostermart.plans.loading.whole_star import load_directly
 from rostermart.schemas import (
     ATTENDANCE_FEED,
+    CSV_FEEDS,
+    DIM_DATE,
     DIM_DEPARTMENT,
     DIM_EMPLOYEE,
     DIM_JOB_GRADE,
@@ -12,15 +18,18 @@ from rostermart.schemas import (
     FACT_ATTENDANCE,
     FACT_HEADCOUNT,
     FACT_PAYROLL,
+    HOLIDAY_FEED,
     PAYROLL_FEED,
     Feed,
 )
-from rostermart.sources.csv_files import read_lines
+from rostermart.settings import DEFAULT_SETTINGS, DELIVERY_MONTH
+from rostermart.sources.csv_files import delivered_lines
 from rostermart.sources.extracts import Extracts
 from rostermart.warehouse.checks import table_sizes
-from rostermart.warehouse.deliveries import fingerprint, ingest_lines, load_delivery
-from rostermart.warehouse.dimension_loads import load_roster_and_dimensions
-from rostermart.warehouse.store import Warehouse
+from rostermart.warehouse.deliveries import fingerprints, ingest_lines, load_delivery
+from rostermart.warehouse.dimension_loads import ensure_calendar, load_roster_and_dimensions
+from rostermart.warehouse.fact_loads import load_snapshots
+from rostermart.warehouse.store import Warehouse, existing_warehouse
 
 
 def ingest_employee_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -44,12 +53,69 @@ def load_csv_delivery(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     affected = (DIM_DEPARTMENT, DIM_JOB_GRADE, DIM_EMPLOYEE, FACT_PAYROLL, FACT_ATTENDANCE)
     load_roster_and_dimensions(warehouse, employees)
     before = table_sizes(warehouse.star(), affected).withColumn("row_count", -F.col("row_count"))
-    load_delivery(warehouse, data_dir, snapshots=bool(warehouse.table(FACT_HEADCOUNT).folders))
+    load_delivery(warehouse, data_dir, snapshots=bool(warehouse.table(FACT_HEADCOUNT).folders), feeds=CSV_FEEDS)
     after = table_sizes(warehouse.star(), affected)
     return after.unionByName(before).groupBy("table_name").agg(F.sum("row_count").alias("rows_added"))
 
 
+def load_holiday_delivery(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Deliver a hand-kept holiday list to the stored calendar, and tell what that did to each day.
+
+    Listed days are overwritten and other holidays stay. A new calendar starts with the holidays of the rules.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    calendar = warehouse.table(DIM_DATE)
+    ensure_calendar(warehouse)
+    before = calendar.read().selectExpr("full_date", "is_holiday AS was_holiday")
+    load_delivery(warehouse, data_dir, feeds=[HOLIDAY_FEED])
+    listed = Extracts(spark, data_dir).holidays.selectExpr("holiday_date AS full_date", "true AS is_listed").distinct()
+    action = "if(is_listed, if(was_holiday, 'overwritten', 'added'), if(was_holiday, 'kept', 'none')) AS merge_action"
+    flags = ("is_holiday", "is_holiday_us", "is_holiday_uk")
+    days = calendar.read().join(before, "full_date").join(listed, "full_date", "left")
+    return days.selectExpr("full_date", *flags, "if(is_listed, holiday_name, NULL) AS delivered_name", action)
+
+
+def roll_headcount_snapshot(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, month: date = DELIVERY_MONTH
+) -> DataFrame:
+    """Merge the delivered employee files and add `month` to the snapshots; compare them before and after.
+
+    Late news of hires, exits and moves restates the earlier months too. The extracts are read only
+    to start a warehouse that has no snapshots yet.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    def counted(moment: str) -> DataFrame:
+        snapshots = warehouse.star().join(FACT_HEADCOUNT, ["department_name"])
+        return snapshots.groupBy(date_of_key("date_sk").alias("snapshot_date"), "department_name").agg(
+            F.count("*").alias(f"roster_{moment}"),
+            F.count_if("is_active").alias(f"active_{moment}"),
+            F.count_if("is_termination").alias(f"terminations_{moment}"),
+        )
+
+    if not warehouse.table(FACT_HEADCOUNT).folders:
+        load_snapshots(warehouse, load_roster_and_dimensions(warehouse, Extracts(spark, data_dir).employees))
+    before = counted("before")
+    warehouse.settings = warehouse.settings.covering(month)
+    warehouse.save_settings()
+    load_delivery(warehouse, data_dir, feeds=[EMPLOYEE_FEED])
+    return before.join(counted("after"), ["snapshot_date", "department_name"], "full").fillna(0)
+
+
+def warehouse_after_delivery(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, snapshots_until: date | None = None
+) -> Warehouse:
+    """The given warehouse as it is, or else a trial one loaded from the extracts and then from the CSV files."""
+    if warehouse_dir:
+        return existing_warehouse(spark, warehouse_dir)
+    extracts = Extracts(spark, data_dir)
+    warehouse = Warehouse(spark, settings=snapshots_until and DEFAULT_SETTINGS.covering(snapshots_until))
+    load_directly(warehouse, extracts, extracts.employees, snapshots=False)
+    load_delivery(warehouse, data_dir, snapshots=bool(snapshots_until), feeds=CSV_FEEDS)
+    return warehouse
+
+
 def _ingest(warehouse: Warehouse, folder: str, feed: Feed) -> DataFrame:
-    lines = read_lines(warehouse.spark, folder, feed)
-    ingest_lines(warehouse, feed, lines, fingerprint(lines))
+    with delivered_lines(warehouse.spark, folder, feed) as lines:
+        ingest_lines(warehouse, feed, lines, fingerprints(lines))
     return warehouse.staging(feed).read().selectExpr(*feed.columns)

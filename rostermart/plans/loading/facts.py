@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermart.functions.dates import date_of_key, in_calendar
+from rostermart.operators.arrivals import as_deliveries
 from rostermart.operators.facts import FATES, LOADED, listed_dimensions
-from rostermart.operators.joins import stacked
+from rostermart.operators.joins import lookup, stacked
 from rostermart.operators.latest import load_dates
-from rostermart.schemas import DELIVERY, FACT_ATTENDANCE, FACT_HEADCOUNT, FACT_PAYROLL, MONTH_KEY, Fact
+from rostermart.schemas import DELIVERY, DIM_EMPLOYEE, FACT_ATTENDANCE, FACT_HEADCOUNT, FACT_PAYROLL, MONTH_KEY, Fact
 from rostermart.session import run_together
 from rostermart.sources.extracts import Extracts
 from rostermart.warehouse import corrections
@@ -19,11 +20,10 @@ from rostermart.warehouse.fact_loads import (
     FEED_OF,
     append_deliveries,
     append_pending_deliveries,
-    as_deliveries,
+    catch_up_facts,
     delivery_ledger,
     load_snapshots,
     restate_payroll,
-    retry_held_rows,
 )
 from rostermart.warehouse.staging import load_staged_facts, stage_extracts
 from rostermart.warehouse.store import Warehouse
@@ -116,7 +116,8 @@ def retry_dropped_facts(
     """Load payroll and attendance ahead of the later employee extracts, then catch up on both.
 
     Rows whose employee, department or grade is unknown on `known_until` are held, and retried
-    once the other extracts are in. The result accounts for each fact's rows before and after.
+    once the other extracts are in. Stored facts then move to the versions that those open.
+    The result accounts for each fact's rows before and after.
     """
     warehouse, extracts = Warehouse(spark, warehouse_dir), Extracts(spark, data_dir)
 
@@ -130,7 +131,7 @@ def retry_dropped_facts(
         return account(fact, "before")
 
     def retry(fact: Fact) -> DataFrame:
-        retry_held_rows(warehouse, fact)
+        catch_up_facts(warehouse, fact)
         return account(fact, "after")
 
     load_dimensions(warehouse, extracts.employees.where(F.col("load_date") <= known_until))
@@ -153,7 +154,7 @@ def _load_through_staging(warehouse: Warehouse, extracts: Extracts, fact: Fact)
     run_together(
         warehouse.spark,
         lambda: load_dimensions(warehouse, extracts.employees),
-        lambda: stage_extracts(warehouse, FEED_OF[fact], extracts.read(FEED_OF[fact])),
+        lambda: stage_extracts(warehouse, FEED_OF[fact], extracts),
     )
     load_staged_facts(warehouse, fact)
     return _with_natural_keys(warehouse, fact)
@@ -162,7 +163,9 @@ def _load_through_staging(warehouse: Warehouse, extracts: Extracts, fact: Fact)
 def _with_natural_keys(warehouse: Warehouse, fact: Fact) -> DataFrame:
     """The stored fact, with each surrogate key replaced by what it stands for."""
     shown = {dimension.key: [dimension.natural_key] for dimension in listed_dimensions(fact)}
-    shown |= {"employee_sk": ["employee_id", "effective_start_date"], DELIVERY: [], MONTH_KEY: []}
-    rows = warehouse.star().join(fact, (name for names in shown.values() for name in names))
+    star, version = warehouse.star(), ["employee_id", "effective_start_date"]
+    rows = star.join(fact, (name for names in shown.values() for name in names))
+    rows = lookup(rows, star.table(DIM_EMPLOYEE).select(DIM_EMPLOYEE.key, *version), DIM_EMPLOYEE.key, skewed=False)
+    shown |= {DIM_EMPLOYEE.key: version, DELIVERY: [], MONTH_KEY: []}
     columns = (name for column in fact.columns for name in shown.get(column, [column]))
     return rows.selectExpr(*columns).withColumnRenamed("effective_start_date", "version_start")

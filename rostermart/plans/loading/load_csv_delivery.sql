@@ -1,11 +1,3 @@
-WITH accepted AS (SELECT feed, f FROM csv_lines WHERE outcome = 'accepted'),
-delivered AS (
-    SELECT f[1] AS employee_id, f[15] AS department, f[16] AS job_grade, f[21] AS manager_id,
-           f[18] AS region_name
-    FROM (SELECT DISTINCT f FROM accepted WHERE feed = 'employee' AND f[1] IS NOT NULL)
-    QUALIFY count(*) OVER (PARTITION BY f[1]) = 1
-),
-known AS (FROM delivered UNION ALL BY NAME SELECT employee_id, department, job_grade FROM employee_rows)
 SELECT 'dim_department' AS table_name,
        count(DISTINCT department) - (SELECT count(DISTINCT department) FROM employee_rows) AS rows_added
 FROM known

@@ -8,7 +8,7 @@ from rostermart.operators.dimensions import EMPLOYEE_TRACKING
 from rostermart.operators.joins import VALIDITY
 from rostermart.schemas import DELIVERY, DIM_EMPLOYEE, FACT_ATTENDANCE, FIRST_FINGERPRINT
 from rostermart.sources.extracts import Extracts
-from rostermart.streaming.absence_alerts import ABSENCE_ALERTS, alerts_table
+from rostermart.streaming.absence_alerts import ABSENCE_ALERTS, standing_alerts
 from rostermart.streaming.daily_absence import DAILY_ABSENCE, daily_absence
 from rostermart.streaming.payroll_totals import PAYROLL_TOTALS, payroll_totals
 from rostermart.streaming.star_loads import ATTENDANCE_FACTS, EMPLOYEE_HISTORY, traceable_attendance
@@ -65,4 +65,4 @@ def stream_absence_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Stream attendance into alerts on five absent days within thirty; show those that stand."""
     warehouse = Warehouse(spark, warehouse_dir)
     ABSENCE_ALERTS.backfill(warehouse, Extracts(spark, data_dir).attendance)
-    return alerts_table(warehouse).read()
+    return standing_alerts(warehouse)

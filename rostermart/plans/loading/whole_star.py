@@ -1,27 +1,72 @@
 """Jobs over all seven tables."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostermart.schemas import DELIVERY, DIM_DEPARTMENT, DIM_EMPLOYEE, DIM_JOB_GRADE, FACTS, MONTH_KEY
+from rostermart.operators.arrivals import as_deliveries
+from rostermart.operators.dimensions import EMPLOYEE_TRACKING
+from rostermart.operators.joins import VALIDITY, lookup, stacked
+from rostermart.schemas import (
+    DELIVERY,
+    DIM_DEPARTMENT,
+    DIM_EMPLOYEE,
+    DIM_JOB_GRADE,
+    FACT_ATTENDANCE,
+    FACT_HEADCOUNT,
+    FACT_PAYROLL,
+    FACTS,
+    MONTH_KEY,
+)
 from rostermart.session import run_together
 from rostermart.sources.extracts import Extracts
-from rostermart.warehouse.build import attach, build
+from rostermart.star import Star
+from rostermart.warehouse.build import attach, build, merge_extracts
 from rostermart.warehouse.catalog import analyze_tables
 from rostermart.warehouse.checks import table_sizes
 from rostermart.warehouse.dimension_loads import extend_employees, load_calendar, load_roster_and_dimensions
-from rostermart.warehouse.fact_loads import FEED_OF, append_deliveries, as_deliveries, load_snapshots
+from rostermart.warehouse.fact_loads import FEED_OF, append_deliveries, load_snapshots
 from rostermart.warehouse.statistics import column_statistics, update_statistics
 from rostermart.warehouse.store import Warehouse, existing_warehouse
 
+_ROW_COUNTS = {FACT_PAYROLL: "payroll_rows", FACT_ATTENDANCE: "attendance_rows", FACT_HEADCOUNT: "snapshot_rows"}
+
 
 def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build, resume or update the whole star from the extracts, and count each table's rows."""
     return table_sizes(build(spark, data_dir, warehouse_dir).star())
 
 
+def merge_late_extract(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, dated_before: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Load the star without the last employee extract before a day, then merge that extract late.
+
+    The result has every version afterwards: whether its start is new, its rows in each fact, and how
+    many of its payments and attendance records were on another version before.
+    """
+    warehouse, extracts, key = Warehouse(spark, warehouse_dir), Extracts(spark, data_dir), DIM_EMPLOYEE.key
+    late_day = extracts.employees.where(F.col("load_date") < dated_before).agg(F.max("load_date")).first()[0]
+    is_late = F.col("load_date").eqNullSafe(F.lit(late_day))
+    load_directly(warehouse, extracts, extracts.employees.where(~is_late))
+    before = warehouse.star()
+    merge_extracts(warehouse, extracts.employees.where(is_late))
+    after = warehouse.star()
+
+    counts = [after.table(fact).groupBy(key).agg(F.count("*").alias(name)) for fact, name in _ROW_COUNTS.items()]
+    existed = before.table(DIM_EMPLOYEE).select(key, F.lit(1).alias("existed"))
+    figures = stacked([*counts, _moved_rows(before, after), existed]).groupBy(key)
+    shown = [*_ROW_COUNTS.values(), "moved_rows"]
+    return (
+        after.table(DIM_EMPLOYEE)
+        .join(figures.agg(*(F.sum(name).alias(name) for name in ("existed", *shown))), key, "left")
+        .fillna(0, shown)
+        .selectExpr("employee_id", *VALIDITY, *EMPLOYEE_TRACKING.tracked, "existed IS NULL AS is_new_start", *shown)
+    )
+
+
 def refresh_statistics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Recompute the statistics of all tables, and show those of the facts' dates and measures."""
     warehouse = attach(spark, warehouse_to_inspect(spark, data_dir, warehouse_dir, profiles=True).root.path)
@@ -42,16 +87,38 @@ def warehouse_to_inspect(
     if warehouse_dir:
         return existing_warehouse(spark, warehouse_dir)
     warehouse, extracts = Warehouse(spark), Extracts(spark, data_dir)
-    roster, _ = run_together(
+    run_together(
         spark,
-        partial(load_roster_and_dimensions, warehouse, extracts.employees),
+        partial(load_directly, warehouse, extracts, extracts.employees, profiles),
         partial(load_calendar, warehouse, extracts.holidays),
     )
+    return warehouse
+
+
+def load_directly(
+    warehouse: Warehouse, extracts: Extracts, employees: DataFrame, profiles: bool = False, snapshots: bool = True
+) -> None:
+    """Load some `employees` and all the extracts' facts, without staging or publishing anything."""
+    roster = load_roster_and_dimensions(warehouse, employees)
     loads = [
         partial(append_deliveries, warehouse, fact, as_deliveries(extracts.read(feed)))
         for fact, feed in FEED_OF.items()
     ]
     if profiles:
         loads.append(partial(extend_employees, warehouse, roster))
-    run_together(spark, partial(load_snapshots, warehouse, roster), *loads)
-    return warehouse
+    if snapshots:
+        loads.append(partial(load_snapshots, warehouse, roster))
+    run_together(warehouse.spark, *loads)
+
+
+def _moved_rows(before: Star, after: Star) -> DataFrame:
+    """All of an employee's facts of one day are on one version, so days are compared rather than rows."""
+    key = DIM_EMPLOYEE.key
+
+    def employee_days(star: Star) -> DataFrame:
+        days = stacked(star.table(fact).select(key, "date_sk") for fact in FEED_OF).groupBy(key, "date_sk").count()
+        return lookup(days, star.table(DIM_EMPLOYEE).select(key, "employee_id"), key, skewed=False)
+
+    old = employee_days(before).withColumnsRenamed({key: "old_key", "count": "moved_rows"})
+    both = old.join(employee_days(after), ["employee_id", "date_sk"])
+    return both.where(F.col("old_key") != F.col(key)).select(key, "moved_rows")

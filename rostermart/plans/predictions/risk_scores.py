@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostermart.functions.arithmetic import ratio
-from rostermart.functions.dates import date_array, in_years, month_ends_of_years
+from rostermart.functions.dates import date_array, in_years, key_of_month, month_ends, month_ends_of_years
 from rostermart.functions.people import employed_on, valid_risk_score
 from rostermart.functions.records import ABSENT, gross_pay, has_code
-from rostermart.operators.joins import lookup
-from rostermart.operators.latest import current_employees, first_rows, latest_rows, staff_on
+from rostermart.operators.joins import lookup, stacked
+from rostermart.operators.latest import first_rows, latest_rows, staff_on
 from rostermart.operators.outcomes import staff_with_exits
-from rostermart.schemas import MONEY_TOTAL
+from rostermart.plans.loading.deliveries import warehouse_after_delivery
+from rostermart.schemas import DIM_EMPLOYEE, FACT_ATTENDANCE, FACT_HEADCOUNT, FACT_PAYROLL, MONEY_TOTAL, MONTH_KEY
 from rostermart.session import run_together
-from rostermart.settings import REPORT_YEAR
+from rostermart.settings import DELIVERY_MONTH, REPORT_YEAR, Settings
 from rostermart.sources.extracts import Extracts
 from rostermart.sources.scratch import materialize
+from rostermart.star import Star
+from rostermart.warehouse.store import is_warehouse, open_roster
 
 
 def attrition_risk_profile(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -25,7 +28,7 @@ def attrition_risk_profile(spark: SparkSession, data_dir: str, year: int = REPOR
     day = F.col("month_end")
     has_snapshot = F.expr("department IS NOT NULL AND job_grade IS NOT NULL AND hire_date <= month_end")
     return (
-        current_employees(Extracts(spark, data_dir).employees)
+        open_roster(spark, data_dir)
         .withColumnRenamed("base_salary_usd", "base_salary")
         .withColumn("month_end", F.explode(date_array(month_ends_of_years(year, year))))
         .groupBy(*profile)
@@ -67,6 +70,39 @@ def high_risk_drillthrough(
     )
 
 
+def warehouse_risk_drillthrough(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, month: date = DELIVERY_MONTH
+) -> DataFrame:
+    """Give each stored employee's risk score and rank, with tenure, pay and absences of the year up to `month`.
+
+    It reads only the star, so it shows what CSV deliveries have brought. Those active at the end of
+    `month` who have a valid score are ranked within their department, and ties share a rank.
+    """
+    stored = warehouse_dir or (data_dir if is_warehouse(spark, data_dir) else None)
+    months = month_ends(month.replace(year=month.year - 1, day=1), 13)[1:]
+    star = warehouse_after_delivery(spark, data_dir, stored, month).star(Settings(months[0], len(months)))
+    profile = ("coalesce(department_id, '') AS department_id", "attrition_risk_score", "base_salary")
+    employees = materialize(
+        star.table(DIM_EMPLOYEE)
+        .join(_figures_by_version(star, months), DIM_EMPLOYEE.key, "left")
+        .groupBy("employee_id")
+        .agg(
+            F.expr(f"max(struct({', '.join(profile)})) FILTER (WHERE is_current) AS profile"),
+            ratio(F.sum("tenure_days"), F.sum("snapshots")).alias("avg_tenure_days"),
+            F.sum("gross_pay").cast(MONEY_TOTAL).alias("gross_pay"),
+            F.expr("coalesce(sum(absent_days), 0) AS absent_days"),
+            F.bool_or("is_active").alias("is_active"),
+        )
+        .select("employee_id", "profile.*", "avg_tenure_days", "gross_pay", "absent_days", "is_active")
+        .withColumn("score", F.when(F.col("is_active"), valid_risk_score())),
+        "employees",
+    )
+    ties = employees.dropna(subset="score").groupBy("department_id", "score").count()
+    riskier = F.sum("count").over(Window.partitionBy("department_id").orderBy(F.desc("score"))) - F.col("count")
+    ranks = materialize(ties.select("department_id", "score", (riskier + 1).cast("int").alias("risk_rank")), "ranks")
+    return lookup(employees, ranks, ["department_id", "score"], "left").drop("is_active", "score")
+
+
 def risk_score_calibration(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Check, in ten bands, how well the scores known before a year foretold its exits."""
     staff = staff_with_exits(Extracts(spark, data_dir).employees, date(year - 1, 12, 31), year)
@@ -91,6 +127,21 @@ def risk_score_calibration(spark: SparkSession, data_dir: str, year: int = REPOR
     )
 
 
+def _figures_by_version(star: Star, months: list[date]) -> DataFrame:
+    """Up to one row per fact and version. A day belongs to one version, so distinct days add up over versions."""
+    key, is_last_month = DIM_EMPLOYEE.key, F.col(MONTH_KEY) == key_of_month(months[-1])
+    facts = (FACT_HEADCOUNT, FACT_PAYROLL, FACT_ATTENDANCE)
+    snapshots, payments, records = (star.join(fact, [], months=months) for fact in facts)
+    tenure = snapshots.groupBy(key).agg(
+        F.sum("tenure_days").alias("tenure_days"),
+        F.count("*").alias("snapshots"),
+        F.bool_or(F.col("is_active") & is_last_month).alias("is_active"),
+    )
+    pay = payments.groupBy(key).agg(F.sum("gross_pay").alias("gross_pay"))
+    absences = records.where("is_absent").groupBy(key).agg(F.count_distinct("date_sk").alias("absent_days"))
+    return stacked([tenure, pay, absences])
+
+
 def _current_records_of(employees: DataFrame, rows: DataFrame, key: str, condition: Column) -> DataFrame:
     """A few employees' current records that meet a condition, without shuffling everyone's.
 

@@ -38,7 +38,7 @@ def staging_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, extracts = Warehouse(spark), Extracts(spark, data_dir)
     staging, facts = warehouse.staging(PAYROLL_FEED), warehouse.table(FACT_PAYROLL)
     load_dimensions(warehouse, extracts.employees)
-    stage_extracts(warehouse, PAYROLL_FEED, extracts.payroll)
+    stage_extracts(warehouse, PAYROLL_FEED, extracts)
     counts = []
     for loads in range(3):
         if loads:

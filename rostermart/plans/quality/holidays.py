@@ -1,8 +1,8 @@
 """Checks of the calendar and of the hand-kept holiday list."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from rostermart.operators.calendar import holiday_counts
 from rostermart.operators.holidays import holiday_table
 from rostermart.schemas import CALENDAR_END, CALENDAR_START, DIM_DATE
 from rostermart.sources.extracts import Extracts
@@ -11,16 +11,7 @@ from rostermart.warehouse.store import open_star
 
 def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the calendar's days and its holidays, in all and by country."""
-    return (
-        open_star(spark, data_dir)
-        .table(DIM_DATE)
-        .agg(
-            F.count("*").alias("total_dates"),
-            F.count_if("is_holiday").alias("total_holiday_flags"),
-            F.count_if("is_holiday_us").alias("us_holidays"),
-            F.count_if("is_holiday_uk").alias("uk_holidays"),
-        )
-    )
+    return holiday_counts(open_star(spark, data_dir).table(DIM_DATE))
 
 
 def first_holidays(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:

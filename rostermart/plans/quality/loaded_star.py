@@ -1,23 +1,41 @@
 """Checks of a warehouse, or without `warehouse_dir` of a trial load of the extracts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rostermart.measures.evaluation import evaluate_measures, sum_measure
 from rostermart.measures.headcount import active_headcount
 from rostermart.operators.dimensions import EMPLOYEE_TRACKING
 from rostermart.operators.history import history_faults
+from rostermart.operators.joins import stacked
+from rostermart.plans.loading.deliveries import warehouse_after_delivery
 from rostermart.plans.loading.whole_star import warehouse_to_inspect
 from rostermart.schemas import DIM_EMPLOYEE, FACT_HEADCOUNT
+from rostermart.session import run_together
 from rostermart.sources.extracts import Extracts
-from rostermart.warehouse.checks import key_violations, orphan_counts, reconcile
+from rostermart.warehouse.checks import key_violations, orphan_counts
 from rostermart.warehouse.dimension_loads import merge_employee_history
+from rostermart.warehouse.fact_loads import FEED_OF
+from rostermart.warehouse.reconciliation import reconcile, reconcile_files
 from rostermart.warehouse.store import Warehouse, existing_warehouse, open_star
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compare each fact's stored rows with its source, and explain every row that was lost."""
-    warehouse = warehouse_to_inspect(spark, data_dir, warehouse_dir)
-    return reconcile(warehouse.star(), Extracts(spark, data_dir), warehouse.settings)
+    return reconcile(warehouse_to_inspect(spark, data_dir, warehouse_dir), Extracts(spark, data_dir))
+
+
+def reconcile_csv_delivery(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, delivery_dir: str | None = None
+) -> DataFrame:
+    """Explain, for each payroll and attendance file and for the extracts, every row that didn't become a fact.
+
+    To check a stored warehouse against files that don't lie beside the extracts, give their `delivery_dir`.
+    """
+    warehouse, extracts = warehouse_after_delivery(spark, data_dir, warehouse_dir), Extracts(spark, data_dir)
+    accounts = (partial(reconcile_files, warehouse, fact, extracts, delivery_dir or data_dir) for fact in FEED_OF)
+    return stacked(run_together(spark, *accounts))
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

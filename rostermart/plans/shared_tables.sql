@@ -140,4 +140,41 @@ csv_lines AS (
                    ELSE 'accepted'
               END AS outcome
     FROM csv_split JOIN csv_faults USING (feed, line_id)
+),
+accepted AS (SELECT feed, file_name, f FROM csv_lines WHERE outcome = 'accepted'),
+delivered AS (
+    SELECT f[1] AS employee_id, f[15] AS department, f[16] AS job_grade, f[21] AS manager_id,
+           f[18] AS region_name, try_cast(f[10] AS DATE) AS hire_date, try_cast(f[11] AS DATE) AS termination_date,
+           try_cast(f[22] AS DECIMAL(12, 2)) AS base_salary_usd, try_cast(f[27] AS INT) AS attrition_risk_score
+    FROM (SELECT DISTINCT f FROM accepted WHERE feed = 'employee' AND f[1] IS NOT NULL)
+    QUALIFY count(*) OVER (PARTITION BY f[1]) = 1
+),
+known AS (FROM delivered UNION ALL BY NAME SELECT employee_id, department, job_grade FROM employee_rows),
+latest_after_delivery AS (
+    FROM delivered UNION ALL BY NAME SELECT * FROM latest ANTI JOIN delivered USING (employee_id)
+),
+-- Every payroll and attendance row of the extracts and the accepted lines, with what becomes of it.
+events_after_delivery AS (
+    SELECT *, CASE WHEN NOT coalesce(employee_id IN (SELECT employee_id FROM known), false) THEN 'lost_employee'
+                   WHEN NOT coalesce(event_date >= '1900-01-01', false) THEN 'lost_date'
+                   WHEN NOT coalesce(department IN (SELECT department FROM known), false) THEN 'lost_department'
+                   WHEN feed = 'payroll' AND NOT coalesce(job_grade IN (SELECT job_grade FROM known), false)
+                   THEN 'lost_grade'
+                   ELSE 'loaded'
+              END AS fate
+    FROM (
+        SELECT feed, file_name, f[2] AS employee_id, try_cast(f[4] AS DATE) AS event_date, f[5] AS department,
+               f[7] AS job_grade, try_cast(f[8] AS DECIMAL(12, 2)) + try_cast(f[10] AS DECIMAL(12, 2)) AS gross,
+               NULL::VARCHAR AS code
+        FROM accepted WHERE feed = 'payroll'
+        UNION ALL
+        SELECT feed, file_name, f[2], try_cast(f[3] AS DATE), f[9], NULL, NULL, f[6]
+        FROM accepted WHERE feed = 'attendance'
+        UNION ALL
+        SELECT 'payroll', NULL, employee_id, pay_date, department, job_grade, monthly_salary_usd + overtime_pay_usd, NULL
+        FROM stg_payroll
+        UNION ALL
+        SELECT 'attendance', NULL, employee_id, attendance_date, department, NULL, NULL, attendance_code
+        FROM stg_attendance
+    )
 )

@@ -71,6 +71,11 @@ class Feed(Layout):
     label: str
     unused: tuple[str, ...] = ()
 
+    @property
+    def record_id(self) -> str:
+        """The column that names what a row is about."""
+        return self.fields[0].name
+
     @property
     def loaded(self) -> list[str]:
         """The columns that the star is made from."""
@@ -168,7 +173,6 @@ PAYROLL_FEED = Feed(
     ),
     label="payroll",
     unused=(
-        "payroll_id",
         "pay_period",
         "region_name",
         "overtime_hours",
@@ -195,7 +199,7 @@ ATTENDANCE_FEED = Feed(
         Field("load_date", DATE),
     ),
     label="attendance",
-    unused=("attendance_id", "day_of_week", "month_label", "attendance_desc", "region_name", "source_system"),
+    unused=("day_of_week", "month_label", "attendance_desc", "region_name", "source_system"),
 )
 
 HOLIDAY_FEED = Feed(
@@ -211,6 +215,22 @@ HOLIDAY_FEED = Feed(
 
 CSV_FEEDS = (EMPLOYEE_FEED, PAYROLL_FEED, ATTENDANCE_FEED)
 
+# The columns of an employee's latest row that snapshots and profiles are made from.
+ROSTER_COLUMNS = (
+    "employee_id",
+    "department",
+    "job_grade",
+    "hire_date",
+    "termination_date",
+    "gender",
+    "ethnicity",
+    "date_of_birth",
+    "exit_reason",
+    "attrition_risk_score",
+    "base_salary_usd",
+    "load_date",
+)
+
 # What a version of an employee keeps from the extract that opened it (type 2).
 EMPLOYEE_VERSION_FIELDS = (
     Field("employee_sk", BIGINT, required=True),
@@ -294,7 +314,7 @@ DIM_DATE = Dimension(
 MONTH_KEY = "month_key"
 
 # Delivered rows carry the number of their delivery: an extract's load date as yyyyMMdd, or for
-# CSV files a fingerprint, which is greater than any date.
+# a CSV file its fingerprint, which is greater than any date.
 DELIVERY = "delivery"
 FIRST_FINGERPRINT = 10**8
 

@@ -1,6 +1,6 @@
 """The dates that a warehouse and its reports are built for. Nothing reads the clock."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from rostermart.schemas import CALENDAR_END, CALENDAR_START
@@ -9,6 +9,9 @@ from rostermart.schemas import CALENDAR_END, CALENDAR_START
 REPORT_YEAR = 2024
 REPORT_DATE = date(REPORT_YEAR, 12, 31)
 
+# The month that the next delivery of CSV files brings.
+DELIVERY_MONTH = date(REPORT_YEAR + 1, 1, 1)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -31,6 +34,14 @@ class Settings:
         """The settings that `as_record` wrote; the defaults for whatever it lacks."""
         return cls(**{name: date.fromisoformat(it) if isinstance(it, str) else it for name, it in record.items()})
 
+    def covering(self, month: date) -> "Settings":
+        """These settings, with the run of snapshot months made long enough to include `month`."""
+        first = self.first_snapshot_month
+        offset = (month.year - first.year) * 12 + month.month - first.month
+        if offset < 0:
+            return replace(self, first_snapshot_month=month, snapshot_months=self.snapshot_months - offset)
+        return replace(self, snapshot_months=max(self.snapshot_months, offset + 1))
+
     def as_record(self) -> dict:
         """The settings as JSON values."""
         return {name: it.isoformat() if isinstance(it, date) else it for name, it in asdict(self).items()}

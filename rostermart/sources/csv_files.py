@@ -5,12 +5,15 @@
 parser, because it repairs broken quoting and accepts loose dates and numbers.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostermart.schemas import DATE, FLAG, INT, TEXT, Feed, Field, struct_of
 from rostermart.sources.folders import Folder
-from rostermart.sources.scratch import materialize
+from rostermart.sources.scratch import materialize, materialized
 from rostermart.sources.tables import no_rows
 
 # What can become of a line, in the order in which the tests are applied.
@@ -24,6 +27,9 @@ OUTCOMES = (SKIPPED, BAD_SHAPE, BAD_VALUE, TOO_LONG, ACCEPTED)
 LINE_FIELDS = (Field("file_name", TEXT), Field("line_no", INT), Field("line_text", TEXT))
 LINE_SCHEMA = struct_of(LINE_FIELDS)
 
+# Stores intermediate rows for a purpose and reads them back.
+Store = Callable[[DataFrame, str], DataFrame]
+
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+" *+|[^",]*+)'
 _VALUE_PATTERNS = {
@@ -57,7 +63,14 @@ def read_staging_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+@contextmanager
+def delivered_lines(spark: SparkSession, folder: str, feed: Feed) -> Iterator[DataFrame]:
+    """As `read_lines`, for lines that are needed only within a block. No copy of them outlives it."""
+    with ExitStack() as copies:
+        yield read_lines(spark, folder, feed, lambda rows, purpose: copies.enter_context(materialized(rows, purpose)))
+
+
+def read_lines(spark: SparkSession, folder: str, feed: Feed, store: Store = materialize) -> DataFrame:
     """The lines that a delivery folder holds for one feed, with file name and line number.
 
     A feed arrives as files such as `payroll_202501.csv`, or already landed line by line in a
@@ -72,17 +85,17 @@ def read_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
         return spark.read.schema(LINE_SCHEMA).parquet(f"{delivery.path}/{landed}")
     files = [name for name in names if name.startswith(feed.label) and name.endswith((".csv", ".csv.gz"))]
     if files:
-        return land_csv_files(spark, [f"{delivery.path}/{name}" for name in files])
+        return land_csv_files(spark, [f"{delivery.path}/{name}" for name in files], store)
     return no_rows(spark, LINE_SCHEMA)
 
 
-def land_csv_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+def land_csv_files(spark: SparkSession, paths: list[str], store: Store = materialize) -> DataFrame:
     """Number the lines of text files, without any task having to read a whole file.
 
     Each split numbers its own lines, and the sizes of a file's earlier splits are then added.
     The positions are stored first, because a second scan might split the files differently.
     """
-    lines = materialize(
+    lines = store(
         spark.read.text(paths).select(
             "_metadata.file_path",
             "_metadata.file_name",
@@ -100,7 +113,7 @@ def land_csv_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         .select(*split, (lines_so_far - F.col("last_position")).alias("offset"))
     )
     line_no = (F.col("position") + F.col("offset")).alias("line_no")
-    return lines.join(materialize(offsets, "offsets"), split).select("file_name", line_no, "line_text")
+    return lines.join(store(offsets, "offsets"), split).select("file_name", line_no, "line_text")
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -1,5 +1,6 @@
 """The typed extracts that the source systems have sent so far."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,16 @@ class Extracts:
     folder: str
 
     def read(self, feed: Feed) -> DataFrame:
-        return self.spark.read.schema(feed.schema).parquet(f"{self.folder}/{feed.name}.parquet")
+        return self.spark.read.schema(feed.schema).parquet(self._path(feed))
+
+    def read_parts(self, feed: Feed, paths: Iterable[str]) -> DataFrame:
+        """The rows in some files of a table that has several."""
+        return self.spark.read.schema(feed.schema).option("basePath", self._path(feed)).parquet(*paths)
+
+    def files(self, feed: Feed) -> dict[int, str]:
+        """The paths of a table's files, by a fingerprint of their place, size and time. No file is opened."""
+        listing = self.spark.read.format("binaryFile").load(self._path(feed))
+        return dict(listing.selectExpr("xxhash64(path, length, modificationTime)", "path").collect())
 
     @property
     def employees(self) -> DataFrame:
@@ -36,3 +46,6 @@ class Extracts:
     @property
     def holidays(self) -> DataFrame:
         return self.read(HOLIDAY_FEED)
+
+    def _path(self, feed: Feed) -> str:
+        return f"{self.folder}/{feed.name}.parquet"

@@ -56,6 +56,9 @@ class Draft:
     folders: list[str]
     rows: DataFrame
 
+    def __add__(self, other: "Draft") -> "Draft":
+        return Draft(self.folders + other.folders, self.rows.union(other.rows))
+
 
 class Table:
     """A stored table, as of when it was opened, refreshed or last changed through this object.
@@ -142,9 +145,17 @@ class Table:
         self, rows: DataFrame | Draft, notes: Mapping | None = None, replacing: Collection[PartitionValue] = ()
     ) -> None:
         """Add rows to those already stored, and in the same commit drop the partitions in `replacing`."""
-        dropped = set(self.folders_of(replacing))
+        self.replace_folders(rows, self.folders_of(replacing), notes)
+
+    def replace_folders(self, rows: DataFrame | Draft, folders: Iterable[str], notes: Mapping | None = None) -> None:
+        """Add rows, and in the same commit drop some of the committed folders."""
+        dropped = set(folders)
         self._commit([folder for folder in self.folders if folder not in dropped] + self._written(rows), notes)
 
+    def note(self, notes: Mapping) -> None:
+        """Commit notes, and leave the rows as they are."""
+        self._commit(self.folders, notes)
+
     def overwrite(self, rows: DataFrame | Draft, notes: Mapping | None = None) -> None:
         """Replace all rows. `rows` may be computed from this very table."""
         self._commit(self._written(rows), notes)

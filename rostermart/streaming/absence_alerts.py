@@ -1,10 +1,11 @@
 """Alerts on repeated absence, which corrections can revise or withdraw."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rostermart.functions.dates import month_key
 from rostermart.functions.records import ABSENT, has_code
-from rostermart.schemas import ATTENDANCE_FEED, BIGINT, DATE, TEXT, Field, struct_of
+from rostermart.schemas import ATTENDANCE_FEED, BIGINT, DATE, INT, MONTH_KEY, TEXT, Field, struct_of
 from rostermart.sources.tables import Table
 from rostermart.streaming.journal import entries_of, post_to_journal
 from rostermart.streaming.runner import Batch, StreamingLoad
@@ -20,13 +21,22 @@ _ALERT = struct_of(
         Field("alert_date", DATE),
         Field("absent_days_30", BIGINT),
         Field("first_absent_date", DATE),
+        Field(MONTH_KEY, INT),
     )
 )
+_ABSENCE = struct_of(
+    (Field("employee_id", TEXT), Field("absent_date", DATE), Field("sign", INT), Field(MONTH_KEY, INT))
+)
 
 
 def alerts_table(warehouse: Warehouse) -> Table:
+    """The standing alerts, by the month of their day."""
+    return warehouse.open("absence_alerts", _ALERT, MONTH_KEY)
+
+
+def standing_alerts(warehouse: Warehouse) -> DataFrame:
     """The alerts that stand as of the last batch."""
-    return warehouse.open("absence_alerts", _ALERT)
+    return alerts_table(warehouse).read().drop(MONTH_KEY)
 
 
 def alerts_for(absent_days: DataFrame) -> DataFrame:
@@ -41,8 +51,11 @@ def alerts_for(absent_days: DataFrame) -> DataFrame:
 
 
 def update_alerts(warehouse: Warehouse, batch: Batch) -> None:
-    """Work out the alerts again for the employees whose absences a batch adds or withdraws."""
-    alerts = alerts_table(warehouse)
+    """Work out the alerts again for the employees whose absences a batch adds or withdraws.
+
+    Only the months within a window's reach of a changed day are read and rewritten.
+    """
+    alerts, absences = alerts_table(warehouse), warehouse.open("absence_entries", _ABSENCE, MONTH_KEY)
     if not batch.is_new_to(alerts):
         return
     # Other records are kept only by id and date, to outrank an older absence that comes later.
@@ -53,18 +66,40 @@ def update_alerts(warehouse: Warehouse, batch: Batch) -> None:
         F.when(has_code(ABSENT), F.col("attendance_date")).alias("absent_date"),
     )
     journal = post_to_journal(warehouse, batch, records, "attendance_id")
-    is_absence = "employee_id IS NOT NULL AND absent_date IS NOT NULL"
-    affected = entries_of(journal, batch).where(is_absence).select("employee_id").distinct()
+    changes = entries_of(journal, batch).dropna(subset=["employee_id", "absent_date"])
+    if batch.is_new_to(absences):
+        absences.append(absences.draft(changes.withColumn(MONTH_KEY, month_key("absent_date")), writers=1), batch.notes)
+
+    redone, needed = _months_in_reach(changes)
+    affected = changes.select("employee_id").distinct()
     absent_days = (
-        journal.read()
-        .where(is_absence)
+        absences.read_folders(absences.folders_of(needed))
         .groupBy("employee_id", "absent_date")
         .agg(F.sum("sign").alias("standing"))
         .where("standing > 0")
         .join(affected, "employee_id", "left_semi")
     )
-    unaffected = alerts.read().join(affected, "employee_id", "left_anti")
-    alerts.overwrite(unaffected.unionByName(alerts_for(absent_days)), batch.notes)
+    renewed = alerts_for(absent_days).withColumn(MONTH_KEY, month_key("alert_date"))
+    unaffected = alerts.read_folders(alerts.folders_of(redone)).join(affected, "employee_id", "left_anti")
+    rows = unaffected.unionByName(renewed.where(F.col(MONTH_KEY).isin(redone)))
+    alerts.append(alerts.draft(rows, writers=1), batch.notes, replacing=redone)
+
+
+def _months_in_reach(changes: DataFrame) -> tuple[list[int], list[int]]:
+    """The months whose alerts the changed days can alter, and the months whose absences those alerts count."""
+
+    def months_from(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(F.trunc(first, "month"), last, F.expr("INTERVAL 1 MONTH")))
+
+    day, month = F.col("absent_date"), F.col("redone")
+    return (
+        changes.select(day)
+        .distinct()
+        .select(months_from(day, day + (WINDOW_DAYS - 1)).alias("redone"))
+        .withColumn("needed", months_from(month - (WINDOW_DAYS - 1), month))
+        .agg(F.collect_set(month_key("redone")), F.collect_set(month_key("needed")))
+        .collect()[0]
+    )
 
 
 ABSENCE_ALERTS = StreamingLoad(

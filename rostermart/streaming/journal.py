@@ -17,6 +17,9 @@ from rostermart.streaming.runner import Batch
 from rostermart.warehouse.corrections import match_stored
 from rostermart.warehouse.store import Warehouse
 
+# This many folders that cover equally many batches are merged into one.
+MERGE_FOLDERS = 16
+
 
 def post_to_journal(warehouse: Warehouse, batch: Batch, records: DataFrame, key: str) -> Table:
     """Post a batch's records to its stream's journal, once, and return the journal.
@@ -27,7 +30,9 @@ def post_to_journal(warehouse: Warehouse, batch: Batch, records: DataFrame, key:
     entry = StructType([*records.schema, StructField("sign", INT), StructField("batch", BIGINT)])
     journal = warehouse.open(f"{batch.stream}_journal", entry)
     if batch.is_new_to(journal):
-        entered, notes = match_stored(journal, records, key)
+        _merge_small_folders(journal, key)
+        entered, _, notes = match_stored(journal, records, key)
+        notes["spans"] = [*journal.notes.get("spans", []), 1]
         latest = f"max_by(struct({', '.join(name for name in records.columns if name != key)}), load_date)"
         entries = (
             stacked([records, entered.where("sign = 1")])
@@ -41,10 +46,19 @@ def post_to_journal(warehouse: Warehouse, batch: Batch, records: DataFrame, key:
             .where("entry IS NOT NULL")
             .selectExpr(key, "entry.*", "sign", f"{batch.number}L AS batch")
         )
-        journal.append(entries, batch.notes | notes)
+        journal.append(entries.sortWithinPartitions(key), batch.notes | notes)
     return journal
 
 
 def entries_of(journal: Table, batch: Batch) -> DataFrame:
     """The entries of the batch that was posted last, which lie in the journal's newest folder."""
     return journal.read_folders(journal.folders[-1:]).where(F.col("batch") == batch.number)
+
+
+def _merge_small_folders(journal: Table, key: str) -> None:
+    """Keep both the number of folders and the rewrites of an entry logarithmic in the number of batches."""
+    while len(spans := journal.notes.get("spans", [])) >= MERGE_FOLDERS and spans[-MERGE_FOLDERS] == spans[-1]:
+        newest = journal.folders[-MERGE_FOLDERS:]
+        notes = {"spans": [*spans[:-MERGE_FOLDERS], MERGE_FOLDERS * spans[-1]]}
+        journal.replace_folders(journal.read_folders(newest).orderBy(key), newest, notes)
+        journal.remove_own_unused_files()

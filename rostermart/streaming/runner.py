@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rostermart.operators.latest import load_dates
+from rostermart.operators.arrivals import as_deliveries, delivery_date, identified, new_arrivals, tally
 from rostermart.schemas import Feed
 from rostermart.session import run_together
 from rostermart.sources.folders import OwnFolder
-from rostermart.sources.tables import Table
+from rostermart.sources.tables import Table, no_rows
 from rostermart.warehouse.store import Warehouse
 
 
@@ -74,26 +74,28 @@ class StreamingLoad:
         )
 
     def backfill(self, warehouse: Warehouse, history: DataFrame, batches: int = 3) -> str:
-        """Catch the load up on the deliveries that are newer than those in its inbox, and return the inbox.
+        """Catch the load up on the rows that its inbox lacks, however old they are, and return the inbox.
 
         They enter the inbox oldest first, in a few instalments. The load runs on each and stops,
         so a long history is worked off in steps that each end on a checkpoint.
         """
-        inbox = warehouse.root / f"inbox/{self.name}"
-        newest = max((name for name in inbox.names() if name.startswith("until-")), default="")
-        if newest:
+        spark, inbox = warehouse.spark, warehouse.root / f"inbox/{self.name}"
+        fed = no_rows(spark, self.feed.schema)
+        if inbox.names():
             self.start(warehouse, inbox.path).awaitTermination()
-        days = [day for day in load_dates(history) if f"until-{day}" > newest]
+            fed = spark.read.schema(self.feed.schema).parquet(inbox.path, recursiveFileLookup=True)
+        offered, fed = (identified(as_deliveries(rows.select(*self.columns)), self.feed) for rows in (history, fed))
+        unseen, tallies = new_arrivals(offered, fed, tally(fed))
+        days = sorted(map(delivery_date, tallies))
         cuts = sorted({len(days) * step // batches for step in range(batches + 1)})
         spans = [(days[start], days[end - 1]) for start, end in pairwise(cuts)]
 
         def prepare(first: date, last: date) -> OwnFolder:
             folder = OwnFolder(warehouse.root, "backfill-")
-            history.where(F.col("load_date").between(first, last)).select(*self.columns).write.parquet(folder.path)
+            unseen.where(F.col("load_date").between(first, last)).select(*self.columns).write.parquet(folder.path)
             return folder
 
-        prepared = run_together(warehouse.spark, *(partial(prepare, *span) for span in spans))
-        for folder, (_, last) in zip(prepared, spans):
-            folder.move_to(inbox / f"until-{last}")
+        for folder in run_together(spark, *(partial(prepare, *span) for span in spans)):
+            folder.move_to(inbox / folder.name)
             self.start(warehouse, inbox.path).awaitTermination()
         return inbox.path

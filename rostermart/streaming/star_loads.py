@@ -1,10 +1,9 @@
 """Streams that feed tables of the star."""
 
-from rostermart.operators.dimensions import EMPLOYEE_TRACKING, conform_employees
-from rostermart.operators.history import scd2_merge
-from rostermart.schemas import ATTENDANCE_FEED, DIM_EMPLOYEE, EMPLOYEE_FEED, FACT_ATTENDANCE
+from rostermart.schemas import ATTENDANCE_FEED, EMPLOYEE_FEED, FACT_ATTENDANCE
 from rostermart.streaming.runner import Batch, StreamingLoad
-from rostermart.warehouse.fact_loads import append_delivery_parts
+from rostermart.warehouse.dimension_loads import merge_employee_history
+from rostermart.warehouse.fact_loads import append_streamed_rows
 from rostermart.warehouse.fact_table import FactTable
 from rostermart.warehouse.store import Warehouse
 
@@ -22,14 +21,12 @@ def append_attendance(warehouse: Warehouse, batch: Batch) -> None:
     No row is too late for that, and one that is ahead of its employee is held for a retry.
     """
     if batch.is_new_to(traceable_attendance(warehouse)):
-        append_delivery_parts(warehouse, FACT_ATTENDANCE, batch.rows, batch.notes)
+        append_streamed_rows(warehouse, FACT_ATTENDANCE, batch.rows, batch.notes)
 
 
 def merge_employees(warehouse: Warehouse, batch: Batch) -> None:
-    """Merge a batch of employee rows, which must arrive in `load_date` order, into the history."""
-    table = warehouse.table(DIM_EMPLOYEE)
-    if batch.is_new_to(table):
-        table.overwrite(scd2_merge(table.read(), conform_employees(batch.rows), EMPLOYEE_TRACKING), batch.notes)
+    """Merge a batch of employee rows into the history. They may come in any order, and a repeat changes nothing."""
+    merge_employee_history(warehouse, batch.rows)
 
 
 ATTENDANCE_FACTS = StreamingLoad(

@@ -1,18 +1,23 @@
 """The entry points that take source files all the way to a published star."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostermart.operators.holidays import holiday_table
-from rostermart.schemas import DIM_DATE
+from rostermart.schemas import FACTS
 from rostermart.session import run_together
 from rostermart.settings import Settings
 from rostermart.sources.extracts import Extracts
 from rostermart.warehouse.catalog import analyze_tables, create_star_schema, publish_tables, publish_views
 from rostermart.warehouse.deliveries import load_delivery
-from rostermart.warehouse.dimension_loads import load_calendar
-from rostermart.warehouse.fact_loads import FEED_OF, retry_held_rows
+from rostermart.warehouse.dimension_loads import (
+    ensure_calendar,
+    extend_employees,
+    load_calendar,
+    load_roster_and_dimensions,
+)
+from rostermart.warehouse.fact_loads import FEED_OF, catch_up_facts, load_snapshots
 from rostermart.warehouse.staging import load_feeds, stage_extracts
 from rostermart.warehouse.statistics import update_statistics
 from rostermart.warehouse.store import Warehouse, existing_warehouse
@@ -23,8 +28,8 @@ def build(
 ) -> Warehouse:
     """Bring a warehouse up to date with a folder of extracts, creating it if need be.
 
-    Only deliveries that the warehouse doesn't hold are loaded. So the same call makes the first
-    build, resumes one that was stopped at any point, adds new deliveries and applies new settings.
+    Only rows that the warehouse doesn't hold are loaded. So the same call makes the first build,
+    resumes one that was stopped at any point, adds new and late deliveries and applies new settings.
     """
     extracts, warehouse = Extracts(spark, extracts_dir), Warehouse(spark, warehouse_dir, settings)
     warehouse.save_settings()
@@ -32,7 +37,7 @@ def build(
     run_together(
         spark,
         lambda: load_calendar(warehouse, extracts.holidays),
-        lambda: load_feeds(warehouse, lambda feed: stage_extracts(warehouse, feed, extracts.read(feed))),
+        lambda: load_feeds(warehouse, lambda feed: stage_extracts(warehouse, feed, extracts)),
     )
     _publish(warehouse)
     return warehouse
@@ -47,24 +52,38 @@ def deliver(
 ) -> Warehouse:
     """Load a folder of CSV files into a warehouse and publish the result.
 
-    A first delivery makes a whole star. Its calendar gets the holidays that follow from the rules.
+    A first delivery makes a whole star. Its calendar gets the holidays that follow from the rules,
+    and a delivered holiday list overwrites the days that it names.
     """
     warehouse = Warehouse(spark, warehouse_dir, settings)
     warehouse.save_settings()
     create_star_schema(warehouse)
-    if not warehouse.follows_settings(DIM_DATE):
-        load_calendar(warehouse, _known_holidays(warehouse))
+    ensure_calendar(warehouse)
     load_delivery(warehouse, delivery_dir, as_of)
     _publish(warehouse)
     return warehouse
 
 
+def merge_extracts(warehouse: Warehouse, employees: DataFrame) -> None:
+    """Merge employee extracts of any date into a loaded star, and bring profiles and all facts into line.
+
+    Calling it again finishes a merge that was stopped, and changes nothing after one that wasn't.
+    """
+    roster = load_roster_and_dimensions(warehouse, employees)
+    run_together(
+        warehouse.spark,
+        partial(extend_employees, warehouse, roster),
+        partial(load_snapshots, warehouse, roster),
+        *(partial(catch_up_facts, warehouse, fact) for fact in FEED_OF),
+    )
+
+
 def maintain(spark: SparkSession, warehouse_dir: str) -> Warehouse:
-    """Retry the held rows, and merge the many small files that frequent loads leave in a month."""
+    """Catch the facts up with the dimensions, and merge the many small files that frequent loads leave in a month."""
     warehouse = existing_warehouse(spark, warehouse_dir)
     create_star_schema(warehouse)
-    for fact in FEED_OF:
-        retry_held_rows(warehouse, fact)
+    for fact in FACTS:
+        catch_up_facts(warehouse, fact)
         warehouse.table(fact).compact()
     _publish(warehouse)
     return warehouse
@@ -79,14 +98,6 @@ def attach(spark: SparkSession, warehouse_dir: str) -> Warehouse:
     return warehouse
 
 
-def _known_holidays(warehouse: Warehouse) -> DataFrame:
-    """The holidays on the stored calendar, or without one those that follow from the rules."""
-    calendar, settings = warehouse.table(DIM_DATE), warehouse.settings
-    if calendar.folders:
-        return calendar.read().where("is_holiday").withColumnRenamed("full_date", "holiday_date")
-    return holiday_table(warehouse.spark, settings.calendar_start.year, settings.calendar_end.year)
-
-
 def _publish(warehouse: Warehouse) -> None:
     publish_tables(warehouse)
     publish_views(warehouse)

@@ -1,4 +1,4 @@
-"""Checks of what Parquet doesn't enforce: keys, grains and row counts."""
+"""Checks of what Parquet doesn't enforce: keys, grains and required columns."""
 
 from collections.abc import Iterable
 
@@ -6,23 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermart.functions.dates import date_of_key, month_start
-from rostermart.operators.facts import FATES, LOADED, account_for, eligible_months
 from rostermart.operators.joins import stacked
-from rostermart.operators.latest import current_employees
-from rostermart.schemas import (
-    DIMENSIONS,
-    FACT_ATTENDANCE,
-    FACT_HEADCOUNT,
-    FACTS,
-    STAR_TABLES,
-    Dimension,
-    Fact,
-    Layout,
-)
-from rostermart.settings import DEFAULT_SETTINGS, Settings
-from rostermart.sources.extracts import Extracts
+from rostermart.schemas import DIMENSIONS, FACT_ATTENDANCE, FACTS, STAR_TABLES, Dimension, Fact, Layout
 from rostermart.star import Star
-from rostermart.warehouse.fact_loads import EVENTS_OF, FEED_OF
 
 
 def table_sizes(star: Star, tables: Iterable[Layout] = STAR_TABLES) -> DataFrame:
@@ -30,24 +16,6 @@ def table_sizes(star: Star, tables: Iterable[Layout] = STAR_TABLES) -> DataFrame
     return stacked(_counted(star.table(layout), layout) for layout in tables)
 
 
-def reconcile(star: Star, extracts: Extracts, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Per fact: its source rows, those lost for each reason, and the rows that it really holds."""
-    dimensions = {dimension: star.table(dimension) for dimension in DIMENSIONS}
-    accounts = {
-        fact: account_for(EVENTS_OF[fact](extracts.read(feed)), fact, dimensions) for fact, feed in FEED_OF.items()
-    }
-    eligible = eligible_months(
-        current_employees(extracts.employees), settings.first_snapshot_month, settings.snapshot_months
-    )
-    accounts[FACT_HEADCOUNT] = account_for(eligible, FACT_HEADCOUNT, dimensions, weight="events")
-    return stacked(
-        account.withColumn(LOADED, star.table(fact).agg(F.count("*")).scalar()).selectExpr(
-            f"'{fact.name}' AS fact_name", "source_rows", *FATES, f"{LOADED} = source_rows AS is_match"
-        )
-        for fact, account in accounts.items()
-    )
-
-
 def key_violations(star: Star) -> DataFrame:
     """Repeated dimension keys, facts that break their grain, and nulls in required columns.
 

@@ -1,5 +1,6 @@
 """Finding the stored rows that corrections replace, and keeping each attendance record's current row."""
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rostermart.functions.bitsets import bit_set, has_bit
-from rostermart.functions.dates import date_array, month_key
+from rostermart.functions.dates import date_array, date_key
 from rostermart.operators.joins import lookup, stacked
-from rostermart.operators.latest import by_record, load_dates
+from rostermart.operators.latest import by_record
 from rostermart.operators.skew import stored_if_large
 from rostermart.schemas import ATTENDANCE_FEED, BIGINT, DATE, INT
 from rostermart.sources.tables import Table, no_rows
@@ -17,7 +18,10 @@ from rostermart.warehouse.store import Warehouse
 
 KEY = "attendance_id"
 VALUES = ("employee_id", "attendance_date", "attendance_code", "hours_worked", "department", "load_date")
-PARTITION = "first_load_month"
+PARTITION = "first_delivery"
+
+# This many of the least ids that arrive again are looked up one by one, and the rest as one range.
+POINT_LOOKUPS = 200
 
 SCHEMA = StructType(
     [
@@ -31,30 +35,34 @@ SCHEMA = StructType(
 
 
 class Matches(NamedTuple):
-    """The stored rows of the records that arrived again, and the notes to commit with the arrivals."""
+    """The stored rows of the records that arrived again, the arrivals' load dates, and the notes to commit."""
 
     rows: DataFrame
+    days: list[date]
     notes: dict
 
 
 def match_stored(table: Table, arrived: DataFrame, key: str) -> Matches:
-    """Look the arrived record ids up in a table that grows with every delivery.
+    """Look the arrived record ids up in a table that grows with every delivery and whose files are sorted by id.
 
-    The table remembers its greatest id. Greater ids are new and need no lookup, and row groups
-    below the least arrived id are skipped. With serial ids that leaves a few corrections to find
-    in recent files. With any other ids the answer is the same, at the cost of a whole join.
+    The table remembers its greatest id, and greater ones need no lookup. The others reach the scan
+    as a filter, so Parquet skips the pages that can't hold them. A few corrections so cost a few
+    pages however old they are, and with serial ids the bulk of them lies in recent files.
     """
-    least, greatest = arrived.agg(F.min(key), F.max(key)).collect()[0]
+    greatest, days = arrived.agg(F.max(key), F.sort_array(F.collect_set("load_date"))).collect()[0]
     stored_up_to = table.notes.get("greatest_id")
     notes = {"greatest_id": max((it for it in (stored_up_to, greatest) if it is not None), default=None)}
-    if least is None or stored_up_to is None or least > stored_up_to:
-        return Matches(no_rows(table.spark, table.schema), notes)
-    candidates = stored_if_large(arrived.select(key).where(F.col(key) <= stored_up_to).distinct())
-    return Matches(lookup(table.read().where(F.col(key) >= least), candidates, key, "left_semi", skewed=False), notes)
+    rows = no_rows(table.spark, table.schema)
+    if stored_up_to is not None:
+        candidates = stored_if_large(arrived.select(key).where(F.col(key) <= stored_up_to).distinct())
+        if least := [row[key] for row in candidates.orderBy(key).take(POINT_LOOKUPS)]:
+            may_match = F.col(key).isin(least) | (F.lit(len(least) == POINT_LOOKUPS) & (F.col(key) > least[-1]))
+            rows = lookup(table.read().where(may_match), candidates, key, "left_semi", skewed=False)
+    return Matches(rows, days, notes)
 
 
 def current_attendance_table(warehouse: Warehouse) -> Table:
-    """One row per attendance record, filed under the month in which it first arrived."""
+    """One row per attendance record, filed under the delivery in which it first arrived."""
     return warehouse.open("attendance_current", SCHEMA, PARTITION)
 
 
@@ -62,19 +70,19 @@ def upsert_attendance(warehouse: Warehouse, arrived: DataFrame) -> None:
     """Insert new records and update known ones, in one commit.
 
     A record remembers the deliveries that held it, so deliveries may be repeated, split or
-    out of order. Only the months that hold an updated record are rewritten.
+    out of order. Only the deliveries that first brought an updated record are rewritten.
     """
     table = current_attendance_table(warehouse)
-    known, notes = match_stored(table, arrived, KEY)
+    known, days, notes = match_stored(table, arrived, KEY)
     known = stored_if_large(known)
-    months = known.agg(F.collect_set(PARTITION)).collect()[0][0]
-    untouched = lookup(table.read_folders(table.folders_of(months)), known.select(KEY), KEY, "left_anti", skewed=False)
-    table.append(_merged(known, arrived).unionByName(untouched), notes, replacing=months)
+    touched = known.agg(F.collect_set(PARTITION)).collect()[0][0]
+    others = lookup(table.read_folders(table.folders_of(touched)), known.select(KEY), KEY, "left_anti", skewed=False)
+    rows = _merged(known, arrived, days).unionByName(others)
+    table.append(rows.sortWithinPartitions(PARTITION, KEY), notes, replacing=touched)
 
 
-def _merged(known: DataFrame, arrived: DataFrame) -> DataFrame:
+def _merged(known: DataFrame, arrived: DataFrame, days: list[date]) -> DataFrame:
     """One row per arrived record, from its arrived rows and its stored one if it has any."""
-    days = load_dates(arrived)
     deliveries = date_array(days)
     numbered = arrived.select(KEY, *VALUES, (F.array_position(deliveries, F.col("load_date")) - 1).alias("place"))
     seen_now = F.filter(deliveries, lambda _, place: has_bit("places", place))
@@ -93,6 +101,6 @@ def _merged(known: DataFrame, arrived: DataFrame) -> DataFrame:
         )
         .select("*", "latest.*")
         .withColumn("load_dates", all_seen)
-        .withColumns({"corrections": F.expr("size(load_dates) - 1L"), PARTITION: month_key("first_load_date")})
+        .withColumns({"corrections": F.expr("size(load_dates) - 1L"), PARTITION: date_key("first_load_date")})
         .select(*SCHEMA.names)
     )

@@ -1,22 +1,38 @@
 """Taking a delivery of CSV files into the warehouse."""
 
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermart.errors import LoadError
+from rostermart.operators.calendar import holiday_counts
 from rostermart.operators.joins import lookup
-from rostermart.schemas import BIGINT, DELIVERY, EMPLOYEE_FEED, FIRST_FINGERPRINT, TEXT, Feed, Field, struct_of
+from rostermart.schemas import (
+    BIGINT,
+    CSV_FEEDS,
+    DELIVERY,
+    DIM_DATE,
+    EMPLOYEE_FEED,
+    FIRST_FINGERPRINT,
+    HOLIDAY_FEED,
+    TEXT,
+    Feed,
+    Field,
+    struct_of,
+)
 from rostermart.session import run_together
-from rostermart.sources.csv_files import ACCEPTED, LINE_FIELDS, SKIPPED, parse_lines, read_lines
-from rostermart.sources.folders import OwnFolder
+from rostermart.sources.csv_files import ACCEPTED, LINE_FIELDS, SKIPPED, delivered_lines, parse_lines
+from rostermart.sources.extracts import Extracts
+from rostermart.sources.folders import Folder, OwnFolder
 from rostermart.sources.scratch import materialized
-from rostermart.sources.tables import Table
-from rostermart.warehouse.dimension_loads import merged_extracts
-from rostermart.warehouse.staging import cleared_deliveries, load_feeds
+from rostermart.sources.tables import Table, from_records
+from rostermart.warehouse.dimension_loads import ensure_calendar, load_calendar, merged_extracts
+from rostermart.warehouse.staging import cleared_files, load_feeds, reset_staging, staged_from
 from rostermart.warehouse.store import Warehouse
 
+_FILE_NUMBER = struct_of((Field("file_name", TEXT), Field(DELIVERY, BIGINT)))
 QUARANTINE_SCHEMA = struct_of((*LINE_FIELDS, Field("reason", TEXT), Field(DELIVERY, BIGINT)))
 
 
@@ -25,15 +41,20 @@ def quarantine_table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.open(f"quarantine_{feed.label}", QUARANTINE_SCHEMA, DELIVERY)
 
 
-def fingerprint(lines: DataFrame) -> int:
-    """A number for a delivery that depends on its lines alone, not on where they lie."""
+def fingerprints(lines: DataFrame) -> dict[str, int]:
+    """A number for each file that depends on its name and lines alone, not on where it lies or what lies beside it."""
     line_hash = F.xxhash64("file_name", F.col("line_no").cast(BIGINT), "line_text")
-    summed = lines.agg(F.sum(line_hash.cast("decimal(20,0)"))).collect()[0][0]
-    return FIRST_FINGERPRINT + int(summed or 0) % 2**62
+    sums = lines.groupBy("file_name").agg(F.sum(line_hash.cast("decimal(20,0)"))).collect()
+    return {name: FIRST_FINGERPRINT + int(summed) % 2**62 for name, summed in sums}
 
 
-def ingest_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, delivery: int) -> None:
-    """Replace the feed's staged rows by the accepted lines, and quarantine the rejected ones.
+def file_numbers(spark: SparkSession, files: Mapping[str, int]) -> DataFrame:
+    """The `fingerprints` as a table of `file_name` and delivery number."""
+    return from_records(spark, [{"file_name": name, DELIVERY: number} for name, number in files.items()], _FILE_NUMBER)
+
+
+def ingest_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, files: Mapping[str, int]) -> None:
+    """Replace the feed's staged rows by the accepted lines of some `files`, and quarantine the rejected ones.
 
     Lines are parsed once and written to a folder per outcome. That of the accepted lines then
     becomes the staging table, so the bulk of the delivery is written only once.
@@ -41,10 +62,10 @@ def ingest_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, delivery: i
     staging = warehouse.staging(feed)
     sorted_lines = OwnFolder(staging.root, "_sorting-")
     (
-        parse_lines(lines, feed)
+        parse_lines(lookup(lines, file_numbers(warehouse.spark, files), "file_name"), feed)
         .withColumnRenamed("outcome", "reason")
         .withColumn("line_text", F.when(F.col("reason") != ACCEPTED, F.col("line_text")))
-        .withColumns({DELIVERY: F.lit(delivery).cast(BIGINT), "line_no": F.col("line_no").cast("int")})
+        .withColumn("line_no", F.col("line_no").cast("int"))
         .write.partitionBy("reason")
         .parquet(sorted_lines.path)
     )
@@ -52,8 +73,8 @@ def ingest_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, delivery: i
     if accepted.exists():
         accepted.move_to(load)
     others = warehouse.spark.read.schema(QUARANTINE_SCHEMA).parquet(sorted_lines.path)
-    quarantine_table(warehouse, feed).replace_partitions(others.where(F.col("reason") != SKIPPED), [delivery])
-    staging.overwrite(staging.draft_of(load))
+    quarantine_table(warehouse, feed).replace_partitions(others.where(F.col("reason") != SKIPPED), files.values())
+    staging.overwrite(staging.draft_of(load), staged_from(files.values()))
     sorted_lines.remove()
 
 
@@ -81,22 +102,50 @@ def settle_employee_extract(warehouse: Warehouse, as_of: date | None = None) ->
         )
 
 
-def load_delivery(warehouse: Warehouse, folder: str, as_of: date | None = None, snapshots: bool = True) -> None:
-    """Load a folder of employee, payroll and attendance files into the star.
+def load_delivery(
+    warehouse: Warehouse,
+    folder: str,
+    as_of: date | None = None,
+    snapshots: bool = True,
+    feeds: Collection[Feed] = (*CSV_FEEDS, HOLIDAY_FEED),
+) -> None:
+    """Load a folder's files of the given `feeds` into the star.
 
-    A feed's files are recognised by their content, so loading them again adds nothing, and a
-    stopped load is finished by calling this again. Without `snapshots`, these stay as they are.
+    Each file is recognised by its name and content, so it loads once whatever joins it later, and
+    a stopped load is finished by calling this again. Without `snapshots`, these stay as they are.
     """
 
     def stage(feed: Feed) -> None:
-        lines = read_lines(warehouse.spark, folder, feed)
-        delivery = fingerprint(lines)
-        if delivery not in cleared_deliveries(warehouse, feed):
-            ingest_lines(warehouse, feed, lines, delivery)
-            if feed is EMPLOYEE_FEED:
-                settle_employee_extract(warehouse, as_of)
-
-    load_feeds(warehouse, stage, snapshots)
+        warehouse.staging(feed).truncate(staged_from([]))
+        if feed in feeds:
+            _stage_new_files(warehouse, folder, feed)
+        if feed is EMPLOYEE_FEED:
+            settle_employee_extract(warehouse, as_of)
+
+    if HOLIDAY_FEED in feeds:
+        stage(HOLIDAY_FEED)
+        _load_holidays(warehouse, folder)
+    if any(feed in feeds for feed in CSV_FEEDS):
+        load_feeds(warehouse, stage, snapshots)
+
+
+def _stage_new_files(warehouse: Warehouse, folder: str, feed: Feed) -> None:
+    cleared = cleared_files(warehouse, feed)
+    with delivered_lines(warehouse.spark, folder, feed) as lines:
+        if new := {name: number for name, number in fingerprints(lines).items() if number not in cleared}:
+            ingest_lines(warehouse, feed, lines, new)
+
+
+def _load_holidays(warehouse: Warehouse, folder: str) -> None:
+    """Mark the staged holidays on the calendar, and note its counts. A list may also come as a typed table."""
+    staging, calendar = warehouse.staging(HOLIDAY_FEED), warehouse.table(DIM_DATE)
+    if (Folder(warehouse.spark, folder) / f"{HOLIDAY_FEED.name}.parquet").exists():
+        staging.append(Extracts(warehouse.spark, folder).holidays)
+    if staging.folders:
+        ensure_calendar(warehouse)
+        load_calendar(warehouse, staging.read())
+        calendar.note({"counts": holiday_counts(calendar.read()).first().asDict()})
+    reset_staging(warehouse, HOLIDAY_FEED)
 
 
 def _extract_date(warehouse: Warehouse, staged: DataFrame) -> date:

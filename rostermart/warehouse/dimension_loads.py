@@ -1,13 +1,12 @@
 """Loads of the four dimensions. Each commits in one step and can be repeated without effect."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rostermart.errors import LoadError
-from rostermart.operators.calendar import apply_holidays, build_calendar
+from rostermart.operators.calendar import apply_holidays, build_calendar, overlay_holidays
 from rostermart.operators.dimensions import (
     EMPLOYEE_TRACKING,
     backfill_employee_attributes,
@@ -17,38 +16,55 @@ from rostermart.operators.dimensions import (
     unseen_members,
     with_bands_of,
 )
-from rostermart.operators.history import scd2_merge
+from rostermart.operators.history import changed_rows, scd2_extend, scd2_replace, shortened_versions, versions_from
+from rostermart.operators.holidays import holiday_table
+from rostermart.operators.joins import lookup, new_members
 from rostermart.operators.latest import current_employees, load_dates
-from rostermart.schemas import DIM_DATE, DIM_DEPARTMENT, DIM_EMPLOYEE, DIM_JOB_GRADE, EMPLOYEE_FEED, Dimension
+from rostermart.schemas import (
+    BIGINT,
+    DATE,
+    DIM_DATE,
+    DIM_DEPARTMENT,
+    DIM_EMPLOYEE,
+    DIM_JOB_GRADE,
+    HOLIDAY_FEED,
+    TEXT,
+    Dimension,
+    Field,
+    struct_of,
+)
 from rostermart.session import run_together
-from rostermart.sources.tables import Table, conform
+from rostermart.sources.scratch import materialized
+from rostermart.sources.tables import Table, conform, no_rows
 from rostermart.warehouse.store import Warehouse
 
-# The columns of an employee's latest row that snapshots and profiles are made from.
-ROSTER_COLUMNS = (
-    "employee_id",
-    "department",
-    "job_grade",
-    "hire_date",
-    "termination_date",
-    "gender",
-    "ethnicity",
-    "date_of_birth",
-    "exit_reason",
-    "attrition_risk_score",
-    "base_salary_usd",
-    "load_date",
-)
+# The note that counts the loads of the key change log: in the employee dimension those that it has
+# caused, and in a fact those that it has followed.
+KEY_CHANGES = "key_changes"
+
+_KEY_CHANGE = struct_of((Field(DIM_EMPLOYEE.key, BIGINT), Field("employee_id", TEXT), Field("since", DATE)))
 
 
 def load_calendar(warehouse: Warehouse, holidays: DataFrame) -> None:
-    """Write the calendar if it is missing or the settings have changed, and mark the holidays on it."""
+    """Write the calendar if it is missing or the settings have changed, and mark the listed days on it.
+
+    Holidays that it already has and that aren't listed stay.
+    """
     settings, table = warehouse.settings, warehouse.table(DIM_DATE)
-    stored = table.read()
+    days = stored = table.read()
     if not warehouse.follows_settings(DIM_DATE):
         span = (settings.calendar_start, settings.calendar_end)
-        stored = table.draft(build_calendar(warehouse.spark, *span, settings.fiscal_start_month)).rows
-    table.overwrite(apply_holidays(stored, holidays), warehouse.settings_note)
+        days = table.draft(build_calendar(warehouse.spark, *span, settings.fiscal_start_month)).rows
+    table.overwrite(apply_holidays(days, overlay_holidays(stored, holidays)), warehouse.settings_note)
+
+
+def ensure_calendar(warehouse: Warehouse) -> None:
+    """Make the calendar follow the settings. A first one gets the holidays that follow from the rules."""
+    spark, settings = warehouse.spark, warehouse.settings
+    if not warehouse.table(DIM_DATE).folders:
+        load_calendar(warehouse, holiday_table(spark, settings.calendar_start.year, settings.calendar_end.year))
+    elif not warehouse.follows_settings(DIM_DATE):
+        load_calendar(warehouse, no_rows(spark, HOLIDAY_FEED.schema))
 
 
 def insert_departments(warehouse: Warehouse, extracts: DataFrame) -> None:
@@ -72,22 +88,33 @@ def merged_extracts(warehouse: Warehouse) -> list[date]:
     return [date.fromisoformat(day) for day in warehouse.table(DIM_EMPLOYEE).notes.get("extracts", [])]
 
 
+def key_change_log(warehouse: Warehouse) -> Table:
+    """The employee versions that each merge has closed, cut short or removed. Stored facts follow it."""
+    return warehouse.open("employee_key_changes", _KEY_CHANGE)
+
+
 def merge_employee_history(warehouse: Warehouse, extracts: DataFrame) -> None:
-    """Merge the extracts that the history doesn't hold yet, closing and opening versions at once.
+    """Merge the extract rows that the history doesn't hold yet, whatever their dates.
 
-    History is only ever extended at its end, because facts already refer to its versions. An
-    unseen extract that is older than a merged one is therefore refused.
+    Every row is archived first, even one that changes nothing, since a late extract before it can
+    make it a change. Rows that come in order only extend the history. If one is older than a merged
+    extract, the histories of the employees concerned are derived again from the archive.
     """
-    merged = merged_extracts(warehouse)
-    pending = sorted(set(load_dates(extracts)) - set(merged))
-    if not pending:
+    table, states = warehouse.table(DIM_EMPLOYEE), conform_employees(extracts)
+    archive = warehouse.open("employee_states", states.schema)
+    _archive(archive, states)
+    done, merged = table.notes.get("archived_loads", 0), table.notes.get("extracts", [])
+    days = [day for load in archive.notes.get("days", [])[done:] for day in load]
+    if not days:
         return
-    if merged and pending[0] < merged[-1]:
-        raise LoadError(f"The extract of {pending[0]} came after that of {merged[-1]} was merged")
-    table = warehouse.table(DIM_EMPLOYEE)
-    states = conform_employees(extracts.where(F.col("load_date") >= pending[0]))
-    notes = {"extracts": [day.isoformat() for day in merged + pending]}
-    table.overwrite(scd2_merge(table.read(), states, EMPLOYEE_TRACKING), notes)
+    pending = archive.read_folders(archive.folders[done:])
+    notes = {"archived_loads": len(archive.folders), "extracts": sorted({*merged, *days})}
+    if merged and min(days) < merged[-1]:
+        concerned = pending.select("employee_id").distinct()
+        their_states = lookup(archive.read(), concerned, "employee_id", "left_semi", skewed=False)
+        _store_versions(warehouse, changed_rows(None, their_states, EMPLOYEE_TRACKING), scd2_replace, notes)
+    else:
+        _store_versions(warehouse, changed_rows(table.read(), pending, EMPLOYEE_TRACKING), scd2_extend, notes)
 
 
 def load_dimensions(warehouse: Warehouse, extracts: DataFrame) -> None:
@@ -100,15 +127,9 @@ def load_dimensions(warehouse: Warehouse, extracts: DataFrame) -> None:
     )
 
 
-def roster_table(warehouse: Warehouse) -> Table:
-    """Each employee's latest row. It lets a partial extract be loaded without the earlier ones."""
-    schema = EMPLOYEE_FEED.schema
-    return warehouse.open("employee_roster", StructType([schema[name] for name in ROSTER_COLUMNS]))
-
-
 def update_roster(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     """Bring the stored roster up to date with the extracts, and return it."""
-    table = roster_table(warehouse)
+    table = warehouse.roster
     table.overwrite(current_employees(table.read().unionByName(conform(extracts, table.schema))))
     return table.read()
 
@@ -129,6 +150,33 @@ def extend_employees(warehouse: Warehouse, roster: DataFrame) -> None:
     table.overwrite(extended, warehouse.settings_note)
 
 
+def _archive(archive: Table, states: DataFrame) -> None:
+    """Append the states that the archive lacks, and note the days that each of its loads holds."""
+    loads, days, states = archive.notes.get("days", []), load_dates(states), states.distinct()
+    archived = {day for load in loads for day in load}
+    if repeated := [day for day in days if day.isoformat() in archived]:
+        stored = archive.read().where(F.col("load_date").isin(repeated))
+        states = new_members(states, stored, ["employee_id", "load_date"])
+        days = load_dates(states)
+    if days:
+        archive.append(states, {"days": [*loads, [day.isoformat() for day in days]]})
+
+
+def _store_versions(warehouse: Warehouse, changes: DataFrame, merge: Callable[..., DataFrame], notes: dict) -> None:
+    """Rewrite the dimension, unless no version opens. A removed version's key stays in the log and isn't reused."""
+    table, log, key = warehouse.table(DIM_EMPLOYEE), key_change_log(warehouse), DIM_EMPLOYEE.key
+    stored = table.read()
+    with materialized(versions_from(changes, EMPLOYEE_TRACKING), "versions") as versions:
+        if versions.isEmpty():
+            table.note(notes)
+            return
+        used_keys = stored.select(key).union(log.read().select(key))
+        draft = table.draft(merge(stored, versions, EMPLOYEE_TRACKING, used_keys))
+    if table.folders:
+        log.append(shortened_versions(stored, draft.rows, EMPLOYEE_TRACKING))
+    table.overwrite(draft, notes | {KEY_CHANGES: len(log.folders)})
+
+
 def _insert_unseen(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> None:
     table = warehouse.table(dimension)
     stored = table.read()

@@ -4,15 +4,24 @@ Every load writes its rows, compares their number with an independent count of i
 only then commits them. A load that is stopped or fails that audit leaves the table as it was.
 """
 
-from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermart.errors import LoadError
-from rostermart.functions.dates import date_key, month_ends, month_keys
+from rostermart.functions.dates import date_of_key, key_of_month, month_ends, month_keys
+from rostermart.operators.arrivals import (
+    ROW_IDENTITY,
+    Tally,
+    as_deliveries,
+    delivery_date,
+    identified,
+    new_arrivals,
+    tally,
+)
+from rostermart.operators.dimensions import EMPLOYEE_TRACKING
 from rostermart.operators.facts import (
     FATE,
     LOADED,
@@ -23,12 +32,16 @@ from rostermart.operators.facts import (
     resolve_keys,
     snapshot_facts,
 )
-from rostermart.operators.joins import stacked
-from rostermart.operators.latest import current_payments, load_dates
+from rostermart.operators.history import successors
+from rostermart.operators.joins import lookup, stacked, valid_on
+from rostermart.operators.latest import current_payments
 from rostermart.schemas import (
     ATTENDANCE_FEED,
     BIGINT,
     DELIVERY,
+    DIM_DEPARTMENT,
+    DIM_EMPLOYEE,
+    DIM_JOB_GRADE,
     FACT_ATTENDANCE,
     FACT_HEADCOUNT,
     FACT_PAYROLL,
@@ -42,39 +55,32 @@ from rostermart.schemas import (
 from rostermart.session import run_together
 from rostermart.sources.scratch import materialized
 from rostermart.sources.tables import Draft, from_records
-from rostermart.warehouse.fact_table import HELD_MONTH
+from rostermart.warehouse.dimension_loads import KEY_CHANGES, key_change_log
+from rostermart.warehouse.fact_table import HELD_MONTH, IS_STREAMED, SUPERSEDED_MONTH, WRITERS_PER_MONTH
 from rostermart.warehouse.store import Warehouse
 
 # The facts that are delivered row by row, with the feed of each and how its rows become events.
 FEED_OF = {FACT_PAYROLL: PAYROLL_FEED, FACT_ATTENDANCE: ATTENDANCE_FEED}
 EVENTS_OF = {FACT_PAYROLL: payroll_events, FACT_ATTENDANCE: attendance_events}
 
-# A fact's notes list the deliveries that it took whole, and those that a stream brings in parts.
-_WHOLE = "deliveries"
-_IN_PARTS = "streamed_deliveries"
+# A fact's notes tally what it has taken of each delivery, list those that batch loads had a part in,
+# and name the state of the dimensions that its held rows were last tried against.
+_TAKEN = "deliveries"
+_BATCH_LOADED = "batch_loaded"
+_TRIED_AGAINST = "tried_against"
 
 _DELIVERY_SIZES = struct_of((Field(DELIVERY, BIGINT), Field("source_rows", BIGINT)))
 
 
-def as_deliveries(rows: DataFrame, skip: Collection[int] = ()) -> DataFrame:
-    """Number each extract row's delivery after its `load_date`, and leave out the deliveries in `skip`.
-
-    They are left out by date, so that the scan passes over their row groups.
-    """
-    if skipped := [date.fromisoformat(f"{number:08d}") for number in skip if number < FIRST_FINGERPRINT]:
-        rows = rows.where(~F.col("load_date").isin(skipped))
-    return rows.withColumn(DELIVERY, date_key("load_date").cast(BIGINT))
-
-
-def consumed_deliveries(warehouse: Warehouse, fact: Fact) -> dict[int, int]:
-    """The deliveries that the fact table has taken, with the number of rows in each."""
-    notes = warehouse.table(fact).notes
-    return dict(notes.get(_WHOLE, []) + notes.get(_IN_PARTS, []))
+def consumed_deliveries(warehouse: Warehouse, fact: Fact) -> dict[int, Tally]:
+    """What the fact table has taken of each delivery."""
+    return {number: Tally(*sums) for number, sums in warehouse.table(fact).notes.get(_TAKEN, [])}
 
 
 def delivery_ledger(warehouse: Warehouse, fact: Fact) -> DataFrame:
     """One row per consumed delivery: how many rows it had, and what became of them."""
-    sizes = [{DELIVERY: number, "source_rows": rows} for number, rows in consumed_deliveries(warehouse, fact).items()]
+    consumed = consumed_deliveries(warehouse, fact)
+    sizes = [{DELIVERY: number, "source_rows": sums.rows} for number, sums in consumed.items()]
     losses = warehouse.table(fact).held().groupBy(DELIVERY).pivot(FATE, list(LOSSES)).count()
     return (
         from_records(warehouse.spark, sizes, _DELIVERY_SIZES)
@@ -84,65 +90,85 @@ def delivery_ledger(warehouse: Warehouse, fact: Fact) -> DataFrame:
     )
 
 
-def append_deliveries(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> None:
-    """Append the facts of those deliveries in `rows` that haven't been consumed yet.
+def append_deliveries(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> list[int]:
+    """Append those of `rows` that the fact hasn't taken yet, and return the deliveries that they belong to.
 
-    The deliveries are recorded in the same commit as their facts, so each is loaded exactly once.
+    That includes late parts of earlier deliveries. Receipts are committed together with the facts,
+    so each row is loaded exactly once.
     """
-    table, consumed = warehouse.table(fact), list(consumed_deliveries(warehouse, fact))
-    draft, sizes = _audited_draft(warehouse, fact, EVENTS_OF[fact](rows.where(~F.col(DELIVERY).isin(consumed))))
-    if sizes:
-        table.append(draft, {_WHOLE: table.notes.get(_WHOLE, []) + sorted(sizes.items())})
+    catch_up_facts(warehouse, fact)
+    table = warehouse.table(fact)
+    new = new_arrivals(identified(rows, FEED_OF[fact]), table.receipts(), consumed_deliveries(warehouse, fact))
+    if new.tallies:
+        _append(warehouse, fact, *new, {_BATCH_LOADED: sorted({*table.notes.get(_BATCH_LOADED, []), *new.tallies})})
+    return sorted(new.tallies)
 
 
-def append_delivery_parts(warehouse: Warehouse, fact: Fact, extracts: DataFrame, notes: Mapping) -> None:
-    """Append rows that may be any part of their deliveries, except of those that were taken whole.
+def append_streamed_rows(warehouse: Warehouse, fact: Fact, extracts: DataFrame, notes: Mapping) -> None:
+    """Append rows that may be any part of their deliveries, except those that a batch load has taken.
 
     It is up to the caller's `notes`, which are committed with the rows, to prevent a repeat.
     """
+    catch_up_facts(warehouse, fact)
     table = warehouse.table(fact)
-    rows = as_deliveries(extracts, skip=dict(table.notes.get(_WHOLE, [])))
-    draft, sizes = _audited_draft(warehouse, fact, EVENTS_OF[fact](rows))
-    so_far = Counter(dict(table.notes.get(_IN_PARTS, []))) + Counter(sizes)
-    table.append(draft, {**notes, _IN_PARTS: sorted(so_far.items())})
+    rows = identified(as_deliveries(extracts), FEED_OF[fact]).withColumn(IS_STREAMED, F.lit(True))
+    tallies = tally(rows)
+    if contested := list(tallies.keys() & table.notes.get(_BATCH_LOADED, [])):
+        taken = table.receipts().where(F.col(DELIVERY).isin(contested) & F.isnull(IS_STREAMED))
+        rows = lookup(rows, taken.select(ROW_IDENTITY).distinct(), ROW_IDENTITY, "left_anti")
+        tallies = tally(rows)
+    _append(warehouse, fact, rows, tallies, notes)
 
 
 def append_pending_deliveries(
     warehouse: Warehouse, fact: Fact, extracts: DataFrame, until: date = date.max
 ) -> list[date]:
-    """Load the deliveries up to `until` that earlier runs left, and return their load dates."""
-    rows = as_deliveries(extracts.where(F.col("load_date") <= until), skip=consumed_deliveries(warehouse, fact))
-    if pending := load_dates(rows):
-        append_deliveries(warehouse, fact, rows)
-    return pending
+    """Load the rows delivered up to `until` that earlier runs left, and return their load dates."""
+    loaded = append_deliveries(warehouse, fact, as_deliveries(extracts.where(F.col("load_date") <= until)))
+    return [delivery_date(number) for number in loaded]
 
 
-def retry_held_rows(warehouse: Warehouse, fact: Fact) -> None:
-    """Load the held rows whose employee, department and grade the dimensions have learnt of since."""
-    table = warehouse.table(fact)
-    if table.held_folders:
-        draft, _ = _audited_draft(warehouse, fact, table.held())
-        table.append(draft, replacing=[HELD_MONTH])
+def catch_up_facts(warehouse: Warehouse, fact: Fact) -> None:
+    """Make a stored fact what it would be had the present dimensions been loaded first.
+
+    Facts move to the employee version of their day, and held rows are loaded if their employee,
+    department and grade are known by now. Nothing is read unless the dimensions have changed.
+    """
+    table, notes = warehouse.table(fact), _caught_up(warehouse)
+    followed = table.notes.get(KEY_CHANGES, 0)
+    if table.shown_folders and followed < notes[KEY_CHANGES]:
+        _follow_key_changes(warehouse, fact, followed, notes[KEY_CHANGES])
+    if table.held_folders and table.notes.get(_TRIED_AGAINST) != notes[_TRIED_AGAINST]:
+        held = table.held()
+        table.append(_audited_draft(warehouse, fact, held, held.count()), notes, replacing=[HELD_MONTH])
 
 
 def restate_payroll(warehouse: Warehouse, payroll: DataFrame, first_month: date, months: int) -> None:
     """Replace whole months of the payroll fact by each payment's latest row, taken once.
 
     Corrections are applied before the months are selected, since one can move a payment's date.
-    The months' held rows are replaced too, or a retry would bring superseded payments back.
-    Months with payments that came as CSV files are refused, since `payroll` doesn't have those.
+    The months' held rows are replaced too, and superseded rows leave their receipts, so that
+    neither a retry nor a later load brings them back. Months with payments that came as CSV files
+    are refused, since `payroll` doesn't have those.
     """
     table, keys = warehouse.table(FACT_PAYROLL), month_keys(first_month, months)
-    if max(consumed_deliveries(warehouse, FACT_PAYROLL), default=0) >= FIRST_FINGERPRINT:
-        replaced = stacked([table.read(), table.held()]).where(F.col(MONTH_KEY).isin(keys))
-        if not replaced.where(F.col(DELIVERY) >= FIRST_FINGERPRINT).isEmpty():
-            raise LoadError(f"The months {keys} hold payments from CSV files, which a restatement would lose")
     period = (first_month.replace(day=1), month_ends(first_month, months)[-1])
-    payments = current_payments(payroll).where(F.col("pay_date").between(*period))
+    taken = stacked([table.receipts(), table.held().select(*ROW_IDENTITY, MONTH_KEY)])
+    replaced = taken.where(F.col(MONTH_KEY).isin(keys)).select(ROW_IDENTITY)
+    has_csv_files = max(consumed_deliveries(warehouse, FACT_PAYROLL), default=0) >= FIRST_FINGERPRINT
+    if has_csv_files and not replaced.where(F.col(DELIVERY) >= FIRST_FINGERPRINT).isEmpty():
+        raise LoadError(f"The months {keys} hold payments from CSV files, which a restatement would lose")
+    payments = current_payments(payroll).where(F.col("pay_date").between(*period)).select(*PAYROLL_FEED.loaded)
     still_held = table.held().where(~F.col("event_date").between(*period).eqNullSafe(True))
-    with materialized(payments.select(*PAYROLL_FEED.loaded), "payments") as corrected:
-        draft, _ = _audited_draft(warehouse, FACT_PAYROLL, payroll_events(as_deliveries(corrected)), still_held)
-    table.replace_partitions(draft, [HELD_MONTH, *keys])
+    with materialized(identified(as_deliveries(payments), PAYROLL_FEED), "payments") as corrected:
+        events, expected = payroll_events(corrected), corrected.count() + still_held.count()
+        superseded = replaced.exceptAll(corrected.select(ROW_IDENTITY)).withColumn(MONTH_KEY, F.lit(SUPERSEDED_MONTH))
+        facts, receipts = run_together(
+            warehouse.spark,
+            lambda: _audited_draft(warehouse, FACT_PAYROLL, events, expected, still_held),
+            lambda: table.draft(superseded),
+        )
+    table.append(facts + receipts, replacing=[HELD_MONTH, *keys])
 
 
 def load_snapshots(warehouse: Warehouse, roster: DataFrame) -> None:
@@ -156,26 +182,51 @@ def load_snapshots(warehouse: Warehouse, roster: DataFrame) -> None:
         lambda: eligible.agg(F.sum("events")).first()[0] or 0,
     )
     _require_rows(FACT_HEADCOUNT, draft.rows.count(), expected)
-    table.overwrite(draft, warehouse.settings_note)
-
-
-def _audited_draft(
-    warehouse: Warehouse, fact: Fact, events: DataFrame, still_held: DataFrame | None = None
-) -> tuple[Draft, dict[int, int]]:
+    table.overwrite(draft, warehouse.settings_note | _caught_up(warehouse))
+
+
+def _caught_up(warehouse: Warehouse) -> dict:
+    """The notes of a fact that agrees with the dimensions as they are."""
+    return {
+        KEY_CHANGES: warehouse.table(DIM_EMPLOYEE).notes.get(KEY_CHANGES, 0),
+        _TRIED_AGAINST: [warehouse.table(layout).folders for layout in (DIM_EMPLOYEE, DIM_DEPARTMENT, DIM_JOB_GRADE)],
+    }
+
+
+def _follow_key_changes(warehouse: Warehouse, fact: Fact, followed: int, logged: int) -> None:
+    """Move the facts whose version no longer covers their day. Only the months that hold one are rewritten."""
+    table, log, key = warehouse.table(fact), key_change_log(warehouse), DIM_EMPLOYEE.key
+    changes, versions = log.read_folders(log.folders[followed:logged]), warehouse.table(DIM_EMPLOYEE).read()
+    since = changes.agg(F.min("since")).first()[0] or date.max
+    on_its_day = valid_on(date_of_key("date_sk"))
+    with materialized(successors(changes, versions, EMPLOYEE_TRACKING), "moves") as moves:
+        recent = table.read().where(F.col(MONTH_KEY) >= key_of_month(since))
+        misplaced = lookup(recent, moves, key, "left_semi", on_its_day, skewed=False)
+        months = misplaced.agg(F.collect_set(MONTH_KEY)).first()[0]
+        rows = table.read_folders(table.folders_of(months))
+        moved = lookup(rows, moves, key, "left", on_its_day, skewed=False).withColumn(key, F.coalesce("new_key", key))
+        draft = table.draft(moved, WRITERS_PER_MONTH)
+    _require_rows(fact, draft.rows.count(), rows.count())
+    table.append(draft, {KEY_CHANGES: logged}, replacing=months)
+
+
+def _append(warehouse: Warehouse, fact: Fact, rows: DataFrame, tallies: dict[int, Tally], notes: Mapping) -> None:
+    taken = consumed_deliveries(warehouse, fact)
+    taken |= {number: sums.plus(taken.get(number, Tally())) for number, sums in tallies.items()}
+    draft = _audited_draft(warehouse, fact, EVENTS_OF[fact](rows), sum(sums.rows for sums in tallies.values()))
+    warehouse.table(fact).append(draft, {**notes, **_caught_up(warehouse), _TAKEN: sorted(taken.items())})
+
+
+def _audited_draft(warehouse: Warehouse, fact: Fact, events: DataFrame, expected: int, *still_held: DataFrame) -> Draft:
     """Write every event as a fact or a held row, and prove that none was lost or multiplied.
 
-    Returns the draft and the number of events per delivery. `still_held` rows are carried over.
+    `still_held` rows are carried over untried. They count towards the `expected` rows.
     """
-    table, carried = warehouse.table(fact), [] if still_held is None else [still_held]
-    draft, counted = run_together(
-        warehouse.spark,
-        lambda: table.draft_resolved(stacked([resolve_keys(events, fact, warehouse.dimensions()), *carried])),
-        stacked([events, *carried]).groupBy(DELIVERY).count().collect,
-    )
-    sizes = dict(counted)
+    table = warehouse.table(fact)
+    draft = table.draft_resolved(stacked([resolve_keys(events, fact, warehouse.dimensions()), *still_held]))
     facts, held = table.count_rows(draft)
-    _require_rows(fact, facts, sum(sizes.values()) - held)
-    return draft, sizes
+    _require_rows(fact, facts, expected - held)
+    return draft
 
 
 def _require_rows(fact: Fact, written: int, expected: int) -> None:

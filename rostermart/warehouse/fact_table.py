@@ -1,32 +1,39 @@
-"""A stored fact, together with the delivered rows that couldn't be loaded into it yet."""
+"""A stored fact, together with the delivered rows that it has taken but doesn't show."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rostermart.operators.facts import FATE, LOADED, listed_dimensions, with_date_keys
-from rostermart.schemas import DATE, MONTH_KEY, TEXT, Fact
+from rostermart.operators.arrivals import RECORD_HASH, ROW_IDENTITY
+from rostermart.operators.facts import DERIVED_MEASURES, FATE, LOADED, listed_dimensions, with_date_keys
+from rostermart.schemas import BIGINT, DATE, FLAG, MONTH_KEY, TEXT, Fact
 from rostermart.sources.tables import Draft, Table
 
-# Held rows are filed under this month, so that one write and one commit cover them and the facts.
+# Rows that aren't facts are filed under these months, so that one commit covers them and the facts:
+# those that wait for a dimension, and the receipts of those that a restatement has replaced.
 HELD_MONTH = 0
+SUPERSEDED_MONTH = -1
 
 # Enough to share out a month that holds most of a load, while stray dates still make few files.
 WRITERS_PER_MONTH = 8
 
+IS_STREAMED = "is_streamed"
+
 _UNRESOLVED = "unresolved"
 
 
 class FactTable(Table):
-    """A fact in one folder per month. Readers never see the rows that are held."""
+    """A fact in one folder per month. Readers see neither the held rows nor the receipt that each row carries."""
 
     def __init__(self, spark: SparkSession, path: str, fact: Fact):
         unresolved = StructType().add(FATE, TEXT).add("employee_id", TEXT).add("event_date", DATE)
         for dimension in listed_dimensions(fact):
             unresolved.add(dimension.natural_key, TEXT)
-        super().__init__(spark, path, fact.schema.add(_UNRESOLVED, unresolved), MONTH_KEY)
+        schema = fact.schema.add(_UNRESOLVED, unresolved).add(RECORD_HASH, BIGINT).add(IS_STREAMED, FLAG)
+        super().__init__(spark, path, schema, MONTH_KEY)
         self._fact = fact
         self._kept_while_held = unresolved.names
+        self._derived = {name: sql for name, sql in DERIVED_MEASURES.items() if name in fact.columns}
 
     @property
     def held_folders(self) -> list[str]:
@@ -34,29 +41,38 @@ class FactTable(Table):
 
     @property
     def shown_folders(self) -> list[str]:
-        held = set(self.held_folders)
-        return [folder for folder in self.folders if folder not in held]
+        hidden = set(self.folders_of([HELD_MONTH, SUPERSEDED_MONTH]))
+        return [folder for folder in self.folders if folder not in hidden]
 
     def read(self) -> DataFrame:
-        return super().read().drop(_UNRESOLVED)
+        return super().read().drop(_UNRESOLVED, RECORD_HASH, IS_STREAMED)
+
+    def receipts(self) -> DataFrame:
+        """The identity of every delivered row that the table has taken, whatever became of it."""
+        return self.read_folders(self.folders).select(*ROW_IDENTITY, IS_STREAMED, MONTH_KEY)
 
     def held(self) -> DataFrame:
         """The events that didn't resolve, with their natural keys and the reason in `fate`."""
         rows = self.read_folders(self.held_folders).drop(*(dimension.key for dimension in self._fact.dimensions))
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in self._derived.items()})
         return with_date_keys(rows.select("*", f"{_UNRESOLVED}.*").drop(_UNRESOLVED), "event_date")
 
     def draft_resolved(self, events: DataFrame) -> Draft:
-        """Write events that `resolve_keys` has been through, each as a fact or as a held row."""
+        """Write events that `resolve_keys` has been through, each as a fact or as a held row.
+
+        A held row stores no derived measures, so they can overflow only once it becomes a fact.
+        """
         is_held = F.col(FATE) != LOADED
         filed = events.withColumns(
             {
                 _UNRESOLVED: F.when(is_held, F.struct(*self._kept_while_held)),
                 MONTH_KEY: F.when(is_held, HELD_MONTH).otherwise(F.col(MONTH_KEY)),
+                **{name: F.when(~is_held, F.col(name)) for name in self._derived},
             }
         )
         return self.draft(filed, WRITERS_PER_MONTH)
 
     def count_rows(self, draft: Draft) -> tuple[int, int]:
-        """The numbers of facts and of held rows that a draft's files hold."""
+        """The numbers of facts and of held rows that a draft's files hold. It reads only their footers."""
         is_held = F.col(MONTH_KEY) == HELD_MONTH
         return tuple(draft.rows.agg(F.count_if(~is_held), F.count_if(is_held)).collect()[0])

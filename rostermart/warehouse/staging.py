@@ -1,79 +1,90 @@
 """Filling the staging tables, and loading the star from them.
 
 Staging is the warehouse's own copy of what is about to be loaded. It is replaced when it is
-filled and emptied once its rows are in the star. The source files are only ever read.
+filled and emptied once its rows are in the star, and it remembers the source files that have been
+through it. Those files are only ever read.
 """
 
 from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermart.schemas import DELIVERY, DIM_EMPLOYEE, EMPLOYEE_FEED, FACT_HEADCOUNT, Fact, Feed
+from rostermart.operators.arrivals import as_deliveries
+from rostermart.operators.latest import load_dates
+from rostermart.schemas import DIM_EMPLOYEE, EMPLOYEE_FEED, FACT_HEADCOUNT, Fact, Feed
 from rostermart.session import run_together
-from rostermart.warehouse.dimension_loads import extend_employees, load_roster_and_dimensions, roster_table
-from rostermart.warehouse.fact_loads import (
-    FEED_OF,
-    append_deliveries,
-    as_deliveries,
-    consumed_deliveries,
-    load_snapshots,
-    retry_held_rows,
-)
+from rostermart.sources.extracts import Extracts
+from rostermart.warehouse.dimension_loads import extend_employees, load_roster_and_dimensions
+from rostermart.warehouse.fact_loads import FEED_OF, append_deliveries, catch_up_facts, load_snapshots
 from rostermart.warehouse.store import Warehouse
 
 
-def cleared_deliveries(warehouse: Warehouse, feed: Feed) -> list[int]:
-    """The deliveries of a feed that have gone through staging and are wholly loaded."""
-    return warehouse.staging(feed).notes.get("cleared", [])
+def cleared_files(warehouse: Warehouse, feed: Feed) -> set[int]:
+    """The fingerprints of a feed's files that have gone through staging and are wholly loaded."""
+    return set(warehouse.staging(feed).notes.get("cleared", []))
 
 
-def stage_extracts(warehouse: Warehouse, feed: Feed, extracts: DataFrame) -> None:
-    """Copy the deliveries that haven't gone through staging yet into it, as far as the star uses them."""
-    pending = as_deliveries(extracts.select(*feed.loaded), skip=cleared_deliveries(warehouse, feed))
-    warehouse.staging(feed).overwrite(pending)
+def staged_from(fingerprints: Iterable[int]) -> dict:
+    """What to commit with staged rows, to say which files they complete."""
+    return {"staged": sorted(fingerprints)}
 
 
-def reset_staging(warehouse: Warehouse, feed: Feed, loaded: Iterable[int]) -> None:
-    """Empty a staging table, and remember the `loaded` deliveries so they aren't staged again."""
-    warehouse.staging(feed).truncate({"cleared": sorted({*cleared_deliveries(warehouse, feed), *loaded})})
+def stage_extracts(warehouse: Warehouse, feed: Feed, extracts: Extracts) -> None:
+    """Copy into staging the deliveries that new or changed files have rows of, as far as the star uses them.
+
+    A delivery is staged with its rows from older files too, so that a late copy of a loaded row is
+    told from that row. The loads then take only what they lack.
+    """
+    staging, files, cleared = warehouse.staging(feed), extracts.files(feed), cleared_files(warehouse, feed)
+    unread = {fingerprint: path for fingerprint, path in files.items() if fingerprint not in cleared}
+    if not unread:
+        staging.truncate(staged_from([]))
+        return
+    rows = extracts.read(feed)
+    if len(unread) < len(files):
+        rows = rows.where(F.col("load_date").isin(load_dates(extracts.read_parts(feed, unread.values()))))
+    staging.overwrite(as_deliveries(rows.select(*feed.loaded)), staged_from(unread))
+
+
+def reset_staging(warehouse: Warehouse, feed: Feed) -> None:
+    """Empty a staging table whose rows are loaded, and remember their files so they aren't staged again."""
+    staging = warehouse.staging(feed)
+    cleared = cleared_files(warehouse, feed).union(staging.notes.get("staged", []))
+    staging.truncate({"cleared": sorted(cleared), **staged_from([])})
 
 
 def load_staged_facts(warehouse: Warehouse, fact: Fact) -> None:
-    """Append what is staged for a delivered fact and clear it, so a second call loads nothing."""
+    """Bring a delivered fact up to date and clear its staging, so a second call loads nothing."""
     staging = warehouse.staging(FEED_OF[fact])
+    catch_up_facts(warehouse, fact)
     if staging.folders:
         append_deliveries(warehouse, fact, staging.read())
-        reset_staging(warehouse, FEED_OF[fact], consumed_deliveries(warehouse, fact))
+    reset_staging(warehouse, FEED_OF[fact])
 
 
 def load_feeds(warehouse: Warehouse, stage: Callable[[Feed], None], snapshots: bool = True) -> None:
     """Fill each feed's staging with `stage`, and load the dimensions, then the facts that need their keys.
 
-    New extracts also give held rows another try, so that the facts don't depend on whether a
-    payment or its employee was delivered first. Their staging is cleared last of all, which makes
-    a stopped run repeat every step that follows from them.
+    Stored facts catch up with new extracts, so the star doesn't depend on whether a payment or its
+    employee was delivered first. The employees' staging is cleared last of all, which makes a
+    stopped run repeat every step that follows from them.
     """
 
-    def load_employees() -> list[int]:
+    def load_employees() -> bool:
         stage(EMPLOYEE_FEED)
         employees = warehouse.staging(EMPLOYEE_FEED).read()
-        if staged := employees.agg(F.collect_set(DELIVERY)).collect()[0][0]:
+        if has_rows := not employees.isEmpty():
             load_roster_and_dimensions(warehouse, employees)
-        return staged
-
-    def load_fact(fact: Fact) -> None:
-        if extracts:
-            retry_held_rows(warehouse, fact)
-        load_staged_facts(warehouse, fact)
+        return has_rows
 
-    extracts, *_ = run_together(warehouse.spark, load_employees, *(partial(stage, feed) for feed in FEED_OF.values()))
-    loads = [partial(load_fact, fact) for fact in FEED_OF]
-    roster = roster_table(warehouse).read()
-    if extracts or not warehouse.follows_settings(DIM_EMPLOYEE):
+    stage_facts = (partial(stage, feed) for feed in FEED_OF.values())
+    has_extracts, *_ = run_together(warehouse.spark, load_employees, *stage_facts)
+    loads = [partial(load_staged_facts, warehouse, fact) for fact in FEED_OF]
+    roster = warehouse.roster.read()
+    if has_extracts or not warehouse.follows_settings(DIM_EMPLOYEE):
         loads.append(partial(extend_employees, warehouse, roster))
-    if snapshots and (extracts or not warehouse.follows_settings(FACT_HEADCOUNT)):
+    if snapshots and (has_extracts or not warehouse.follows_settings(FACT_HEADCOUNT)):
         loads.append(partial(load_snapshots, warehouse, roster))
     run_together(warehouse.spark, *loads)
-    reset_staging(warehouse, EMPLOYEE_FEED, extracts)
+    reset_staging(warehouse, EMPLOYEE_FEED)

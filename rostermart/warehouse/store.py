@@ -6,15 +6,23 @@ from threading import Lock
 from typing import overload
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rostermart.functions.dates import month_keys
+from rostermart.operators.facts import snapshot_facts
+from rostermart.operators.latest import current_employees
 from rostermart.schemas import (
     BIGINT,
     DELIVERY,
     DIM_EMPLOYEE,
     DIMENSIONS,
+    EMPLOYEE_FEED,
     EMPLOYEE_VERSION_FIELDS,
+    FACT_HEADCOUNT,
     INT,
+    MONTH_KEY,
+    ROSTER_COLUMNS,
     STAR_TABLES,
     TEXT,
     Dimension,
@@ -89,6 +97,11 @@ class Warehouse:
         """The warehouse's own copy of a feed's rows that are waiting to be loaded."""
         return self.open(feed.name, struct_of(feed.fields + ORIGIN_FIELDS))
 
+    @property
+    def roster(self) -> Table:
+        """Each employee's latest row. It lets a partial extract be loaded without the earlier ones."""
+        return self.open("employee_roster", StructType([EMPLOYEE_FEED.schema[name] for name in ROSTER_COLUMNS]))
+
     def refresh(self) -> None:
         """Take notice of what other jobs have committed to the tables that are open."""
         with self._opening:
@@ -99,9 +112,21 @@ class Warehouse:
         """The dimensions as they are now."""
         return {dimension: self.table(dimension).read() for dimension in DIMENSIONS}
 
-    def star(self) -> Star:
-        """All seven tables as they are now."""
-        return Star({layout: self.table(layout).read() for layout in STAR_TABLES})
+    def star(self, wanted: Settings | None = None) -> Star:
+        """All seven tables as they are now, with any snapshot months that a report has `wanted` beyond those stored."""
+        tables = {layout: self.table(layout).read() for layout in STAR_TABLES}
+        if wanted and (months := self._months_without_snapshots(wanted)):
+            period = (wanted.first_snapshot_month, wanted.snapshot_months)
+            derived = snapshot_facts(self.roster.read(), tables, *period).where(F.col(MONTH_KEY).isin(months))
+            tables[FACT_HEADCOUNT] = tables[FACT_HEADCOUNT].union(derived.select(*FACT_HEADCOUNT.columns))
+        return Star(tables)
+
+    def _months_without_snapshots(self, wanted: Settings) -> list[int]:
+        def months_of(settings: Settings) -> set[int]:
+            return set(month_keys(settings.first_snapshot_month, settings.snapshot_months))
+
+        loaded_under = self.table(FACT_HEADCOUNT).notes.get("settings")
+        return sorted(months_of(wanted) - (months_of(Settings.from_record(loaded_under)) if loaded_under else set()))
 
     def _opened(self, name: str, open_at: Callable[[str], Table]) -> Table:
         """Loads that run side by side share one object per table, and so see each other's commits."""
@@ -123,8 +148,18 @@ def existing_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(spark, folder)
 
 
-def open_star(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> Star:
-    """The star in a warehouse folder, or the one that a folder of extracts would load."""
+def open_star(spark: SparkSession, folder: str, settings: Settings | None = None) -> Star:
+    """The star in a warehouse folder, or the one that a folder of extracts would load.
+
+    Either has snapshots for the months of `settings`, if these are given.
+    """
+    if is_warehouse(spark, folder):
+        return Warehouse(spark, folder).star(settings)
+    return ExtractStar(Extracts(spark, folder), settings or DEFAULT_SETTINGS)
+
+
+def open_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee's latest row, from a warehouse folder or a folder of extracts."""
     if is_warehouse(spark, folder):
-        return Warehouse(spark, folder).star()
-    return ExtractStar(Extracts(spark, folder), settings)
+        return Warehouse(spark, folder).roster.read()
+    return current_employees(Extracts(spark, folder).employees).select(*ROSTER_COLUMNS)

@@ -1,6 +1,3 @@
-import pytest
-
-from rostermart.errors import LoadError
 from rostermart.operators.dimensions import EMPLOYEE_TRACKING, conform_employees, employee_versions
 from rostermart.operators.history import HISTORY_FAULTS, Tracking, changed_rows, history_faults, scd2_merge
 from rostermart.operators.latest import load_dates
@@ -56,11 +53,21 @@ def test_merging_one_by_one_keeps_keys_and_equals_merging_at_once(spark, messy_d
     assert rows_of(scd2_merge(table.read(), conform_employees(employees), EMPLOYEE_TRACKING)) == rows_of(table.read())
 
 
-def test_an_extract_from_before_the_merged_ones_is_refused(spark):
+def test_late_extracts_add_and_remove_versions_without_reusing_keys(spark):
     warehouse = Warehouse(spark)
-    merge_employee_history(warehouse, extract(spark, "2024-06-30", a={"department": "Risk"}))
-    with pytest.raises(LoadError, match="2024-01-01"):
-        merge_employee_history(warehouse, extract(spark, "2024-01-01", a={"department": "Audit"}))
+
+    def history_after(on, department):
+        merge_employee_history(warehouse, extract(spark, on, a={"department": department}))
+        stored = rows_of(warehouse.table(DIM_EMPLOYEE).read(), "effective_start_date", "department_id", "employee_sk")
+        return [(start.month, department, key) for start, department, key in stored]
+
+    assert history_after("2024-06-30", "Risk") == [(1, "Risk", 1)]
+    assert history_after("2024-09-30", "Risk") == [(1, "Risk", 1)]
+    assert history_after("2024-02-01", "Audit") == [(1, "Audit", 1), (6, "Risk", 2)]
+    assert history_after("2024-04-01", "Risk") == [(1, "Audit", 1), (4, "Risk", 3)]
+    *kept, (_, moved_to, new_key), (month, moved_back, newer_key) = history_after("2024-08-01", "Tax")
+    assert kept == [(1, "Audit", 1), (4, "Risk", 3)]
+    assert (moved_to, month, moved_back, {new_key, newer_key}) == ("Tax", 9, "Risk", {4, 5})
 
 
 def test_a_tracked_number_treats_null_as_a_value_of_its_own(spark):

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from inspect import getsource
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rostermart.plans.catalog import find_jobs
 from rostermart.plans.plain_sql import plain_statements
@@ -21,12 +22,14 @@ TESTED_ELSEWHERE = {
     "attendance_segments",
     "attrition_prediction",
     "derive_bank_holidays",
+    "load_holiday_delivery",
     "payroll_audit_sample",
     "refresh_statistics",
 }
 
-# The reports on the star, but for one that needs two years of snapshots where a default build stores one.
-STAR_REPORTS = sorted({name for name in JOBS if "open_star(" in getsource(JOBS[name])} - {"headcount_time_comparison"})
+STAR_REPORTS = sorted(name for name in JOBS if "open_star(" in getsource(JOBS[name]))
+
+SLOW_OPERATORS = ("EvalPython", "InPandas", "InArrow", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 @pytest.fixture(scope="module", params=["ordinary", "messy"])
@@ -34,13 +37,32 @@ def data_dir(request, data_root, messy_dir):
     return str(data_root / "sf0.001") if request.param == "ordinary" else messy_dir
 
 
+def slow_operators_in(rows) -> list[str]:
+    plan = executed_plan(rows)
+    return [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Fail a job that writes by a slow plan. What a load returns is only the read-back of its writes."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *args, **options):
+        assert not slow_operators_in(writer._df)
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """Each selected job's rows and plan. Several run at once, since one small job leaves most cores idle."""
+    """Each selected job's rows and slow operators. Several run at once, since one leaves most cores idle."""
 
     def run(name):
         rows = JOBS[name](spark, data_dir)
-        return rows.toArrow(), executed_plan(rows)
+        return rows.toArrow(), slow_operators_in(rows)
 
     chosen = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
     names = dict.fromkeys(item.callspec.params["name"] for item in chosen)
@@ -71,9 +93,8 @@ def test_job_returns_what_its_statement_does(results, data_dir, name):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_needs_no_python_workers_and_no_cross_join(results, name):
-    _, plan = results[name].result()
-    for operator in ("EvalPython", "InPandas", "InArrow", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert operator not in plan
+    _, slow_operators = results[name].result()
+    assert not slow_operators
 
 
 @pytest.fixture(scope="module")

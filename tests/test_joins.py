@@ -1,9 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rostermart.operators.facts import resolve_keys
 from rostermart.operators.joins import asof_join, expand_month_ends, lookup, lookup_keys, update_from
 from rostermart.operators.keys import assign_surrogate_keys
-from tests.support import configured, day, executed_plan, frame, rows_of
+from rostermart.schemas import EMPLOYEE_FEED, FACT_ATTENDANCE
+from rostermart.warehouse.dimension_loads import load_dimensions
+from rostermart.warehouse.store import Warehouse
+from tests.five_employees import EMPLOYEES
+from tests.support import configured, day, executed_plan, feed_frame, frame, rows_of
 
 VERSIONS = "id string, sk int, effective_start_date date, effective_end_date date, is_current boolean"
 
@@ -69,3 +74,19 @@ def test_surrogate_keys_are_dense_and_independent_of_partitioning(spark):
     )
     assert one_way == another
     assert [key for key, _ in one_way] == list(range(11, 5011))
+
+
+def test_adaptive_execution_splits_a_pooled_employee_id_in_a_fact_load(spark, without_broadcast):
+    warehouse = Warehouse(spark)
+    load_dimensions(warehouse, feed_frame(spark, EMPLOYEE_FEED, EMPLOYEES))
+    employee = "if(id % 3 = 0, 'E1', 'X' || id) AS employee_id"
+    events = spark.range(0, 60_000, numPartitions=8).selectExpr("id", employee, "DATE '2024-01-02' AS event_date")
+    small_scale = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    with configured(spark, small_scale):
+        rows = resolve_keys(events.withColumn("department_id", F.lit("Risk")), FACT_ATTENDANCE, warehouse.dimensions())
+        assert rows.toArrow()["employee_sk"].null_count == 40_000
+    assert "Join(skew=true) [employee_id" in executed_plan(rows)

@@ -8,21 +8,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rostermart.plans.plain_sql import plain_statements
-from rostermart.schemas import DIM_EMPLOYEE, EMPLOYEE_FEED, FACT_ATTENDANCE
+from rostermart.schemas import ATTENDANCE_FEED, DIM_EMPLOYEE, EMPLOYEE_FEED, FACT_ATTENDANCE, PAYROLL_FEED
 from rostermart.sources.extracts import Extracts
-from rostermart.streaming.absence_alerts import ABSENCE_ALERTS, alerts_table
+from rostermart.streaming import journal
+from rostermart.streaming.absence_alerts import ABSENCE_ALERTS, alerts_table, standing_alerts
 from rostermart.streaming.daily_absence import DAILY_ABSENCE, daily_absence, open_records_table, untimely_table
 from rostermart.streaming.payroll_totals import PAYROLL_TOTALS, payroll_totals
+from rostermart.streaming.runner import Batch
 from rostermart.streaming.star_loads import ATTENDANCE_FACTS, EMPLOYEE_HISTORY
+from rostermart.warehouse.corrections import match_stored
 from rostermart.warehouse.dimension_loads import load_dimensions
 from rostermart.warehouse.fact_loads import append_pending_deliveries, delivery_ledger
 from rostermart.warehouse.store import Warehouse
-from tests.five_employees import ATTENDANCE, EMPLOYEES, TRANSFER
+from tests.five_employees import ATTENDANCE, EMPLOYEES, PAYROLL, TRANSFER
 from tests.support import (
     Stopped,
     arrow_table,
     assert_same_rows,
     day,
+    executed_plan,
     feed_frame,
     rows_of,
     run_sql,
@@ -54,6 +58,11 @@ class Inbox:
         return self.warehouse
 
 
+def apply_batch(load, warehouse, number, records):
+    rows = feed_frame(warehouse.spark, load.feed, records).select(*load.columns)
+    load.apply(warehouse, Batch(load.name, number, rows))
+
+
 def streamed_facts(warehouse):
     facts = warehouse.star().join(FACT_ATTENDANCE, ["effective_start_date"])
     return facts.selectExpr("attendance_id", "effective_start_date AS version_start", "date_sk", "hours_worked")
@@ -67,10 +76,10 @@ def streamed_history(warehouse):
     ("load", "read", "in_order", "stop_before"),
     [
         (ATTENDANCE_FACTS, streamed_facts, False, FACT_ATTENDANCE.name),
-        (EMPLOYEE_HISTORY, streamed_history, True, DIM_EMPLOYEE.name),
+        (EMPLOYEE_HISTORY, streamed_history, False, DIM_EMPLOYEE.name),
         (PAYROLL_TOTALS, payroll_totals, False, "payroll_totals"),
         (DAILY_ABSENCE, daily_absence, True, "daily_absence_open"),
-        (ABSENCE_ALERTS, lambda warehouse: alerts_table(warehouse).read(), False, "absence_alerts"),
+        (ABSENCE_ALERTS, standing_alerts, False, "absence_alerts"),
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
@@ -112,6 +121,22 @@ def test_a_backfill_can_be_repeated_as_the_history_grows(spark, messy_dir):
     assert rows_of(actual) == rows_of(expected)
 
 
+def test_a_backfill_feeds_older_deliveries_and_late_parts(spark):
+    warehouse = Warehouse(spark)
+    for payments in (PAYROLL[4:6], PAYROLL):
+        PAYROLL_TOTALS.backfill(warehouse, feed_frame(spark, PAYROLL_FEED, payments), batches=1)
+    assert rows_of(payroll_totals(warehouse).selectExpr("sum(payment_count)", "sum(total_net)")) == [(7, 32750)]
+
+
+def test_a_stream_adds_the_late_part_of_a_delivery_that_a_batch_load_began(spark):
+    warehouse = Warehouse(spark)
+    load_dimensions(warehouse, feed_frame(spark, EMPLOYEE_FEED, EMPLOYEES))
+    append_pending_deliveries(warehouse, FACT_ATTENDANCE, feed_frame(spark, ATTENDANCE_FEED, ATTENDANCE[:2]))
+    for number, records in enumerate([ATTENDANCE, ATTENDANCE[4:]]):
+        apply_batch(ATTENDANCE_FACTS, warehouse, number, records)
+    assert [key % 100 for (key,) in rows_of(warehouse.table(FACT_ATTENDANCE).read(), "date_sk")] == [1, 2, 3, 4, 5, 5]
+
+
 def test_batch_and_stream_loads_of_one_feed_do_not_double_it(spark, messy_dir):
     warehouse, extracts = Warehouse(spark), Extracts(spark, messy_dir)
     load_dimensions(warehouse, extracts.employees)
@@ -163,6 +188,41 @@ def test_an_alert_is_raised_revised_and_withdrawn(spark, tmp_path):
     assert alerts_after(*(absence(on, "2024-02-03", attendance_code="P") for on in days[:2])) == []
 
 
+def test_one_absence_leaves_distant_months_unread_and_unwritten(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    days = [f"2024-{month:02}-0{number}" for month in (1, 6, 11) for number in range(1, 6)]
+    apply_batch(ABSENCE_ALERTS, warehouse, 0, [absence(on, "2024-12-01") for on in days])
+    distant = alerts_table(warehouse).folders_of([202401, 202411])
+    # The distant months' files are corrupted on purpose, so that reading one would fail.
+    for month in (202401, 202411):
+        for file in tmp_path.glob(f"absence_*/*/month_key={month}/*.parquet"):
+            file.write_bytes(b"unreadable")
+    apply_batch(ABSENCE_ALERTS, warehouse, 1, [absence("2024-05-31", "2024-12-02")])
+    june = alerts_table(warehouse).read().where("month_key = 202406")
+    assert rows_of(june, "alert_date", "absent_days_30") == [(day("2024-06-04"), 5), (day("2024-06-05"), 6)]
+    assert alerts_table(warehouse).folders_of([202401, 202411]) == distant != []
+
+
+def test_a_batch_without_changes_does_not_rewrite_the_history(spark):
+    warehouse = Warehouse(spark)
+    apply_batch(EMPLOYEE_HISTORY, warehouse, 0, EMPLOYEES)
+    folders = warehouse.table(DIM_EMPLOYEE).folders
+    apply_batch(EMPLOYEE_HISTORY, warehouse, 1, [{**EMPLOYEES[0], "load_date": "2024-02-01"}])
+    assert warehouse.table(DIM_EMPLOYEE).folders == folders
+
+
+def test_a_journal_merges_its_folders_and_looks_old_ids_up_directly(spark, monkeypatch):
+    monkeypatch.setattr(journal, "MERGE_FOLDERS", 2)
+    warehouse, correction = Warehouse(spark), {**PAYROLL[0], "net_pay_usd": 500, "load_date": "2024-12-31"}
+    for number, payment in enumerate([*PAYROLL[:4], correction]):
+        apply_batch(PAYROLL_TOTALS, warehouse, number, [payment])
+    assert rows_of(payroll_totals(warehouse).selectExpr("sum(payment_count)", "sum(total_net)")) == [(4, 11000)]
+    entries = warehouse.open("payroll_totals_journal", PAYROLL_FEED.schema)
+    assert len(entries.folders) == 2
+    matched = match_stored(entries, feed_frame(spark, PAYROLL_FEED, [correction]), "payroll_id").rows
+    assert "EqualTo(payroll_id,P0)" in executed_plan(matched)
+
+
 def test_a_day_closes_after_two_weeks_and_its_records_are_dropped(spark, tmp_path):
     inbox = Inbox(spark, DAILY_ABSENCE, tmp_path)
     inbox.run([absence("2024-01-01", "2024-01-02"), absence("2024-01-02", "2024-01-16")])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rostermart.errors import LoadError
 from rostermart.operators.facts import headcount_events, resolve_keys
-from rostermart.plans.loading.whole_star import refresh_statistics
+from rostermart.plans.loading.whole_star import refresh_statistics, warehouse_to_inspect
 from rostermart.schemas import (
     ATTENDANCE_FEED,
     CSV_FEEDS,
@@ -27,11 +27,12 @@ from rostermart.sources.extracts import Extracts
 from rostermart.star import Star
 from rostermart.warehouse.build import attach, build, deliver, maintain
 from rostermart.warehouse.catalog import analyze_tables, sql_name
-from rostermart.warehouse.checks import key_violations, orphan_counts, reconcile, table_sizes
+from rostermart.warehouse.checks import key_violations, orphan_counts, table_sizes
 from rostermart.warehouse.corrections import current_attendance_table, upsert_attendance
 from rostermart.warehouse.deliveries import load_delivery, quarantine_table
-from rostermart.warehouse.dimension_loads import load_dimensions, roster_table
-from rostermart.warehouse.fact_loads import append_pending_deliveries, delivery_ledger, restate_payroll, retry_held_rows
+from rostermart.warehouse.dimension_loads import load_dimensions
+from rostermart.warehouse.fact_loads import append_pending_deliveries, catch_up_facts, delivery_ledger, restate_payroll
+from rostermart.warehouse.reconciliation import reconcile
 from rostermart.warehouse.statistics import column_statistics
 from rostermart.warehouse.store import Warehouse
 from rostermart.warehouse.views import register_views
@@ -104,7 +105,7 @@ def test_a_namespace_that_belongs_to_something_else_is_refused(spark, built, tmp
 
 
 def test_closed_bounds_would_double_the_snapshot_on_a_change_day(built):
-    events = headcount_events(roster_table(built).read(), day("2024-01-01"), 12)
+    events = headcount_events(built.roster.read(), day("2024-01-01"), 12)
     assert resolve_keys(events, FACT_HEADCOUNT, built.dimensions(), bounds="closed").count() == 48
 
 
@@ -264,24 +265,24 @@ def test_a_retry_does_not_bring_back_a_held_payment_that_was_restated(spark, wit
     newcomer = {"employee_id": "E9", "load_date": "2024-12-31"}
     load_dimensions(with_dimensions, feed_frame(spark, EMPLOYEE_FEED, [newcomer]))
     for _ in range(2):
-        retry_held_rows(with_dimensions, FACT_PAYROLL)
+        catch_up_facts(with_dimensions, FACT_PAYROLL)
         stored = rows_of(with_dimensions.table(FACT_PAYROLL).read(), "month_key", "net_pay")
         assert stored == [(202401, 7), (202402, 1000)]
 
 
-def test_an_upsert_rewrites_only_the_months_of_corrected_records(spark):
+def test_an_upsert_rewrites_only_the_deliveries_of_corrected_records(spark):
     def records(*arrivals):
         return feed_frame(spark, ATTENDANCE_FEED, [{"attendance_id": name, "load_date": on} for name, on in arrivals])
 
     warehouse = Warehouse(spark)
     table = current_attendance_table(warehouse)
-    upsert_attendance(warehouse, records(("A1", "2024-01-08"), ("A3", "2024-02-05"), ("A4", "2024-02-05")))
-    january = table.folders_of([202401])
+    upsert_attendance(warehouse, records(("A1", "2024-01-08"), ("A3", "2024-01-15"), ("A4", "2024-01-15")))
+    (first_week,) = table.folders_of([20240108])
     upsert_attendance(warehouse, records(("", "2024-03-04"), ("A4", "2024-03-04"), ("A5", "2024-03-04")))
     upsert_attendance(warehouse, records())
     stored = rows_of(table.read(), "attendance_id", "corrections")
     assert stored == [("", 0), ("A1", 0), ("A3", 0), ("A4", 1), ("A5", 0)]
-    assert table.folders_of([202401]) == january
+    assert table.folders_of([20240108]) == [first_week]
 
 
 def test_an_upsert_tells_hundreds_of_deliveries_apart(spark):
@@ -305,7 +306,7 @@ def test_a_sound_star_passes_the_key_checks(built):
     assert rows_of(orphan_counts(built.star()), "orphan_rows") == [(0,)] * 11
 
 
-def test_the_checks_find_damage(spark, built, extracts_dir):
+def test_the_checks_find_damage(built):
     damaged = altered(
         built,
         {
@@ -324,7 +325,11 @@ def test_the_checks_find_damage(spark, built, extracts_dir):
         ("department_sk", 6, 2),
         ("department_sk", 48, 2),
     ]
-    short = altered(built, {FACT_ATTENDANCE: lambda rows: rows.where("NOT is_absent")})
+
+
+def test_reconciliation_counts_what_is_really_stored(spark, extracts_dir):
+    short = warehouse_to_inspect(spark, extracts_dir, None)
+    short.table(FACT_ATTENDANCE).overwrite(short.table(FACT_ATTENDANCE).read().where("NOT is_absent"))
     counts = rows_of(reconcile(short, Extracts(spark, extracts_dir)), "source_rows", "loaded_rows", "is_match")
     assert counts == [(5, 4, False), (7, 6, False), (47, 47, True)]
 
