@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rostermart.functions.arithmetic import as_column
 from rostermart.functions.dates import date_array, month_ends
-from rostermart.operators.skew import SALT, fits_broadcast, salt_hot_keys
+from rostermart.functions.names import unused_name
+from rostermart.operators.skew import fits_broadcast, salt_hot_keys
 
 Bounds = Literal["half_open", "closed"]
 
@@ -41,10 +42,10 @@ def lookup(
         table = F.broadcast(table)
     elif skewed:
         rows, table, keys = salt_hot_keys(rows, table, keys)
-    theirs = {key: f"_their_{key}" for key in keys}
+    theirs = {key: unused_name(rows, f"_their_{key}") for key in keys}
     same_keys = F.expr(" AND ".join(f"{key} = {their}" for key, their in theirs.items()))
     joined = rows.join(table.withColumnsRenamed(theirs), same_keys if condition is None else same_keys & condition, how)
-    return joined.drop(SALT, *theirs.values())
+    return joined.drop(*theirs.values(), *(key for key in keys if key not in _as_list(on)))
 
 
 def lookup_keys(rows: DataFrame, dimension: DataFrame, on: str, key: str) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostermart.functions.names import unused_name
 from rostermart.sources.scratch import materialize
 
-SALT = "_salt"
-
 # A key is hot from this share of the rows on, so there are never more than 200 hot keys.
 # Lighter skew is left to adaptive execution.
 HOT_SHARE = 0.005
@@ -58,4 +57,5 @@ def salt_hot_keys(
     # depend on row order, so a task that is run again sends every row to the same place.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return rows.withColumn(SALT, salt), table.withColumn(SALT, F.explode(copies)), [*keys, SALT]
+    name = unused_name(rows, "_salt")
+    return rows.withColumn(name, salt), table.withColumn(name, F.explode(copies)), [*keys, name]
