@@ -103,7 +103,7 @@ class Table:
 
     def read_folders(self, folders: list[str]) -> DataFrame:
         """The rows in some of the table's folders."""
-        return self._scan(folders).selectExpr(*self.schema.names)
+        return self._scan(folders).drop(LOAD_ID)
 
     def aggregate_folders(self, folders: list[str], *aggregates: Column) -> DataFrame:
         """The aggregates over the rows of each `folder`."""
@@ -223,7 +223,7 @@ class Table:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.root.path)
-        return reader.parquet(*(f"{self.root.path}/{folder}" for folder in folders))
+        return reader.parquet(*(f"{self.root.path}/{folder}" for folder in folders)).selectExpr(*schema.names)
 
     def _commit(self, folders: list[str], notes: Mapping | None = None, schema: StructType | None = None) -> None:
         schema, notes = schema or self.schema, {**self.notes, **(notes or {})}

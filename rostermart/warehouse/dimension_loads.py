@@ -38,6 +38,9 @@ from rostermart.sources.scratch import materialized
 from rostermart.sources.tables import Table, conform, no_rows
 from rostermart.warehouse.store import Warehouse
 
+# The note that counts the loads of archived extract rows that the employee dimension has merged.
+ARCHIVED_LOADS = "archived_loads"
+
 # The note that counts the loads of the key change log: in the employee dimension those that it has
 # caused, and in a fact those that it has followed.
 KEY_CHANGES = "key_changes"
@@ -103,12 +106,12 @@ def merge_employee_history(warehouse: Warehouse, extracts: DataFrame) -> None:
     table, states = warehouse.table(DIM_EMPLOYEE), conform_employees(extracts)
     archive = warehouse.open("employee_states", states.schema)
     _archive(archive, states)
-    done, merged = table.notes.get("archived_loads", 0), table.notes.get("extracts", [])
+    done, merged = table.notes.get(ARCHIVED_LOADS, 0), table.notes.get("extracts", [])
     days = [day for load in archive.notes.get("days", [])[done:] for day in load]
     if not days:
         return
     pending = archive.read_folders(archive.folders[done:])
-    notes = {"archived_loads": len(archive.folders), "extracts": sorted({*merged, *days})}
+    notes = {ARCHIVED_LOADS: len(archive.folders), "extracts": sorted({*merged, *days})}
     if merged and min(days) < merged[-1]:
         concerned = pending.select("employee_id").distinct()
         their_states = lookup(archive.read(), concerned, "employee_id", "left_semi", skewed=False)

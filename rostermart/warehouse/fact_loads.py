@@ -55,7 +55,7 @@ from rostermart.schemas import (
 from rostermart.session import run_together
 from rostermart.sources.scratch import materialized
 from rostermart.sources.tables import Draft, from_records
-from rostermart.warehouse.dimension_loads import KEY_CHANGES, key_change_log
+from rostermart.warehouse.dimension_loads import ARCHIVED_LOADS, KEY_CHANGES, key_change_log
 from rostermart.warehouse.fact_table import HELD_MONTH, IS_STREAMED, SUPERSEDED_MONTH, WRITERS_PER_MONTH
 from rostermart.warehouse.store import Warehouse
 
@@ -187,10 +187,9 @@ def load_snapshots(warehouse: Warehouse, roster: DataFrame) -> None:
 
 def _caught_up(warehouse: Warehouse) -> dict:
     """The notes of a fact that agrees with the dimensions as they are."""
-    return {
-        KEY_CHANGES: warehouse.table(DIM_EMPLOYEE).notes.get(KEY_CHANGES, 0),
-        _TRIED_AGAINST: [warehouse.table(layout).folders for layout in (DIM_EMPLOYEE, DIM_DEPARTMENT, DIM_JOB_GRADE)],
-    }
+    history, lists = warehouse.table(DIM_EMPLOYEE).notes, map(warehouse.table, (DIM_DEPARTMENT, DIM_JOB_GRADE))
+    members = [history.get(ARCHIVED_LOADS, 0), *(table.folders for table in lists)]
+    return {KEY_CHANGES: history.get(KEY_CHANGES, 0), _TRIED_AGAINST: members}
 
 
 def _follow_key_changes(warehouse: Warehouse, fact: Fact, followed: int, logged: int) -> None:
