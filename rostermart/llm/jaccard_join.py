@@ -6,7 +6,7 @@
 4. The regions are joined exactly, and the links are resolved into classes.
 
 Only shingle hashes of 64 bits are compared. Every step is stored in the shared checkpoint folder,
-and nothing that grows with the corpus reaches the driver or a single task.
+and nothing that grows with the corpus is collected or passes through a single task.
 """
 
 from collections.abc import Iterator
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from rostermart.functions.names import unused_name
 from rostermart.llm.arrays import pack, sizes_of, unpack
-from rostermart.llm.columns import unused_name
 from rostermart.llm.links import CORE, INNER, fold_copies, link_groups, name_classes
 from rostermart.llm.neighbourhoods import isolated_documents, neighbourhoods
 from rostermart.llm.overlaps import intersection_sizes

@@ -8,7 +8,8 @@ document, to receive their cuts. All of it runs in the JVM.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermart.llm.columns import has_word, let, unused_name, with_fields
+from rostermart.functions.names import unused_name
+from rostermart.llm.columns import has_word, let, with_fields
 from rostermart.llm.runtime import stored
 from rostermart.operators.joins import lookup
 from rostermart.sources.scratch import materialized

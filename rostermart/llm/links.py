@@ -109,7 +109,7 @@ def _compare_tiles(unit: pa.Table, compare: Comparison) -> pa.Table:
 
 
 def _least_reachable(links: np.ndarray, left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
-    """Each round merges every member with one neighbour from another component."""
+    """Each pass merges every member with one neighbour from another component."""
     least = np.arange(size)
     while links.any():
         rows, columns = links.any(axis=1), links.any(axis=0)

@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostermart.llm.columns import unused_name, word_count
+from rostermart.functions.names import unused_name
+from rostermart.llm.columns import word_count
 from rostermart.llm.runtime import stored
 from rostermart.operators.joins import lookup
 from rostermart.sources.scratch import materialized

@@ -6,7 +6,8 @@ further encodings. Every pattern takes linear time, and nothing is shuffled.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,12 @@ from rostermart.llm.spans import Span, add_spans
 
 LITERAL_KINDS = ("assign", "access", "hex")
 
+# Decoded text is searched again, through this many further encodings. Each one can double the work.
+MAX_WRAPPINGS = 4
+
+# Names the kind of secret in decoded bytes, if there is one.
+Classifier = Callable[[bytes], str | None]
+
 _ASSIGNED_NAME = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
 _ASSIGNMENT = re.compile(_ASSIGNED_NAME + r"""\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
@@ -66,18 +73,25 @@ def _literal(text: str) -> Iterator[Span]:
         yield from (Span(kind, *match.span(), True) for match in matches)
 
 
-def _confirmed(text: str) -> list[Span]:
+def _confirmed(text: str, wrappings: int = MAX_WRAPPINGS) -> list[Span]:
     """Try the most specific wrapping first. What one of them has explained isn't reported again."""
+
+    def kind_of(data: bytes) -> str | None:
+        if kind := private_key_kind(data):
+            return kind
+        inner = _confirmed(data.decode(), wrappings - 1) if wrappings and data.isascii() else []
+        return inner[0].kind if inner else None
+
     spans, taken = [], bytearray(len(text))
-    for candidates in (_armoured, _signed_tokens, _basic_logins, _hex_runs, _base64_runs):
-        for kind, start, end in candidates(text):
-            if kind and taken.find(1, start, end) < 0:
-                spans.append(Span(kind, start, end, False))
-                taken[start:end] = b"\1" * (end - start)
+    framed = chain(_armoured(text, kind_of), _signed_tokens(text), _basic_logins(text))
+    for kind, start, end in chain(framed, _hex_runs(text, kind_of), _base64_runs(text, kind_of)):
+        if kind and taken.find(1, start, end) < 0:
+            spans.append(Span(kind, start, end, False))
+            taken[start:end] = b"\1" * (end - start)
     return spans
 
 
-def _armoured(text: str) -> Iterator[tuple]:
+def _armoured(text: str, kind_of: Classifier) -> Iterator[tuple]:
     for match in _ARMOUR.finditer(text):
         body = re.sub(_BREAK, "\n", match[2])
         cipher = _CIPHER_HEADER.search(body)
@@ -87,7 +101,7 @@ def _armoured(text: str) -> Iterator[tuple]:
             whole_blocks = len(data) >= 48 and len(data) % (len(cipher[1]) // 2) == 0
             yield "encrypted_private_key" if whole_blocks else None, *match.span()
         else:
-            yield _kind_of(data), *match.span()
+            yield kind_of(data), *match.span()
 
 
 def _signed_tokens(text: str) -> Iterator[tuple]:
@@ -100,25 +114,17 @@ def _basic_logins(text: str) -> Iterator[tuple]:
             yield "basic_login", *match.span(1)
 
 
-def _hex_runs(text: str) -> Iterator[tuple]:
+def _hex_runs(text: str, kind_of: Classifier) -> Iterator[tuple]:
     for match in _HEX.finditer(text):
-        yield _kind_of(bytes.fromhex(re.sub(r"[:\s]", "", match[0]))), *match.span()
+        yield kind_of(bytes.fromhex(re.sub(r"[:\s]", "", match[0]))), *match.span()
 
 
-def _base64_runs(text: str) -> Iterator[tuple]:
+def _base64_runs(text: str, kind_of: Classifier) -> Iterator[tuple]:
     """Full lines may be one wrapped value, with or without the short line after them, or a value each."""
     for match in _BASE64.finditer(text):
         start = match.start()
         for end in sorted({match.end(1), match.end()}, reverse=match[0].endswith("=")):
-            yield _kind_of(from_base64(re.sub(_BREAK, "", text[start:end]))), start, end
+            yield kind_of(from_base64(re.sub(_BREAK, "", text[start:end]))), start, end
         if re.search(_BREAK, match[1]):
             for line in re.finditer(rf"(?:^|{_BREAK})({_DIGIT64}+=*)", match[1]):
-                yield _kind_of(from_base64(line[1])), start + line.start(1), start + line.end(1)
-
-
-def _kind_of(data: bytes) -> str | None:
-    """What decoded bytes hold: a key, or text with a confirmed secret. Decoding shrinks, so this ends."""
-    if kind := private_key_kind(data):
-        return kind
-    inner = _confirmed(data.decode()) if data and data.isascii() else []
-    return inner[0].kind if inner else None
+                yield kind_of(from_base64(line[1])), start + line.start(1), start + line.end(1)

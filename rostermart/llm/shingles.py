@@ -21,7 +21,8 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     ends = np.concatenate([[0], np.cumsum(is_word)])[split.offsets.to_numpy()].tolist()
     words = split.flatten().dictionary_encode()
     spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.indices.to_numpy()[is_word]]
+    spelling_hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    hashes = spelling_hashes[words.indices.to_numpy()[is_word]]
     runs = _run_hashes(hashes, size)
 
     def shingles(start: int, end: int) -> np.ndarray:

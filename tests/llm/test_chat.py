@@ -43,7 +43,8 @@ def test_a_huge_conversation_is_cut_into_parts_that_read_back_whole(spark, token
     answers = "".join(text for _, _, _, text in rows[1::2])
     formatted_chars = len(whole) + 5000 * len(TURN_START + TURN_END)
     digests = [sha256(text.encode()).hexdigest() for text in (whole, answers)]
-    assert rows_of(chat_digests(sequences, tokenizer)) == [(7, 5000, digests[0], len(answers), digests[1], formatted_chars)]
+    expected = (7, 5000, digests[0], len(answers), digests[1], formatted_chars)
+    assert rows_of(chat_digests(sequences, tokenizer)) == [expected]
 
 
 def test_odd_rows_get_defined_results(spark, tokenizer):

@@ -93,7 +93,8 @@ def test_crowded_regions_are_split_again(spark):
 
 def test_odd_rows_get_defined_results(spark):
     long_text = " ".join(random_words(random.Random(2), 100_000, vocabulary=10**9))
-    rows = [(None, "a b"), (1, None), (2, " \n"), (3, "A\tB"), (3, "A\tB"), (4, " a b "), (4, None), (5, "É b"), (6, "é b")]
+    rows = [(None, "a b"), (1, None), (2, " \n"), (3, "A\tB"), (3, "A\tB"), (4, " a b "), (4, None)]
+    rows += [(5, "É b"), (6, "é b")]
     rows += [(7, long_text), (8, long_text + " end"), (9, "1 2 3 4 5 6 7 8"), (10, "1 2 3 4 5 6 7 8 9")]
     docs = frame(spark, "doc_id long, text string, id int, key int, row int", [(*row, 0, 1, 2) for row in rows])
     assert rows_of(jaccard_classes(docs)) == [

@@ -33,8 +33,8 @@ def test_overlapping_windows_merge_and_the_first_occurrence_stays(spark):
 @pytest.mark.parametrize("size", [1, 3])
 def test_hot_windows_and_long_texts_match_one_pass(spark, without_broadcast, size):
     rng = random.Random(size)
-    footer = "\nterms\nprivacy\ncontact"
-    texts = ["\n".join(rng.choices([*"abcdefghij", "", " "], k=rng.randrange(9))) + footer * (n % 3 == 0) for n in range(900)]
+    lines, footer = [*"abcdefghij", "", " "], "\nterms\nprivacy\ncontact"
+    texts = ["\n".join(rng.choices(lines, k=rng.randrange(9))) + footer * (n % 3 == 0) for n in range(900)]
     texts.append("\n".join(str(rng.randrange(40)) for _ in range(50_000)))
     assert by_id(remove_repeated_lines(documents(spark, texts), size), "text") == one_pass(texts, size)
 

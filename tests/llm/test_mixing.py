@@ -62,15 +62,16 @@ def test_the_standard_mix_meets_its_domain_weights_natively(spark, corpus_dir):
     mixed, tokens = training_mix(spark, corpus_dir), Counter()
     for domain, count in rows_of(mixed, "domain", "n_tokens"):
         tokens[domain] += count
-    assert {name: 100 * count / tokens.total() for name, count in tokens.items()} == pytest.approx(DOMAIN_WEIGHTS, abs=2)
+    percentages = {name: 100 * count / tokens.total() for name, count in tokens.items()}
+    assert percentages == pytest.approx(DOMAIN_WEIGHTS, abs=2)
     assert "Python" not in executed_plan(mixed)
 
 
 def test_odd_rows_get_defined_results(spark):
     rows = [(None, "a b", None), (1, None, "s"), (2, " ", "s"), (3, "a", "s"), (3, "a", "s"), (4, "w " * 200_000, "t")]
     docs = frame(spark, "doc_id long, text string, source string, path int, epoch int", [(*row, 8, 9) for row in rows])
-    recipe = Recipe([Level("source")])
-    mixed = rows_of(mix_sources(docs, recipe), "doc_id", "n_tokens", "path", "epoch")
+    docs, recipe = docs.selectExpr("*", "path AS _salt", "path AS _their_path_"), Recipe([Level("source")])
+    mixed = rows_of(mix_sources(docs, recipe), "doc_id", "n_tokens", "_salt", "epoch")
     assert mixed == [(None, 2, 8, 0), (3, 1, 8, 0), (3, 1, 8, 0), (4, 200_000, 8, 0)]
     assert mix_sources(docs.limit(0), recipe).isEmpty()
 

@@ -22,7 +22,7 @@ DISGUISED = [
     ("email", "jane_at_example_dot_com"),
     ("email", "jane&#64;example[.]com"),
     ("email", "jane arroba example punto com"),
-    ("email", "jаnе＠ex​ample．com"),
+    ("email", "jаnе＠ex\u200bample．com"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("ip", "１９２．０．２．１７"),
@@ -76,7 +76,7 @@ def test_literal_spans_are_those_of_the_plain_patterns(parts):
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(["#", " ", "x", "[at]", " dot ", "ﬁ", "​", "five ", "double ", "&#64;", "７"])))
+@given(st.lists(st.sampled_from(["#", " ", "x", "[at]", " dot ", "ﬁ", "\u200b", "five ", "double ", "&#64;", "７"])))
 def test_untouched_characters_keep_their_places(parts):
     source = "".join(parts)
     plain = Deobfuscated(source)

@@ -125,6 +125,13 @@ def test_long_runs_take_linear_time(unit):
     assert all(span.literal for span in find_secrets(unit * (1_000_000 // len(unit))))
 
 
+def test_text_that_is_encoded_over_and_over_is_given_up_on():
+    text = "nothing to see"
+    for _ in range(28):
+        text = base64.encodebytes(text.encode()).decode()
+    assert find_secrets(text) == []
+
+
 def test_the_report_lists_the_matches_of_every_document(spark, corpus_dir, corpus):
     def row(doc):
         spans = pattern_matches(doc["text"])
@@ -137,7 +144,8 @@ def test_the_report_lists_the_matches_of_every_document(spark, corpus_dir, corpu
 
 def test_odd_rows_are_scanned_and_redacted(spark):
     leak = f"é token = '{'ab' * 20}' ok"
-    docs = frame(spark, "doc_id long, text string, secrets int", [(None, None, 1), (1, "", 1), (2, leak, 1), (2, leak, 1)])
+    rows = [(None, None, 1), (1, "", 1), (2, leak, 1), (2, leak, 1)]
+    docs = frame(spark, "doc_id long, text string, secrets int", rows)
     cleaned = rows_of(redact(scan_secrets(docs), "secrets"), "doc_id", "text")
     assert cleaned == [(None, None), (1, ""), (2, "é [ASSIGN]' ok"), (2, "é [ASSIGN]' ok")]
     assert scan_secrets(docs.limit(0)).isEmpty()
