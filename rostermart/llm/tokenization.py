@@ -68,6 +68,19 @@ class Tokenizer:
         """Add the `decoded` bytes. They are valid UTF-8 if the ids are those of a whole text."""
         return with_fields(docs, F.struct(self.bytes_of(ids).alias("decoded")))
 
+    def encode_verified(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """As `encode`, and decode again in the same worker: `round_trips` tells whether that gave the text back."""
+        shared = self.shared
+
+        @F.arrow_udf("struct<token_ids: array<int>, round_trips: boolean>")
+        def verified(texts: pa.Array) -> pa.Array:
+            vocabulary, texts = shared.value, texts.to_pylist()
+            rows = [vocabulary.encode(one) for one in texts]
+            agree = pa.array([_decoded(vocabulary, ids) == one.encode() for ids, one in zip(rows, texts)], pa.bool_())
+            return pa.StructArray.from_arrays([pack(rows, np.int32), agree], ["token_ids", "round_trips"])
+
+        return with_fields(docs, verified(F.make_valid_utf8(or_empty(text))))
+
     def encode_editable(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """As `encode`, and store the `last_tokens` of all byte prefixes for `append` and `edit`."""
         nothing = F.array().cast("array<int>")

@@ -62,9 +62,10 @@ def test_the_mix_is_tokenized_row_for_row(planted, tokenizer):
     assert set(Counter(mixed).values()) == {1, 2}
     decoded = rows_of(tokenizer.decode(planted["tokenization"]), "doc_id", "decoded")
     assert decoded == [(doc_id, text.encode()) for doc_id, text in mixed]
+    assert planted["tokenization"].where("NOT round_trips").isEmpty()
 
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "lang", "source", "n_tokens", "token_ids"] and result.isEmpty()
+    assert result.columns == ["doc_id", "lang", "source", "n_tokens", "token_ids", "round_trips"] and result.isEmpty()
