@@ -56,9 +56,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `lang`, `source`, `n_tokens` and `token_ids`; null text has no tokens."""
-    encoded = Tokenizer.load(spark).encode(docs)
-    return encoded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """Each row's `token_ids` and their number, and whether they decode to its text. Null text has no tokens."""
+    encoded = Tokenizer.load(spark).encode_verified(docs).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "round_trips")
 
 
 STAGES = [
