@@ -53,17 +53,29 @@ def test_the_miss_rate_holds_at_every_size(rows):
     assert rows / 2**bits <= 1024
 
 
+def brute_force(vectors: np.ndarray) -> list[tuple]:
+    exact = units(vectors.astype(np.float64))
+    classes = classes_from_pairs(range(len(vectors)), np.argwhere(np.triu(exact @ exact.T >= 0.95, 1)).tolist())
+    return [(row, links, least, row == least) for row, (least, links) in classes.items()]
+
+
 def test_links_match_brute_force_around_the_threshold_and_in_a_hot_group(spark, without_broadcast):
     rng = np.random.default_rng(3)
     loners = units(rng.standard_normal((300, 64)))
     hot = at_cosine(np.repeat(loners[:1], 250, axis=0), 0.975, rng)
     near = [at_cosine(loners[1:60], cosine, rng) for cosine in (0.9501, 0.9499)]
     vectors = rng.permutation(np.vstack([loners, hot, hot[:20], 3 * loners[60:70], *near])).astype(np.float32)
-    exact = units(vectors.astype(np.float64))
-    classes = classes_from_pairs(range(len(vectors)), np.argwhere(np.triu(exact @ exact.T >= 0.95, 1)).tolist())
-
     found = embedding_classes(frame(spark, EMBEDDINGS, enumerate(vectors.tolist())), Search(bucket_rows=32))
-    assert rows_of(found) == [(row, links, least, row == least) for row, (least, links) in classes.items()]
+    assert rows_of(found) == brute_force(vectors)
+
+
+def test_a_tight_group_and_its_fringe_are_counted_exactly(spark):
+    rng = np.random.default_rng(4)
+    loners = units(rng.standard_normal((1000, 64)))
+    tight, fringe = (at_cosine(np.repeat(loners[:1], n, axis=0), cosine, rng) for n, cosine in [(500, 0.99), (9, 0.96)])
+    vectors = rng.permutation(np.vstack([loners, tight, tight[:30], fringe])).astype(np.float32)
+    found = embedding_classes(frame(spark, EMBEDDINGS, enumerate(vectors.tolist())), Search(bucket_rows=128))
+    assert rows_of(found) == brute_force(vectors)
 
 
 def test_odd_vectors_link_with_nothing(spark):
