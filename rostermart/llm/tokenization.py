@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rostermart.llm.arrays import pack, unpack
 from rostermart.llm.columns import or_empty, with_fields
 from rostermart.llm.runtime import prepare_workers
-from rostermart.llm.vocabulary import PIECE, Vocabulary
+from rostermart.llm.vocabulary import Vocabulary, split_pieces
 from rostermart.sources.folders import Folder
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
@@ -141,10 +141,10 @@ def _splice(
     left, right = before.start() if before else 0, after.start() if after else len(text)
     at, untouched, tail = (len(text[:offset].encode()) for offset in (left, start, right))
 
-    old_bounds = at + np.cumsum([0, *(len(piece.encode()) for piece in PIECE.findall(text[left:right]))])
+    old_bounds = at + np.cumsum([0, *(len(piece.encode()) for piece in split_pieces(text[left:right]))])
     old_ends = dict(zip(old_bounds.tolist(), old_bounds[1:].tolist()))
     parts = [table[:at]]
-    for piece in map(str.encode, PIECE.findall(text[left:start] + insert + text[end:right])):
+    for piece in map(str.encode, split_pieces(text[left:start] + insert + text[end:right])):
         # A piece that starts where one did before keeps the entries of the bytes that both share.
         reusable = min(old_ends.get(at, at), untouched, at + len(piece))
         parts.append(vocabulary.last_tokens(piece, table[at:reusable].tolist()))

@@ -8,24 +8,36 @@ entries never change when bytes are appended.
 """
 
 import base64
+import re
+import sys
+from array import array
 from collections.abc import Iterable, Sequence
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Cuts a text into the pieces that are encoded separately. Letters and numbers are those of the
-# Unicode version that the `regex` module knows.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Cuts a text into the pieces that are encoded separately, given the letters L, numbers N and white space S.
+SPLIT_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # A worker remembers this many pieces and token pairs, which takes about 100 MB.
 CACHE_ENTRIES = 1 << 18
 MAX_CACHED_CHARS = 64
 
+_BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 _NEVER = 1 << 31
 
 
+def split_pieces(text: str) -> list[str]:
+    """Character classes beyond the basic plane are slow to test, so only texts that need them get them."""
+    return _split_pattern(sys.maxunicode if _BEYOND_BASIC_PLANE.search(text) else 0xFFFF).findall(text)
+
+
 class Vocabulary:
     """Tokens by rank. A token's id is its rank, and lower ranks are merged first."""
 
@@ -53,7 +65,7 @@ class Vocabulary:
         return cls([base64.b64decode(token) for _, token in ranked])
 
     def encode(self, text: str) -> np.ndarray:
-        pieces = PIECE.findall(text)
+        pieces = split_pieces(text)
         all_short = max(map(len, pieces), default=0) <= MAX_CACHED_CHARS
         return np.frombuffer(b"".join(map(self._cached_ids if all_short else self._any_ids, pieces)), np.int32)
 
@@ -104,7 +116,7 @@ class Vocabulary:
         raise ValueError(f"No merge of earlier tokens gives {token!r}")
 
     def _packed_ids(self, piece: str) -> bytes:
-        return np.array(self.ids_from(self.last_tokens(piece.encode())), np.int32).tobytes()
+        return array("i", self.ids_from(self.last_tokens(piece.encode()))).tobytes()
 
     def _any_ids(self, piece: str) -> bytes:
         return self._cached_ids(piece) if len(piece) <= MAX_CACHED_CHARS else self._packed_ids(piece)
@@ -123,3 +135,18 @@ class Vocabulary:
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if not name.startswith("_cached")}
+
+
+@cache
+def _split_pattern(last_code_point: int) -> re.Pattern:
+    """Letters and numbers are those of the Unicode version that Arrow knows."""
+    points = np.concatenate([np.arange(0xD800), np.arange(0xE000, last_code_point + 1)]).astype(np.uint32)
+    characters = pa.array(points.view("U1"))
+
+    def ranges(belongs: pa.Array) -> str:
+        members = points[belongs.to_numpy(zero_copy_only=False)]
+        runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
+        return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+
+    letters, numbers = ranges(pc.utf8_is_alpha(characters)), ranges(pc.utf8_is_numeric(characters))
+    return re.compile(SPLIT_PATTERN.format(L=letters, N=numbers, S=WHITE_SPACE))

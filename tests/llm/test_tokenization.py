@@ -11,16 +11,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rostermart.llm.jobs import token_round_trip
-from rostermart.llm.vocabulary import PIECE, Vocabulary
+from rostermart.llm.vocabulary import Vocabulary
 from tests.llm.support import by_id
 from tests.support import frame, rows_of
 
-FRAGMENTS = [*"aab  \n\t'slé日😀1.=", "the", " ing", "'ll", "<|endoftext|>", "\x1c", " ", "\x00"]
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+FRAGMENTS = [*"aab  \n\t'slé日😀1.=", "the", " ing", "'ll", "<|endoftext|>", "\x1c", "\xa0", "\x00"]
 
 
 def independent_encoder(vocabulary: Vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
-    return tiktoken.Encoding("test", pat_str=PIECE.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -30,7 +31,7 @@ def encoders(request):
 
 
 @settings(database=None, deadline=None, max_examples=400)
-@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(st.characters(max_codepoint=0x52F)))
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text())
 def test_any_text_encodes_as_by_merging_and_decodes_again(encoders, text):
     vocabulary, expected = encoders
     ids = vocabulary.encode(text).tolist()
