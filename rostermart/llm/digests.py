@@ -5,26 +5,36 @@ from hashlib import sha256
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rostermart.llm.arrays import unpack
 from rostermart.llm.chat import read_chats
 from rostermart.llm.tokenization import Tokenizer
 
+_TOKEN_DIGEST = pa.struct({"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()})
 _CHAT_DIGEST = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _ROWS_PER_BATCH = 4096
 
 
-def ids_sha256(ids: Column | str) -> Column:
-    """The hex digest of token ids as little-endian unsigned 32-bit integers."""
+def token_digests(ids: Column, tokenizer: Tokenizer) -> Column:
+    """A struct of `n_tokens`, and the hex digests of the ids as little-endian 32-bit integers and of their bytes.
 
-    @F.arrow_udf("string")
+    Applied straight to `Tokenizer.ids_of`, it runs in the same Python worker and the ids never reach the JVM.
+    """
+    shared = tokenizer.shared
+
+    @F.arrow_udf(from_arrow_type(_TOKEN_DIGEST))
     def digests(lists: pa.Array) -> pa.Array:
-        return pa.array([sha256(row.astype("<u4")).hexdigest() for row in unpack(lists)], pa.string())
+        def digest(row: np.ndarray) -> tuple[int, str, str]:
+            decoded = shared.value.decode(row.tolist())
+            return len(row), sha256(row.astype("<u4")).hexdigest(), sha256(decoded).hexdigest()
+
+        return pa.array(map(digest, unpack(lists)), _TOKEN_DIGEST)
 
     return digests(ids)
 

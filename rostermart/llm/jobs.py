@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermart.functions.names import unused_name
-from rostermart.llm.digests import ids_sha256
+from rostermart.llm.columns import with_fields
+from rostermart.llm.digests import token_digests
 from rostermart.llm.embedding_dedup import embedding_classes
 from rostermart.llm.jaccard_join import jaccard_classes
 from rostermart.llm.language import fit_language_model, identify_language
@@ -78,12 +79,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and checksums of its ids and of the bytes that they decode to."""
     tokenizer = Tokenizer.load(spark)
-    return tokenizer.encode(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.bytes_of("token_ids"), 256).alias("decoded_sha256"),
-    )
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_fields(docs, token_digests(tokenizer.ids_of("text"), tokenizer)).drop("text")
 
 
 def with_predicted_language(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rostermart.llm.jobs import token_round_trip
 from rostermart.llm.vocabulary import Vocabulary
 from tests.llm.support import by_id
-from tests.support import frame, rows_of
+from tests.support import executed_plan, frame, rows_of
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 FRAGMENTS = [*"aab  \n\t'slé日😀1.=", "the", " ing", "'ll", "<|endoftext|>", "\x1c", "\xa0", "\x00"]
@@ -82,7 +82,9 @@ def test_the_job_matches_an_independent_encoder(spark, tokenizer, corpus_dir, co
         packed = struct.pack(f"<{len(ids)}I", *ids)
         return doc["doc_id"], len(ids), sha256(packed).hexdigest(), sha256(doc["text"].encode()).hexdigest()
 
-    assert rows_of(token_round_trip(spark, corpus_dir)) == sorted(map(row, corpus))
+    digests = token_round_trip(spark, corpus_dir)
+    assert rows_of(digests) == sorted(map(row, corpus))
+    assert executed_plan(digests).count("ArrowEvalPython") == 1
 
 
 def test_odd_rows_get_defined_results(spark, tokenizer):
