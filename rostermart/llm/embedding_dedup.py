@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from rostermart.llm import binary_codes
 from rostermart.llm.arrays import pack, sizes_of, unpack
+from rostermart.llm.cliques import Cliques
 from rostermart.llm.links import INNER, OUTER, fold_copies, link_groups, name_classes
 from rostermart.llm.runtime import keeping_only_the_result, prepare_workers, stored
 
 MIN_BAND_BITS = 4
 
-# About this many vectors are collected to locate the densest group. Links don't depend on which they are.
-PROBE_ROWS = 512
+# About this many vectors are collected to locate the dense groups. Links don't depend on which they are.
+PROBE_ROWS = 1024
 
 # Exact cosines are computed for this many vector components at a time.
 EXACT_CELLS = 1 << 20
@@ -85,15 +86,15 @@ def embedding_classes(
     two of different lengths. Rows that share an id count once, with the greatest of their vectors.
     Rows without an id are left out, and other columns are ignored.
 
-    Equal vectors are folded first. Those within half the threshold's angle of the densest group's
-    centre are a clique by the triangle inequality, and are linked without being compared. Other
-    dense groups are spread over tasks in tiles, and take time quadratic in their size.
+    Equal vectors are folded first. The cores of the dense groups that a probe finds are `Cliques`,
+    and are linked without being compared. A group's loose fringe is spread over tasks in tiles, and
+    takes time in proportion to its size times the group's.
     """
     prepare_workers(embeddings.sparkSession)
     items = stored(_fingerprinted(embeddings, vec_id, vector), "vectors")
     rows = items.count()
-    centre = _densest_direction(items, rows, search.threshold)
-    nodes = stored(_coded(fold_copies(items, "vector"), search, centre, *search.layout(rows)), "codes")
+    cliques = Cliques.among(_probe(items, rows), search.threshold)
+    nodes = stored(_coded(fold_copies(items, "vector"), search, cliques, *search.layout(rows)), "codes")
     capacity = 2 * search.bucket_rows
 
     screened = link_groups(_in_buckets(nodes).drop("vector", "earlier"), search.plausible, capacity)
@@ -114,27 +115,25 @@ def _fingerprinted(embeddings: DataFrame, vec_id: str, vector: str) -> DataFrame
     return distinct.withColumn("fingerprint", F.when(has_direction, fingerprint))
 
 
-def _densest_direction(items: DataFrame, rows: int, threshold: float) -> np.ndarray:
-    """The mean direction of the largest group of distinct near copies in a probe of the usual vector length."""
+def _probe(items: DataFrame, rows: int) -> np.ndarray:
+    """The distinct unit vectors of the usual length in a bounded, repeatable sample."""
     drawn = items.where(F.col("fingerprint").isNotNull() & (F.pmod(F.xxhash64("id"), max(rows, 1)) < PROBE_ROWS))
-    probe = unpack(drawn.select("vector").limit(2 * PROBE_ROWS).toArrow()["vector"])
+    probe = unpack(drawn.orderBy("id").limit(2 * PROBE_ROWS).toArrow()["vector"])
     if not probe:
-        return np.empty(0)
+        return np.empty((0, 0))
     usual = np.bincount(sizes_of(probe)).argmax()
-    units = np.unique(_units([vector for vector in probe if len(vector) == usual]), axis=0)
-    are_near = units @ units.T >= threshold
-    return _units([units[are_near[are_near.sum(axis=1).argmax()]].sum(axis=0)])[0]
+    return np.unique(_units([vector for vector in probe if len(vector) == usual]), axis=0)
 
 
 def _clique_findings(nodes: DataFrame) -> DataFrame:
-    clique = nodes.where("in_clique")
-    least, copies = clique.agg(F.min("node"), F.sum("copies")).first()
-    return clique.select("node", F.lit(least).cast("long"), F.lit(copies) - F.col("copies"))
+    """Link every member with the rest of its clique. The totals have at most `MAX_CLIQUES` rows."""
+    members = nodes.select("clique", "node", "copies").dropna(subset="clique")
+    totals = members.groupBy("clique").agg(F.min("node").alias("least"), F.sum("copies").alias("size"))
+    return members.join(F.broadcast(totals), "clique").selectExpr("node", "least", "size - copies AS n_links")
 
 
-def _coded(nodes: DataFrame, search: Search, centre: np.ndarray, bands: int, bits: int) -> DataFrame:
-    """Add each vector's `dimensions`, its bucket `keys`, one per band, whether it is `in_clique`, and its code."""
-    half_angle_cosine = math.sqrt((1 + search.threshold) / 2) + 1e-9
+def _coded(nodes: DataFrame, search: Search, cliques: Cliques, bands: int, bits: int) -> DataFrame:
+    """Add each vector's `dimensions`, its bucket `keys`, one per band, its `clique` if it has one, and its code."""
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,15 +144,14 @@ def _coded(nodes: DataFrame, search: Search, centre: np.ndarray, bands: int, bit
                 random = np.random.default_rng([search.seed, dimensions, bits])
                 sides = units @ random.standard_normal((dimensions, bands * bits)) > 0
                 keys = sides.reshape(len(units), bands, bits) @ (1 << np.arange(bits))
-                closeness = units @ centre if dimensions == len(centre) else np.zeros(len(units))
                 yield pa.record_batch(
                     dict(zip(rows.column_names, rows.columns))
                     | {"dimensions": np.full(len(units), dimensions), "keys": pack(keys, np.int64)}
-                    | {"in_clique": closeness >= half_angle_cosine}
+                    | {"clique": cliques.numbers_of(units)}
                     | binary_codes.encode(units, search.seed)
                 )
 
-    added = f"dimensions long, keys array<long>, in_clique boolean, {binary_codes.CODE_COLUMNS}"
+    added = f"dimensions long, keys array<long>, clique long, {binary_codes.CODE_COLUMNS}"
     return nodes.mapInArrow(coded, f"{nodes.schema.toDDL()}, {added}")
 
 
@@ -162,10 +160,10 @@ def _in_buckets(nodes: DataFrame) -> DataFrame:
     members = {
         "group": F.concat_ws("/", "dimensions", "band", "key"),
         "earlier": F.slice("keys", 1, F.col("band")),
-        "role": F.when(F.col("in_clique"), OUTER).otherwise(INNER),
+        "role": F.when(F.isnull("clique"), INNER).otherwise(OUTER),
         "load": F.lit(1),
     }
-    return banded.withColumns(members).drop("fingerprint", "dimensions", "keys", "in_clique", "band", "key")
+    return banded.withColumns(members).drop("fingerprint", "dimensions", "keys", "clique", "band", "key")
 
 
 def _units(vectors: list[np.ndarray]) -> np.ndarray:

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from rostermart.llm import binary_codes
+from rostermart.llm.cliques import Cliques
 from rostermart.llm.embedding_dedup import Search, embedding_classes
 from tests.llm.support import classes_from_pairs
 from tests.support import frame, rows_of
@@ -78,6 +79,28 @@ def test_a_tight_group_and_its_fringe_are_counted_exactly(spark):
     assert rows_of(found) == brute_force(vectors)
 
 
+def tight_groups(rng) -> np.ndarray:
+    """Four groups of 100. The first three are unrelated, and the last is so near the first that some pairs link."""
+    centres = units(rng.standard_normal((3, 64)))
+    centres = np.vstack([centres, at_cosine(centres[:1], 0.955, rng)])
+    return at_cosine(np.repeat(centres, 100, axis=0), 0.995, rng)
+
+
+def test_clique_members_link_exactly_when_they_share_their_clique():
+    vectors = tight_groups(np.random.default_rng(5))
+    numbers = Cliques.among(vectors, 0.95).numbers_of(vectors).fill_null(-1).to_numpy()
+    assert len(set(numbers[100:200])) == len(set(numbers[200:300])) == 1 and (numbers[100:300] >= 0).all()
+    members, numbers = vectors[numbers >= 0], numbers[numbers >= 0]
+    assert ((members @ members.T >= 0.95) == np.equal.outer(numbers, numbers)).all()
+
+
+def test_several_tight_groups_are_counted_exactly(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.permutation(np.vstack([tight_groups(rng), rng.standard_normal((200, 64))])).astype(np.float32)
+    found = embedding_classes(frame(spark, EMBEDDINGS, enumerate(vectors.tolist())), Search(bucket_rows=64))
+    assert rows_of(found) == brute_force(vectors)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [*enumerate(useless * 2), (None, [1.0, 2.0]), (20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e37, 2e37])]
