@@ -15,7 +15,7 @@ from rostermart.llm.line_dedup import remove_repeated_lines
 from rostermart.llm.runtime import keeping_only_the_result, stored
 from rostermart.llm.tokenization import Tokenizer
 
-# A text in a script that the model hasn't seen scores below this, and one without letters scores 0.
+# Random letters and scripts that the model hasn't seen score below this, and a text without letters scores 0.
 MIN_LANGUAGE_SCORE = 0.3
 
 

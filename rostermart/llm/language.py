@@ -8,8 +8,8 @@ solution to a few landmark texts, and there is one regression per language again
 Training reads a sample of bounded size. Scoring reads every character of every text, without a shuffle.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,12 @@ UNDETERMINED = "und"
 # N-grams are hashed to this many bits. A model takes 1 MB per language, and a landmark 1 MB at most.
 GRAM_BITS = 18
 
+# The longest n-grams are also hashed to this many bits, for a table of 4 MB that says which occurred in training.
+SPELLING_BITS = 22
+
+# A text is credited with this many familiar n-grams more, so that one odd word doesn't condemn a short one.
+BENEFIT_OF_DOUBT = 4
+
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = np.uint32(ord(" "))
 
@@ -47,24 +53,41 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Orthography:
+    """How the training sample is spelled, which tells a known language from a foreign one or from noise.
+
+    The `alphabet` has the code points of its letters, and `is_known` marks its `spellings`. `coverage`
+    is the share of them that a new text of each language can be expected to have in common with it.
+    """
+
+    alphabet: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint32))
+    is_known: np.ndarray = field(default_factory=lambda: np.empty(0, bool))
+    coverage: Mapping[str, float] = field(default_factory=dict)
+
+    def familiarity(self, points: np.ndarray, language: str, longest_gram: int) -> float:
+        """The share of a text's letters that are known, times that of its spellings relative to the expected one."""
+        letters = points[points != _SPACE]
+        if not len(letters) or language not in self.coverage:
+            return 0.0
+        known = self.is_known[spellings(points, longest_gram)]
+        share = (np.count_nonzero(known) + BENEFIT_OF_DOUBT) / (len(known) + BENEFIT_OF_DOUBT)
+        return np.isin(letters, self.alphabet, kind="table").mean() * share / max(share, self.coverage[language])
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The landmarks' n-gram matrix times their coefficients: a row per hashed n-gram, a column per language.
 
     Multiplying these two first gives the same scores as computing the kernel with every landmark,
-    at a cost that doesn't depend on their number. The `alphabet` has the code points of the sample's letters.
+    at a cost that doesn't depend on their number.
     """
 
     languages: Sequence[str]
     weights: np.ndarray
-    alphabet: np.ndarray
+    orthography: Orthography
     longest_gram: int
 
-    def familiarity(self, points: np.ndarray) -> float:
-        """The share of a text's letters that occurred in training."""
-        letters = points[points != _SPACE]
-        return np.isin(letters, self.alphabet, kind="table").sum() / max(len(letters), 1)
-
     def outputs(self, gram_sets: Sequence[np.ndarray]) -> np.ndarray:
         """The product of a batch's sparse, normalised presence matrix and the weights."""
         sizes = sizes_of(gram_sets)
@@ -89,23 +112,22 @@ def fit_language_model(
         raise ValueError(f"{label} has more than {training.max_languages} values")
     languages = sorted(language for language, _ in counts)
     weights = np.zeros((1 << GRAM_BITS, len(languages)), np.float32, order="F")
-    alphabet = np.empty(0, np.uint32)
+    orthography = Orthography()
     if languages:
         with materialized(_sample(examples, dict(counts), training), "language-sample") as sample:
-            letters = sample.select(F.explode("letters").alias("letter")).distinct().toArrow()["letter"]
-            alphabet = letters.to_numpy().astype(np.uint32)
+            orthography = _orthography(sample)
             landmarks = unpack(sample.orderBy("place", "label").limit(training.landmarks).toArrow()["grams"])
             coefficients = _solve(sample, landmarks, languages, training.ridge)
         for grams, row in zip(landmarks, coefficients):
             weights[grams] += row / np.sqrt(max(len(grams), 1))
-    return LanguageModel(languages, weights, alphabet, training.longest_gram)
+    return LanguageModel(languages, weights, orthography, training.longest_gram)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1.
 
-    The score is the winner's share of all positive regression output, times the share of the
-    text's letters that the model has seen, so a foreign script scores near 0.
+    The score is the winner's share of all positive regression output, times the text's
+    `Orthography.familiarity`, so a foreign script or random letters score near 0.
 
     A text that is null or has no letter is `und` with score 0, as is any text if the model knows no
     language. Ties go to the first language by name. Rows are judged alone, by their text only, and
@@ -123,8 +145,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
         no_letters = np.where(sizes_of(gram_sets) == 0, np.inf, -np.inf)
         winners = np.column_stack([outputs, no_letters]).argmax(axis=1)
         shares = outputs.max(axis=1, initial=0) / outputs.clip(min=0).sum(axis=1).clip(min=np.finfo(float).tiny)
-        scores = shares * [fitted.familiarity(points) for points in spelled]
         names = pa.array([*fitted.languages, UNDETERMINED]).take(winners)
+        judged = zip(spelled, names.to_pylist())
+        scores = shares * [fitted.orthography.familiarity(points, name, fitted.longest_gram) for points, name in judged]
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
     return with_fields(docs, identified(F.make_valid_utf8(or_empty(text))))
@@ -142,11 +165,12 @@ def code_points(text: str) -> np.ndarray:
 
 def gram_set(points: np.ndarray, longest: int) -> np.ndarray:
     """The sorted hashes of the distinct n-grams of some `code_points`."""
-    grams, state = [], np.zeros(len(points) + 1, np.uint32)
-    for offset in range(longest):
-        state = ((state ^ (state >> 15))[:-1] + points[offset:]) * _MULTIPLIER
-        grams.append(state >> (32 - GRAM_BITS))
-    return sorted_distinct(np.concatenate(grams)).view(np.int32)
+    return sorted_distinct(np.concatenate(_gram_hashes(points, longest)) >> (32 - GRAM_BITS)).view(np.int32)
+
+
+def spellings(points: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the n-gram of one length at each position of some `code_points`."""
+    return _gram_hashes(points, length)[-1] >> (32 - SPELLING_BITS)
 
 
 def presence_kernel(rows: Sequence[np.ndarray], columns: Sequence[np.ndarray]) -> np.ndarray:
@@ -154,18 +178,28 @@ def presence_kernel(rows: Sequence[np.ndarray], columns: Sequence[np.ndarray]) -
     return intersection_sizes(rows, columns) / np.sqrt(np.maximum(np.outer(sizes_of(rows), sizes_of(columns)), 1))
 
 
+def _gram_hashes(points: np.ndarray, longest: int) -> list[np.ndarray]:
+    """For each length from 1, the 32-bit hash of the n-gram at every position."""
+    hashes, state = [], np.zeros(len(points) + 1, np.uint32)
+    for offset in range(longest):
+        state = ((state ^ (state >> 15))[:-1] + points[offset:]) * _MULTIPLIER
+        hashes.append(state)
+    return hashes
+
+
 def _sample(examples: DataFrame, distinct_texts: dict[str, int], training: Training) -> DataFrame:
-    """The n-grams and letters of each language's texts with the least hashes, and their `place` in that order.
+    """The features of each language's texts with the least hashes, and their `place` in that order.
 
     The scan already drops all but twice the wanted number, so a large language doesn't make a large group.
     """
 
-    @F.arrow_udf("struct<grams: array<int>, letters: array<int>>")
+    @F.arrow_udf("struct<grams: array<int>, letters: array<int>, spellings: array<int>>")
     def features_of(texts: pa.Array) -> pa.Array:
         spelled = [code_points(text) for text in texts.to_pylist()]
         grams = pack([gram_set(points, training.longest_gram) for points in spelled], np.int32)
         letters = pack([sorted_distinct(points) for points in spelled], np.int32)
-        return pa.StructArray.from_arrays([grams, letters], ["grams", "letters"])
+        longest = pack([sorted_distinct(spellings(points, training.longest_gram)) for points in spelled], np.int32)
+        return pa.StructArray.from_arrays([grams, letters, longest], ["grams", "letters", "spellings"])
 
     rates = [2 * training.texts_per_language / max(count, 1) for count in distinct_texts.values()]
     rate = F.map_from_arrays(F.lit(list(distinct_texts)), F.lit(rates))[F.col("label")]
@@ -176,6 +210,22 @@ def _sample(examples: DataFrame, distinct_texts: dict[str, int], training: Train
     return with_fields(chosen, features_of("text")).drop("text")
 
 
+def _orthography(sample: DataFrame) -> Orthography:
+    """Coverage is Good and Turing's estimate: a new text has as many new spellings as a sampled one has to itself.
+
+    It is low for a script of thousands of characters, whose texts so aren't taken for noise.
+    """
+
+    def distinct(column: str) -> np.ndarray:
+        return sample.select(F.explode(column)).distinct().toArrow()[0].to_numpy().astype(np.uint32)
+
+    holders = sample.select("label", F.explode_outer("spellings").alias("gram")).groupBy("label", "gram").count()
+    coverage = holders.groupBy("label").agg(F.expr("1 - count_if(count = 1) / sum(count)"))
+    is_known = np.zeros(1 << SPELLING_BITS, bool)
+    is_known[distinct("spellings")] = True
+    return Orthography(distinct("letters"), is_known, dict(coverage.collect()))
+
+
 def _solve(sample: DataFrame, landmarks: list[np.ndarray], languages: list[str], ridge: float) -> np.ndarray:
     """The landmarks' coefficients. Tasks sum the normal equations, and the small system is solved here."""
     shared = sample.sparkSession.sparkContext.broadcast(landmarks)

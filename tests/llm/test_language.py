@@ -1,5 +1,6 @@
 import random
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from rostermart.llm.language import (
     identify_language,
     presence_kernel,
 )
+from tests.llm.support import by_id, documents
 from tests.support import frame, rows_of
 
 LABELLED = "text string, lang string"
@@ -59,6 +61,22 @@ def test_a_small_sample_finds_a_rare_language_whatever_the_partitioning(spark):
     assert one.outputs([grams("zyx", 4), grams("abe", 4)]).argmax(axis=1).tolist() == [1, 0]
 
 
+def test_random_letters_score_low_but_a_script_of_many_characters_does_not(spark, corpus):
+    rng = random.Random(7)
+
+    # Made-up texts. Those of ideographs hardly share an n-gram, as in a small sample of such a language.
+    def drawn(characters: str) -> str:
+        return "".join(rng.choices(characters, k=300))
+
+    ideographs = "".join(map(chr, range(0x4E00, 0x4F00)))
+    examples = [(doc["text"], doc["lang"]) for doc in corpus[200:]] + [(drawn(ideographs), "zh") for _ in range(30)]
+    prose = [doc["text"] for doc in corpus[:200] if len(doc["text"]) > 100] + [drawn(ideographs)]
+    noise = [drawn(ascii_lowercase + " " * 5) for _ in range(20)]
+    model = fit_language_model(frame(spark, LABELLED, examples))
+    scores = by_id(identify_language(documents(spark, prose + noise), model), "score")
+    assert min(scores[: len(prose)]) > 0.3 and max(scores[len(prose) :]) < 0.15
+
+
 def test_odd_rows_get_defined_results(spark):
     model = fit_language_model(frame(spark, LABELLED, [*SENTENCES, (None, "fr"), ("12", "fr"), ("sans nom", None)]))
     texts = [None, "", "12 + 3 😀", "0 " * 500_000 + "die Kinder spielen", "the night", "the night", "日本語の文章です"]

@@ -14,6 +14,7 @@ def planted(spark, corpus):
     """The result of each stage on a corpus with planted cases and extra columns whose names the operators use."""
     source = next(doc for doc in corpus if doc["lang"] == "de" and doc["text"].count("\n") > 8)
     lines = source["text"].split("\n")
+    # Made up for the test: unreadable texts, a copy, a borrowed passage, a near copy and random letters.
     cases = {
         9001: None,
         9002: "12 34 56",
@@ -21,6 +22,7 @@ def planted(spark, corpus):
         9004: source["text"],
         9005: "\n".join([*lines[2:6], "Der die und das ist nicht ein neuer Satz."]),
         9006: " ".join([*words_in(source["text"]), "ende"]),
+        9007: "xqzj vkwp hgfd zxcv bnmq wrtp lkjh qpzm xncb vlak sjdh fgqw zmxk plqk",
     }
     rows = [tuple(doc.values()) for doc in corpus] + [(key, text, None, None, None) for key, text in cases.items()]
     docs = frame(spark, DOCUMENTS, [*rows, rows[0]]).withColumns(dict.fromkeys(["score", "epoch", "row"], F.lit("own")))
@@ -41,7 +43,8 @@ def test_all_stages_but_the_last_keep_the_columns(planted):
 
 
 def test_language_id_drops_only_what_it_cannot_read(planted):
-    assert texts_after(planted, "input").keys() - texts_after(planted, "language_id").keys() == {9001, 9002, 9003}
+    dropped = texts_after(planted, "input").keys() - texts_after(planted, "language_id").keys()
+    assert dropped == {9001, 9002, 9003, 9007}
     assert rows_of(planted["language_id"].where("doc_id = 9004"), "lang") == [("de",)]
 
 
