@@ -18,6 +18,9 @@ LOOK_ALIKES = str.maketrans(
     "acdehijopqswxyABCEHIJKMOPSTXY" "aikvopuABEZHIKMNOPTYX" "..." "-----",
 )
 
+# Latin letters that pass for digits.
+DIGIT_LOOK_ALIKES = str.maketrans("OoIl", "0011")
+
 # The names of the digits 0 to 9 in English, German, French and Spanish.
 DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
@@ -113,9 +116,27 @@ _LABEL = r"[A-Za-z0-9-]{1,63}+"
 _SPOKEN_DOT = rf"(?: (?:{DOT_WORDS}) |{_bracketed(DOT_WORDS + '|[.]').removeprefix('(?i)')})"
 _REPEAT = "|".join(REPEATS)
 
+# Letters count as digits in a group that also has a real one, or between two groups of digits. There
+# a lone one needs dots or dashes around it, since it is a word in "4 o 5".
+_LETTERS_AS_DIGITS = "|".join(
+    [
+        r"\b(?:[0-9]++[OoIl]|[OoIl]++[0-9])[0-9OoIl]*+\b",
+        r"(?<=[0-9][ .-])[OoIl]{2,}+(?=[ .-][0-9])",
+        r"(?<=[0-9][.-])[OoIl](?=[.-][0-9])",
+    ]
+)
+
+# A space between two single characters, in a run of them that holds an @.
+_SINGLE = r"[\w.@+-]"
+_LETTER_SPACING = (
+    rf" (?<=(?<!\S){_SINGLE} )(?={_SINGLE}(?!\w))(?:(?=(?:{_SINGLE} ){{0,64}}?@ )|(?<= @ (?:{_SINGLE} ){{0,64}}?))"
+)
+
 TRANSDUCERS = (
     Transducer(_CHARACTER_CODE, lambda match: "@" if match[0] == "%40" else html.unescape(match[0])),
     Transducer(_UNUSUAL, _fold),
+    Transducer(_LETTER_SPACING, ""),
+    Transducer(_LETTERS_AS_DIGITS, lambda match: match[0].translate(DIGIT_LOOK_ALIKES)),
     Transducer(_bracketed(AT_WORDS + "|@") + r"|(?<=\w) @ (?=\w)", "@"),
     # A bare "at" is ordinary prose, as in "sold at example.com". It counts before a domain with a
     # disguised dot, or before a plain domain if it is in capitals or follows something like a user name.

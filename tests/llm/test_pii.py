@@ -23,11 +23,15 @@ DISGUISED = [
     ("email", "jane&#64;example[.]com"),
     ("email", "jane arroba example punto com"),
     ("email", "jаnе＠ex\u200bample．com"),
+    ("email", "j a n e @ e x a m p l e . c o m"),
     ("ip", "192[.]0[.]2[.]17"),
+    ("ip", "l92.O.2.1O"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("ip", "１９２．０．２．１７"),
     ("card", "four one one one 1111 1111 double one double one"),
     ("card", "٤١١١ ١١١١ ١١١١ ١١١١"),
+    ("card", "41I1 llll 1111 111l"),
+    ("phone", "+1 2O2 555 О143"),
     ("phone", "plus one two zero two five five five zero one four three"),
     ("phone", "+1 (two oh two) five-five-five 0143"),
     ("phone", "+vier neun drei null fünf fünf fünf null eins null null"),
@@ -35,6 +39,7 @@ DISGUISED = [
 HARMLESS = [
     "We meet at noon at example.com, which is the point of it all.",
     "One or two of the three, plus four more.",
+    "Cuesta +12 345 678 o 9 euros, and in 10.2.3.I saw a b c @ 5 a piece.",
     "Il a lu un 4111111111111113 pages.",
     "Привет, как дела? Version 1.2.3 costs 300.1.2.4 or +12 34.",
 ]
@@ -84,7 +89,7 @@ def test_untouched_characters_keep_their_places(parts):
     assert traced == [match.span() for match in re.finditer("x", source)]
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "a@", "999.", "+1 ", "x at ", "[", "a_"])
+@pytest.mark.parametrize("unit", ["a", "7", "a@", "999.", "+1 ", "x at ", "[", "a_", "l", "1 ll "])
 def test_long_runs_take_linear_time(unit):
     assert find_pii(unit * (500_000 // len(unit)) + " @") == []
 
