@@ -25,6 +25,16 @@ SIGNATURE_BYTES = {
 
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# The object id of plain data in PKCS #7, with which the content of a PKCS #12 bundle opens.
+PKCS7_DATA = bytes.fromhex("2a864886f70d010701")
+
+# OpenPGP (RFC 9580): the tags of secret key and subkey packets, their versions and the public-key algorithms.
+OPENPGP_SECRET_TAGS = {5, 7}
+OPENPGP_VERSIONS = {4, 5, 6}
+OPENPGP_ALGORITHMS = {1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28}
+
+MIN_KEY_BYTES = 16
+
 
 def from_base64(text: str) -> bytes:
     """Decode either base64 alphabet, padded or not; no bytes if that can't be done."""
@@ -38,25 +48,44 @@ def from_base64(text: str) -> bytes:
 def private_key_kind(data: bytes) -> str | None:
     """The kind of private key that `data` holds from its first byte to its last, if any."""
     try:
-        return _openssh_kind(data) if data.startswith(OPENSSH_MAGIC) else _der_kind(data)
+        if data.startswith(OPENSSH_MAGIC):
+            return _openssh_kind(data)
+        return _der_kind(data) if data[0] == SEQUENCE else _openpgp_kind(data)
     except (ValueError, IndexError):
         return None
 
 
 def is_signed_token(header: str, payload: str, signature: str) -> bool:
     """Whether the parts of a compact JWS decode, and the signature is as long as the header's algorithm makes it."""
+    algorithm = str(_json_object(from_base64(header)).get("alg"))
+    return bool(from_base64(payload)) and len(from_base64(signature)) in SIGNATURE_BYTES.get(algorithm, ())
+
+
+def is_private_web_key(text: str) -> bool:
+    """Whether a text is a JSON Web Key (RFC 7517) whose secret member decodes to a length that fits its type."""
+    fields = _json_object(text)
+    secret, exponent, modulus, point = (len(from_base64(str(fields.get(name, "")))) for name in "kdnx")
+    match fields.get("kty"):
+        case "oct":
+            return secret >= MIN_KEY_BYTES
+        case "EC" | "OKP":
+            return MIN_KEY_BYTES <= exponent == point
+        case "RSA":
+            return MIN_KEY_BYTES <= modulus // 2 < exponent <= modulus
+    return False
+
+
+def _json_object(text: str | bytes) -> dict:
+    """The members of a JSON object; none if the text is anything else."""
     try:
-        fields = json.loads(from_base64(header))
+        fields = json.loads(text)
     except (ValueError, RecursionError):
-        return False
-    algorithm = str(fields.get("alg")) if isinstance(fields, dict) else None
-    return bool(from_base64(payload)) and len(from_base64(signature)) in SIGNATURE_BYTES.get(algorithm, ())
+        return {}
+    return fields if isinstance(fields, dict) else {}
 
 
 def _der_kind(data: bytes) -> str | None:
-    """PKCS #1 (RFC 8017), SEC 1 (RFC 5915), PKCS #8 (RFC 5958) and OpenSSL's DSA layout."""
-    if data[0] != SEQUENCE:
-        return None
+    """PKCS #1 (RFC 8017), SEC 1 (RFC 5915), PKCS #8 (RFC 5958), PKCS #12 (RFC 7292) and OpenSSL's DSA layout."""
     [(_, body)] = _der_elements(data)
     tags, values = zip(*_der_elements(body))
     if tags[:9] == (INTEGER,) * 9:
@@ -70,6 +99,8 @@ def _der_kind(data: bytes) -> str | None:
         return "ec_private_key"
     if tags[:3] == (INTEGER, SEQUENCE, OCTET_STRING) and _names_algorithm(values[1]):
         return "pkcs8_private_key" if len(_der_elements(values[2])) == 1 else None
+    if tags[:2] == (INTEGER, SEQUENCE) and values[0] == b"\x03":
+        return "pkcs12_bundle" if _der_elements(values[1])[0] == (OBJECT_ID, PKCS7_DATA) else None
     # A digest has the same outline, but its algorithm takes no sequence of parameters.
     if tags == (SEQUENCE, OCTET_STRING) and [tag for tag, _ in _der_elements(values[0])] == [OBJECT_ID, SEQUENCE]:
         return "encrypted_private_key"
@@ -98,6 +129,40 @@ def _der_elements(data: bytes) -> list[tuple[int, bytes]]:
     return elements
 
 
+def _openpgp_kind(data: bytes) -> str | None:
+    """A secret key packet has a version, four bytes of time, an algorithm, and then a public and a private part."""
+    tag, key = _openpgp_packets(data)[0]
+    is_key = tag in OPENPGP_SECRET_TAGS and key[0] in OPENPGP_VERSIONS and key[5] in OPENPGP_ALGORITHMS
+    return "openpgp_private_key" if is_key and len(key) > 4 * MIN_KEY_BYTES else None
+
+
+def _openpgp_packets(data: bytes) -> list[tuple[int, bytes]]:
+    """The tags and bodies of the packets that fill `data` exactly."""
+    packets, at = [], 0
+    while at < len(data):
+        tag, start, length = _openpgp_header(data, at)
+        at = start + length
+        if at > len(data):
+            raise ValueError("a packet is longer than its message")
+        packets.append((tag, data[start:at]))
+    return packets
+
+
+def _openpgp_header(data: bytes, at: int) -> tuple[int, int, int]:
+    """A packet's tag, and the start and length of its body, in the legacy or the current format."""
+    first, second = data[at], data[at + 1]
+    if first >> 6 == 0b10 and first & 3 != 3:
+        start = at + 1 + (1 << (first & 3))
+        return first >> 2 & 15, start, int.from_bytes(data[at + 1 : start])
+    if first >> 6 != 0b11 or 224 <= second < 255:
+        raise ValueError("not a packet of definite length")
+    if second < 192:
+        return first & 63, at + 2, second
+    if second < 224:
+        return first & 63, at + 3, (second - 192) * 256 + data[at + 2] + 192
+    return first & 63, at + 6, int.from_bytes(data[at + 2 : at + 6])
+
+
 def _openssh_kind(data: bytes) -> str | None:
     """Cipher, key derivation and its options, a count of 1, the public key and the private section."""
     cipher, rest = _ssh_string(data.removeprefix(OPENSSH_MAGIC))

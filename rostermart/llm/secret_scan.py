@@ -11,7 +11,7 @@ from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from rostermart.llm.key_formats import from_base64, is_signed_token, private_key_kind
+from rostermart.llm.key_formats import from_base64, is_private_web_key, is_signed_token, private_key_kind
 from rostermart.llm.spans import Span, add_spans
 
 LITERAL_KINDS = ("assign", "access", "hex")
@@ -33,10 +33,13 @@ _BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
 _DIGIT64 = r"[A-Za-z0-9+/_-]"
 _ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]{1,40})-----((?:[^-]++|-(?!----))*+)-----END \1-----")
 _CIPHER_HEADER = re.compile(r"Proc-Type: 4,ENCRYPTED\s+DEK-Info: [A-Z0-9-]+,([0-9A-F]{32}|[0-9A-F]{16})\s")
+_ARMOUR_HEADER_OR_CHECKSUM = re.compile(r"^(?:[\w-]++: .*|=[A-Za-z0-9+/]{4})$", re.MULTILINE)
 _FULL_LINE = _DIGIT64 + "{40,}+"
 _BASE64 = re.compile(rf"({_FULL_LINE}(?:{_BREAK}{_FULL_LINE})*+={{0,2}})((?<!=){_BREAK}{_DIGIT64}++={{0,2}})?")
 _HEX = re.compile(r"(?:[0-9A-Fa-f]{2}(?::\s*+)?){31,}[0-9A-Fa-f]{2}")
 _TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{10,}+)\.([\w-]++)\.([\w-]++)", re.ASCII)
+_FLAT_OBJECT = re.compile(r"\{[^{}]*+\}")
+_KEY_TYPE = '"kty"'
 _BASIC_LOGIN = re.compile(r"Basic ([A-Za-z0-9+/]{8,}={0,2})")
 _USER_AND_PASSWORD = re.compile(rb"[\w.@+-]+:[\x21-\x7e]{3,}")
 
@@ -48,6 +51,7 @@ _CUE = "|".join(
         rf"{_DIGIT64}{{32}}",
         r"[0-9A-Fa-f]{2}:\s*[0-9A-Fa-f]{2}",
         "-----BEGIN ",
+        _KEY_TYPE,
     ]
 )
 
@@ -83,7 +87,7 @@ def _confirmed(text: str, wrappings: int = MAX_WRAPPINGS) -> list[Span]:
         return inner[0].kind if inner else None
 
     spans, taken = [], bytearray(len(text))
-    framed = chain(_armoured(text, kind_of), _signed_tokens(text), _basic_logins(text))
+    framed = chain(_armoured(text, kind_of), _web_keys(text), _signed_tokens(text), _basic_logins(text))
     for kind, start, end in chain(framed, _hex_runs(text, kind_of), _base64_runs(text, kind_of)):
         if kind and taken.find(1, start, end) < 0:
             spans.append(Span(kind, start, end, False))
@@ -95,7 +99,8 @@ def _armoured(text: str, kind_of: Classifier) -> Iterator[tuple]:
     for match in _ARMOUR.finditer(text):
         body = re.sub(_BREAK, "\n", match[2])
         cipher = _CIPHER_HEADER.search(body)
-        data = from_base64("".join(body[cipher.end() if cipher else 0 :].split()))
+        encoded = body[cipher.end() :] if cipher else _ARMOUR_HEADER_OR_CHECKSUM.sub("", body)
+        data = from_base64("".join(encoded.split()))
         if cipher:
             # Only the block size can be checked without the passphrase, and the initial vector gives it.
             whole_blocks = len(data) >= 48 and len(data) % (len(cipher[1]) // 2) == 0
@@ -104,6 +109,12 @@ def _armoured(text: str, kind_of: Classifier) -> Iterator[tuple]:
             yield kind_of(data), *match.span()
 
 
+def _web_keys(text: str) -> Iterator[tuple]:
+    for match in _FLAT_OBJECT.finditer(text):
+        if _KEY_TYPE in match[0] and is_private_web_key(match[0]):
+            yield "json_web_key", *match.span()
+
+
 def _signed_tokens(text: str) -> Iterator[tuple]:
     return (("signed_token", *match.span()) for match in _TOKEN.finditer(text) if is_signed_token(*match.groups()))
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rostermart.llm.jobs import secret_findings
-from rostermart.llm.key_formats import OPENSSH_MAGIC, private_key_kind
+from rostermart.llm.key_formats import OPENSSH_MAGIC, PKCS7_DATA, private_key_kind
 from rostermart.llm.secret_scan import find_secrets, scan_secrets
 from rostermart.llm.spans import redact
 from tests.llm.support import by_id, documents
@@ -46,6 +46,15 @@ def signed_token(algorithm: str, signature_bytes: int) -> str:
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
 
 
+def web_key(key_type: str, **lengths: int) -> str:
+    members = {name: base64.urlsafe_b64encode(RANDOM.randbytes(size)) for name, size in lengths.items()}
+    return json.dumps({"kty": key_type} | {name: value.decode().rstrip("=") for name, value in members.items()})
+
+
+def openpgp(data: bytes) -> str:
+    return pem("PGP PRIVATE KEY BLOCK", data, "Comment: made up\n\n").replace("\n-----END", "\n=AbC1\n-----END")
+
+
 P, Q = RANDOM.getrandbits(256), RANDOM.getrandbits(256)
 RSA = der(0x30, integers(0, P * Q, 65537, RANDOM.getrandbits(500), P, Q, 3, 5, 7))
 ALGORITHM = der(0x30, der(6, bytes.fromhex("2b6570")))
@@ -55,6 +64,8 @@ DSA = der(0x30, integers(0, 2 * P * Q + 1, Q, 2, 3, 4))
 ENCRYPTED = der(0x30, der(0x30, der(6, b"\x2a\x86"), ALGORITHM), der(4, RANDOM.randbytes(64)))
 OPENSSH = OPENSSH_MAGIC + ssh_strings(b"none", b"none", b"") + (1).to_bytes(4)
 OPENSSH += ssh_strings(ssh_strings(b"ssh-ed25519", bytes(32)), b"sync" * 2 + RANDOM.randbytes(80))
+PKCS12 = der(0x30, integers(3), der(0x30, der(6, PKCS7_DATA), der(0xA0, der(4, RANDOM.randbytes(200)))))
+KEY_PACKET, USER_PACKET = bytes([4, 0, 0, 0, 0, 22]) + RANDOM.randbytes(294), b"\xb4\x06nobody"
 CIPHER = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC," + "AB" * 16 + "\n\n"
 
 CONFIRMED = [
@@ -69,6 +80,13 @@ CONFIRMED = [
     ("encrypted_private_key", pem("ENCRYPTED PRIVATE KEY", ENCRYPTED)),
     ("encrypted_private_key", pem("RSA PRIVATE KEY", RANDOM.randbytes(320), CIPHER)),
     ("openssh_private_key", pem("OPENSSH PRIVATE KEY", OPENSSH)),
+    ("pkcs12_bundle", b64(PKCS12)),
+    ("openpgp_private_key", openpgp(b"\x95\x01\x2c" + KEY_PACKET + USER_PACKET)),
+    ("openpgp_private_key", openpgp(b"\xc5\xc0\x6c" + KEY_PACKET + USER_PACKET)),
+    ("openpgp_private_key", b64(b"\xc5\xff\x00\x00\x01\x2c" + KEY_PACKET)),
+    ("json_web_key", web_key("oct", k=16)),
+    ("json_web_key", web_key("EC", x=32, y=32, d=32)),
+    ("json_web_key", b64(web_key("RSA", n=256, e=3, d=255).encode())),
     ("signed_token", signed_token("HS256", 32)),
     ("signed_token", signed_token("RS256", 256)),
     ("signed_token", b64(signed_token("ES256", 64).encode()).encode().hex().upper()),
@@ -82,6 +100,11 @@ LOOK_ALIKES = [
     pem("OPENSSH PRIVATE KEY", OPENSSH[:-9]),
     b64(der(0x30, ALGORITHM, der(4, RANDOM.randbytes(32)))),
     b64(b"An ordinary sentence that happens to be encoded."),
+    b64(PKCS12[:-1]),
+    openpgp(b"\x95\x01\x2d" + KEY_PACKET + USER_PACKET),
+    openpgp(b"\x99\x01\x2c" + KEY_PACKET + USER_PACKET),
+    web_key("EC", x=32, y=32),
+    web_key("EC", x=32, y=32, d=20),
     signed_token("HS256", 31),
     signed_token("none", 32),
     "Basic understanding",
@@ -120,7 +143,7 @@ def test_random_bytes_are_no_key():
     assert not any(private_key_kind(b"\x30\x2e" + RANDOM.randbytes(46)) for _ in range(20_000))
 
 
-@pytest.mark.parametrize("unit", ["a", "eyJ", "-----BEGIN A-----", "ab:", "token ", "A" * 64 + "\n"])
+@pytest.mark.parametrize("unit", ["a", "eyJ", "-----BEGIN A-----", "ab:", "token ", "A" * 64 + "\n", '{"kty"'])
 def test_long_runs_take_linear_time(unit):
     assert all(span.literal for span in find_secrets(unit * (1_000_000 // len(unit))))
 
