@@ -123,14 +123,16 @@ def _budgets(entries: DataFrame, recipe: Recipe) -> DataFrame:
     is_wanted = reduce(Column.__and__, (weight > 0 for weight in weights))
     supply = F.when(is_wanted, F.floor(F.col("tokens") * recipe.max_epochs)).otherwise(0)
 
-    share = F.floor(F.sum("tokens") * recipe.corpus_share)
-    total = share if recipe.total_tokens is None else F.max(F.lit(recipe.total_tokens))
-    parents = leaves.agg(total.alias("budget")).select(F.array().cast("array<string>").alias("node"), "budget")
-    for depth, weight in enumerate(weights, 1):
-        nodes = leaves.groupBy(F.slice("path", 1, depth).alias("node"), weight.alias("weight"))
+    def families(depth: int) -> DataFrame:
+        nodes = leaves.groupBy(F.slice("path", 1, depth).alias("node"), weights[depth - 1].alias("weight"))
         nodes = nodes.agg(F.sum(supply).alias("supply")).where("supply > 0")
-        families = nodes.withColumn("parent", F.slice("node", 1, depth - 1))
-        parents = _shared_out(families.join(parents.toDF("parent", "parent_budget"), "parent"))
+        return nodes.withColumn("parent", F.slice("node", 1, depth - 1))
+
+    share = leaves.agg(F.floor(F.sum("tokens") * recipe.corpus_share)).scalar()
+    total = share if recipe.total_tokens is None else F.lit(recipe.total_tokens)
+    parents = _shared_out(families(1).withColumn("parent_budget", total))
+    for depth in range(2, len(weights) + 1):
+        parents = _shared_out(families(depth).join(parents.toDF("parent", "parent_budget"), "parent"))
     return leaves.join(parents.toDF("path", "budget"), "path", "left").fillna(0, "budget")
 
 

@@ -141,12 +141,16 @@ def retry_dropped_facts(
 
 
 def upsert_attendance_corrections(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, split: date = date(2024, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    split: date = date(2024, 7, 1),
+    buckets: int = corrections.ID_BUCKETS,
 ) -> DataFrame:
     """Store the attendance deliveries before `split`, upsert the rest, and show each record."""
     warehouse, attendance = Warehouse(spark, warehouse_dir), Extracts(spark, data_dir).attendance
-    corrections.upsert_attendance(warehouse, attendance.where(F.col("load_date") < split))
-    corrections.upsert_attendance(warehouse, attendance.where(F.col("load_date") >= split))
+    corrections.upsert_attendance(warehouse, attendance.where(F.col("load_date") < split), buckets)
+    corrections.upsert_attendance(warehouse, attendance.where(F.col("load_date") >= split), buckets)
     return corrections.current_attendance_table(warehouse).read().drop("load_dates", corrections.PARTITION)
 
 

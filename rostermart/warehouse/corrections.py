@@ -12,13 +12,17 @@ from rostermart.functions.dates import date_array, date_key
 from rostermart.operators.joins import lookup, stacked
 from rostermart.operators.latest import by_record
 from rostermart.operators.skew import stored_if_large
-from rostermart.schemas import ATTENDANCE_FEED, BIGINT, DATE, INT
+from rostermart.schemas import ATTENDANCE_FEED, BIGINT, DATE
 from rostermart.sources.tables import Table, no_rows
 from rostermart.warehouse.store import Warehouse
 
 KEY = "attendance_id"
 VALUES = ("employee_id", "attendance_date", "attendance_code", "hours_worked", "department", "load_date")
-PARTITION = "first_delivery"
+PARTITION = "shard"
+
+# A delivery's records are filed in this many buckets of ids. A shard is numbered by its delivery and bucket.
+ID_BUCKETS = 8
+MAX_ID_BUCKETS = 10_000
 
 # This many of the least ids that arrive again are looked up one by one, and the rest as one range.
 POINT_LOOKUPS = 200
@@ -29,7 +33,7 @@ SCHEMA = StructType(
         StructField("first_load_date", DATE),
         StructField("corrections", BIGINT),
         StructField("load_dates", ArrayType(DATE)),
-        StructField(PARTITION, INT),
+        StructField(PARTITION, BIGINT),
     ]
 )
 
@@ -62,26 +66,29 @@ def match_stored(table: Table, arrived: DataFrame, key: str) -> Matches:
 
 
 def current_attendance_table(warehouse: Warehouse) -> Table:
-    """One row per attendance record, filed under the delivery in which it first arrived."""
+    """One row per attendance record, filed by the delivery in which it first arrived and a bucket of its id."""
     return warehouse.open("attendance_current", SCHEMA, PARTITION)
 
 
-def upsert_attendance(warehouse: Warehouse, arrived: DataFrame) -> None:
+def upsert_attendance(warehouse: Warehouse, arrived: DataFrame, buckets: int = ID_BUCKETS) -> None:
     """Insert new records and update known ones, in one commit.
 
     A record remembers the deliveries that held it, so deliveries may be repeated, split or
-    out of order. Only the deliveries that first brought an updated record are rewritten.
+    out of order. Only the shards that hold an updated record are rewritten. The number of `buckets`
+    may change from call to call; one that divides `spark.sql.shuffle.partitions` makes the fewest files.
     """
+    if not 1 <= buckets <= MAX_ID_BUCKETS:
+        raise ValueError(f"There can be 1 to {MAX_ID_BUCKETS} buckets, not {buckets}")
     table = current_attendance_table(warehouse)
     known, days, notes = match_stored(table, arrived, KEY)
     known = stored_if_large(known)
     touched = known.agg(F.collect_set(PARTITION)).collect()[0][0]
     others = lookup(table.read_folders(table.folders_of(touched)), known.select(KEY), KEY, "left_anti", skewed=False)
-    rows = _merged(known, arrived, days).unionByName(others)
+    rows = _merged(known, arrived, days, buckets).unionByName(others)
     table.append(rows.sortWithinPartitions(PARTITION, KEY), notes, replacing=touched)
 
 
-def _merged(known: DataFrame, arrived: DataFrame, days: list[date]) -> DataFrame:
+def _merged(known: DataFrame, arrived: DataFrame, days: list[date], buckets: int) -> DataFrame:
     """One row per arrived record, from its arrived rows and its stored one if it has any."""
     deliveries = date_array(days)
     numbered = arrived.select(KEY, *VALUES, (F.array_position(deliveries, F.col("load_date")) - 1).alias("place"))
@@ -90,6 +97,8 @@ def _merged(known: DataFrame, arrived: DataFrame, days: list[date]) -> DataFrame
     all_seen = F.when(F.expr("first_load_date = load_date"), F.array("load_date")).otherwise(
         F.sort_array(F.array_union(F.coalesce("seen_before", F.array()), seen_now))
     )
+    # The shuffle deals records out by this same hash, so a task writes to few buckets.
+    shard = date_key("first_load_date").cast(BIGINT) * MAX_ID_BUCKETS + F.pmod(F.hash(*by_record(KEY)), buckets)
     return (
         stacked([numbered, known])
         .groupBy(*by_record(KEY))
@@ -101,6 +110,6 @@ def _merged(known: DataFrame, arrived: DataFrame, days: list[date]) -> DataFrame
         )
         .select("*", "latest.*")
         .withColumn("load_dates", all_seen)
-        .withColumns({"corrections": F.expr("size(load_dates) - 1L"), PARTITION: date_key("first_load_date")})
+        .withColumns({"corrections": F.expr("size(load_dates) - 1L"), PARTITION: shard})
         .select(*SCHEMA.names)
     )

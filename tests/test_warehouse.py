@@ -277,12 +277,25 @@ def test_an_upsert_rewrites_only_the_deliveries_of_corrected_records(spark):
     warehouse = Warehouse(spark)
     table = current_attendance_table(warehouse)
     upsert_attendance(warehouse, records(("A1", "2024-01-08"), ("A3", "2024-01-15"), ("A4", "2024-01-15")))
-    (first_week,) = table.folders_of([20240108])
+    [(shard,)] = rows_of(table.read().where("first_load_date = '2024-01-08'"), "shard")
+    (first_week,) = table.folders_of([shard])
     upsert_attendance(warehouse, records(("", "2024-03-04"), ("A4", "2024-03-04"), ("A5", "2024-03-04")))
     upsert_attendance(warehouse, records())
     stored = rows_of(table.read(), "attendance_id", "corrections")
     assert stored == [("", 0), ("A1", 0), ("A3", 0), ("A4", 1), ("A5", 0)]
-    assert table.folders_of([20240108]) == [first_week]
+    assert table.folders_of([shard]) == [first_week]
+
+
+def test_one_correction_rewrites_one_bucket_even_if_their_number_changes(spark):
+    delivery = [{"attendance_id": f"A{number}", "hours_worked": 8, "load_date": "2024-01-08"} for number in range(200)]
+    warehouse = Warehouse(spark)
+    table = current_attendance_table(warehouse)
+    upsert_attendance(warehouse, feed_frame(spark, ATTENDANCE_FEED, delivery), buckets=4)
+    before = set(table.folders)
+    correction = {**delivery[7], "hours_worked": 3, "load_date": "2024-03-04"}
+    upsert_attendance(warehouse, feed_frame(spark, ATTENDANCE_FEED, [correction]), buckets=7)
+    assert (len(before), len(before - set(table.folders))) == (4, 1)
+    assert rows_of(table.read().groupBy("hours_worked", "corrections").count()) == [(3, 1, 1), (8, 0, 199)]
 
 
 def test_an_upsert_tells_hundreds_of_deliveries_apart(spark):
