@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rostermart.functions.arithmetic import as_column
 from rostermart.functions.dates import date_array, month_ends
 from rostermart.functions.names import unused_name
-from rostermart.operators.skew import fits_broadcast, salt_hot_keys
+from rostermart.operators.skew import fits_broadcast, salt_hot_keys, shuffled
 
 Bounds = Literal["half_open", "closed"]
 
@@ -40,8 +40,10 @@ def lookup(
     keys = _as_list(on)
     if fits_broadcast(table):
         table = F.broadcast(table)
-    elif skewed:
-        rows, table, keys = salt_hot_keys(rows, table, keys)
+    else:
+        if skewed:
+            rows, table, keys = salt_hot_keys(rows, table, keys)
+        table = shuffled(table)
     theirs = {key: unused_name(rows, f"_their_{key}") for key in keys}
     same_keys = F.expr(" AND ".join(f"{key} = {their}" for key, their in theirs.items()))
     joined = rows.join(table.withColumnsRenamed(theirs), same_keys if condition is None else same_keys & condition, how)

@@ -11,11 +11,36 @@ from rostermart.sources.scratch import materialize
 HOT_SHARE = 0.005
 PROBE_FRACTION = 0.02
 
+# Spark estimates sizes from compressed files, whose rows can be dozens of times larger in memory.
+# Only an estimate below this share of the broadcast limit is taken on trust.
+TRUSTED_SHARE = 0.01
+
+# The compressed bytes whose rows one task can hash or sort with ease.
+TASK_BYTES = 4 * 2**20
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the uncompressed rows are within `spark.sql.autoBroadcastJoinThreshold`.
+
+    They are measured, in one pass, if Spark's estimate is within the limit but not far below it.
+    """
+    estimate, limit = _estimated_bytes(rows), _broadcast_limit(rows)
+    return estimate <= limit and (estimate <= limit * TRUSTED_SHARE or _measured_bytes(rows) <= limit)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark the right side of a join, so that Spark broadcasts neither side on its estimate alone."""
+    return F.broadcast(table) if fits_broadcast(table) else shuffled(table)
+
+
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark the right side of a join, so that both sides are shuffled.
+
+    Hashing it spares the left side a sort. A hash table can't spill, though, so both sides are
+    sorted unless each task's part of `table` is small.
+    """
+    tasks = _fewest_tasks(table)
+    return table.hint("shuffle_hash" if _estimated_bytes(table) <= tasks * TASK_BYTES else "merge")
 
 
 def stored_if_large(rows: DataFrame) -> DataFrame:
@@ -25,7 +50,7 @@ def stored_if_large(rows: DataFrame) -> DataFrame:
     Spark estimates the few departments of a huge table to be nearly as large as the table, and
     would shuffle the other side of a join before noticing the mistake.
     """
-    return rows if fits_broadcast(rows) else materialize(rows)
+    return rows if _estimated_bytes(rows) <= _broadcast_limit(rows) else materialize(rows)
 
 
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
@@ -51,7 +76,7 @@ def salt_hot_keys(
     hot_hashes = [row.key_hash for row in frequent_values(probe, "key_hash", HOT_SHARE).collect()]
     if not hot_hashes:
         return rows, table, keys
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _shuffle_partitions(rows)
     is_hot = key_hash.isin(hot_hashes)
     # Salting by input partition also separates identical rows. Unlike a random salt it doesn't
     # depend on row order, so a task that is run again sends every row to the same place.
@@ -59,3 +84,26 @@ def salt_hot_keys(
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     name = unused_name(rows, "_salt")
     return rows.withColumn(name, salt), table.withColumn(name, F.explode(copies)), [*keys, name]
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    """Eight bytes for each row and each value, plus the lengths of the texts."""
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+    return rows.agg(F.sum(sum(texts, F.lit(8 + 8 * len(rows.columns))))).collect()[0][0] or 0
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _fewest_tasks(rows: DataFrame) -> int:
+    """Adaptive execution merges the partitions of a shuffle down to about one per core."""
+    return min(_shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
