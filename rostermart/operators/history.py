@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rostermart.operators.joins import VALIDITY, stacked, update_from
 from rostermart.operators.keys import assign_surrogate_keys
+from rostermart.operators.skew import broadcast_if_small
 from rostermart.schemas import BEGINNING_OF_TIME, END_OF_TIME, TEXT
 from rostermart.sources.scratch import materialize
 
@@ -52,7 +53,7 @@ def changed_rows(dimension: DataFrame | None, states: DataFrame, tracking: Track
         current = dimension.where("is_current").select(
             member, "effective_start_date", _comparable(dimension, tracking.tracked).alias("_stored")
         )
-        rows = rows.join(current, member, "left").where(
+        rows = rows.join(broadcast_if_small(current), member, "left").where(
             "effective_start_date IS NULL OR load_date > effective_start_date"
         )
         before = F.coalesce(before, "_stored")
@@ -121,7 +122,8 @@ def scd2_replace(dimension: DataFrame, histories: DataFrame, tracking: Tracking,
     """The dimension with the whole `histories` of some members replaced. A version whose start stays keeps its key."""
     identity = [tracking.natural_key, "effective_start_date"]
     stored = dimension.select(*identity, *(name for name in dimension.columns if name not in histories.columns))
-    others = dimension.join(histories.select(tracking.natural_key), tracking.natural_key, "left_anti")
+    stored, replaced = broadcast_if_small(stored), broadcast_if_small(histories.select(tracking.natural_key))
+    others = dimension.join(replaced, tracking.natural_key, "left_anti")
     inserted = scd2_insert(used_keys, histories.join(stored, identity, "left_anti"), tracking)
     return stacked([others, histories.join(stored, identity), inserted])
 
@@ -131,7 +133,7 @@ def shortened_versions(before: DataFrame, after: DataFrame, tracking: Tracking)
     key = tracking.surrogate_key
     ends = after.select(key, F.col("effective_end_date").alias("new_end"))
     since = F.coalesce("new_end", "effective_start_date")
-    shortened = before.join(ends, key, "left").where(since < F.col("effective_end_date"))
+    shortened = before.join(broadcast_if_small(ends), key, "left").where(since < F.col("effective_end_date"))
     return shortened.select(key, tracking.natural_key, since.alias("since"))
 
 
@@ -139,7 +141,7 @@ def successors(shortened: DataFrame, dimension: DataFrame, tracking: Tracking) -
     """For each of the `shortened_versions`' keys, the `new_key` and validity of the versions that took its days."""
     key, member = tracking.surrogate_key, tracking.natural_key
     lapsed = shortened.groupBy(key, member).agg(F.min("since").alias("since"))
-    versions = dimension.select(member, F.col(key).alias("new_key"), *VALIDITY)
+    versions = broadcast_if_small(dimension.select(member, F.col(key).alias("new_key"), *VALIDITY))
     return lapsed.join(versions, member).where(f"new_key != {key} AND effective_end_date > since").drop(member, "since")
 
 

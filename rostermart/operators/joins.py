@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rostermart.functions.arithmetic import as_column
 from rostermart.functions.dates import date_array, month_ends
 from rostermart.functions.names import unused_name
-from rostermart.operators.skew import fits_broadcast, salt_hot_keys, shuffled
+from rostermart.operators.skew import broadcast_if_small, fits_broadcast, salt_hot_keys, shuffled
 
 Bounds = Literal["half_open", "closed"]
 
@@ -90,7 +90,7 @@ def asof_join(
 def new_members(candidates: DataFrame, dimension: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The candidates, one per key, that the dimension doesn't hold yet."""
     keys = _as_list(on)
-    return candidates.join(dimension.select(*keys), keys, "left_anti")
+    return candidates.join(broadcast_if_small(dimension.select(*keys)), keys, "left_anti")
 
 
 def update_from(
@@ -104,7 +104,8 @@ def update_from(
     keys = _as_list(on)
     new = {name: f"_new_{name}" for name in assignments}
     values = (as_column(value).alias(new[name]) for name, value in assignments.items())
-    joined = target.join(source.select(*keys, F.lit(True).alias("_matched"), *values), keys, "left")
+    updates = source.select(*keys, F.lit(True).alias("_matched"), *values)
+    joined = target.join(broadcast_if_small(updates), keys, "left")
     names = dict.fromkeys([*target.columns, *assignments])
     kept = {name: name if name in target.columns else "NULL" for name in assignments}
     return joined.selectExpr(

@@ -7,6 +7,7 @@ import pytest
 
 from rostermart.operators.skew import fits_broadcast
 from rostermart.plans.loading.streams import stream_payroll_totals
+from rostermart.plans.loading.whole_star import merge_late_extract
 from rostermart.plans.plain_sql import plain_statements
 from rostermart.schemas import ATTENDANCE_FEED, EMPLOYEE_FEED, HOLIDAY_FEED, PAYROLL_FEED
 from rostermart.sources.scratch import materialize
@@ -73,3 +74,10 @@ def test_a_stream_does_not_broadcast_the_ids_of_a_large_batch(spark, firm):
         totals = rows_of(stream_payroll_totals(spark, firm))
     assert max(sizes, default=0) < PEOPLE / 2
     assert_matches_statement(totals, firm, stream_payroll_totals)
+
+
+def test_a_late_merge_does_not_broadcast_a_large_history(spark, firm):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "300k"}), rows_broadcast(spark) as sizes:
+        versions = rows_of(merge_late_extract(spark, firm))
+    assert 0 < max(sizes) < PEOPLE / 2
+    assert_matches_statement(versions, firm, merge_late_extract)
