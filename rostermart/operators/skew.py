@@ -1,13 +1,15 @@
-"""Size checks and hot-key handling for joins."""
+"""Size checks and hot-key handling for joins and other shuffles."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermart.functions.names import unused_name
 from rostermart.sources.scratch import materialize
 
-# A key is hot from this share of the rows on, so there are never more than 200 hot keys.
-# Lighter skew is left to adaptive execution.
+# A key is hot from this share of the rows on, or from a task's share if that is less. So there are
+# never more hot keys than 200 or the number of tasks.
 HOT_SHARE = 0.005
 PROBE_FRACTION = 0.02
 
@@ -18,6 +20,9 @@ TRUSTED_SHARE = 0.01
 # The compressed bytes whose rows one task can hash or sort with ease.
 TASK_BYTES = 4 * 2**20
 
+# A shuffle gets more tasks than this only if `spark.sql.shuffle.partitions` asks for them.
+MAX_TASKS = 10_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the uncompressed rows are within `spark.sql.autoBroadcastJoinThreshold`.
@@ -53,6 +58,20 @@ def stored_if_large(rows: DataFrame) -> DataFrame:
     return rows if _estimated_bytes(rows) <= _broadcast_limit(rows) else materialize(rows)
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """How many tasks should share a shuffle of these tables, so that a task's part doesn't grow with them."""
+    wanted = sum(map(_scanned_bytes, tables)) // TASK_BYTES + 1
+    return min(wanted, max(MAX_TASKS, _shuffle_partitions(tables[0])))
+
+
+def spread(rows: DataFrame, keys: Iterable[str], tasks: int) -> DataFrame:
+    """Deal `rows` out by `keys` for the join, grouping or window that follows, to at least `tasks` tasks.
+
+    Left to itself, adaptive execution fills a task by compressed bytes, which is millions of narrow rows.
+    """
+    return rows.repartition(tasks, *keys) if tasks > _fewest_tasks(rows) else rows
+
+
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     """The values whose `value_rows` are at least `min_share` of the `total_rows`.
 
@@ -63,6 +82,17 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     return counts.where(F.col("value_rows") >= F.col("total_rows") * min_share)
 
 
+def has_hot_key(rows: DataFrame, keys: list[str], tasks: int = 1) -> Column | None:
+    """A test for the rows whose key is hot in a probe of `rows`; None if no key is.
+
+    A key that would fill one of `tasks` tasks alone is hot too.
+    """
+    key_hash = F.xxhash64(*keys)
+    probe = rows.select(key_hash.alias("key_hash")).sample(PROBE_FRACTION, seed=0)
+    hot_hashes = [row.key_hash for row in frequent_values(probe, "key_hash", min(HOT_SHARE, 1 / tasks)).collect()]
+    return key_hash.isin(hot_hashes) if hot_hashes else None
+
+
 def salt_hot_keys(
     rows: DataFrame, table: DataFrame, keys: list[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -71,13 +101,10 @@ def salt_hot_keys(
     Returns both sides and the keys to join them on. A probe of `rows` picks the hot keys; it
     only affects balance, since the join is complete whichever keys are salted.
     """
-    key_hash = F.xxhash64(*keys)
-    probe = rows.select(key_hash.alias("key_hash")).sample(PROBE_FRACTION, seed=0)
-    hot_hashes = [row.key_hash for row in frequent_values(probe, "key_hash", HOT_SHARE).collect()]
-    if not hot_hashes:
+    is_hot = has_hot_key(rows, keys)
+    if is_hot is None:
         return rows, table, keys
     salts = _shuffle_partitions(rows)
-    is_hot = key_hash.isin(hot_hashes)
     # Salting by input partition also separates identical rows. Unlike a random salt it doesn't
     # depend on row order, so a task that is run again sends every row to the same place.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -90,6 +117,13 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _scanned_bytes(rows: DataFrame) -> int:
+    """The size of the sources that `rows` come from, as far as Spark knows it. Joins don't inflate it."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+    return sum(size for size in sizes if size < rows.sparkSession._jconf.defaultSizeInBytes())
+
+
 def _measured_bytes(rows: DataFrame) -> int:
     """Eight bytes for each row and each value, plus the lengths of the texts."""
     texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")

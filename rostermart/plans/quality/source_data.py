@@ -9,6 +9,7 @@ from rostermart.operators.dimensions import EMPLOYEE_TRACKING, conform_employees
 from rostermart.operators.history import changed_rows, versions_from
 from rostermart.operators.joins import asof_join, lookup, stacked
 from rostermart.operators.latest import by_record
+from rostermart.operators.skew import has_hot_key, spread, tasks_for
 from rostermart.schemas import CSV_FEEDS
 from rostermart.sources.csv_files import OUTCOMES, parse_lines, read_lines
 from rostermart.sources.extracts import Extracts
@@ -95,9 +96,7 @@ def delivery_profile(spark: SparkSession, data_dir: str, late_after_days: int =
     """
     is_new = F.col("load_date") == F.min("load_date").over(Window.partitionBy(*by_record("record_id"), "feed"))
     return (
-        _dated_records(Extracts(spark, data_dir))
-        .groupBy("feed", "record_id", "load_date")
-        .agg(F.count("*").alias("copies"), F.max("day").alias("day"))
+        _counted_copies(_dated_records(Extracts(spark, data_dir)))
         .withColumn("is_new", is_new)
         .groupBy("feed", "load_date")
         .agg(
@@ -111,6 +110,23 @@ def delivery_profile(spark: SparkSession, data_dir: str, late_after_days: int =
     )
 
 
+def _counted_copies(records: DataFrame) -> DataFrame:
+    """One row per record and delivery, with its `day` and its number of `copies`.
+
+    Nearly all rows are unique, so counting before the shuffle would hold a whole file split in
+    memory and save nothing. Only the ids that are frequent enough to flood a task are counted there.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy("feed", "record_id", "load_date")
+        return groups.agg(F.max("day").alias("day"), F.sum("copies").alias("copies"))
+
+    rows, tasks = records.selectExpr("feed", "record_id", "load_date", "day", "1L AS copies"), tasks_for(records)
+    if tasks > 1 and (is_hot := has_hot_key(rows, ["record_id"], tasks)) is not None:
+        rows = rows.where(~is_hot).unionByName(counted(rows.where(is_hot)))
+    return counted(spread(rows, ["record_id"], tasks))
+
+
 def _dated_records(extracts: Extracts) -> DataFrame:
     """The payroll and attendance rows under common column names."""
     common = ("employee_id", "department", "load_date")

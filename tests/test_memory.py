@@ -1,18 +1,22 @@
 """What the driver and a single task have to hold as the tables grow. All ids and amounts are made up."""
 
+import re
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from rostermart.operators import skew
 from rostermart.operators.skew import fits_broadcast
 from rostermart.plans.loading.streams import stream_payroll_totals
 from rostermart.plans.loading.whole_star import merge_late_extract
 from rostermart.plans.plain_sql import plain_statements
+from rostermart.plans.quality.source_data import delivery_profile
 from rostermart.schemas import ATTENDANCE_FEED, EMPLOYEE_FEED, HOLIDAY_FEED, PAYROLL_FEED
 from rostermart.sources.scratch import materialize
 from rostermart.sources.tables import conform
-from tests.support import assert_same_rows, configured, rows_of, run_sql
+from tests.support import assert_same_rows, configured, executed_plan, rows_of, run_sql, write_extracts
 
 PEOPLE = 20_000
 DAYS = ("2023-06-01", "2023-09-01", "2024-11-01")
@@ -58,6 +62,19 @@ def rows_broadcast(spark):
                 sizes.append(int(values.get(counter.accumulatorId(), "0").replace(",", "")))
 
 
+def plan_in_small_tasks(spark, monkeypatch, job, folder) -> str:
+    """Check a job's rows with tasks scaled down to a fortieth of the payroll, and return the plan that ran."""
+    monkeypatch.setattr(skew, "TASK_BYTES", Path(folder, "stg_payroll.parquet").stat().st_size // 40)
+    rows = job(spark, folder)
+    assert_matches_statement(rows_of(rows), folder, job)
+    return executed_plan(rows).partition("== Initial Plan ==")[0]
+
+
+def fixed_tasks(plan: str, key: str) -> list[int]:
+    """The number of tasks of each shuffle by `key` whose partitions adaptive execution can't merge."""
+    return [int(tasks) for tasks in re.findall(rf"hashpartitioning\(\w*{key}#.*, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+
 def assert_matches_statement(actual, folder, job):
     assert_same_rows(actual, rows_of(run_sql(folder, plain_statements()[job.__name__])))
 
@@ -81,3 +98,16 @@ def test_a_late_merge_does_not_broadcast_a_large_history(spark, firm):
         versions = rows_of(merge_late_extract(spark, firm))
     assert 0 < max(sizes) < PEOPLE / 2
     assert_matches_statement(versions, firm, merge_late_extract)
+
+
+def test_a_delivery_profile_groups_records_only_in_tasks_of_bounded_size(spark, monkeypatch, firm):
+    plan = plan_in_small_tasks(spark, monkeypatch, delivery_profile, firm)
+    assert [tasks > 40 for tasks in fixed_tasks(plan, "record_id")] == [True]
+    assert "Aggregate" not in plan.partition("REPARTITION_BY_NUM")[2]
+
+
+def test_a_delivery_profile_counts_a_flood_of_copies_before_the_shuffle(spark, monkeypatch, tmp_path):
+    ids = [*(f"P{number}" for number in range(1000)), *["P0", "P1"] * 1000]
+    payroll = [{"payroll_id": it, "pay_date": DAYS[0], "load_date": DAYS[place % 3]} for place, it in enumerate(ids)]
+    plan = plan_in_small_tasks(spark, monkeypatch, delivery_profile, write_extracts(tmp_path, payroll=payroll))
+    assert "partial_sum" in plan.partition("REPARTITION_BY_NUM")[2]
