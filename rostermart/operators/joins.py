@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rostermart.functions.arithmetic import as_column
 from rostermart.functions.dates import date_array, month_ends
 from rostermart.functions.names import unused_name
-from rostermart.operators.skew import broadcast_if_small, fits_broadcast, salt_hot_keys, shuffled
+from rostermart.operators.skew import broadcast_if_small, fits_broadcast, salt_hot_keys, shuffled, spread, tasks_for
 
 Bounds = Literal["half_open", "closed"]
 
@@ -30,19 +30,22 @@ def lookup(
     """Join many `rows` to a `table` that has few rows per key. Null keys match nothing.
 
     `table` is broadcast only if it passes the size check. Otherwise both sides are shuffled,
-    with the hot keys of `rows` salted, which takes a pass over `rows` to find them. Pass
+    with the hot keys of `rows` salted, which takes a pass over `rows` to find them, and to a number
+    of tasks that grows with the input. A grouping that follows runs in those tasks too. Pass
     `skewed=False` where no key can be hot, or where `table` is stored and the result is only written
     out: adaptive execution then splits a hot partition by itself.
     `how` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops its left rows; it can't be a {how} join")
-    keys = _as_list(on)
+    keys, tasks = _as_list(on), 1
     if fits_broadcast(table):
         table = F.broadcast(table)
     else:
         if skewed:
-            rows, table, keys = salt_hot_keys(rows, table, keys)
+            tasks = tasks_for(rows, table)
+            rows, table, keys = salt_hot_keys(rows, table, keys, tasks)
+            rows, table = spread(rows, keys, tasks), spread(table, keys, tasks)
         table = shuffled(table)
     theirs = {key: unused_name(rows, f"_their_{key}") for key in keys}
     same_keys = F.expr(" AND ".join(f"{key} = {their}" for key, their in theirs.items()))

@@ -94,17 +94,17 @@ def has_hot_key(rows: DataFrame, keys: list[str], tasks: int = 1) -> Column | No
 
 
 def salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: list[str]
+    rows: DataFrame, table: DataFrame, keys: list[str], tasks: int = 1
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Spread the hot keys of `rows` over all shuffle partitions, and copy their `table` rows there.
 
     Returns both sides and the keys to join them on. A probe of `rows` picks the hot keys; it
     only affects balance, since the join is complete whichever keys are salted.
     """
-    is_hot = has_hot_key(rows, keys)
+    is_hot = has_hot_key(rows, keys, tasks)
     if is_hot is None:
         return rows, table, keys
-    salts = _shuffle_partitions(rows)
+    salts = max(tasks, _shuffle_partitions(rows))
     # Salting by input partition also separates identical rows. Unlike a random salt it doesn't
     # depend on row order, so a task that is run again sends every row to the same place.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)

@@ -11,6 +11,7 @@ from rostermart.operators import skew
 from rostermart.operators.skew import fits_broadcast
 from rostermart.plans.loading.streams import stream_payroll_totals
 from rostermart.plans.loading.whole_star import merge_late_extract
+from rostermart.plans.payroll.costs import payroll_measures
 from rostermart.plans.plain_sql import plain_statements
 from rostermart.plans.quality.source_data import delivery_profile
 from rostermart.schemas import ATTENDANCE_FEED, EMPLOYEE_FEED, HOLIDAY_FEED, PAYROLL_FEED
@@ -111,3 +112,8 @@ def test_a_delivery_profile_counts_a_flood_of_copies_before_the_shuffle(spark, m
     payroll = [{"payroll_id": it, "pay_date": DAYS[0], "load_date": DAYS[place % 3]} for place, it in enumerate(ids)]
     plan = plan_in_small_tasks(spark, monkeypatch, delivery_profile, write_extracts(tmp_path, payroll=payroll))
     assert "partial_sum" in plan.partition("REPARTITION_BY_NUM")[2]
+
+
+def test_payments_meet_their_versions_in_tasks_of_bounded_size(spark, monkeypatch, without_broadcast, firm):
+    plan = plan_in_small_tasks(spark, monkeypatch, payroll_measures, firm)
+    assert [tasks > 40 for tasks in fixed_tasks(plan, "employee_id")] == [True, True]
