@@ -46,7 +46,7 @@ def lookup(
             tasks = tasks_for(rows, table)
             rows, table, keys = salt_hot_keys(rows, table, keys, tasks)
             rows, table = spread(rows, keys, tasks), spread(table, keys, tasks)
-        table = shuffled(table)
+        table = shuffled(table, tasks)
     theirs = {key: unused_name(rows, f"_their_{key}") for key in keys}
     same_keys = F.expr(" AND ".join(f"{key} = {their}" for key, their in theirs.items()))
     joined = rows.join(table.withColumnsRenamed(theirs), same_keys if condition is None else same_keys & condition, how)

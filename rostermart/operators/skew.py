@@ -38,13 +38,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else shuffled(table)
 
 
-def shuffled(table: DataFrame) -> DataFrame:
-    """Mark the right side of a join, so that both sides are shuffled.
+def shuffled(table: DataFrame, tasks: int = 1) -> DataFrame:
+    """Mark the right side of a join, so that both sides are shuffled, or stay `spread` over `tasks`.
 
     Hashing it spares the left side a sort. A hash table can't spill, though, so both sides are
     sorted unless each task's part of `table` is small.
     """
-    tasks = _fewest_tasks(table)
+    tasks = max(tasks, _fewest_tasks(table))
     return table.hint("shuffle_hash" if _estimated_bytes(table) <= tasks * TASK_BYTES else "merge")
 
 

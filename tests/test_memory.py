@@ -13,7 +13,7 @@ from rostermart.plans.loading.streams import stream_payroll_totals
 from rostermart.plans.loading.whole_star import merge_late_extract
 from rostermart.plans.payroll.costs import payroll_measures
 from rostermart.plans.plain_sql import plain_statements
-from rostermart.plans.quality.source_data import delivery_profile
+from rostermart.plans.quality.source_data import asof_join_audit, delivery_profile
 from rostermart.schemas import ATTENDANCE_FEED, EMPLOYEE_FEED, HOLIDAY_FEED, PAYROLL_FEED
 from rostermart.sources.scratch import materialize
 from rostermart.sources.tables import conform
@@ -117,3 +117,9 @@ def test_a_delivery_profile_counts_a_flood_of_copies_before_the_shuffle(spark, m
 def test_payments_meet_their_versions_in_tasks_of_bounded_size(spark, monkeypatch, without_broadcast, firm):
     plan = plan_in_small_tasks(spark, monkeypatch, payroll_measures, firm)
     assert [tasks > 40 for tasks in fixed_tasks(plan, "employee_id")] == [True, True]
+
+
+def test_the_asof_audit_streams_its_facts_past_small_parts_of_the_history(spark, monkeypatch, without_broadcast, firm):
+    plan = plan_in_small_tasks(spark, monkeypatch, asof_join_audit, firm)
+    assert [tasks > 40 for tasks in fixed_tasks(plan, "employee_id")] == [True, True]
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
