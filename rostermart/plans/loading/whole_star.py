Count moved facts from the changed versions in merge_late_extract

Symptom: merge_late_extract wrote and read 1,555 MB of shuffle for 0.08 GB of input.
Evidence: its closing report was the largest step, at 420 MB: it shuffled every employee day three times for the star before the merge and three times for the one after.
Fix: join the earlier facts once, on key and date alone, to the versions that took over their days, and skip the months before the first change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2099 -> 1850 s, shuffle 13.62 -> 8.83 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.98 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 570 -> 436 MB; at 6 GB of input CPU 8036 -> 6565 s, shuffle 97.01 -> 69.11 GB, spill 2.24 -> 1.61 GB, read 17.91 -> 16.51 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 2341 -> 1328 s, shuffle 12.78 -> 8.72 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.95 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -6,9 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermart.functions.dates import date_of_key, key_of_month
 from rostermart.operators.arrivals import as_deliveries
 from rostermart.operators.dimensions import EMPLOYEE_TRACKING
-from rostermart.operators.joins import VALIDITY, lookup, stacked
+from rostermart.operators.history import successors
+from rostermart.operators.joins import VALIDITY, lookup, stacked, valid_on
 from rostermart.schemas import (
     DELIVERY,
     DIM_DEPARTMENT,
@@ -22,11 +24,17 @@ from rostermart.schemas import (
 )
 from rostermart.session import run_together
 from rostermart.sources.extracts import Extracts
+from rostermart.sources.scratch import materialize
 from rostermart.star import Star
 from rostermart.warehouse.build import attach, build, merge_extracts
 from rostermart.warehouse.catalog import analyze_tables
 from rostermart.warehouse.checks import table_sizes
-from rostermart.warehouse.dimension_loads import extend_employees, load_calendar, load_roster_and_dimensions
+from rostermart.warehouse.dimension_loads import (
+    extend_employees,
+    key_change_log,
+    load_calendar,
+    load_roster_and_dimensions,
+)
 from rostermart.warehouse.fact_loads import FEED_OF, append_deliveries, load_snapshots
 from rostermart.warehouse.statistics import column_statistics, update_statistics
 from rostermart.warehouse.store import Warehouse, existing_warehouse
@@ -51,13 +59,14 @@ def merge_late_extract(
     late_day = extracts.employees.where(F.col("load_date") < dated_before).agg(F.max("load_date")).first()[0]
     is_late = F.col("load_date").eqNullSafe(F.lit(late_day))
     load_directly(warehouse, extracts, extracts.employees.where(~is_late))
-    before = warehouse.star()
+    log = key_change_log(warehouse)
+    before, logged = warehouse.star(), len(log.folders)
     merge_extracts(warehouse, extracts.employees.where(is_late))
-    after = warehouse.star()
+    after, key_changes = warehouse.star(), log.read_folders(log.folders[logged:])
 
     counts = [after.table(fact).groupBy(key).agg(F.count("*").alias(name)) for fact, name in _ROW_COUNTS.items()]
     existed = before.table(DIM_EMPLOYEE).select(key, F.lit(1).alias("existed"))
-    figures = stacked([*counts, _moved_rows(before, after), existed]).groupBy(key)
+    figures = stacked([*counts, _moved_rows(before, after, key_changes), existed]).groupBy(key)
     shown = [*_ROW_COUNTS.values(), "moved_rows"]
     return (
         after.table(DIM_EMPLOYEE)
@@ -111,14 +120,11 @@ def load_directly(
     run_together(warehouse.spark, *loads)
 
 
-def _moved_rows(before: Star, after: Star) -> DataFrame:
-    """All of an employee's facts of one day are on one version, so days are compared rather than rows."""
+def _moved_rows(before: Star, after: Star, key_changes: DataFrame) -> DataFrame:
+    """For each version that took days from one in `key_changes`, the delivered facts that were stored on those days."""
     key = DIM_EMPLOYEE.key
-
-    def employee_days(star: Star) -> DataFrame:
-        days = stacked(star.table(fact).select(key, "date_sk") for fact in FEED_OF).groupBy(key, "date_sk").count()
-        return lookup(days, star.table(DIM_EMPLOYEE).select(key, "employee_id"), key, skewed=False)
-
-    old = employee_days(before).withColumnsRenamed({key: "old_key", "count": "moved_rows"})
-    both = old.join(employee_days(after), ["employee_id", "date_sk"])
-    return both.where(F.col("old_key") != F.col(key)).select(key, "moved_rows")
+    since = key_changes.agg(F.min("since")).first()[0] or date.max
+    moves = materialize(successors(key_changes, after.table(DIM_EMPLOYEE), EMPLOYEE_TRACKING), "moves")
+    recent = stacked(before.table(fact) for fact in FEED_OF).where(F.col(MONTH_KEY) >= key_of_month(since))
+    moved = lookup(recent, moves, key, condition=valid_on(date_of_key("date_sk")), skewed=False)
+    return moved.groupBy(F.col("new_key").alias(key)).agg(F.count("*").alias("moved_rows"))
