@@ -44,7 +44,8 @@ _ROW_COUNTS = {FACT_PAYROLL: "payroll_rows", FACT_ATTENDANCE: "attendance_rows",
 
 def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build, resume or update the whole star from the extracts, and count each table's rows."""
-    return table_sizes(build(spark, data_dir, warehouse_dir).star())
+    warehouse = build(spark, data_dir, warehouse_dir)
+    return table_sizes(warehouse.star(), statistics=column_statistics(warehouse))
 
 
 def merge_late_extract(

@@ -8,10 +8,10 @@ A table takes one writer at a time; a second writer's commit is refused.
 
 import json
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -55,6 +55,7 @@ class Draft:
 
     folders: list[str]
     rows: DataFrame
+    counts: Mapping[str, int] | None = None
 
     def __add__(self, other: "Draft") -> "Draft":
         return Draft(self.folders + other.folders, self.rows.union(other.rows))
@@ -116,19 +117,23 @@ class Table:
         wanted = set(map(str, partitions))
         return [folder for folder in self.folders if _partition_of(folder) in wanted]
 
-    def draft(self, rows: DataFrame, writers: int | None = None) -> Draft:
+    def draft(self, rows: DataFrame, writers: int | None = None, counts: Sequence[Column] = ()) -> Draft:
         """Write `rows`, cast to the table's columns, without changing the table.
 
         With `writers`, each partition's rows are first shuffled to that many tasks, or to more if
         they are large. Without, every task writes a file for each partition that it has rows of.
+        The `counts` are taken by the tasks that write the files, so a task that runs again counts once.
         """
         load, partition = self.new_load_folder(), [self.partition_by] if self.partition_by else []
         rows = conform(rows, self.schema)
         if writers:
             rows = rows.withColumn("_writer", F.spark_partition_id() % writers)
             rows = rows.hint("rebalance", *partition, "_writer").drop("_writer")
+        written = Observation()
+        if counts:
+            rows = rows.observe(written, *counts)
         rows.write.partitionBy(*partition).parquet(load.path)
-        return self.draft_of(load)
+        return replace(self.draft_of(load), counts=written.get if counts else None)
 
     def new_load_folder(self) -> OwnFolder:
         """Reserve the name of a folder for the files of one load."""

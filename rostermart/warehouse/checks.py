@@ -11,9 +11,16 @@ from rostermart.schemas import DIMENSIONS, FACT_ATTENDANCE, FACTS, STAR_TABLES,
 from rostermart.star import Star
 
 
-def table_sizes(star: Star, tables: Iterable[Layout] = STAR_TABLES) -> DataFrame:
-    """One row per `table_name` with its `row_count`."""
-    return stacked(_counted(star.table(layout), layout) for layout in tables)
+def table_sizes(star: Star, tables: Iterable[Layout] = STAR_TABLES, statistics: DataFrame | None = None) -> DataFrame:
+    """One row per `table_name` with its `row_count`.
+
+    Column `statistics` that were refreshed after the star's last change spare counting its tables again.
+    """
+    if statistics is None:
+        return stacked(_counted(star.table(layout), layout) for layout in tables)
+    first_columns = [f"{layout.name}.{layout.columns[0]}" for layout in tables]
+    is_first = F.concat_ws(".", "table_name", "column_name").isin(first_columns)
+    return statistics.where(is_first).select("table_name", "row_count")
 
 
 def key_violations(star: Star) -> DataFrame:

@@ -70,9 +70,10 @@ class FactTable(Table):
                 **{name: F.when(~is_held, F.col(name)) for name in self._derived},
             }
         )
-        return self.draft(filed, WRITERS_PER_MONTH)
+        is_fact = F.col(MONTH_KEY) != HELD_MONTH
+        counts = [F.count_if(is_fact).alias("facts"), F.count_if(~is_fact).alias("held")]
+        return self.draft(filed, WRITERS_PER_MONTH, counts)
 
     def count_rows(self, draft: Draft) -> tuple[int, int]:
-        """The numbers of facts and of held rows that a draft's files hold. It reads only their footers."""
-        is_held = F.col(MONTH_KEY) == HELD_MONTH
-        return tuple(draft.rows.agg(F.count_if(~is_held), F.count_if(is_held)).collect()[0])
+        """The numbers of facts and of held rows that `draft_resolved` wrote."""
+        return draft.counts["facts"], draft.counts["held"]

@@ -1,17 +1,25 @@
 """How often loads read and shuffle their rows. All ids and amounts are made up."""
 
 import re
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 import pytest
 
-from rostermart.plans.loading.whole_star import merge_late_extract
+from rostermart.errors import LoadError
+from rostermart.plans.loading.whole_star import build_warehouse, merge_late_extract
 from rostermart.plans.plain_sql import plain_statements
-from tests.support import executed_plan, rows_of, run_sql, write_extracts
+from rostermart.schemas import DIM_EMPLOYEE, FACT_PAYROLL, PAYROLL_FEED
+from rostermart.warehouse.fact_loads import append_pending_deliveries
+from rostermart.warehouse.store import Warehouse
+from tests.support import executed_plan, feed_frame, frame, rows_of, run_sql, write_extracts
 
 PEOPLE, DAYS = 100, 90
 RECORDS = PEOPLE * DAYS
 
+HISTORY = "employee_sk long, employee_id string, effective_start_date date, effective_end_date date, is_current boolean"
+VERSION = (1, "E1", "1900-01-01", "9999-12-31", True)
+
 
 def employee(employee_id, load_date, manager_id="M1", **others):
     row = {"department": "Risk", "job_grade": "G1", "hire_date": "2020-01-01", **others}
@@ -61,6 +69,23 @@ def odd_firm(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("odd-firm"), employees, records, records)
 
 
+@contextmanager
+def plan_counts(spark, node_name: str, metric: str):
+    """Yield a list that afterwards has the description and `metric` of each such plan node run within the block."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def next_query() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() + 1 if store.executionsCount() else 0
+
+    first, counts = next_query(), []
+    yield counts
+    for query in range(first, next_query()):
+        graph = store.planGraph(query).makeDotFile(store.executionMetrics(query))
+        for count, description in re.findall(rf'<b>{node_name}.*{metric}: ([\d,]+).*tooltip="(.*)"', graph):
+            counts.append((description, int(count.replace(",", ""))))
+
+
 def stated_rows(folder, job):
     return rows_of(run_sql(folder, plain_statements()[job.__name__]))
 
@@ -85,3 +110,24 @@ def test_a_late_merge_counts_odd_facts_on_the_right_versions(spark, without_broa
 def test_nothing_moves_without_a_late_extract(spark, tmp_path):
     folder = write_extracts(tmp_path, [employee("E1", "2024-01-01")], [record("E1", "2024-01-31")])
     assert rows_of(merge_late_extract(spark, folder), "payroll_rows", "attendance_rows", "moved_rows") == [(1, 0, 0)]
+
+
+def test_a_build_reads_its_stored_facts_only_for_the_statistics(spark, firm):
+    with plan_counts(spark, "Scan parquet", "number of output rows") as scans:
+        sizes = rows_of(build_warehouse(spark, firm))
+    assert sizes == stated_rows(firm, build_warehouse)
+    assert sum(rows for scan, rows in scans if "month_key" in scan and rows >= RECORDS) == RECORDS
+
+
+def test_a_build_counts_copies_but_no_held_rows_however_often_it_runs(spark, odd_firm, tmp_path):
+    for _ in range(2):
+        sizes = build_warehouse(spark, odd_firm, str(tmp_path / "odd-sizes"))
+        assert rows_of(sizes) == stated_rows(odd_firm, build_warehouse)
+
+
+def test_a_load_that_doubles_a_row_is_not_committed(spark):
+    warehouse, payments = Warehouse(spark), feed_frame(spark, PAYROLL_FEED, [record("E1", "2024-01-31")])
+    warehouse.table(DIM_EMPLOYEE).append(frame(spark, HISTORY, [VERSION, VERSION]))
+    with pytest.raises(LoadError, match="the source should give"):
+        append_pending_deliveries(warehouse, FACT_PAYROLL, payments)
+    assert not warehouse.table(FACT_PAYROLL).folders
