@@ -109,14 +109,16 @@ def resolve_keys(
 ) -> DataFrame:
     """Add the surrogate keys and each event's `fate`. The employee is the version of the event's date.
 
-    The date key is computed, not looked up, so an event outside the calendar still loads.
+    The date key is computed, not looked up, so an event outside the calendar still loads. Date keys
+    and derived measures are worked out after the joins, which keeps them out of the shuffle.
     """
     # An event without a usable date meets the first version, which tells it from one of an unknown employee.
-    rows = events.withColumn("_day", F.greatest("event_date", F.lit(BEGINNING_OF_TIME)))
+    day = F.greatest("event_date", F.lit(BEGINNING_OF_TIME))
     versions = dimensions[DIM_EMPLOYEE]
-    rows = asof_join(rows, versions, "employee_id", "_day", [DIM_EMPLOYEE.key], bounds, how="left", skewed=False)
-    is_dated = F.col("event_date").eqNullSafe(F.col("_day"))
-    return _with_fate(rows, fact, dimensions, F.isnotnull(DIM_EMPLOYEE.key), is_dated).drop("_day")
+    rows = asof_join(events, versions, "employee_id", day, [DIM_EMPLOYEE.key], bounds, how="left", skewed=False)
+    rows = _with_fate(rows, fact, dimensions, F.isnotnull(DIM_EMPLOYEE.key), F.col("event_date").eqNullSafe(day))
+    derived = {name: F.expr(sql) for name, sql in DERIVED_MEASURES.items() if name in events.columns}
+    return with_date_keys(rows, "event_date").withColumns(derived)
 
 
 def snapshot_facts(

@@ -38,16 +38,20 @@ class Tracking:
     tracked: tuple[str, ...]
 
 
-def changed_rows(dimension: DataFrame | None, states: DataFrame, tracking: Tracking) -> DataFrame:
+def changed_rows(
+    dimension: DataFrame | None, states: DataFrame, tracking: Tracking, has_copies: bool = True
+) -> DataFrame:
     """The states that open a version, with `is_first` true for a member's first one.
 
     A state is compared with the one before it, or else with the stored current version. States
     that aren't newer than that version are ignored, so merging a batch again finds no change.
     Copies are removed before the window, which leaves a member at most one row per day.
+    That takes a shuffle of its own, so pass `has_copies=False` for states that are distinct already.
     """
     member = tracking.natural_key
     in_order = Window.partitionBy(member).orderBy("load_date")
-    rows = states.distinct().withColumn("_tracked", _comparable(states, tracking.tracked))
+    rows = states.distinct() if has_copies else states.repartition(member)
+    rows = rows.withColumn("_tracked", _comparable(states, tracking.tracked))
     before = F.lag("_tracked").over(in_order)
     if dimension is not None:
         current = dimension.where("is_current").select(

@@ -117,7 +117,8 @@ def merge_employee_history(warehouse: Warehouse, extracts: DataFrame) -> None:
         their_states = lookup(archive.read(), concerned, "employee_id", "left_semi", skewed=False)
         _store_versions(warehouse, changed_rows(None, their_states, EMPLOYEE_TRACKING), scd2_replace, notes)
     else:
-        _store_versions(warehouse, changed_rows(table.read(), pending, EMPLOYEE_TRACKING), scd2_extend, notes)
+        changes = changed_rows(table.read(), pending, EMPLOYEE_TRACKING, has_copies=False)
+        _store_versions(warehouse, changes, scd2_extend, notes)
 
 
 def load_dimensions(warehouse: Warehouse, extracts: DataFrame) -> None:

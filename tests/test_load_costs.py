@@ -7,9 +7,12 @@ from datetime import date, timedelta
 import pytest
 
 from rostermart.errors import LoadError
+from rostermart.operators.facts import payroll_events, resolve_keys
 from rostermart.plans.loading.whole_star import build_warehouse, merge_late_extract
 from rostermart.plans.plain_sql import plain_statements
-from rostermart.schemas import DIM_EMPLOYEE, FACT_PAYROLL, PAYROLL_FEED
+from rostermart.schemas import DIM_DEPARTMENT, DIM_EMPLOYEE, DIM_JOB_GRADE, FACT_PAYROLL, PAYROLL_FEED
+from rostermart.sources.extracts import Extracts
+from rostermart.warehouse.dimension_loads import merge_employee_history
 from rostermart.warehouse.fact_loads import append_pending_deliveries
 from rostermart.warehouse.store import Warehouse
 from tests.support import executed_plan, feed_frame, frame, rows_of, run_sql, write_extracts
@@ -86,6 +89,15 @@ def plan_counts(spark, node_name: str, metric: str):
             counts.append((description, int(count.replace(",", ""))))
 
 
+def resolved_payments(spark, payments):
+    dimensions = {
+        DIM_EMPLOYEE: frame(spark, HISTORY, [VERSION]),
+        DIM_DEPARTMENT: frame(spark, "department_sk long, department_id string", [(1, "Risk")]),
+        DIM_JOB_GRADE: frame(spark, "job_grade_sk long, job_grade_id string", [(1, "G1")]),
+    }
+    return resolve_keys(payroll_events(payments), FACT_PAYROLL, dimensions)
+
+
 def stated_rows(folder, job):
     return rows_of(run_sql(folder, plain_statements()[job.__name__]))
 
@@ -131,3 +143,32 @@ def test_a_load_that_doubles_a_row_is_not_committed(spark):
     with pytest.raises(LoadError, match="the source should give"):
         append_pending_deliveries(warehouse, FACT_PAYROLL, payments)
     assert not warehouse.table(FACT_PAYROLL).folders
+
+
+def test_date_keys_and_gross_pay_stay_out_of_the_shuffle_by_employee(spark, without_broadcast, odd_firm):
+    plan = executed_plan(resolved_payments(spark, Extracts(spark, odd_firm).payroll))
+    shuffled = plan.partition("Exchange hashpartitioning(employee_id")[2]
+    assert "event_date" in shuffled and not re.search("date_sk|month_key|gross_pay|greatest", shuffled)
+
+
+def test_odd_payments_keep_their_date_keys_gross_pay_and_fate(spark, without_broadcast):
+    paid = record("E1", "2024-02-29", monthly_salary_usd=10, overtime_pay_usd=1)
+    odd = [{}, {}, {"overtime_pay_usd": None}, {"employee_id": None}, {"pay_date": None}, {"pay_date": "1899-12-31"}]
+    payments = resolved_payments(spark, feed_frame(spark, PAYROLL_FEED, [paid | it for it in odd]))
+    assert rows_of(payments, "fate", "employee_sk", "date_sk", "month_key", "gross_pay") == [
+        ("loaded_rows", 1, 20240229, 202402, None),
+        ("loaded_rows", 1, 20240229, 202402, 11),
+        ("loaded_rows", 1, 20240229, 202402, 11),
+        ("lost_date", 1, None, None, 11),
+        ("lost_date", 1, 18991231, 189912, 11),
+        ("lost_employee", None, 20240229, 202402, 11),
+    ]
+
+
+def test_a_merge_removes_copies_of_employee_rows_only_once(spark, odd_firm):
+    warehouse = Warehouse(spark)
+    with plan_counts(spark, "Exchange", "shuffle records written") as shuffles:
+        merge_employee_history(warehouse, Extracts(spark, odd_firm).employees)
+    assert sum("manager_id" in shuffle for shuffle, _ in shuffles) == 1
+    versions = rows_of(warehouse.table(DIM_EMPLOYEE).read(), "employee_id", "effective_start_date")
+    assert versions == [row[:2] for row in stated_rows(odd_firm, merge_late_extract)]
